@@ -55,9 +55,7 @@ def typed_filings(raw: DataFrame) -> DataFrame:
 
 _FILINGS_SQL = """
 WITH s AS (SELECT string_split(value, chr(0)) AS f FROM visa_lines
-           WHERE string_split(value, chr(0))[1] <> 'ID' AND value <> 'ID' || chr(0) || 'CASE_STATUS' || chr(0) || 'EMPLOYER_NAME' || chr(0) || 'SOC_NAME'
-                 || chr(0) || 'JOB_TITLE' || chr(0) || 'FULL_TIME_POSITION' || chr(0) || 'PREVAILING_WAGE'
-                 || chr(0) || 'YEAR' || chr(0) || 'WORKSITE' || chr(0) || 'LONGITUDE' || chr(0) || 'LATITUDE'),
+           WHERE string_split(value, chr(0))[1] <> 'ID'),
      v AS (SELECT f[1] AS id, nullif(f[2], 'NA') AS status, nullif(f[3], 'NA') AS employer,
                   nullif(f[7], 'NA') AS wage, TRY_CAST(nullif(f[8], 'NA') AS INTEGER) AS year
            FROM s WHERE len(f) = 11)
@@ -151,9 +149,7 @@ def run_visa_employers_per_year(spark: SparkSession, root: str) -> DataFrame:
 
 VISA_CLEAN_LOAD_SQL = """
 WITH s AS (SELECT value, string_split(value, chr(0)) AS f FROM visa_lines
-           WHERE string_split(value, chr(0))[1] <> 'ID' AND value <> 'ID' || chr(0) || 'CASE_STATUS' || chr(0) || 'EMPLOYER_NAME' || chr(0) || 'SOC_NAME'
-                 || chr(0) || 'JOB_TITLE' || chr(0) || 'FULL_TIME_POSITION' || chr(0) || 'PREVAILING_WAGE'
-                 || chr(0) || 'YEAR' || chr(0) || 'WORKSITE' || chr(0) || 'LONGITUDE' || chr(0) || 'LATITUDE')
+           WHERE string_split(value, chr(0))[1] <> 'ID')
 SELECT value FROM s WHERE len(f) = 11 AND f[7] <> 'NA' AND f[8] <> 'NA'
 """
 

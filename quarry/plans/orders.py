@@ -583,3 +583,54 @@ def run_items_by_amount(spark: SparkSession, root: str, amount: float = 299,
     items_by_amount(spark.table(table), amount, direction).write \
         .option("compression", "gzip").parquet(f"{out}/selected")
     return spark.read.parquet(f"{out}/selected")
+
+
+# ---------------------------------------------------------------- one month of daily revenue
+
+DAILY_REVENUE_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders
+           WHERE order_date >= TIMESTAMP '2023-07-01' AND order_date < TIMESTAMP '2023-08-01'),
+     i AS (SELECT DISTINCT * FROM order_items)
+SELECT CAST(o.order_date AS DATE) AS order_date,
+       CAST(ROUND(SUM(CAST(i.order_item_subtotal AS DECIMAL(12,2))), 2) AS DOUBLE) AS daily_revenue
+FROM o JOIN i ON i.order_item_order_id = o.order_id GROUP BY 1
+"""
+
+
+def daily_revenue_for_month(orders: DataFrame, items: DataFrame, month: str = "2023-07") -> DataFrame:
+    """Revenue per calendar day of one month over orders of every status.
+
+    The month is a range filter on the order timestamp, pushed to the scan.
+    """
+    heads = (orders.where(in_month(F.col("order_date"), month_text(month))).dropDuplicates(["order_id"])
+             .select("order_id", F.to_date("order_date").alias("order_date")))
+    lines = clean_items(items).select(F.col("order_item_order_id").alias("order_id"),
+                                      cents("order_item_subtotal").alias("amount"))
+    return (lines.join(heads, "order_id").groupBy("order_date")
+            .agg(to_money(F.sum("amount")).alias("daily_revenue")))
+
+
+def run_daily_revenue(spark: SparkSession, root: str, month: str = "2023-07", target=None) -> DataFrame:
+    """Keep one month's daily revenue as catalog table ``daily_revenue``, export it, reconcile counts.
+
+    ``target`` is the relational database to export into (a ``Database``); by
+    default a catalog database of the run stands in for it.
+    """
+    from quarry.operators.catalog import run_database, save_table
+    from quarry.plans.transfers import reconcile
+    from quarry.sources.database import Database
+
+    out = run_folder(spark, "daily_revenue")
+    db = run_database(spark, out, "reports")
+    daily = daily_revenue_for_month(*load_many(spark, root, "retail_orders", "order_items"), month=month)
+    save_table(daily, f"{db}.daily_revenue", f"{out}/daily_revenue")
+    table = spark.table(f"{db}.daily_revenue")
+    target = target or Database(run_database(spark, out, "export"))
+    if not target.is_jdbc:
+        spark.sql(f"CREATE TABLE {target.qualified('daily_revenue')} (order_date date, daily_revenue double) "
+                  f"USING parquet LOCATION '{out}/exported'")
+    target.append(table, "daily_revenue", writers=2)
+    report = reconcile(spark, [("daily_revenue", table, target.read_table(spark, "daily_revenue"))])
+    if not report.first()["matched"]:
+        raise RuntimeError("exported row count differs from the catalog table")
+    return table

@@ -181,3 +181,66 @@ def run_visa_clean_load(spark: SparkSession, root: str) -> DataFrame:
               f"OPTIONS (sep '\\u0000', quote '\\u0002', nullValue 'NA', mode 'PERMISSIVE') "
               f"LOCATION '{out}/clean'")
     return spark.read.text(f"{out}/clean")
+
+
+# ---------------------------------------------------------------- database round trips
+
+VISA_EXPORT_REIMPORT_SQL = """
+WITH s AS (SELECT string_split(value, chr(0)) AS f FROM visa_lines WHERE string_split(value, chr(0))[1] <> 'ID'),
+     v AS (SELECT DISTINCT TRY_CAST(f[1] AS BIGINT) AS id, nullif(f[2], 'NA') AS case_status,
+                  nullif(f[3], 'NA') AS employer_name, nullif(f[4], 'NA') AS soc_name,
+                  nullif(f[5], 'NA') AS job_title, nullif(f[6], 'NA') AS full_time_position,
+                  TRY_CAST(nullif(f[7], 'NA') AS DOUBLE) AS prevailing_wage,
+                  TRY_CAST(nullif(f[8], 'NA') AS INTEGER) AS year, nullif(f[9], 'NA') AS worksite,
+                  nullif(f[10], 'NA') AS longitude, nullif(f[11], 'NA') AS latitude
+           FROM s WHERE len(f) = 11)
+SELECT * FROM v WHERE case_status = 'CERTIFIED'
+"""
+
+
+def run_visa_export_reimport(spark: SparkSession, root: str, target=None) -> DataFrame:
+    """Export parsed filings with real NULLs, then import the certified ones back as Avro.
+
+    ``target`` is the relational database (a ``Database``); by default a
+    catalog database of the run stands in for it.
+    """
+    from quarry.operators.catalog import run_database
+    from quarry.plans.transfers import Landing, import_table
+    from quarry.sinks.files import AVRO
+    from quarry.sources.database import Database
+
+    out = run_folder(spark, "visa_export_reimport")
+    parsed = typed_filings(filings(load(spark, root, "visa_lines"))).dropDuplicates(["id"])
+    db = target or Database(run_database(spark, out, "filings_db"))
+    db.create_table(parsed, "filings", "id", f"{out}/filings_table")
+    texts = [c for c, kind in parsed.dtypes if kind == "string"]
+    na_left = db.read_table(spark, "filings").where(
+        F.greatest(*[F.coalesce((F.col(c) == "NA").cast("int"), F.lit(0)) for c in texts]) == 1).count()
+    if na_left:
+        raise RuntimeError(f"{na_left} stored filings still hold the text NA")
+    landing = Landing(f"{out}/certified", "avro", "snappy")
+    import_table(spark, db, "filings", landing, readers=4, where="case_status = 'CERTIFIED'")
+    return spark.read.format(AVRO).load(landing.path)
+
+
+VISA_EMPLOYER_STATUS_SQL = """
+WITH s AS (SELECT string_split(value, chr(0)) AS f FROM visa_lines WHERE string_split(value, chr(0))[1] <> 'ID'),
+     v AS (SELECT f[1] AS id, nullif(f[2], 'NA') AS case_status, nullif(f[3], 'NA') AS employer_name
+           FROM s WHERE len(f) = 11)
+SELECT employer_name, case_status, COUNT(DISTINCT id) AS lca_count FROM v GROUP BY 1, 2
+"""
+
+
+def employer_status_import(spark: SparkSession, db, table: str, out: str, readers: int = 2) -> DataFrame:
+    """Count filings per employer and status inside the database, import the counts split on the
+    count column, and write them as tab text, employer ascending then count descending."""
+    from quarry.plans.transfers import Landing, import_query
+
+    sql = (f"SELECT employer_name, case_status, COUNT(DISTINCT id) AS lca_count "
+           f"FROM {db.qualified(table)} GROUP BY employer_name, case_status")
+    landing = Landing(f"{out}/counts", "parquet")
+    import_query(spark, db, sql, "lca_count", landing, readers=readers)
+    counts = spark.read.parquet(landing.path)
+    ordered = counts.orderBy(F.col("employer_name").asc_nulls_first(), F.col("lca_count").desc())
+    write_delimited(ordered, f"{out}/text", ["employer_name", "case_status", "lca_count"], "\t")
+    return counts

@@ -89,7 +89,7 @@ def describe_columns(spark: SparkSession, database: str, tables: Sequence[str] |
     rows = []
     names = tables or [t.name for t in spark.catalog.listTables(database)]
     for table in names:
-        for position, column in enumerate(spark.catalog.listColumns(table, database), start=1):
+        for position, column in enumerate(spark.catalog.listColumns(f"{database}.{table}"), start=1):
             rows.append((table, column.name, position, column.dataType.lower()))
     schema = "table_name string, column_name string, position int, data_type string"
     return spark.createDataFrame(rows, schema)

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import shared_root
+
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -59,12 +61,19 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     plus the row count of all earlier ranges; only the per-range counts, one
     row per range, are gathered. ``order`` must end with a unique key so the
     numbering is repeatable.
+
+    Range boundaries come from a sample, and a recomputed shuffle may deliver
+    rows in another order, so the numbered ranges are checkpointed to the
+    shared checkpoint folder once; the counts and the numbering both read that
+    copy and always agree (the copy also survives lost executors).
     """
-    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    shared_root(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     local = (ranged.withColumn("_range", F.spark_partition_id())
              .withColumn("_place", F.monotonically_increasing_id()
-                         - F.shiftleft(F.col("_range").cast("long"), 33)))
+                         - F.shiftleft(F.col("_range").cast("long"), 33))).checkpoint(eager=True)
     counts = local.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))

@@ -26,8 +26,9 @@ def clean_items(items: DataFrame) -> DataFrame:
 
 
 def is_finished(status: Column) -> Column:
-    """Exactly COMPLETE or CLOSED; a NULL status is not finished."""
-    return F.coalesce(status.isin(*FINISHED_STATUSES), F.lit(False))
+    """Exactly COMPLETE or CLOSED. As a filter a NULL status fails the test (it is not
+    finished), and the plain IN list is pushed down to the Parquet scan."""
+    return status.isin(*FINISHED_STATUSES)
 
 
 def item_totals(items: DataFrame) -> DataFrame:

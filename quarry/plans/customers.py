@@ -28,12 +28,13 @@ def customer_order_names(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Customer names once per matching distinct order, and once for a customer without orders.
 
     The join shuffles orders by customer; removing repeated orders afterwards
-    on (customer, order) reuses that partitioning instead of shuffling again.
+    with a distinct on (customer, order, names) reuses that partitioning and
+    keeps the names as grouping keys (a hash aggregate, no sort).
     """
     pairs = orders.select("order_customer_id", "order_id")
     joined = customers.select("customer_id", "customer_lname", "customer_fname").join(
         pairs, customers["customer_id"] == pairs["order_customer_id"], "left")
-    distinct = joined.dropDuplicates(["customer_id", "order_id"])
+    distinct = joined.select("customer_id", "order_id", "customer_lname", "customer_fname").distinct()
     return distinct.select("customer_lname", "customer_fname")
 
 
@@ -62,7 +63,7 @@ def customer_order_counts(customers: DataFrame, orders: DataFrame, state: str =
     local = customers.where(F.col("customer_state") == state).select(
         "customer_id", "customer_fname", "customer_lname")
     pairs = orders.select(F.col("order_customer_id").alias("customer_id"), "order_id")
-    joined = local.join(pairs, "customer_id").dropDuplicates(["customer_id", "order_id"])
+    joined = local.join(pairs, "customer_id").distinct()
     return (joined.groupBy("customer_id", "customer_fname", "customer_lname")
             .agg(F.count(F.lit(1)).alias("order_count")))
 

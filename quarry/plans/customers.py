@@ -248,3 +248,20 @@ def customer_text_standardize(customers: DataFrame) -> DataFrame:
 
 def run_customer_text_standardize(spark: SparkSession, root: str) -> DataFrame:
     return customer_text_standardize(load(spark, root, "retail_customers"))
+
+
+CUSTOMERS_WITHOUT_ORDERS_SQL = """
+SELECT c.customer_id, c.customer_fname, c.customer_lname FROM retail_customers c
+WHERE NOT EXISTS (SELECT 1 FROM retail_orders o WHERE o.order_customer_id = c.customer_id)
+"""
+
+
+def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Customers who never placed an order (an anti join on the customer id)."""
+    buyers = orders.select(F.col("order_customer_id").alias("customer_id"))
+    return customers.join(buyers, "customer_id", "left_anti").select(
+        "customer_id", "customer_fname", "customer_lname")
+
+
+def run_customers_without_orders(spark: SparkSession, root: str) -> DataFrame:
+    return customers_without_orders(*load_many(spark, root, "retail_customers", "retail_orders"))

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import in_month
-from quarry.functions.money import cents, money_sum, to_money
+from quarry.functions.money import cents, to_money
 from quarry.operators.ranking import global_row_number, numbered_top_k, position_within
 from quarry.operators.relational import bag_subtract, bounded_broadcast, membership_flags
 from quarry.plans.common import (clean_items, clean_orders, is_finished, item_totals, month_text)
 from quarry.session import run_folder
-from quarry.sinks.files import AVRO, write_delimited, write_format
+from quarry.sinks.files import AVRO, write_delimited
 from quarry.sources.tables import load, load_many
 
 # ---------------------------------------------------------------- daily product revenue

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import in_month
 from quarry.functions.money import cents, to_money
+from quarry.operators.catalog import register_external, run_database, save_table
 from quarry.operators.ranking import global_row_number, numbered_top_k, position_within
 from quarry.operators.relational import bag_subtract, bounded_broadcast, membership_flags
 from quarry.plans.common import (clean_items, clean_orders, is_finished, item_totals, month_text)
+from quarry.plans.transfers import reconcile
 from quarry.session import run_folder
 from quarry.sinks.files import AVRO, write_delimited
+from quarry.sources.database import Database
 from quarry.sources.tables import load, load_many
 
 # ---------------------------------------------------------------- daily product revenue
@@ -576,8 +579,6 @@ def items_by_amount(items: DataFrame, amount: float = 299, direction: str = "abo
 def run_items_by_amount(spark: SparkSession, root: str, amount: float = 299,
                         direction: str = "above") -> DataFrame:
     """Read the items through the session catalog and save the selection as gzip Parquet."""
-    from quarry.operators.catalog import register_external
-
     out = run_folder(spark, "items_by_amount")
     table = register_external(spark, load(spark, root, "order_items"), out, "order_items")
     items_by_amount(spark.table(table), amount, direction).write \
@@ -616,10 +617,6 @@ def run_daily_revenue(spark: SparkSession, root: str, month: str = "2023-07", ta
     ``target`` is the relational database to export into (a ``Database``); by
     default a catalog database of the run stands in for it.
     """
-    from quarry.operators.catalog import run_database, save_table
-    from quarry.plans.transfers import reconcile
-    from quarry.sources.database import Database
-
     out = run_folder(spark, "daily_revenue")
     db = run_database(spark, out, "reports")
     daily = daily_revenue_for_month(*load_many(spark, root, "retail_orders", "order_items"), month=month)
@@ -634,3 +631,29 @@ def run_daily_revenue(spark: SparkSession, root: str, month: str = "2023-07", ta
     if not report.first()["matched"]:
         raise RuntimeError("exported row count differs from the catalog table")
     return table
+
+
+MONTH_REVENUE_SQL = """
+WITH o AS (SELECT DISTINCT order_id FROM retail_orders
+           WHERE order_date >= TIMESTAMP '2023-09-01' AND order_date < TIMESTAMP '2023-10-01'),
+     i AS (SELECT DISTINCT * FROM order_items)
+SELECT '2023-09' AS month, COUNT(DISTINCT o.order_id) AS order_count,
+       CAST(ROUND(SUM(CAST(i.order_item_subtotal AS DECIMAL(12,2))), 2) AS DOUBLE) AS revenue
+FROM o JOIN i ON i.order_item_order_id = o.order_id
+"""
+
+
+def month_revenue(orders: DataFrame, items: DataFrame, month: str = "2023-09") -> DataFrame:
+    """Total item revenue of the orders placed in one calendar month, with their count.
+
+    Items are totalled per order first, so the join and the final sum see one
+    row per order; exactly one row comes back (NULL revenue for an empty month).
+    """
+    heads = orders.where(in_month(F.col("order_date"), month_text(month))).select("order_id").distinct()
+    per_order = item_totals(items).join(heads, "order_id")
+    return per_order.agg(F.lit(month).alias("month"), F.count(F.lit(1)).alias("order_count"),
+                         to_money(F.sum("total_cents")).alias("revenue"))
+
+
+def run_month_revenue(spark: SparkSession, root: str, month: str = "2023-09") -> DataFrame:
+    return month_revenue(*load_many(spark, root, "retail_orders", "order_items"), month=month)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from quarry.functions.money import money_sum, to_money
 from quarry.operators.ranking import dense_top_n, numbered_top_k, rank_within
 from quarry.operators.relational import bounded_broadcast
+from quarry.session import run_folder
+from quarry.sinks.files import write_delimited
 from quarry.sources.tables import load, load_many
 
 TOP_PRODUCTS_PER_CATEGORY_SQL = """
@@ -95,3 +97,42 @@ def top_categories_by_price(products: DataFrame, categories: DataFrame, k: int =
 
 def run_top_categories_by_price(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return top_categories_by_price(*load_many(spark, root, "products", "categories"), k=k)
+
+
+TOP_PRICED_PRODUCTS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY product_price DESC, product_id) AS INTEGER) AS position,
+       product_id, product_name, product_price
+FROM products WHERE product_price IS NOT NULL ORDER BY product_price DESC, product_id LIMIT 5
+"""
+
+
+def top_priced_products(products: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` most expensive products overall (NULL prices skipped), ties to the smaller id."""
+    priced = products.where(F.col("product_price").isNotNull())
+    best = numbered_top_k(priced, [F.col("product_price").desc(), F.col("product_id")], k)
+    return best.select(F.col("position").cast("int"), "product_id", "product_name", "product_price")
+
+
+def run_top_priced_products(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return top_priced_products(load(spark, root, "products"), k)
+
+
+PRODUCTS_BY_CATEGORY_PRICE_SQL = """
+SELECT product_id, product_category_id, product_name, product_price FROM products
+WHERE product_price IS NOT NULL
+"""
+
+
+def run_products_by_category_price(spark: SparkSession, root: str) -> DataFrame:
+    """Priced products as comma text ordered by category ascending, then price descending.
+
+    The mixed-direction order is one range-partitioned sort; ties keep the
+    product id order so the text is repeatable.
+    """
+    out = run_folder(spark, "products_by_category_price")
+    priced = load(spark, root, "products").where(F.col("product_price").isNotNull()).select(
+        "product_id", "product_category_id", "product_name", "product_price")
+    ordered = priced.orderBy(F.col("product_category_id").asc(), F.col("product_price").desc(),
+                             F.col("product_id").asc())
+    write_delimited(ordered, f"{out}/text", priced.columns, ",")
+    return priced

@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import NUL, na_to_null, split_fields
+from quarry.operators.catalog import run_database
 from quarry.operators.ranking import top_k
+from quarry.plans.transfers import Landing, import_query, import_table
 from quarry.session import run_folder
-from quarry.sinks.files import write_delimited
+from quarry.sinks.files import AVRO, write_delimited
+from quarry.sources.database import Database
 from quarry.sources.tables import load
 
 # Field names of a filing record, in file order (the header line lists them).
@@ -165,8 +168,6 @@ def clean_filing_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def run_visa_clean_load(spark: SparkSession, root: str) -> DataFrame:
     """Keep complete filings, save them as snappy text, and load a typed NUL-delimited table over it."""
-    from quarry.operators.catalog import run_database
-
     out = run_folder(spark, "visa_clean_load")
     kept, quarantined = clean_filing_lines(load(spark, root, "visa_lines"))
     kept.write.option("compression", "snappy").text(f"{out}/clean")
@@ -204,11 +205,6 @@ def run_visa_export_reimport(spark: SparkSession, root: str, target=None) -> Dat
     ``target`` is the relational database (a ``Database``); by default a
     catalog database of the run stands in for it.
     """
-    from quarry.operators.catalog import run_database
-    from quarry.plans.transfers import Landing, import_table
-    from quarry.sinks.files import AVRO
-    from quarry.sources.database import Database
-
     out = run_folder(spark, "visa_export_reimport")
     parsed = typed_filings(filings(load(spark, root, "visa_lines"))).dropDuplicates(["id"])
     db = target or Database(run_database(spark, out, "filings_db"))
@@ -234,7 +230,6 @@ SELECT employer_name, case_status, COUNT(DISTINCT id) AS lca_count FROM v GROUP
 def employer_status_import(spark: SparkSession, db, table: str, out: str, readers: int = 2) -> DataFrame:
     """Count filings per employer and status inside the database, import the counts split on the
     count column, and write them as tab text, employer ascending then count descending."""
-    from quarry.plans.transfers import Landing, import_query
 
     sql = (f"SELECT employer_name, case_status, COUNT(DISTINCT id) AS lca_count "
            f"FROM {db.qualified(table)} GROUP BY employer_name, case_status")

@@ -30,6 +30,7 @@ CASES = [
     (q.run_order_items_right_join, q.ORDER_ITEMS_RIGHT_JOIN_SQL),
     (q.run_orders_clustered_by_customer, q.ORDERS_DEDUPE_SQL),
     (q.run_items_by_amount, q.ITEMS_BY_AMOUNT_SQL),
+    (q.run_month_revenue, q.MONTH_REVENUE_SQL),
 ]
 
 

@@ -26,6 +26,8 @@ CASES = [
     (p.run_top_distinct_prices_per_category, p.TOP_DISTINCT_PRICES_PER_CATEGORY_SQL),
     (p.run_product_price_rank, p.PRODUCT_PRICE_RANK_SQL),
     (p.run_top_categories_by_price, p.TOP_CATEGORIES_BY_PRICE_SQL),
+    (p.run_top_priced_products, p.TOP_PRICED_PRODUCTS_SQL),
+    (p.run_products_by_category_price, p.PRODUCTS_BY_CATEGORY_PRICE_SQL),
     (v.run_visa_per_year, v.VISA_PER_YEAR_SQL),
     (v.run_visa_by_status, v.VISA_BY_STATUS_SQL),
     (v.run_visa_top_employers, v.VISA_TOP_EMPLOYERS_SQL),

@@ -19,6 +19,39 @@ def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+# A group with more rows than this is numbered across many tasks instead of
+# in one window task. Hot groups number at most total_rows / HOT_GROUP_ROWS,
+# which bounds the key list that is gathered and broadcast.
+HOT_GROUP_ROWS = 2_000_000
+
+
+def hot_groups(df: DataFrame, group: Sequence[str], hot_rows: int) -> DataFrame | None:
+    """Keys of the groups holding more than ``hot_rows`` rows, or None when there are none.
+
+    One aggregation with per-task partial counts over the group columns only;
+    at most ``rows / hot_rows`` keys can qualify, so the gathered key list is
+    small by construction.
+    """
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
+    keys = [tuple(r)[:-1] for r in sizes.where(F.col("_rows") > hot_rows).collect()]
+    if not keys:
+        return None
+    return df.sparkSession.createDataFrame(keys, df.select(*group).schema)
+
+
+def split_hot_groups(df: DataFrame, group: Sequence[str], hot_rows: int | None = HOT_GROUP_ROWS):
+    """(rows of ordinary groups, rows of hot groups, hot keys); the last two are None if none is hot.
+
+    Both sides are filtered against the broadcast hot-key list, which keeps
+    each side's partitioning, so ordinary groups keep their one-shuffle plan.
+    """
+    hot = hot_groups(df, group, hot_rows) if hot_rows is not None else None
+    if hot is None:
+        return df, None, None
+    keys = F.broadcast(hot)
+    return df.join(keys, list(group), "left_anti"), df.join(keys, list(group), "left_semi"), hot
+
+
 def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """``1 +`` the number of rows of the group ordered strictly before the row (gaps after ties)."""
     return df.withColumn(name, F.rank().over(Window.partitionBy(*group).orderBy(*order)))
@@ -29,6 +62,40 @@ def position_within(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
 
 
+def _numbered_groups(df: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Rows with a global number ``_g`` in (group, order) order and their group's first number ``_g0``.
+
+    The group starts hold one row per group; callers pass only hot groups,
+    whose count is bounded, so the starts are broadcast.
+    """
+    numbered = global_row_number(df, [*[F.col(g).asc() for g in group], *order], "_g")
+    starts = numbered.groupBy(*group).agg(F.min("_g").alias("_g0"))
+    return numbered.join(F.broadcast(starts), list(group))
+
+
+def position_within_spread(df: DataFrame, group: Sequence[str], order: Sequence[Column],
+                           name: str) -> DataFrame:
+    """``position_within`` for very large groups: numbered across many tasks, not one window task."""
+    located = _numbered_groups(df, group, order)
+    return located.withColumn(name, (F.col("_g") - F.col("_g0") + 1).cast("int")).drop("_g", "_g0")
+
+
+def rank_within_spread(df: DataFrame, group: Sequence[str], order: Sequence[Column], values: Sequence[str],
+                       unique: Sequence[str], name: str) -> DataFrame:
+    """``rank_within`` for very large groups, computed across many tasks.
+
+    ``values`` are the columns whose equality makes a tie and ``unique`` the
+    columns that identify a row. A row's rank is the first global number of
+    its tie minus the first number of its group, plus one.
+    """
+    located = _numbered_groups(df, group, [*order, *[F.col(c).asc() for c in unique]])
+    keys = [*group, *values]
+    ties = located.groupBy(*keys).agg(F.min("_g").alias("_t0"))
+    cond = [located[k].eqNullSafe(ties[k]) for k in keys]
+    joined = located.join(ties, cond).select(located["*"], ties["_t0"])
+    return joined.withColumn(name, (F.col("_t0") - F.col("_g0") + 1).cast("int")).drop("_g", "_g0", "_t0")
+
+
 def dense_top_n(df: DataFrame, group: Sequence[str], value: str, n: int, name: str) -> DataFrame:
     """All rows whose ``value`` is among the group's ``n`` highest distinct values.
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import in_month
 from quarry.functions.money import cents, to_money
 from quarry.operators.catalog import register_external, run_database, save_table
-from quarry.operators.ranking import global_row_number, numbered_top_k, position_within
+from quarry.operators.ranking import (HOT_GROUP_ROWS, global_row_number, numbered_top_k, position_within,
+                                     position_within_spread, rank_within_spread, split_hot_groups)
 from quarry.operators.relational import bag_subtract, bounded_broadcast, membership_flags
 from quarry.plans.common import (clean_items, clean_orders, is_finished, item_totals, month_text)
 from quarry.plans.transfers import reconcile
@@ -163,28 +164,62 @@ WHERE t.rev >= 1000
 """
 
 
-def order_item_share(orders: DataFrame, items: DataFrame, threshold: float = 1000) -> DataFrame:
+def order_item_share(orders: DataFrame, items: DataFrame, threshold: float = 1000,
+                     hot_rows: int | None = HOT_GROUP_ROWS) -> DataFrame:
     """Items of large finished orders with the order's total, their share, the mean and their rank.
 
-    One shuffle on the order id feeds the join and all three window
-    computations, which share the same partitioning and need no new exchange.
+    Ordinary orders use one shuffle on the order id that feeds the join and
+    all three window computations. Orders above ``hot_rows`` item rows are
+    handled across many tasks: their (bounded) order rows and per-order
+    aggregates are broadcast to the item rows, and ranks come from a
+    range-partitioned global numbering.
     """
     finished = (orders.where(is_finished(F.col("order_status"))).dropDuplicates(["order_id"])
                 .select("order_id", "order_date", "order_status"))
-    lines = clean_items(items).select(F.col("order_item_order_id").alias("order_id"), "order_item_id",
-                                      cents("order_item_subtotal").alias("amount"))
+    light, heavy, hot = split_hot_groups(items, ["order_item_order_id"], hot_rows)
+    result = _share_by_window(finished, _order_lines(light), threshold)
+    if heavy is not None:
+        result = result.unionByName(_share_spread(finished, _order_lines(heavy), hot, threshold))
+    return result
+
+
+def _order_lines(items: DataFrame) -> DataFrame:
+    return clean_items(items).select(F.col("order_item_order_id").alias("order_id"), "order_item_id",
+                                     cents("order_item_subtotal").alias("amount"))
+
+
+_SHARE_COLUMNS = ["order_id", "order_date", "order_status", "order_item_id", "order_item_subtotal",
+                  "order_revenue", "pct_revenue", "avg_revenue", "rank_revenue"]
+
+
+def _share_columns(kept: DataFrame) -> DataFrame:
+    subtotal = F.col("amount").cast("double")
+    return kept.select("order_id", "order_date", "order_status", "order_item_id",
+                       subtotal.alias("order_item_subtotal"), "order_revenue",
+                       (subtotal / F.col("order_revenue")).alias("pct_revenue"),
+                       "avg_revenue", "rank_revenue")
+
+
+def _share_by_window(finished: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
     whole = Window.partitionBy("order_id")
     ranked = Window.partitionBy("order_id").orderBy(F.col("amount").desc_nulls_last())
     joined = (lines.join(finished, "order_id")
               .withColumn("order_revenue", to_money(F.sum("amount").over(whole)))
               .withColumn("avg_revenue", to_money(F.avg("amount").over(whole)))
               .withColumn("rank_revenue", F.rank().over(ranked).cast("int")))
-    kept = joined.where(F.col("order_revenue") >= F.lit(threshold))
-    subtotal = F.col("amount").cast("double")
-    return kept.select("order_id", "order_date", "order_status", "order_item_id",
-                       subtotal.alias("order_item_subtotal"), "order_revenue",
-                       (subtotal / F.col("order_revenue")).alias("pct_revenue"),
-                       "avg_revenue", "rank_revenue")
+    return _share_columns(joined.where(F.col("order_revenue") >= F.lit(threshold)))
+
+
+def _share_spread(finished: DataFrame, lines: DataFrame, hot: DataFrame, threshold: float) -> DataFrame:
+    keys = F.broadcast(hot.withColumnRenamed("order_item_order_id", "order_id"))
+    heads = F.broadcast(finished.join(keys, "order_id", "left_semi"))
+    joined = lines.join(heads, "order_id")
+    totals = joined.groupBy("order_id").agg(to_money(F.sum("amount")).alias("order_revenue"),
+                                            to_money(F.avg("amount")).alias("avg_revenue"))
+    kept = joined.join(F.broadcast(totals), "order_id").where(F.col("order_revenue") >= F.lit(threshold))
+    ranked = rank_within_spread(kept, ["order_id"], [F.col("amount").desc_nulls_last()], ["amount"],
+                                ["order_item_id"], "rank_revenue")
+    return _share_columns(ranked)
 
 
 def run_order_item_share(spark: SparkSession, root: str) -> DataFrame:
@@ -365,10 +400,20 @@ def _items_by_order(items: DataFrame) -> DataFrame:
             .dropDuplicates(["order_item_order_id", "order_item_id"]))
 
 
-def order_items_ranked_within_order(items: DataFrame) -> DataFrame:
-    by_order = _items_by_order(items).withColumnRenamed("order_item_order_id", "order_id")
+def order_items_ranked_within_order(items: DataFrame, hot_rows: int | None = HOT_GROUP_ROWS) -> DataFrame:
+    """Each order's items by subtotal (NULL last), then id, with their 1-based position.
+
+    Ordinary orders take one shuffle on the order id (de-duplication and the
+    window reuse it); orders above ``hot_rows`` item rows are numbered across
+    many tasks instead of in one window task.
+    """
     order = [F.col("order_item_subtotal").desc_nulls_last(), F.col("order_item_id")]
+    light, heavy, _ = split_hot_groups(items, ["order_item_order_id"], hot_rows)
+    by_order = _items_by_order(light).withColumnRenamed("order_item_order_id", "order_id")
     ranked = position_within(by_order, ["order_id"], order, "position")
+    if heavy is not None:
+        spread = clean_items(heavy).withColumnRenamed("order_item_order_id", "order_id")
+        ranked = ranked.unionByName(position_within_spread(spread, ["order_id"], order, "position"))
     return ranked.select("order_id", F.col("position").cast("int"), "order_item_id", "order_item_subtotal")
 
 

@@ -69,6 +69,8 @@ def split_predicates(spark: SparkSession, db: Database, source_sql: str, column:
     lo, hi = bounds if explicit else db.bounds(spark, source_sql, column, where)
     if lo is None or hi is None:
         return [f"{column} IS NULL"] if not explicit else ["1 = 0"]
+    if explicit and lo > hi:
+        return ["1 = 0"]
     if isinstance(lo, str) or isinstance(hi, str):
         if not allow_text_split:
             raise TextSplitRefused(f"splitting on text column {column} needs allow_text_split=True")

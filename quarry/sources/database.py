@@ -109,12 +109,13 @@ class Database:
                       else spark.read.jdbc(self.url, source, properties=props))
             return reader.select(*columns) if columns else reader
         base = spark.sql(f"SELECT * FROM {source}")
-        if columns:
-            base = base.select(*columns)
         if not conds:
-            return base
+            return base.select(*columns) if columns else base
         # One scan per range; each prunes to the files of its key range.
-        return reduce(DataFrame.unionAll, [base.where(F.expr(c)) for c in conds])
+        ranges = [base.where(F.expr(c)) for c in conds]
+        if columns:
+            ranges = [r.select(*columns) for r in ranges]
+        return reduce(DataFrame.unionAll, ranges)
 
     def bounds(self, spark: SparkSession, source_sql: str, column: str, where: str | None = None):
         """(min, max) of ``column`` over a table or query, computed inside the database."""

@@ -22,6 +22,7 @@ from quarry.functions.text import replace_line_breaks, split_fields
 from quarry.operators.catalog import create_database, quote
 from quarry.sinks.files import AVRO, delimited_line, write_delimited
 from quarry.sources import paths
+from quarry.session import ensure_replaceable, mark_created
 from quarry.sources.database import Database, range_predicates, text_predicates
 
 IMPORT_FORMATS = ("text", "avro", "parquet", "sequencefile")
@@ -79,12 +80,19 @@ def split_predicates(spark: SparkSession, db: Database, source_sql: str, column:
 
 
 def _check_target(spark: SparkSession, path: str, replace: bool, append: bool) -> str:
+    """Write mode for a landing folder; checked before anything is read.
+
+    Replacing is allowed only for a folder this run created (the library
+    never deletes data it did not write itself in the same run).
+    """
     if paths.exists(spark, path):
         if replace:
+            ensure_replaceable(spark, path)
             return "overwrite"
         if append:
             return "append"
         raise TargetExists(f"{path} exists; pass replace=True or append=True")
+    mark_created(spark, path)
     return "append" if append else "errorifexists"
 
 
@@ -310,6 +318,10 @@ def import_to_catalog_table(spark: SparkSession, db: Database, table: str, catal
     exists = spark.catalog.tableExists(catalog_table)
     if mode == "create" and exists:
         raise TargetExists(f"table {catalog_table} exists")
+    if mode == "overwrite" and exists:
+        ensure_replaceable(spark, location)
+    if not exists:
+        mark_created(spark, location)
     key = db.primary_key(spark, table)
     preds = split_predicates(spark, db, db.qualified(table), key, readers) if key and readers > 1 else None
     rows = db.read_table(spark, table, preds)
@@ -324,8 +336,12 @@ def import_static_partition(spark: SparkSession, db: Database, table: str, catal
     rows = db.read_table(spark, table, where=where).withColumn(partition_column, F.lit(partition_value))
     create_database(spark, catalog_table.split(".")[0])
     if not spark.catalog.tableExists(catalog_table):
+        mark_created(spark, location)
         rows.limit(0).write.format("parquet").option("path", location) \
             .partitionBy(partition_column).saveAsTable(catalog_table)
+    partition = f"{location}/{partition_column}={partition_value}"
+    if paths.exists(spark, partition):
+        ensure_replaceable(spark, partition)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

@@ -74,7 +74,40 @@ def shared_root(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared root."""
-    return f"{shared_root(spark)}/quarry/{job}-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_root(spark)}/quarry/{job}-{uuid.uuid4().hex[:12]}"
+    mark_created(spark, folder)
+    return folder
+
+
+# Folders this application created, per Spark application. Replacing data is
+# allowed only inside them: the library never deletes a folder that an
+# earlier run, another program, or the caller's data put there.
+_CREATED: dict[str, set[str]] = {}
+
+
+def _clean(path: str) -> str:
+    return path.removeprefix("file:").rstrip("/")
+
+
+def mark_created(spark: SparkSession, path: str) -> None:
+    """Record that this application created ``path`` (so it may later replace its contents)."""
+    _CREATED.setdefault(spark.sparkContext.applicationId, set()).add(_clean(path))
+
+
+def created_here(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` or one of its parents was created by this application."""
+    made = _CREATED.get(spark.sparkContext.applicationId, set())
+    target = _clean(path)
+    return any(target == p or target.startswith(p + "/") for p in made)
+
+
+class NotCreatedHere(RuntimeError):
+    """Replacing data that this run did not create is refused."""
+
+
+def ensure_replaceable(spark: SparkSession, path: str) -> None:
+    if not created_here(spark, path):
+        raise NotCreatedHere(f"{path} was not created by this run; it is never replaced or deleted")
 
 
 def unique_name(prefix: str) -> str:

@@ -7,6 +7,8 @@ table of averages as its own snapshot folder; readers take the newest one.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,9 @@ def running_averages(readings: DataFrame) -> DataFrame:
 
 def _publish(snapshots: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # A retried batch writes the same rows to the same folder.
-        batch.write.mode("overwrite").parquet(f"{snapshots}/batch={batch_id:012d}")
+        # Each attempt writes a fresh folder; a retried batch adds another
+        # attempt of the same rows instead of replacing earlier files.
+        batch.write.parquet(f"{snapshots}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}")
     return write
 
 
@@ -39,7 +42,10 @@ def update_averages(spark: SparkSession, landing: str, snapshots: str, checkpoin
 
 
 def latest_averages(spark: SparkSession, snapshots: str) -> DataFrame:
+    """Averages of the newest batch, read from one of its completed attempts."""
     newest = paths.subfolders(spark, snapshots)[-1]
-    state = spark.read.parquet(f"{snapshots}/{newest}")
+    attempts = [a for a in paths.subfolders(spark, f"{snapshots}/{newest}")
+                if paths.committed(spark, f"{snapshots}/{newest}/{a}")]
+    state = spark.read.parquet(f"{snapshots}/{newest}/{attempts[0]}")
     return state.select("phone_model", (F.col("temperature_sum") / F.col("reading_count")).alias("avg_temperature"),
                         "reading_count")

@@ -134,3 +134,16 @@ def test_positional_export_with_null_token(spark):
     tr.export_delimited(spark, lines, target, "t", ["day", "amount"], ",", "NA")
     got = {r.day.isoformat(): r.amount for r in target.read_table(spark, "t").collect()}
     assert got == {"2023-07-01": 10.5, "2023-07-02": None}
+
+
+def test_replace_refuses_folders_from_elsewhere(spark, small, tmp_path):
+    from quarry.session import NotCreatedHere
+
+    out = run_folder(spark, "test_not_ours")
+    db = _db(spark, {"orders": (load(spark, small, "retail_orders"), "order_id")}, out)
+    foreign = tmp_path / "landing"
+    foreign.mkdir()
+    (foreign / "keep.txt").write_text("left by someone else\n")
+    with pytest.raises(NotCreatedHere):
+        tr.import_table(spark, db, "orders", tr.Landing(str(foreign), "avro"), replace=True)
+    assert (foreign / "keep.txt").read_text() == "left by someone else\n"

@@ -2,7 +2,7 @@
 
 Each report is a function of DataFrames (the plan) plus a ``run_*`` job that
 reads the tables from a folder, performs the report's writes, and returns the
-result. The reference SQL constants state each result in DuckDB SQL over
+result. The ``*_SQL`` constants state each result in DuckDB SQL over
 views named like the tables; tests compare the Spark plans against them.
 """
 

@@ -44,6 +44,7 @@ def test_global_row_number_is_consecutive_at_scale(spark):
 
 
 def test_order_subtotal_stats_in_cents(spark):
+    # Made-up items of two orders, one item repeated as an exact copy.
     items = spark.createDataFrame(
         [(1, 2, 199.99), (2, 2, 250.00), (3, 2, 129.99), (4, 4, 49.98), (5, 4, 299.95), (6, 4, 150.00),
          (7, 4, 199.92), (7, 4, 199.92)],
@@ -55,6 +56,7 @@ def test_order_subtotal_stats_in_cents(spark):
 
 
 def _category_prices(spark):
+    # Made-up products of one category with the tie pattern of a real price list.
     prices = [169.99] * 2 + [149.99] * 6 + [139.99] * 4 + [129.99] * 3 + [99.99] * 6 + [59.99] * 2 + [34.99]
     rows = [(i, 7, f"Made-up item {i}", "", p, "") for i, p in enumerate(prices)]
     return spark.createDataFrame(rows, "product_id long, product_category_id long, product_name string, "
@@ -72,6 +74,7 @@ def test_top_products_keep_ties_at_the_cut(spark):
 
 def test_build_times_shift_to_denver(spark):
     use_utc(spark)
+    # Made-up build log rows: a header row, seconds optional, a day-first date, empty and NULL text.
     runs = spark.createDataFrame(
         [("Name", "age", "build_start_date"), ("a", "10", "8/16/2018 12:08:00"), ("b", "", "8/21/2018 9:51:00"),
          ("c", "3", "8/21/2018 9:51"), ("d", "4", "16/8/2018 12:08:00"), ("e", "5", ""), ("f", "6", None)],

@@ -36,6 +36,6 @@ CASES = [
 
 @pytest.mark.parametrize("run,sql", CASES, ids=[c[0].__name__[4:] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, run, sql):
+def test_matches_sql_statement(spark, data_root, folder, run, sql):
     root = os.path.join(data_root, folder)
     assert_same_rows(run(spark, root).collect(), duck_rows(root, sql), tol=0.0101)

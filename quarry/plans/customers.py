@@ -27,15 +27,14 @@ FROM retail_customers c LEFT JOIN o ON o.order_customer_id = c.customer_id
 def customer_order_names(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Customer names once per matching distinct order, and once for a customer without orders.
 
-    The join shuffles orders by customer; removing repeated orders afterwards
-    with a distinct on (customer, order, names) reuses that partitioning and
-    keeps the names as grouping keys (a hash aggregate, no sort).
+    Repeated order rows collapse first (a distinct on the narrow (customer,
+    order) pairs, combined per task before its shuffle), so even a large
+    group of copies never reaches the join as one task's work.
     """
-    pairs = orders.select("order_customer_id", "order_id")
+    pairs = orders.select("order_customer_id", "order_id").distinct()
     joined = customers.select("customer_id", "customer_lname", "customer_fname").join(
         pairs, customers["customer_id"] == pairs["order_customer_id"], "left")
-    distinct = joined.select("customer_id", "order_id", "customer_lname", "customer_fname").distinct()
-    return distinct.select("customer_lname", "customer_fname")
+    return joined.select("customer_lname", "customer_fname")
 
 
 def run_customer_order_names(spark: SparkSession, root: str) -> DataFrame:
@@ -62,9 +61,9 @@ def customer_order_counts(customers: DataFrame, orders: DataFrame, state: str =
     """Distinct orders per customer of one state, grouped by customer id (namesakes stay apart)."""
     local = customers.where(F.col("customer_state") == state).select(
         "customer_id", "customer_fname", "customer_lname")
-    pairs = orders.select(F.col("order_customer_id").alias("customer_id"), "order_id")
-    joined = local.join(pairs, "customer_id").distinct()
-    return (joined.groupBy("customer_id", "customer_fname", "customer_lname")
+    pairs = orders.select(F.col("order_customer_id").alias("customer_id"), "order_id").distinct()
+    return (local.join(pairs, "customer_id")
+            .groupBy("customer_id", "customer_fname", "customer_lname")
             .agg(F.count(F.lit(1)).alias("order_count")))
 
 
@@ -193,12 +192,10 @@ FROM o FULL OUTER JOIN retail_customers c ON o.order_customer_id = c.customer_id
 
 def customer_order_full_join(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Customers and distinct orders matched on customer id, unmatched rows of both sides kept."""
-    heads = orders.select("order_id", "order_customer_id")
+    heads = orders.select("order_id", "order_customer_id").distinct()
     joined = customers.select("customer_id").join(
         heads, customers["customer_id"] == heads["order_customer_id"], "full")
-    # Repeated order rows meet the same customer; rows are distinct on (customer, order).
-    return joined.dropDuplicates(["customer_id", "order_id", "order_customer_id"]).select(
-        "customer_id", "order_id", "order_customer_id")
+    return joined.select("customer_id", "order_id", "order_customer_id")
 
 
 def run_customer_order_full_join(spark: SparkSession, root: str) -> DataFrame:

@@ -96,7 +96,7 @@ def order_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     Items are summed per order before meeting the orders, so the join sees
     one row per order; orders only filter (a semi join), they add no columns.
     """
-    totals = item_totals(items).join(orders.select("order_id"), "order_id", "left_semi")
+    totals = item_totals(items).join(orders.select("order_id").distinct(), "order_id", "left_semi")
     return totals.select("order_id", to_money(F.col("total_cents")).alias("order_total"))
 
 
@@ -235,9 +235,14 @@ WHERE NOT EXISTS (SELECT 1 FROM order_items i WHERE i.order_item_order_id = o.or
 
 
 def orders_without_items(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Orders with no item, as an anti join; the repeat removal reuses the join's partitioning."""
-    keys = items.select(F.col("order_item_order_id").alias("order_id"))
-    return orders.join(keys, "order_id", "left_anti").dropDuplicates(["order_id"])
+    """Orders with no item, as an anti join.
+
+    Both sides are collapsed to one row per order id before the join (per-task
+    partial results first), so repeated rows never reach the join; the join
+    then reuses the order-id partitioning of the de-duplicated orders.
+    """
+    keys = items.select(F.col("order_item_order_id").alias("order_id")).distinct()
+    return clean_orders(orders).join(keys, "order_id", "left_anti")
 
 
 def run_orders_without_items(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from quarry.functions.dates import US_DATETIME_PATTERNS, parse_wall_time, utc_to
 from quarry.operators.catalog import insert_positional, run_database
 from quarry.session import run_folder, use_utc
 from quarry.sinks.files import AVRO, write_delimited
+from quarry.sources import paths
 from quarry.sources.tables import load
 
 # ---------------------------------------------------------------- staff birthdays
@@ -114,4 +115,7 @@ def run_word_count(spark: SparkSession, root: str, files: int = 8) -> DataFrame:
     order = [F.col("count").desc(), F.col("word").asc()]
     (result.repartitionByRange(files, *order).sortWithinPartitions(*order)
      .write.format(AVRO).option("compression", "snappy").save(f"{out}/avro"))
+    written = len(paths.data_files(spark, f"{out}/avro"))
+    if written != files and result.count() >= files:
+        raise RuntimeError(f"wrote {written} Avro files, {files} requested")
     return result

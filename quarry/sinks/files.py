@@ -37,10 +37,12 @@ def render(col: Column, kind: T.DataType) -> Column:
         return F.date_format(col, "yyyy-MM-dd HH:mm:ss")
     if isinstance(kind, T.DateType):
         return F.date_format(col, "yyyy-MM-dd")
-    if isinstance(kind, T.DoubleType):
-        # Avoid scientific notation for large values: 2.0E7 prints as 20000000.0
-        return F.when(F.abs(col) < 1e7, col.cast("string")).otherwise(
-            F.regexp_replace(col.cast("decimal(38,6)").cast("string"), r"(\.\d*?)0+$", "$1"))
+    if isinstance(kind, T.DoubleType | T.FloatType):
+        # Plain digits instead of scientific notation for large values (2.0E7 prints as
+        # 20000000); NaN and infinities keep Spark's own spelling.
+        big = (F.abs(col) >= 1e7) & (F.abs(col) < 1e30)
+        plain = F.regexp_replace(col.try_cast("decimal(38,6)").cast("string"), r"\.?0+$", "")
+        return F.when(big, plain).otherwise(col.cast("string"))
     return col.cast("string")
 
 

@@ -75,3 +75,13 @@ def test_sequence_file_round_trip(spark, small):
     back = read_sequence_file(spark, f"{out}/s", "order_id", "value")
     expected = orders.select("order_id", value.alias("value"))
     assert back.count() == orders.count() and expected.exceptAll(back).isEmpty()
+
+
+def test_large_doubles_print_plainly(spark):
+    from quarry.sinks.files import render
+    from pyspark.sql import types as T
+
+    # Made-up amounts around the switch to scientific notation.
+    df = spark.createDataFrame([(2e7,), (12300000.5,), (1234.5,), (float("nan"),), (float("inf"),), (-3e7,)], "x double")
+    got = [r[0] for r in df.select(render(F.col("x"), T.DoubleType())).collect()]
+    assert got == ["20000000", "12300000.5", "1234.5", "NaN", "Infinity", "-30000000"]

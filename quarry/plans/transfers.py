@@ -10,6 +10,7 @@ Exports bind file fields to table columns by position.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -229,22 +230,33 @@ class IncrementalRun:
     rows: int
 
 
+def committed_batches(spark: SparkSession, target: str) -> dict[dt.datetime, str]:
+    """Folders of the incremental batches whose write committed, by their upper mark.
+
+    A batch folder counts only with its success marker; a folder left half
+    written by a stopped run is ignored (never read, never deleted).
+    """
+    found = {}
+    for name in paths.subfolders(spark, target):
+        if name.startswith("batch=") and paths.committed(spark, f"{target}/{name}"):
+            found[_parse_mark(name.split("=", 1)[1].split("_", 1)[0])] = f"{target}/{name}"
+    return found
+
+
 def incremental_append(spark: SparkSession, db: Database, table: str, check_column: str, target: str,
                        marks: str, last_mark: dt.datetime, readers: int = DEFAULT_READERS) -> IncrementalRun:
     """Append rows with ``last < check_column <= upper`` and record ``upper`` as the new mark.
 
     ``upper`` is ``max(check_column)`` fixed before reading. Each run lands
-    in its own ``load_mark=`` partition of ``target``; the mark is recorded
-    only after that write commits. A restart first adopts any committed
-    partition newer than the recorded mark (the write finished but the mark
-    did not), so no range is ever read twice. Rows dated at or before an old
-    mark are never picked up again.
+    in its own batch folder under ``target`` (committed with its own success
+    marker), and the mark is recorded only after that write commits. A
+    restart first adopts any committed batch newer than the recorded mark
+    (the write finished but the mark did not), so no range is ever read
+    twice. Rows dated at or before an old mark are never picked up again.
     """
     recorded = persisted_mark(spark, marks)
     start = max(m for m in (last_mark, recorded) if m is not None)
-    landed = [_parse_mark(n.split("=", 1)[1]) for n in paths.subfolders(spark, target)
-              if n.startswith("load_mark=")]
-    newer = [m for m in landed if m > start]
+    newer = [m for m in committed_batches(spark, target) if m > start]
     if newer:
         start = max(newer)
         _record_mark(spark, marks, start)
@@ -257,16 +269,19 @@ def incremental_append(spark: SparkSession, db: Database, table: str, check_colu
     preds = (split_predicates(spark, db, db.qualified(table), key, readers, where=window)
              if key and readers > 1 else None)
     rows = db.read_table(spark, table, preds, where=window)
-    (rows.withColumn("load_mark", F.lit(_mark_name(upper))).write.mode("append")
-     .partitionBy("load_mark").parquet(target))
+    folder = f"{target}/batch={_mark_name(upper)}_{uuid.uuid4().hex[:8]}"
+    rows.write.parquet(folder)
     _record_mark(spark, marks, upper)
-    appended = spark.read.parquet(f"{target}/load_mark={_mark_name(upper)}")
+    appended = spark.read.parquet(folder)
     return IncrementalRun(appended, start, upper, appended.count())
 
 
 def read_incremental_target(spark: SparkSession, target: str) -> DataFrame:
-    """Everything landed by incremental runs, without the bookkeeping column."""
-    return spark.read.parquet(target).drop("load_mark")
+    """Every committed batch landed by incremental runs, as one DataFrame."""
+    folders = sorted(committed_batches(spark, target).values())
+    if not folders:
+        raise FileNotFoundError(f"no committed batch under {target}")
+    return spark.read.parquet(*folders)
 
 
 def month_starts(first: str, end: str) -> list[str]:

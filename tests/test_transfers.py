@@ -147,3 +147,16 @@ def test_replace_refuses_folders_from_elsewhere(spark, small, tmp_path):
     with pytest.raises(NotCreatedHere):
         tr.import_table(spark, db, "orders", tr.Landing(str(foreign), "avro"), replace=True)
     assert (foreign / "keep.txt").read_text() == "left by someone else\n"
+
+
+def test_incremental_ignores_half_written_batch(spark, small):
+    out = run_folder(spark, "test_half_batch")
+    orders = load(spark, small, "retail_orders")
+    db = _db(spark, {"orders": (orders, "order_id")}, out)
+    a = dt.datetime(2023, 6, 30, 23, 59, 59)
+    # A batch folder without a success marker, as a stopped run would leave it.
+    orders.limit(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false") \
+        .parquet(f"{out}/t/batch=20991231T000000000000_deadbeef")
+    run = tr.incremental_append(spark, db, "orders", "order_date", f"{out}/t", f"{out}/marks", a)
+    assert run.rows == orders.where(F.col("order_date") > F.lit(a)).count()
+    assert tr.read_incremental_target(spark, f"{out}/t").count() == run.rows

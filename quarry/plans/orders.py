@@ -154,10 +154,11 @@ WITH o AS (SELECT DISTINCT * FROM retail_orders WHERE order_status IN ('COMPLETE
      i AS (SELECT DISTINCT order_item_id, order_item_order_id,
                   CAST(order_item_subtotal AS DECIMAL(12,2)) AS c FROM order_items),
      t AS (SELECT order_item_order_id AS order_id, ROUND(SUM(c), 2) AS rev,
-                  ROUND(SUM(c) / COUNT(c), 2) AS avg_rev FROM i GROUP BY 1)
+                  (2 * SUM(CAST(c * 100 AS BIGINT)) + COUNT(c)) // (2 * COUNT(c)) AS avg_cents
+           FROM i GROUP BY 1)
 SELECT o.order_id, o.order_date, o.order_status, i.order_item_id,
        CAST(i.c AS DOUBLE) AS order_item_subtotal, CAST(t.rev AS DOUBLE) AS order_revenue,
-       CAST(i.c AS DOUBLE) / CAST(t.rev AS DOUBLE) AS pct_revenue, CAST(t.avg_rev AS DOUBLE) AS avg_revenue,
+       CAST(i.c AS DOUBLE) / CAST(t.rev AS DOUBLE) AS pct_revenue, t.avg_cents / 100.0 AS avg_revenue,
        CAST(RANK() OVER (PARTITION BY o.order_id ORDER BY i.c DESC NULLS LAST) AS INTEGER) AS rank_revenue
 FROM o JOIN i ON i.order_item_order_id = o.order_id JOIN t ON t.order_id = o.order_id
 WHERE t.rev >= 1000

@@ -178,19 +178,15 @@ def order_item_share(orders: DataFrame, items: DataFrame, threshold: float = 100
     finished = (orders.where(is_finished(F.col("order_status"))).dropDuplicates(["order_id"])
                 .select("order_id", "order_date", "order_status"))
     light, heavy, hot = split_hot_groups(items, ["order_item_order_id"], hot_rows)
-    result = _share_by_window(finished, _order_lines(light), threshold)
+    result = _share_by_window(finished, _order_lines(_items_by_order(light)), threshold)
     if heavy is not None:
-        result = result.unionByName(_share_spread(finished, _order_lines(heavy), hot, threshold))
+        result = result.unionByName(_share_spread(finished, _order_lines(clean_items(heavy)), hot, threshold))
     return result
 
 
-def _order_lines(items: DataFrame) -> DataFrame:
-    return clean_items(items).select(F.col("order_item_order_id").alias("order_id"), "order_item_id",
-                                     cents("order_item_subtotal").alias("amount"))
-
-
-_SHARE_COLUMNS = ["order_id", "order_date", "order_status", "order_item_id", "order_item_subtotal",
-                  "order_revenue", "pct_revenue", "avg_revenue", "rank_revenue"]
+def _order_lines(distinct_items: DataFrame) -> DataFrame:
+    return distinct_items.select(F.col("order_item_order_id").alias("order_id"), "order_item_id",
+                                 cents("order_item_subtotal").alias("amount"))
 
 
 def _share_columns(kept: DataFrame) -> DataFrame:

@@ -68,3 +68,11 @@ def test_global_row_number_has_no_single_partition_window_over_items(tables):
     for line in plan.splitlines():
         if "SinglePartition" in line:
             assert "order_item" not in line
+
+
+def test_item_share_ordinary_orders_shuffle_items_once(tables):
+    from quarry.plans.orders import order_item_share
+
+    plan = _plan(order_item_share(tables["retail_orders"], tables["order_items"], hot_rows=None))
+    item_exchanges = [line for line in plan.splitlines() if "Exchange" in line and "order_item_order_id" in line]
+    assert len(item_exchanges) == 1

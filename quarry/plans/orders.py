@@ -423,9 +423,27 @@ def run_order_items_ranked_within_order(spark: SparkSession, root: str) -> DataF
     return order_items_ranked_within_order(load(spark, root, "order_items"))
 
 
-def order_subtotal_lists(items: DataFrame) -> DataFrame:
-    """Each order's non-NULL subtotals (cents) as a descending list, with an exact fold to the total."""
-    lists = (_items_by_order(items).groupBy(F.col("order_item_order_id").alias("order_id"))
+ORDER_SUBTOTAL_LISTS_SQL = """
+WITH i AS (SELECT DISTINCT order_item_id, order_item_order_id,
+                  CAST(order_item_subtotal AS DECIMAL(12,2)) AS c FROM order_items)
+SELECT order_item_order_id AS order_id,
+       list_reverse_sort(coalesce(list(CAST(c AS DOUBLE)) FILTER (WHERE c IS NOT NULL), []::DOUBLE[])) AS subtotals,
+       CAST(coalesce(ROUND(SUM(c), 2), 0) AS DOUBLE) AS list_total
+FROM i GROUP BY 1
+"""
+
+
+def order_subtotal_lists(items: DataFrame, hot_rows: int | None = HOT_GROUP_ROWS) -> DataFrame:
+    """Each order's non-NULL subtotals (cents) as a descending list, with an exact fold to the total.
+
+    Ordinary orders take one shuffle on the order id; orders above
+    ``hot_rows`` item rows are de-duplicated across tasks by item id first,
+    so only their finished lists meet in one place.
+    """
+    light, heavy, _ = split_hot_groups(items, ["order_item_order_id"], hot_rows)
+    distinct = _items_by_order(light) if heavy is None else \
+        _items_by_order(light).unionByName(clean_items(heavy))
+    lists = (distinct.groupBy(F.col("order_item_order_id").alias("order_id"))
              .agg(F.sort_array(F.collect_list(cents("order_item_subtotal")), asc=False).alias("exact")))
     zero = F.lit(0).cast("decimal(38,2)")
     folded = F.aggregate("exact", zero, lambda acc, x: acc + x)

@@ -23,6 +23,7 @@ CASES = [
     (q.run_item_global_row_number, q.ITEM_GLOBAL_ROW_NUMBER_SQL),
     (q.run_order_items_ranked_within_order, q.ORDER_ITEMS_RANKED_WITHIN_ORDER_SQL),
     (q.run_orders_per_month_key, q.ORDERS_PER_MONTH_KEY_SQL),
+    (q.run_order_subtotal_lists, q.ORDER_SUBTOTAL_LISTS_SQL),
     (q.run_order_date_parts, q.ORDER_DATE_PARTS_SQL),
     (q.run_customer_month_overlap, q.CUSTOMER_MONTH_OVERLAP_SQL),
     (q.run_customer_month_union_all, q.CUSTOMER_MONTH_UNION_ALL_SQL),

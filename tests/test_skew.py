@@ -53,3 +53,11 @@ def test_one_huge_group_is_spread_over_tasks(spark):
         position_within_spread(heavy, ["g"], order, "p"))
     expected = position_within(rows, ["g"], order, "p")
     assert sorted(combined.collect()) == sorted(expected.collect())
+
+
+def test_subtotal_lists_same_with_hot_orders(spark, medium):
+    from quarry.plans.orders import order_subtotal_lists
+
+    items = load(spark, medium, "order_items")
+    assert sorted(order_subtotal_lists(items, hot_rows=3).collect()) == \
+        sorted(order_subtotal_lists(items, hot_rows=None).collect())

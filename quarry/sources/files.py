@@ -32,11 +32,18 @@ def read_tagged_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFr
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
-                   null_value: str = "", failfast: bool = False) -> DataFrame:
-    """Unquoted delimited text with a declared schema; spaces kept, bad values NULL (or fail)."""
-    return spark.read.csv(path, schema=schema, sep=sep, quote="\u0000" if sep != "\u0000" else "\u0002",
-                          nullValue=null_value, ignoreLeadingWhiteSpace=False,
-                          ignoreTrailingWhiteSpace=False, mode="FAILFAST" if failfast else "PERMISSIVE")
+                   null_value: str = "", failfast: bool = False,
+                   timestamp_format: str = "yyyy-MM-dd HH:mm:ss[.SSSSSS]") -> DataFrame:
+    """Unquoted delimited text with a declared schema; spaces kept, bad values NULL (or fail).
+
+    Delimited text tables have no quoting, so the quote character is set to a
+    control character that the separator is not, which keeps quotes literal.
+    """
+    quote = "\u0002" if sep == "\u0000" else "\u0000"
+    reader = spark.read.option("timestampNTZFormat", timestamp_format)
+    return reader.csv(path, schema=schema, sep=sep, quote=quote, nullValue=null_value,
+                      ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+                      timestampFormat=timestamp_format, mode="FAILFAST" if failfast else "PERMISSIVE")
 
 
 # A null token no field can hold. The parser hands it back for an unquoted

@@ -85,3 +85,15 @@ def test_large_doubles_print_plainly(spark):
     df = spark.createDataFrame([(2e7,), (12300000.5,), (1234.5,), (float("nan"),), (float("inf"),), (-3e7,)], "x double")
     got = [r[0] for r in df.select(render(F.col("x"), T.DoubleType())).collect()]
     assert got == ["20000000", "12300000.5", "1234.5", "NaN", "Infinity", "-30000000"]
+
+
+def test_declared_schema_delimited_round_trip(spark, medium):
+    from quarry.sources.files import read_delimited
+
+    orders = load(spark, medium, "retail_orders")
+    for sep in (",", "\t", "\u0000", "\u0001"):
+        out = run_folder(spark, "test_delimited")
+        write_delimited(orders, f"{out}/t", orders.columns, sep, "")
+        back = read_delimited(spark, f"{out}/t", SCHEMAS["retail_orders"], sep,
+                              null_value="", timestamp_format="yyyy-MM-dd HH:mm:ss")
+        assert sorted(back.collect()) == sorted(orders.collect())

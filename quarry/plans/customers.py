@@ -230,6 +230,22 @@ def run_customer_zip_check(spark: SparkSession, root: str) -> DataFrame:
     return result
 
 
+CUSTOMER_TEXT_STANDARDIZE_SQL = """
+WITH t AS (
+  SELECT customer_id,
+         array_to_string(list_transform(string_split(lower(trim(customer_fname)), ' '),
+                                        lambda w: upper(substring(w, 1, 1)) || substring(w, 2)), ' ') AS fname,
+         array_to_string(list_transform(string_split(lower(trim(customer_lname)), ' '),
+                                        lambda w: upper(substring(w, 1, 1)) || substring(w, 2)), ' ') AS lname,
+         regexp_replace(trim(customer_street), ' {2,}', ' ', 'g') AS street,
+         lpad(substring(customer_zipcode, 1, 5), 5, '0') AS zip5
+  FROM retail_customers)
+SELECT customer_id, fname, lname, street, zip5, CAST(length(fname) + length(lname) AS INTEGER) AS name_length,
+       CAST(instr(street, ' ') AS INTEGER) AS space_pos
+FROM t
+"""
+
+
 def customer_text_standardize(customers: DataFrame) -> DataFrame:
     """Trimmed title-case names, single-spaced streets, five-character zips, lengths and positions."""
     fname = title_case(F.trim("customer_fname"))

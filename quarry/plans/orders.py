@@ -8,18 +8,21 @@ views named like the tables; tests compare the Spark plans against them.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import in_month
 from quarry.functions.money import cents, to_money
+from quarry.functions.udfs import grouped_fold, vectorized
 from quarry.operators.catalog import register_external, run_database, save_table
 from quarry.operators.ranking import (HOT_GROUP_ROWS, global_row_number, numbered_top_k, position_within,
                                      position_within_spread, rank_within_spread, split_hot_groups)
+from quarry.operators.ranking import top_k as top_k_rows
 from quarry.operators.relational import bag_subtract, bounded_broadcast, membership_flags
 from quarry.plans.common import (clean_items, clean_orders, is_finished, item_totals, month_text)
 from quarry.plans.transfers import reconcile
-from quarry.session import run_folder
+from quarry.session import run_folder, unique_name
 from quarry.sinks.files import AVRO, write_delimited
 from quarry.sources.database import Database
 from quarry.sources.tables import load, load_many
@@ -722,3 +725,143 @@ def month_revenue(orders: DataFrame, items: DataFrame, month: str = "2023-09") -
 
 def run_month_revenue(spark: SparkSession, root: str, month: str = "2023-09") -> DataFrame:
     return month_revenue(*load_many(spark, root, "retail_orders", "order_items"), month=month)
+
+
+# ---------------------------------------------------------------- SQL, lookups, limits, time measures
+
+# Spark SQL of revenue per order over two views; {orders} and {items} name them.
+ORDER_REVENUE_VIEW_QUERY = """
+SELECT t.order_id, CAST(ROUND(t.total, 2) AS DOUBLE) AS order_total
+FROM (SELECT i.order_item_order_id AS order_id, SUM(CAST(i.order_item_subtotal AS DECIMAL(12,2))) AS total
+      FROM (SELECT DISTINCT * FROM {items}) i
+      WHERE i.order_item_order_id IN (SELECT order_id FROM {orders})
+      GROUP BY i.order_item_order_id) t
+"""
+
+
+def run_order_revenue_sql(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per order written in SQL over temporary views (a derived table in FROM).
+
+    The views get names unique to the run, so they never replace a view of
+    the same session.
+    """
+    orders, items = load_many(spark, root, "retail_orders", "order_items")
+    names = {"orders": unique_name("orders"), "items": unique_name("order_items")}
+    orders.createOrReplaceTempView(names["orders"])
+    items.createOrReplaceTempView(names["items"])
+    return spark.sql(ORDER_REVENUE_VIEW_QUERY.format(**names))
+
+
+# What each order status calls for; a small local list distributed as a lookup.
+STATUS_ACTIONS = [
+    ("CLOSED", "No Action"), ("COMPLETE", "No Action"),
+    ("ON_HOLD", "Pending Action"), ("PAYMENT_REVIEW", "Pending Action"), ("PENDING", "Pending Action"),
+    ("PENDING_PAYMENT", "Pending Action"), ("PROCESSING", "Pending Action"),
+]
+
+STATUS_ACTIONS_LOOKUP_SQL = """
+SELECT o.order_id, o.order_status, coalesce(a.action, 'Risky') AS action
+FROM (SELECT DISTINCT order_id, order_status FROM retail_orders) o
+LEFT JOIN (VALUES ('CLOSED', 'No Action'), ('COMPLETE', 'No Action'), ('ON_HOLD', 'Pending Action'),
+                  ('PAYMENT_REVIEW', 'Pending Action'), ('PENDING', 'Pending Action'),
+                  ('PENDING_PAYMENT', 'Pending Action'), ('PROCESSING', 'Pending Action')) a(status, action)
+  ON a.status = o.order_status
+"""
+
+
+def run_status_actions_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Order actions from a local status list turned into a (broadcast) DataFrame lookup."""
+    lookup = spark.createDataFrame(STATUS_ACTIONS, "order_status string, action string")
+    heads = clean_orders(load(spark, root, "retail_orders")).select("order_id", "order_status")
+    joined = heads.join(F.broadcast(lookup), "order_status", "left")
+    return joined.select("order_id", "order_status", F.coalesce("action", F.lit("Risky")).alias("action"))
+
+
+READ_ORDERS_SQL = "SELECT * FROM retail_orders"
+
+
+def run_read_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The order table as stored, read from Parquet with its declared schema."""
+    return load(spark, root, "retail_orders")
+
+
+FIRST_ORDERS_SQL = "SELECT DISTINCT * FROM retail_orders ORDER BY order_id LIMIT 10"
+
+
+def first_orders(orders: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` distinct orders by id; the limit follows a total order, so it is repeatable."""
+    return top_k_rows(clean_orders(orders), [F.col("order_id")], n)
+
+
+def run_first_orders(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return first_orders(load(spark, root, "retail_orders"), n)
+
+
+ORDER_TIME_MEASURES_SQL = """
+SELECT DISTINCT order_id, CAST(epoch(order_date) AS BIGINT) AS epoch_seconds,
+       strftime(order_date, '%Y-%m-%d %H:%M:%S') AS epoch_text, order_date <= now() AS placed_before_now
+FROM retail_orders
+"""
+
+
+def order_time_measures(orders: DataFrame, start: str = "2021-01-01") -> DataFrame:
+    """Months since a start date, epoch seconds and back, and whether the order lies in the past.
+
+    Stored timestamps carry no zone; epoch conversions read them as UTC wall
+    times in both directions, so the result does not depend on the session zone.
+    """
+    day = F.to_date("order_date")
+    session = F.current_timezone()
+    instant = F.convert_timezone(F.lit("UTC"), session, F.col("order_date")).cast("timestamp")
+    epoch = F.unix_seconds(instant)
+    back = F.convert_timezone(session, F.lit("UTC"), F.timestamp_seconds(epoch).cast("timestamp_ntz"))
+    return clean_orders(orders).select(
+        "order_id",
+        F.months_between(day, F.lit(start).cast("date")).alias("months_since_start"),
+        epoch.alias("epoch_seconds"),
+        F.date_format(back, "yyyy-MM-dd HH:mm:ss").alias("epoch_text"),
+        (F.col("order_date") <= F.localtimestamp()).alias("placed_before_now"))
+
+
+def run_order_time_measures(spark: SparkSession, root: str) -> DataFrame:
+    return order_time_measures(load(spark, root, "retail_orders"))
+
+
+# ---------------------------------------------------------------- caller-logic shapes
+
+ORDER_DATE_KEYS_SQL = """
+SELECT DISTINCT order_id, CAST(strftime(order_date, '%Y%m%d') AS INTEGER) AS date_key FROM retail_orders
+"""
+
+
+def run_order_date_keys_udf(spark: SparkSession, root: str) -> DataFrame:
+    """yyyyMMdd integer keys of order dates computed by a vectorized (Arrow) Python function.
+
+    The built-in ``date_format(...).cast("int")`` gives the same keys; this
+    shows the shape for a caller's own per-value logic.
+    """
+    def to_key(stamps: pd.Series) -> pd.Series:
+        return stamps.dt.strftime("%Y%m%d").astype("int32")
+
+    key = vectorized(to_key, "int")
+    return clean_orders(load(spark, root, "retail_orders")).select(
+        "order_id", key(F.col("order_date")).alias("date_key"))
+
+
+ORDER_REVENUE_FOLD_SQL = """
+WITH i AS (SELECT DISTINCT order_item_id, order_item_order_id,
+                  CAST(order_item_subtotal AS DECIMAL(12,2)) AS c FROM order_items)
+SELECT order_item_order_id AS order_id, CAST(coalesce(SUM(c), 0) AS DOUBLE) AS revenue FROM i GROUP BY 1
+"""
+
+
+def run_order_revenue_fold(spark: SparkSession, root: str) -> DataFrame:
+    """Per-order revenue folded by a grouped-aggregate Python function over exact cents."""
+    def fold(cents_values: pd.Series) -> float:
+        return float(cents_values.dropna().sum()) / 100
+
+    fold_udf = grouped_fold(fold, "double")
+    lines = clean_items(load(spark, root, "order_items")).select(
+        F.col("order_item_order_id").alias("order_id"),
+        (cents("order_item_subtotal") * 100).cast("long").alias("subtotal_cents"))
+    return lines.groupBy("order_id").agg(fold_udf("subtotal_cents").alias("revenue"))

@@ -7,10 +7,12 @@ distinct prices themselves, and ``product_price_rank`` leaves gaps after ties.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.money import money_sum, to_money
+from quarry.functions.udfs import per_group
 from quarry.operators.ranking import dense_top_n, numbered_top_k, rank_within
 from quarry.operators.relational import bounded_broadcast
 from quarry.session import run_folder
@@ -136,3 +138,23 @@ def run_products_by_category_price(spark: SparkSession, root: str) -> DataFrame:
                              F.col("product_id").asc())
     write_delimited(ordered, f"{out}/text", priced.columns, ",")
     return priced
+
+
+def run_top_products_per_category_pandas(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """The per-category top-``n`` price rule written as a per-group Python function.
+
+    Each category's products arrive as one pandas DataFrame (a category is a
+    bounded group: the catalog has a fixed size); the built-in
+    ``top_products_per_category`` gives the same rows.
+    """
+    def top_n(pdf: pd.DataFrame) -> pd.DataFrame:
+        priced = pdf[pdf.product_price.notna()]
+        best = sorted(set(priced.product_price), reverse=True)[:n]
+        rank = {price: i + 1 for i, price in enumerate(best)}
+        kept = priced[priced.product_price.isin(best)].copy()
+        kept["price_rank"] = kept.product_price.map(rank).astype("int32")
+        return kept[["product_id", "product_category_id", "product_name", "product_price", "price_rank"]]
+
+    schema = ("product_id long, product_category_id long, product_name string, product_price float, "
+              "price_rank int")
+    return per_group(load(spark, root, "products"), ["product_category_id"], top_n, schema)

@@ -56,6 +56,21 @@ def typed_filings(raw: DataFrame) -> DataFrame:
         F.col("year").try_cast("int").alias("year"), "worksite", "longitude", "latitude")
 
 
+FILING_FIELDS_SQL = """
+WITH s AS (SELECT string_split(value, chr(0)) AS f FROM visa_lines WHERE string_split(value, chr(0))[1] <> 'ID')
+SELECT TRY_CAST(f[1] AS BIGINT) AS id, nullif(f[2], 'NA') AS case_status, nullif(f[3], 'NA') AS employer_name,
+       nullif(f[4], 'NA') AS soc_name, nullif(f[5], 'NA') AS job_title, nullif(f[6], 'NA') AS full_time_position,
+       TRY_CAST(nullif(f[7], 'NA') AS DOUBLE) AS prevailing_wage, TRY_CAST(nullif(f[8], 'NA') AS INTEGER) AS year,
+       nullif(f[9], 'NA') AS worksite, nullif(f[10], 'NA') AS longitude, nullif(f[11], 'NA') AS latitude
+FROM s WHERE len(f) = 11
+"""
+
+
+def run_filing_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Every well-formed filing line split at NUL into typed fields (NA as NULL), repeats kept."""
+    return typed_filings(filings(load(spark, root, "visa_lines")))
+
+
 _FILINGS_SQL = """
 WITH s AS (SELECT string_split(value, chr(0)) AS f FROM visa_lines
            WHERE string_split(value, chr(0))[1] <> 'ID'),

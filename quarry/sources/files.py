@@ -70,6 +70,13 @@ def read_csv_inferred(spark: SparkSession, path: str, header: bool = True, sep:
     return spark.read.csv(path, header=header, inferSchema=True, sep=sep, quote='"', escape='"')
 
 
+def read_csv_with_header(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
+    """CSV files that each start with a header line: the header of every file is skipped,
+    quoted fields may hold the separator, and the declared schema types the rest."""
+    return spark.read.csv(path, schema=schema, header=True, sep=sep, quote='"', escape='"',
+                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, multiLine=True)
+
+
 def read_json_inferred(spark: SparkSession, path: str) -> DataFrame:
     """JSON lines with the schema inferred: columns alphabetical, integers as bigint."""
     return spark.read.json(path)

@@ -22,6 +22,7 @@ CASES = [
     (c.run_customer_order_full_join, c.CUSTOMER_ORDER_FULL_JOIN_SQL),
     (c.run_customer_zip_check, c.CUSTOMER_ZIP_CHECK_SQL),
     (c.run_customers_without_orders, c.CUSTOMERS_WITHOUT_ORDERS_SQL),
+    (c.run_customer_text_standardize, c.CUSTOMER_TEXT_STANDARDIZE_SQL),
     (p.run_top_products_per_category, p.TOP_PRODUCTS_PER_CATEGORY_SQL),
     (p.run_top_distinct_prices_per_category, p.TOP_DISTINCT_PRICES_PER_CATEGORY_SQL),
     (p.run_product_price_rank, p.PRODUCT_PRICE_RANK_SQL),

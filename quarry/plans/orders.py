@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import in_month
 from quarry.functions.money import cents, to_money
-from quarry.functions.udfs import grouped_fold, vectorized
+from quarry.functions.udfs import fold_by_key, vectorized
 from quarry.operators.catalog import register_external, run_database, save_table
 from quarry.operators.ranking import (HOT_GROUP_ROWS, global_row_number, numbered_top_k, position_within,
                                      position_within_spread, rank_within_spread, split_hot_groups)
@@ -856,12 +856,14 @@ SELECT order_item_order_id AS order_id, CAST(coalesce(SUM(c), 0) AS DOUBLE) AS r
 
 
 def run_order_revenue_fold(spark: SparkSession, root: str) -> DataFrame:
-    """Per-order revenue folded by a grouped-aggregate Python function over exact cents."""
-    def fold(cents_values: pd.Series) -> float:
-        return float(cents_values.dropna().sum()) / 100
+    """Per-order revenue folded by a Python function over exact cents, with a partial step.
 
-    fold_udf = grouped_fold(fold, "double")
+    Each Arrow batch is folded in pandas; Spark sums the partial results per
+    order (integer cents, so the result is exact whatever the batching).
+    """
     lines = clean_items(load(spark, root, "order_items")).select(
         F.col("order_item_order_id").alias("order_id"),
         (cents("order_item_subtotal") * 100).cast("long").alias("subtotal_cents"))
-    return lines.groupBy("order_id").agg(fold_udf("subtotal_cents").alias("revenue"))
+    folded = fold_by_key(lines, "order_id", "subtotal_cents", "sum", F.sum, "revenue_cents",
+                         partial_type="long")
+    return folded.select("order_id", (F.col("revenue_cents") / 100).alias("revenue"))

@@ -5,7 +5,7 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
-from quarry.functions.udfs import grouped_fold, per_group, vectorized
+from quarry.functions.udfs import fold_by_key, grouped_fold, per_group, vectorized
 from quarry.plans.products import top_products_per_category
 from quarry.sources.tables import load
 
@@ -37,3 +37,12 @@ def test_per_group_top_prices_matches_dense_rank(spark, data_root):
     got = {r.product_id for r in per_group(products, ["product_category_id"], top3, "product_id long").collect()}
     want = {r.product_id for r in top_products_per_category(products, 3).collect()}
     assert got == want
+
+
+def test_fold_by_key_matches_sum_with_nulls(spark, data_root):
+    items = load(spark, os.path.join(data_root, "odd"), "order_items")
+    folded = fold_by_key(items, "order_item_order_id", "order_item_quantity", lambda s: s.dropna().sum(), F.sum,
+                         "q", partial_type="long")
+    sums = items.groupBy("order_item_order_id").agg(F.sum("order_item_quantity").alias("b"))
+    got = folded.join(sums, "order_item_order_id")
+    assert got.count() == sums.count() and got.where(F.col("q") != F.col("b")).count() == 0

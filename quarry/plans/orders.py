@@ -841,7 +841,7 @@ def run_order_date_keys_udf(spark: SparkSession, root: str) -> DataFrame:
     shows the shape for a caller's own per-value logic.
     """
     def to_key(stamps: pd.Series) -> pd.Series:
-        return stamps.dt.strftime("%Y%m%d").astype("int32")
+        return (stamps.dt.year * 10000 + stamps.dt.month * 100 + stamps.dt.day).astype("int32")
 
     key = vectorized(to_key, "int")
     return clean_orders(load(spark, root, "retail_orders")).select(

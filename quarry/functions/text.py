@@ -48,6 +48,7 @@ def title_case(col: Column) -> Column:
 
 
 def collapse_spaces(col: Column) -> Column:
+    """Trim spaces at both ends and reduce inner runs of spaces to one."""
     return F.regexp_replace(F.trim(col), " {2,}", " ")
 
 

@@ -16,6 +16,7 @@ from quarry.session import unique_name
 
 
 def quote(name: str) -> str:
+    """Back-quote each part of a (database.)table name."""
     return ".".join(f"`{part}`" for part in name.split("."))
 
 

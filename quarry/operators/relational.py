@@ -36,6 +36,7 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = DIMENSION_ROW_BOUND) -> Da
 
 
 def null_safe_match(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
+    """A join condition equating ``columns`` of both sides, NULL equal to NULL."""
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 

@@ -29,6 +29,7 @@ def register_retail_tables(spark: SparkSession, root: str, database: str = "reta
 
 
 def run_catalog_describe(spark: SparkSession, root: str, database: str = "retail") -> DataFrame:
+    """Register the retail tables in a catalog database and list their columns and types."""
     register_retail_tables(spark, root, database)
     return describe_columns(spark, database, list(RETAIL_TABLES))
 

@@ -18,10 +18,12 @@ FINISHED_STATUSES = ("COMPLETE", "CLOSED")
 
 
 def clean_orders(orders: DataFrame) -> DataFrame:
+    """One row per order id (repeated order rows are exact copies)."""
     return distinct_by_key(orders, "order_id")
 
 
 def clean_items(items: DataFrame) -> DataFrame:
+    """One row per order item id (repeated item rows are exact copies)."""
     return distinct_by_key(items, "order_item_id")
 
 

@@ -64,6 +64,7 @@ def top_crime_types(lines: DataFrame, location: str = "RESIDENCE", k: int = 3) -
 
 
 def run_top_crime_types(spark: SparkSession, root: str, location: str = "RESIDENCE", k: int = 3) -> DataFrame:
+    """The commonest crime types at one location, written as uncompressed JSON and read back."""
     out = run_folder(spark, "top_crime_types")
     top_crime_types(load(spark, root, "crime_lines"), location, k).write \
         .option("compression", "none").json(f"{out}/json")

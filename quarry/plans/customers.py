@@ -68,6 +68,7 @@ def customer_order_counts(customers: DataFrame, orders: DataFrame, state: str =
 
 
 def run_customer_order_counts(spark: SparkSession, root: str, state: str = "TX") -> DataFrame:
+    """Distinct orders per customer of one state, written as tab text fname, lname, count."""
     out = run_folder(spark, "customer_order_counts")
     counts = customer_order_counts(*load_many(spark, root, "retail_customers", "retail_orders"), state=state)
     counts.write.parquet(f"{out}/result")
@@ -84,11 +85,13 @@ FROM retail_customers GROUP BY 1, 2
 
 def customers_per_city(customers: DataFrame) -> DataFrame:
     # customer_id is unique in the customer table, so counting rows counts customers.
+    """Customers per (city, state) pair as stored."""
     return (customers.groupBy("customer_city", "customer_state")
             .agg(F.count(F.lit(1)).alias("customer_count")))
 
 
 def run_customers_per_city(spark: SparkSession, root: str) -> DataFrame:
+    """Customers per city and state, written as tab text."""
     out = run_folder(spark, "customers_per_city")
     counts = customers_per_city(load(spark, root, "retail_customers"))
     counts.write.parquet(f"{out}/result")
@@ -143,6 +146,7 @@ def customer_alias(customers: DataFrame) -> DataFrame:
 
 
 def run_customer_alias(spark: SparkSession, root: str) -> DataFrame:
+    """Customer aliases written as gzip Parquet and as Avro."""
     out = run_folder(spark, "customer_alias")
     customer_alias(load(spark, root, "retail_customers")).write.option("compression", "gzip") \
         .parquet(f"{out}/parquet")
@@ -175,6 +179,7 @@ def customer_billing(customers: DataFrame, orders: DataFrame, items: DataFrame)
 
 
 def run_customer_billing(spark: SparkSession, root: str) -> DataFrame:
+    """Billed orders with full name, amount and status, written as tab text."""
     out = run_folder(spark, "customer_billing")
     bills = customer_billing(*load_many(spark, root, "retail_customers", "retail_orders", "order_items"))
     bills.write.parquet(f"{out}/result")
@@ -199,6 +204,7 @@ def customer_order_full_join(customers: DataFrame, orders: DataFrame) -> DataFra
 
 
 def run_customer_order_full_join(spark: SparkSession, root: str) -> DataFrame:
+    """Customers and distinct orders with unmatched rows of both sides."""
     return customer_order_full_join(*load_many(spark, root, "retail_customers", "retail_orders"))
 
 
@@ -260,6 +266,7 @@ def customer_text_standardize(customers: DataFrame) -> DataFrame:
 
 
 def run_customer_text_standardize(spark: SparkSession, root: str) -> DataFrame:
+    """Tidied customer names, streets and zip codes."""
     return customer_text_standardize(load(spark, root, "retail_customers"))
 
 
@@ -277,4 +284,5 @@ def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFra
 
 
 def run_customers_without_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who never ordered."""
     return customers_without_orders(*load_many(spark, root, "retail_customers", "retail_orders"))

@@ -104,6 +104,7 @@ def order_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def run_order_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with their item totals, highest total first."""
     orders, items = load_many(spark, root, "retail_orders", "order_items")
     return order_revenue(orders, items).orderBy(F.col("order_total").desc_nulls_last(), "order_id")
 
@@ -125,6 +126,7 @@ def top_orders_by_revenue(orders: DataFrame, items: DataFrame, k: int = 10) -> D
 
 
 def run_top_orders_by_revenue(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` orders with the highest revenue, numbered 1..k."""
     return top_orders_by_revenue(*load_many(spark, root, "retail_orders", "order_items"), k=k)
 
 
@@ -148,6 +150,7 @@ def large_orders(orders: DataFrame, items: DataFrame, threshold: float = 1000) -
 
 
 def run_large_orders(spark: SparkSession, root: str, threshold: float = 1000) -> DataFrame:
+    """Finished orders at or above a revenue threshold, by date then revenue."""
     result = large_orders(*load_many(spark, root, "retail_orders", "order_items"), threshold=threshold)
     return result.orderBy("order_date", F.col("order_revenue").desc(), "order_id")
 
@@ -223,6 +226,7 @@ def _share_spread(finished: DataFrame, lines: DataFrame, hot: DataFrame, thresho
 
 
 def run_order_item_share(spark: SparkSession, root: str) -> DataFrame:
+    """Items of large finished orders with order totals, shares, means and ranks."""
     return order_item_share(*load_many(spark, root, "retail_orders", "order_items"))
 
 
@@ -246,6 +250,7 @@ def orders_without_items(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def run_orders_without_items(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that have no item."""
     return orders_without_items(*load_many(spark, root, "retail_orders", "order_items"))
 
 
@@ -255,11 +260,13 @@ SELECT order_status, COUNT(DISTINCT order_id) AS order_count FROM retail_orders
 
 
 def order_status_counts(orders: DataFrame) -> DataFrame:
+    """Distinct orders per status (NULL status its own row)."""
     return (clean_orders(orders).groupBy("order_status")
             .agg(F.count(F.lit(1)).alias("order_count")))
 
 
 def run_order_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per status, written as tab text status<TAB>count."""
     out = run_folder(spark, "order_status_counts")
     counts = order_status_counts(load(spark, root, "retail_orders"))
     counts.write.parquet(f"{out}/result")
@@ -289,6 +296,7 @@ def order_status_groups(orders: DataFrame) -> DataFrame:
 
 
 def run_order_status_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct order labelled with the action its status calls for."""
     return order_status_groups(load(spark, root, "retail_orders"))
 
 
@@ -296,6 +304,7 @@ ORDERS_DEDUPE_SQL = "SELECT DISTINCT * FROM retail_orders"
 
 
 def run_orders_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    """The order dump with each repeated row kept once."""
     return clean_orders(load(spark, root, "retail_orders"))
 
 
@@ -303,6 +312,7 @@ PENDING_ORDERS_SQL = "SELECT DISTINCT * FROM retail_orders WHERE order_status =
 
 
 def pending_orders(orders: DataFrame) -> DataFrame:
+    """Distinct orders whose status is exactly PENDING_PAYMENT."""
     return orders.where(F.col("order_status") == "PENDING_PAYMENT").dropDuplicates(["order_id"])
 
 
@@ -336,6 +346,7 @@ def order_subtotal_stats(items: DataFrame) -> DataFrame:
 
 
 def run_order_subtotal_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per-order sum, maximum, minimum and count of item subtotals."""
     return order_subtotal_stats(load(spark, root, "order_items"))
 
 
@@ -362,6 +373,7 @@ def order_items_totals(items: DataFrame) -> DataFrame:
 
 
 def run_order_items_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-table item figures in one row."""
     return order_items_totals(load(spark, root, "order_items"))
 
 
@@ -381,6 +393,7 @@ def item_global_row_number(items: DataFrame) -> DataFrame:
 
 
 def run_item_global_row_number(spark: SparkSession, root: str) -> DataFrame:
+    """All distinct items numbered 1..n by subtotal, then id."""
     return item_global_row_number(load(spark, root, "order_items"))
 
 
@@ -423,6 +436,7 @@ def order_items_ranked_within_order(items: DataFrame, hot_rows: int | None = HOT
 
 
 def run_order_items_ranked_within_order(spark: SparkSession, root: str) -> DataFrame:
+    """Each item's position within its order by subtotal."""
     return order_items_ranked_within_order(load(spark, root, "order_items"))
 
 
@@ -455,6 +469,7 @@ def order_subtotal_lists(items: DataFrame, hot_rows: int | None = HOT_GROUP_ROWS
 
 
 def run_order_subtotal_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Each order's sorted subtotal list and its folded total."""
     return order_subtotal_lists(load(spark, root, "order_items"))
 
 
@@ -481,6 +496,7 @@ def orders_per_month_key(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def run_orders_per_month_key(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue per integer yyyyMM month."""
     return orders_per_month_key(*load_many(spark, root, "retail_orders", "order_items"))
 
 
@@ -509,6 +525,7 @@ def order_date_parts(orders: DataFrame, start: str = "2021-01-01") -> DataFrame:
 
 
 def run_order_date_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar fields, shifts and differences of each order's date."""
     return order_date_parts(load(spark, root, "retail_orders"))
 
 
@@ -583,14 +600,17 @@ def customer_month_subtract(orders: DataFrame, first: str = "2023-08", second: s
 
 
 def run_customer_month_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Customers of two months flagged by the month(s) they ordered in."""
     return customer_month_overlap(load(spark, root, "retail_orders"))
 
 
 def run_customer_month_union_all(spark: SparkSession, root: str) -> DataFrame:
+    """Customer ids of every distinct order of two months, duplicates kept."""
     return customer_month_union_all(load(spark, root, "retail_orders"))
 
 
 def run_customer_month_subtract(spark: SparkSession, root: str) -> DataFrame:
+    """First-month order customers without a second-month order, as a bag."""
     return customer_month_subtract(load(spark, root, "retail_orders"))
 
 
@@ -612,6 +632,7 @@ def order_items_right_join(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def run_order_items_right_join(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct order with its items, orders without items kept."""
     items, orders = load_many(spark, root, "order_items", "retail_orders")
     return order_items_right_join(items, orders)
 
@@ -628,6 +649,7 @@ def clustered_by_customer(orders: DataFrame, files: int | None = None) -> DataFr
 
 
 def run_orders_clustered_by_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct orders written clustered by customer and sorted by date within files."""
     out = run_folder(spark, "orders_clustered_by_customer")
     clustered_by_customer(load(spark, root, "retail_orders")).write.parquet(f"{out}/orders")
     return spark.read.parquet(f"{out}/orders")
@@ -724,6 +746,7 @@ def month_revenue(orders: DataFrame, items: DataFrame, month: str = "2023-09") -
 
 
 def run_month_revenue(spark: SparkSession, root: str, month: str = "2023-09") -> DataFrame:
+    """Total revenue and order count of one calendar month."""
     return month_revenue(*load_many(spark, root, "retail_orders", "order_items"), month=month)
 
 
@@ -794,6 +817,7 @@ def first_orders(orders: DataFrame, n: int = 10) -> DataFrame:
 
 
 def run_first_orders(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The first ``n`` distinct orders by id."""
     return first_orders(load(spark, root, "retail_orders"), n)
 
 
@@ -824,6 +848,7 @@ def order_time_measures(orders: DataFrame, start: str = "2021-01-01") -> DataFra
 
 
 def run_order_time_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Months since a start date, epoch seconds and a past-time check per order."""
     return order_time_measures(load(spark, root, "retail_orders"))
 
 

@@ -27,12 +27,14 @@ FROM products WHERE product_price IS NOT NULL QUALIFY r <= 3
 
 
 def top_products_per_category(products: DataFrame, n: int = 3) -> DataFrame:
+    """Products whose price is among their category's ``n`` highest distinct prices, ties kept."""
     ranked = dense_top_n(products, ["product_category_id"], "product_price", n, "price_rank")
     return ranked.select("product_id", "product_category_id", "product_name", "product_price",
                          F.col("price_rank").cast("int"))
 
 
 def run_top_products_per_category(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """Products at each category's ``n`` highest distinct prices."""
     return top_products_per_category(load(spark, root, "products"), n)
 
 
@@ -55,6 +57,7 @@ def top_distinct_prices_per_category(products: DataFrame, n: int = 5) -> DataFra
 
 
 def run_top_distinct_prices_per_category(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """Each category's ``n`` highest distinct prices."""
     return top_distinct_prices_per_category(load(spark, root, "products"), n)
 
 
@@ -74,6 +77,7 @@ def product_price_rank(products: DataFrame) -> DataFrame:
 
 
 def run_product_price_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Every product's price rank within its category."""
     return product_price_rank(load(spark, root, "products"))
 
 
@@ -98,6 +102,7 @@ def top_categories_by_price(products: DataFrame, categories: DataFrame, k: int =
 
 
 def run_top_categories_by_price(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` categories with the highest summed catalog price."""
     return top_categories_by_price(*load_many(spark, root, "products", "categories"), k=k)
 
 
@@ -116,6 +121,7 @@ def top_priced_products(products: DataFrame, k: int = 5) -> DataFrame:
 
 
 def run_top_priced_products(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` most expensive products overall."""
     return top_priced_products(load(spark, root, "products"), k)
 
 

@@ -53,6 +53,7 @@ def sensor_averages(readings: DataFrame) -> DataFrame:
 
 
 def run_sensor_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Mean temperature per phone model, written as comma text model,average."""
     out = run_folder(spark, "sensor_averages")
     sensor_averages(load(spark, root, "sensor_readings")).write.parquet(f"{out}/result")
     result = spark.read.parquet(f"{out}/result")

@@ -55,6 +55,7 @@ def stocks_missing_symbols(prices: DataFrame, symbols: DataFrame) -> DataFrame:
 
 
 def run_stocks_missing_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """Traded tickers missing from the symbol table, written as Avro and read back."""
     out = run_folder(spark, "stocks_missing_symbols")
     stocks_missing_symbols(*load_many(spark, root, "stock_prices", "stock_symbols")).write \
         .format(AVRO).option("compression", "snappy").save(f"{out}/avro")
@@ -76,6 +77,7 @@ def stocks_with_names(prices: DataFrame, symbols: DataFrame) -> DataFrame:
 
 
 def run_stocks_with_names(spark: SparkSession, root: str) -> DataFrame:
+    """Prices with company names, written as comma text in the stated column order."""
     out = run_folder(spark, "stocks_with_names")
     named = stocks_with_names(*load_many(spark, root, "stock_prices", "stock_symbols"))
     named.write.parquet(f"{out}/result")
@@ -106,6 +108,7 @@ def stock_moving_average(prices: DataFrame, n: int = 5) -> DataFrame:
 
 
 def run_stock_moving_average(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """Moving average of each ticker's close over its last ``n`` trading days."""
     return stock_moving_average(load(spark, root, "stock_prices"), n)
 
 
@@ -129,4 +132,5 @@ def stock_prices_long(prices: DataFrame) -> DataFrame:
 
 
 def run_stock_prices_long(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct daily prices unpivoted to one row per price kind."""
     return stock_prices_long(load(spark, root, "stock_prices"))

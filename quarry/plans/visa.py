@@ -92,6 +92,7 @@ def visa_per_year(lines: DataFrame) -> DataFrame:
 
 
 def run_visa_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct filings per known year, written as NUL-delimited text."""
     out = run_folder(spark, "visa_per_year")
     visa_per_year(load(spark, root, "visa_lines")).write.parquet(f"{out}/result")
     result = spark.read.parquet(f"{out}/result")
@@ -113,6 +114,7 @@ def visa_by_status(lines: DataFrame, year: int = 2020) -> DataFrame:
 
 
 def run_visa_by_status(spark: SparkSession, root: str, year: int = 2020) -> DataFrame:
+    """Distinct filings per status in one year, written as JSON (year, status, count)."""
     out = run_folder(spark, "visa_by_status")
     visa_by_status(load(spark, root, "visa_lines"), year).write.parquet(f"{out}/result")
     result = spark.read.parquet(f"{out}/result")
@@ -140,6 +142,7 @@ def visa_top_employers(lines: DataFrame, year: int = 2020, statuses=WITHDRAWN_OR
 
 
 def run_visa_top_employers(spark: SparkSession, root: str, year: int = 2020) -> DataFrame:
+    """Top employers for withdrawn or denied filings in one year, written as one Parquet file."""
     out = run_folder(spark, "visa_top_employers")
     visa_top_employers(load(spark, root, "visa_lines"), year).coalesce(1).write.parquet(f"{out}/parquet")
     return spark.read.parquet(f"{out}/parquet")
@@ -158,6 +161,7 @@ def visa_employers_per_year(lines: DataFrame) -> DataFrame:
 
 
 def run_visa_employers_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct employers per year, written as tab text."""
     out = run_folder(spark, "visa_employers_per_year")
     visa_employers_per_year(load(spark, root, "visa_lines")).write.parquet(f"{out}/result")
     result = spark.read.parquet(f"{out}/result")

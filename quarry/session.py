@@ -110,6 +110,7 @@ class NotCreatedHere(RuntimeError):
 
 
 def ensure_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise unless ``path`` (or a parent) was created by this application."""
     if not created_here(spark, path):
         raise NotCreatedHere(f"{path} was not created by this run; it is never replaced or deleted")
 

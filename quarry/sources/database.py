@@ -156,6 +156,7 @@ class Database:
 
 
 def spark_table_columns(spark: SparkSession, table: str) -> list[str]:
+    """Column names of a catalog table, in table order."""
     return spark.table(table).columns
 
 

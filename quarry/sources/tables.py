@@ -71,4 +71,5 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def load_many(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+    """Several tables of ``root``, each with its declared schema."""
     return [load(spark, root, name) for name in names]

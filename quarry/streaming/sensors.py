@@ -17,6 +17,7 @@ from quarry.sources.tables import SCHEMAS
 
 
 def running_averages(readings: DataFrame) -> DataFrame:
+    """Sum and count of non-NULL temperatures per phone model (the streaming state)."""
     return (readings.groupBy("phone_model")
             .agg(F.sum("temperature").alias("temperature_sum"), F.count("temperature").alias("reading_count")))
 

@@ -32,11 +32,25 @@ SCALE_SETTINGS = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "quarry",
+# Shuffle partitions per available core when no count is given. Adaptive
+# execution merges small partitions after each shuffle but never splits a
+# large one, so the starting count must scale with the cluster.
+PARTITIONS_PER_CORE = 4
+
+
+def build_session(master: str | None = "local[*]", app: str = "quarry",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs are tuned for."""
-    builder = SparkSession.builder.master(master).appName(app)
+    """Create (or reuse) a session with the settings the jobs are tuned for.
+
+    Pass ``master=None`` to take the cluster's own master. Without an explicit
+    ``shuffle_partitions`` the count is ``PARTITIONS_PER_CORE`` times the
+    cluster's default parallelism; size it from the largest shuffle instead
+    (about one partition per 200 MB) when that is known.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     builder = builder.config("spark.ui.enabled", "false")
     for key, value in SCALE_SETTINGS.items():
         builder = builder.config(key, value)
@@ -44,7 +58,11 @@ def build_session(master: str = "local[*]", app: str = "quarry",
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if shuffle_partitions is None:
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set("spark.sql.shuffle.partitions", str(max(8, PARTITIONS_PER_CORE * cores)))
+    return spark
 
 
 def use_utc(spark: SparkSession) -> None:

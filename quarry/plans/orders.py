@@ -77,7 +77,8 @@ def run_daily_product_revenue(spark: SparkSession, root: str, out: str | None =
     ordered = result.orderBy(F.col("order_date"), F.col("daily_revenue").desc_nulls_last(),
                              F.col("product_id"))
     write_delimited(ordered, f"{out}/text", ["order_date", "daily_revenue", "product_name"], ",")
-    ordered.select("order_date", "daily_revenue", "product_name").write \
+    # The Avro copy carries no order, so it skips the global sort the text file needs.
+    result.select("order_date", "daily_revenue", "product_name").write \
         .format(AVRO).option("compression", "snappy").save(f"{out}/avro")
     return result
 

@@ -28,12 +28,13 @@ def birthday_report(employees: DataFrame) -> DataFrame:
 
 
 def run_birthday_report(spark: SparkSession, root: str) -> DataFrame:
-    """Write full name and birthday as tab text ordered by birthday only."""
+    """Write full name and birthday as tab text ordered by birthday only (unknown birthdays last)."""
     out = run_folder(spark, "birthday_report")
     report = birthday_report(load(spark, root, "employees"))
     report.write.parquet(f"{out}/result")
     result = spark.read.parquet(f"{out}/result")
-    write_delimited(result.orderBy("birthday"), f"{out}/text", ["full_name", "birthday"], "\t")
+    ordered = result.orderBy(F.col("birthday").asc_nulls_last())
+    write_delimited(ordered, f"{out}/text", ["full_name", "birthday"], "\t")
     return result
 
 

@@ -61,3 +61,33 @@ def test_subtotal_lists_same_with_hot_orders(spark, medium):
     items = load(spark, medium, "order_items")
     assert sorted(order_subtotal_lists(items, hot_rows=3).collect()) == \
         sorted(order_subtotal_lists(items, hot_rows=None).collect())
+
+
+def _with_hot_copies(spark, items, copies=30_000):
+    # Made-up skew: one existing item row repeated as exact copies, about half of all rows.
+    row = items.orderBy("order_item_id").limit(1)
+    repeated = row.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("_copy")
+    return items.unionByName(repeated)
+
+
+def test_reports_unchanged_by_a_hot_copy_group(spark, medium):
+    from quarry.plans.orders import (daily_product_revenue, order_items_totals, order_revenue,
+                                     orders_without_items)
+
+    orders, items, products = (load(spark, medium, n) for n in ("retail_orders", "order_items", "products"))
+    skewed = _with_hot_copies(spark, items)
+    assert sorted(order_revenue(orders, skewed).collect()) == sorted(order_revenue(orders, items).collect())
+    assert sorted(daily_product_revenue(orders, skewed, products).collect()) == \
+        sorted(daily_product_revenue(orders, items, products).collect())
+    assert sorted(orders_without_items(orders, skewed).collect()) == \
+        sorted(orders_without_items(orders, items).collect())
+    base, hot = order_items_totals(items).first(), order_items_totals(skewed).first()
+    assert hot.row_count == base.row_count + 30_000 and hot[1:] == base[1:]
+
+
+def test_item_ranks_unchanged_by_a_hot_copy_group(spark, medium):
+    items = load(spark, medium, "order_items")
+    skewed = _with_hot_copies(spark, items)
+    # The copies make one order hot; it is numbered across tasks and still ranks the same.
+    assert sorted(order_items_ranked_within_order(skewed, hot_rows=10_000).collect()) == \
+        sorted(order_items_ranked_within_order(items, hot_rows=None).collect())

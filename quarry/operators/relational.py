@@ -64,3 +64,32 @@ def membership_flags(first: DataFrame, second: DataFrame, key: str,
                                          F.lit(True).alias(second_flag))))
     return tagged.groupBy(key).agg(F.max(first_flag).alias(first_flag),
                                    F.max(second_flag).alias(second_flag))
+
+
+def _null_columns(df: DataFrame, like: DataFrame) -> DataFrame:
+    for field in like.schema.fields:
+        df = df.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return df
+
+
+def outer_join_in_parts(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
+                        how: str = "left") -> DataFrame:
+    """A left or full outer equi-join written as an inner join plus anti joins.
+
+    Adaptive execution splits a hot key on both sides of an inner join, but
+    never on the side whose unmatched rows an outer join must add. Here the
+    matched rows come from an inner join, and the unmatched rows of each kept
+    side from an anti join against the other side's distinct keys, which can
+    hold no hot key. Column names of the two sides must differ.
+    """
+    if how not in ("left", "full"):
+        raise ValueError("how is 'left' or 'full'")
+    matched = left.join(right, left[left_on] == right[right_on], "inner")
+    right_keys = right.select(F.col(right_on).alias("_key")).distinct()
+    left_only = _null_columns(left.join(right_keys, left[left_on] == right_keys["_key"], "left_anti"), right)
+    result = matched.unionByName(left_only)
+    if how == "full":
+        left_keys = left.select(F.col(left_on).alias("_key")).distinct()
+        right_only = right.join(left_keys, right[right_on] == left_keys["_key"], "left_anti")
+        result = result.unionByName(_null_columns(right_only, left))
+    return result

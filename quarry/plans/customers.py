@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.money import to_money
 from quarry.functions.text import collapse_spaces, title_case
+from quarry.operators.relational import outer_join_in_parts
 from quarry.plans.common import clean_orders, item_totals
 from quarry.session import run_folder
 from quarry.sinks.files import AVRO, write_delimited
@@ -29,11 +30,12 @@ def customer_order_names(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
     Repeated order rows collapse first (a distinct on the narrow (customer,
     order) pairs, combined per task before its shuffle), so even a large
-    group of copies never reaches the join as one task's work.
+    group of copies never reaches the join as one task's work; the left join
+    is written in parts so a customer with very many orders can be split.
     """
     pairs = orders.select("order_customer_id", "order_id").distinct()
-    joined = customers.select("customer_id", "customer_lname", "customer_fname").join(
-        pairs, customers["customer_id"] == pairs["order_customer_id"], "left")
+    people = customers.select("customer_id", "customer_lname", "customer_fname")
+    joined = outer_join_in_parts(people, pairs, "customer_id", "order_customer_id", "left")
     return joined.select("customer_lname", "customer_fname")
 
 
@@ -61,10 +63,11 @@ def customer_order_counts(customers: DataFrame, orders: DataFrame, state: str =
     """Distinct orders per customer of one state, grouped by customer id (namesakes stay apart)."""
     local = customers.where(F.col("customer_state") == state).select(
         "customer_id", "customer_fname", "customer_lname")
-    pairs = orders.select(F.col("order_customer_id").alias("customer_id"), "order_id").distinct()
-    return (local.join(pairs, "customer_id")
-            .groupBy("customer_id", "customer_fname", "customer_lname")
-            .agg(F.count(F.lit(1)).alias("order_count")))
+    # Orders are counted per customer before the join, so the join sees one row per customer.
+    counts = (orders.select(F.col("order_customer_id").alias("customer_id"), "order_id").distinct()
+              .groupBy("customer_id").agg(F.count(F.lit(1)).alias("order_count")))
+    return local.join(counts, "customer_id").select("customer_id", "customer_fname", "customer_lname",
+                                                    "order_count")
 
 
 def run_customer_order_counts(spark: SparkSession, root: str, state: str = "TX") -> DataFrame:
@@ -198,8 +201,7 @@ FROM o FULL OUTER JOIN retail_customers c ON o.order_customer_id = c.customer_id
 def customer_order_full_join(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Customers and distinct orders matched on customer id, unmatched rows of both sides kept."""
     heads = orders.select("order_id", "order_customer_id").distinct()
-    joined = customers.select("customer_id").join(
-        heads, customers["customer_id"] == heads["order_customer_id"], "full")
+    joined = outer_join_in_parts(customers.select("customer_id"), heads, "customer_id", "order_customer_id", "full")
     return joined.select("customer_id", "order_id", "order_customer_id")
 
 

@@ -91,3 +91,17 @@ def test_item_ranks_unchanged_by_a_hot_copy_group(spark, medium):
     # The copies make one order hot; it is numbered across tasks and still ranks the same.
     assert sorted(order_items_ranked_within_order(skewed, hot_rows=10_000).collect()) == \
         sorted(order_items_ranked_within_order(items, hot_rows=None).collect())
+
+
+def test_outer_join_in_parts_matches_outer_joins(spark):
+    from quarry.operators.relational import outer_join_in_parts
+
+    # Made-up rows: repeated keys, unmatched keys and NULL keys on both sides.
+    left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (5, "e")], "lk int, lv string")
+    right = spark.createDataFrame([(1, 10), (1, 11), (3, 30), (None, 40), (4, 50)], "rk int, rv int")
+    for how in ("left", "full"):
+        native = left.join(right, left["lk"] == right["rk"], how).select("lk", "lv", "rk", "rv")
+        parts = outer_join_in_parts(left, right, "lk", "rk", how).select("lk", "lv", "rk", "rv")
+        def key(r):
+            return tuple((v is None, v if v is not None else 0) for v in r)
+        assert sorted(native.collect(), key=key) == sorted(parts.collect(), key=key)

@@ -19,7 +19,7 @@ from quarry.operators.catalog import register_external, run_database, save_table
 from quarry.operators.ranking import (HOT_GROUP_ROWS, global_row_number, numbered_top_k, position_within,
                                      position_within_spread, rank_within_spread, split_hot_groups)
 from quarry.operators.ranking import top_k as top_k_rows
-from quarry.operators.relational import bag_subtract, bounded_broadcast, membership_flags
+from quarry.operators.relational import bag_subtract, bounded_broadcast, membership_flags, outer_join_in_parts
 from quarry.plans.common import (clean_items, clean_orders, is_finished, item_totals, month_text)
 from quarry.plans.transfers import reconcile
 from quarry.session import run_folder, unique_name
@@ -625,10 +625,15 @@ FROM i RIGHT JOIN o ON i.order_item_order_id = o.order_id
 
 
 def order_items_right_join(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Every order with its items, orders without items kept once with NULL item columns."""
+    """Every order with its items, orders without items kept once with NULL item columns.
+
+    The right outer join from items to orders is written in parts (matched
+    pairs plus orders without items), so an order with very many items stays
+    splittable across tasks.
+    """
     lines = clean_items(items).select("order_item_order_id", "order_item_id", "order_item_subtotal")
     heads = clean_orders(orders).select("order_id", "order_status")
-    joined = lines.join(heads, lines["order_item_order_id"] == heads["order_id"], "right")
+    joined = outer_join_in_parts(heads, lines, "order_id", "order_item_order_id", "left")
     return joined.select("order_id", "order_status", "order_item_id", "order_item_subtotal")
 
 

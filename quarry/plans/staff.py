@@ -1,19 +1,14 @@
-"""Staff, sensor, build-log and document jobs."""
+"""Staff reports: birthdays of the staff table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.dates import US_DATETIME_PATTERNS, parse_wall_time, utc_to_zone
-from quarry.operators.catalog import insert_positional, run_database
-from quarry.session import run_folder, use_utc
-from quarry.sinks.files import AVRO, write_delimited
-from quarry.sources import paths
+from quarry.session import run_folder
+from quarry.sinks.files import write_delimited
 from quarry.sources.tables import load
 
-# ---------------------------------------------------------------- staff birthdays
-
 BIRTHDAY_REPORT_SQL = """
 SELECT employee_id, first_name || ' ' || last_name AS full_name, substring(birth_date, 1, 5) AS birthday
 FROM employees
@@ -36,88 +31,3 @@ def run_birthday_report(spark: SparkSession, root: str) -> DataFrame:
     ordered = result.orderBy(F.col("birthday").asc_nulls_last())
     write_delimited(ordered, f"{out}/text", ["full_name", "birthday"], "\t")
     return result
-
-
-# ---------------------------------------------------------------- sensors
-
-SENSOR_AVERAGES_SQL = """
-SELECT phone_model, AVG(temperature) AS avg_temperature, COUNT(temperature) AS reading_count
-FROM sensor_readings GROUP BY 1
-"""
-
-
-def sensor_averages(readings: DataFrame) -> DataFrame:
-    """Mean of non-NULL temperatures per phone model (NULL model its own group), outliers included."""
-    return (readings.groupBy("phone_model")
-            .agg(F.avg("temperature").alias("avg_temperature"),
-                 F.count("temperature").alias("reading_count")))
-
-
-def run_sensor_averages(spark: SparkSession, root: str) -> DataFrame:
-    """Mean temperature per phone model, written as comma text model,average."""
-    out = run_folder(spark, "sensor_averages")
-    sensor_averages(load(spark, root, "sensor_readings")).write.parquet(f"{out}/result")
-    result = spark.read.parquet(f"{out}/result")
-    write_delimited(result, f"{out}/text", ["phone_model", "avg_temperature"], ",")
-    return result
-
-
-# ---------------------------------------------------------------- build start times
-
-BUILD_HEADER = ("Name", "age", "build_start_date")
-
-
-def normalize_build_times(runs: DataFrame, zone: str = "America/Denver") -> DataFrame:
-    """Drop header rows, parse US-style start times as UTC, and shift them to ``zone``.
-
-    Text in any other layout, impossible dates and empty text become NULL.
-    """
-    name, age, start = BUILD_HEADER
-    is_header = ((F.col("name") == name) & (F.col("age") == age) & (F.col("build_start_date") == start))
-    body = runs.where(~F.coalesce(is_header, F.lit(False)))
-    utc = parse_wall_time(F.col("build_start_date"), US_DATETIME_PATTERNS)
-    return body.select("name", F.col("age").try_cast("int").alias("age"), utc.alias("start_utc"),
-                       utc_to_zone(utc, zone).alias("start_local"))
-
-
-def run_normalize_timestamps(spark: SparkSession, root: str, zone: str = "America/Denver") -> DataFrame:
-    """Insert the normalized rows into a typed catalog table and return the table."""
-    use_utc(spark)
-    out = run_folder(spark, "normalize_timestamps")
-    db = run_database(spark, out)
-    spark.sql(f"CREATE TABLE {db}.build_runs (name string, age int, start_utc timestamp_ntz, "
-              f"start_local timestamp_ntz) USING parquet LOCATION '{out}/build_runs'")
-    insert_positional(normalize_build_times(load(spark, root, "build_runs"), zone), f"{db}.build_runs")
-    return spark.table(f"{db}.build_runs")
-
-
-# ---------------------------------------------------------------- documents
-
-WORD_COUNT_SQL = """
-SELECT w AS word, COUNT(*) AS count FROM (SELECT unnest(string_split(text, ' ')) AS w FROM documents)
-WHERE w <> '' GROUP BY 1
-"""
-
-
-def word_count(documents: DataFrame) -> DataFrame:
-    """Occurrences of each word, splitting only at U+0020 and keeping case.
-
-    Map-side partial counts collapse frequent words before the shuffle, so a
-    very common word costs one row per task, not one per occurrence.
-    """
-    words = documents.select(F.explode(F.split(F.col("text"), " ", -1)).alias("word"))
-    return words.where(F.col("word") != "").groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-
-
-def run_word_count(spark: SparkSession, root: str, files: int = 8) -> DataFrame:
-    """Count words and save them as exactly ``files`` Avro files sorted by count, then word."""
-    out = run_folder(spark, "word_count")
-    word_count(load(spark, root, "documents")).write.parquet(f"{out}/result")
-    result = spark.read.parquet(f"{out}/result")
-    order = [F.col("count").desc(), F.col("word").asc()]
-    (result.repartitionByRange(files, *order).sortWithinPartitions(*order)
-     .write.format(AVRO).option("compression", "snappy").save(f"{out}/avro"))
-    written = len(paths.data_files(spark, f"{out}/avro"))
-    if written != files and result.count() >= files:
-        raise RuntimeError(f"wrote {written} Avro files, {files} requested")
-    return result

@@ -6,6 +6,7 @@ import pytest
 
 from quarry.plans import customers as c
 from quarry.plans import products as p
+from quarry.plans import documents, sensors
 from quarry.plans import staff as s
 from quarry.plans import stocks as st
 from quarry.plans import visa as v
@@ -41,8 +42,8 @@ CASES = [
     (st.run_stock_moving_average, st.STOCK_MOVING_AVERAGE_SQL),
     (st.run_stock_prices_long, st.STOCK_PRICES_LONG_SQL),
     (s.run_birthday_report, s.BIRTHDAY_REPORT_SQL),
-    (s.run_sensor_averages, s.SENSOR_AVERAGES_SQL),
-    (s.run_word_count, s.WORD_COUNT_SQL),
+    (sensors.run_sensor_averages, sensors.SENSOR_AVERAGES_SQL),
+    (documents.run_word_count, documents.WORD_COUNT_SQL),
 ]
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from quarry.plans.common import clean_orders
-from quarry.plans.staff import sensor_averages
+from quarry.plans.sensors import sensor_averages
 from quarry.session import run_folder
 from quarry.sources.tables import load
 from quarry.streaming.orders import ingest_available

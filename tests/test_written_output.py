@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from quarry.plans import customers, orders, staff, stocks, visa
+from quarry.plans import customers, documents, orders, staff, stocks, visa
 from quarry.session import shared_root
 from quarry.sinks.files import AVRO
 
@@ -47,7 +47,7 @@ def test_customer_names_single_sorted_file(spark, medium):
 
 
 def test_word_count_eight_ordered_avro_files(spark, medium):
-    staff.run_word_count(spark, medium)
+    documents.run_word_count(spark, medium)
     folder = f"{_newest_run(spark, 'word_count')}/avro"
     files = sorted(glob.glob(f"{folder}/part-*.avro"))
     assert len(files) == 8

@@ -48,8 +48,10 @@ def split_hot_groups(df: DataFrame, group: Sequence[str], hot_rows: int | None =
     hot = hot_groups(df, group, hot_rows) if hot_rows is not None else None
     if hot is None:
         return df, None, None
-    keys = F.broadcast(hot)
-    return df.join(keys, list(group), "left_anti"), df.join(keys, list(group), "left_semi"), hot
+    keys = F.broadcast(hot.toDF(*[f"_hot_{g}" for g in group]))
+    # NULL is a group key like any other, so keys match null-safely.
+    cond = [df[g].eqNullSafe(keys[f"_hot_{g}"]) for g in group]
+    return df.join(keys, cond, "left_anti"), df.join(keys, cond, "left_semi"), hot
 
 
 def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
@@ -69,8 +71,11 @@ def _numbered_groups(df: DataFrame, group: Sequence[str], order: Sequence[Column
     whose count is bounded, so the starts are broadcast.
     """
     numbered = global_row_number(df, [*[F.col(g).asc() for g in group], *order], "_g")
-    starts = numbered.groupBy(*group).agg(F.min("_g").alias("_g0"))
-    return numbered.join(F.broadcast(starts), list(group))
+    starts = (numbered.groupBy(*group).agg(F.min("_g").alias("_g0"))
+              .toDF(*[f"_start_{g}" for g in group], "_g0"))
+    cond = [numbered[g].eqNullSafe(starts[f"_start_{g}"]) for g in group]
+    joined = numbered.join(F.broadcast(starts), cond)
+    return joined.drop(*[f"_start_{g}" for g in group])
 
 
 def position_within_spread(df: DataFrame, group: Sequence[str], order: Sequence[Column],

@@ -105,3 +105,24 @@ def test_outer_join_in_parts_matches_outer_joins(spark):
         def key(r):
             return tuple((v is None, v if v is not None else 0) for v in r)
         assert sorted(native.collect(), key=key) == sorted(parts.collect(), key=key)
+
+
+def test_a_hot_null_group_is_split_off(spark):
+    # Made-up rows: the NULL group is the hot one.
+    rows = spark.range(0, 5_000).select(F.when(F.col("id") % 5 == 0, F.lit(None)).otherwise(F.col("id") % 7)
+                                        .alias("g"), F.col("id"))
+    light, heavy, keys = split_hot_groups(rows, ["g"], 900)
+    assert heavy.where(F.col("g").isNull()).count() == 1_000
+    assert light.where(F.col("g").isNull()).count() == 0
+    assert light.count() + heavy.count() == 5_000
+
+
+def test_positions_of_a_hot_null_group(spark):
+    # Made-up rows: the NULL group is the hot one.
+    rows = spark.range(0, 5_000).select(F.when(F.col("id") % 5 == 0, F.lit(None)).otherwise(F.col("id") % 7)
+                                        .alias("g"), F.col("id"))
+    order = [F.col("id").desc()]
+    light, heavy, _ = split_hot_groups(rows, ["g"], 900)
+    combined = position_within(light, ["g"], order, "p").unionByName(position_within_spread(heavy, ["g"], order, "p"))
+    expected = position_within(rows, ["g"], order, "p")
+    assert sorted(combined.collect(), key=str) == sorted(expected.collect(), key=str)

@@ -16,6 +16,7 @@ from quarry.operators.relational import outer_join_in_parts
 from quarry.plans.common import clean_orders, item_totals
 from quarry.session import run_folder
 from quarry.sinks.files import AVRO, write_delimited
+from quarry.sources import paths
 from quarry.sources.tables import SCHEMAS, load, load_many
 
 CUSTOMER_ORDER_NAMES_SQL = """
@@ -49,6 +50,7 @@ def run_customer_order_names(spark: SparkSession, root: str) -> DataFrame:
     # concatenates the sorted ranges in order into the single requested file.
     ordered = result.orderBy("customer_lname", "customer_fname").coalesce(1)
     write_delimited(ordered, f"{out}/text", ["customer_lname", "customer_fname"], ",")
+    paths.expect_files(spark, f"{out}/text", 1)
     return result
 
 

@@ -34,7 +34,6 @@ def run_word_count(spark: SparkSession, root: str, files: int = 8) -> DataFrame:
     order = [F.col("count").desc(), F.col("word").asc()]
     (result.repartitionByRange(files, *order).sortWithinPartitions(*order)
      .write.format(AVRO).option("compression", "snappy").save(f"{out}/avro"))
-    written = len(paths.data_files(spark, f"{out}/avro"))
-    if written != files and result.count() >= files:
-        raise RuntimeError(f"wrote {written} Avro files, {files} requested")
+    if result.count() >= files:
+        paths.expect_files(spark, f"{out}/avro", files)
     return result

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators.relational import bounded_broadcast
 from quarry.session import run_folder
 from quarry.sinks.files import AVRO, write_delimited
+from quarry.sources import paths
 from quarry.sources.tables import load, load_many
 
 PRICE_COLUMNS = ["stockticker", "transactiondate", "openprice", "highprice", "lowprice", "closeprice", "volume"]
@@ -30,6 +31,7 @@ def run_stocks_to_parquet(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "stocks_to_parquet")
     load(spark, root, "stock_prices").select(*PRICE_COLUMNS).coalesce(1).write \
         .option("compression", "snappy").parquet(f"{out}/parquet")
+    paths.expect_files(spark, f"{out}/parquet", 1)
     return spark.read.parquet(f"{out}/parquet")
 
 

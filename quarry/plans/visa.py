@@ -17,6 +17,7 @@ from quarry.operators.ranking import top_k
 from quarry.plans.transfers import Landing, import_query, import_table
 from quarry.session import run_folder
 from quarry.sinks.files import AVRO, write_delimited
+from quarry.sources import paths
 from quarry.sources.database import Database
 from quarry.sources.tables import load
 
@@ -145,6 +146,7 @@ def run_visa_top_employers(spark: SparkSession, root: str, year: int = 2020) ->
     """Top employers for withdrawn or denied filings in one year, written as one Parquet file."""
     out = run_folder(spark, "visa_top_employers")
     visa_top_employers(load(spark, root, "visa_lines"), year).coalesce(1).write.parquet(f"{out}/parquet")
+    paths.expect_files(spark, f"{out}/parquet", 1)
     return spark.read.parquet(f"{out}/parquet")
 
 

@@ -58,3 +58,10 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished its job commit (success marker present)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def expect_files(spark: SparkSession, path: str, count: int) -> None:
+    """Fail when ``path`` does not hold exactly ``count`` data files."""
+    found = len(data_files(spark, path))
+    if found != count:
+        raise RuntimeError(f"{path} holds {found} data files, {count} required")

@@ -15,4 +15,6 @@ Layout:
 * ``quarry.streaming`` restartable Structured Streaming jobs
 """
 
-__all__ = ["session"]
+__version__ = "0.1.0"
+
+__all__ = ["functions", "operators", "plans", "session", "sinks", "sources", "streaming"]

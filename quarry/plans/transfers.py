@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -184,19 +185,24 @@ def import_query(spark: SparkSession, db: Database, sql: str, split_by: str, lan
 
 def import_all(spark: SparkSession, db: Database, base: str, fmt: str = "avro", codec: str | None = None,
                readers: int = DEFAULT_READERS, replace: bool = False,
-               tables: Sequence[str] | None = None) -> DataFrame:
+               tables: Sequence[str] | None = None, concurrent_tables: int = 4) -> DataFrame:
     """Import every table of the database to ``base/<table>``; returns rows read back per table.
 
-    All target folders are checked before the first table is read.
+    All target folders are checked before the first table is read. Tables
+    are independent jobs, submitted from a few driver threads at once so that
+    small tables do not leave the cluster idle.
     """
     names = list(tables or db.tables(spark))
     for name in names:
         _check_target(spark, f"{base}/{name}", replace, False)
-    counts = []
-    for name in names:
+
+    def one(name: str) -> tuple[str, int]:
         landing = Landing(f"{base}/{name}", fmt, codec)
         import_table(spark, db, name, landing, readers=readers, replace=replace)
-        counts.append((name, read_landed(spark, landing).count()))
+        return name, read_landed(spark, landing).count()
+
+    with ThreadPoolExecutor(max_workers=concurrent_tables) as pool:
+        counts = list(pool.map(one, names))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -429,12 +435,15 @@ def reconcile(spark: SparkSession, pairs: Sequence[tuple[str, DataFrame, DataFra
     counts differ and ``differences`` is given, the rows found on only one
     side (as multisets) are written under ``differences/<name>``.
     """
-    report = []
-    for name, files, table in pairs:
+    def one(pair) -> tuple[str, int, int, bool]:
+        name, files, table = pair
         file_rows, table_rows = files.count(), table.count()
-        report.append((name, file_rows, table_rows, file_rows == table_rows))
         if file_rows != table_rows and differences:
             only_files = files.exceptAll(table).withColumn("side", F.lit("files"))
             only_table = table.exceptAll(files).withColumn("side", F.lit("table"))
             only_files.unionByName(only_table).write.parquet(f"{differences}/{name}")
+        return name, file_rows, table_rows, file_rows == table_rows
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        report = list(pool.map(one, pairs))
     return spark.createDataFrame(report, "table_name string, file_rows bigint, table_rows bigint, matched boolean")

@@ -71,17 +71,24 @@ def write_delimited(df: DataFrame, path: str, columns: Sequence[str] | None = No
     (lines.write.mode(mode).option("compression", codec).option("lineSep", line_sep).text(path))
 
 
+# Enclosing and escape characters of common quoted-text dialects.
+CSV_QUOTING = {"quote": '"', "escape": '"'}
+MYSQL_QUOTING = {"quote": "'", "escape": "\\"}
+
+
 def write_quoted_csv(df: DataFrame, path: str, sep: str = ",", quote_all: bool = False,
-                     codec: str = "none", mode: str = "errorifexists") -> None:
+                     codec: str = "none", mode: str = "errorifexists", quote: str = '"',
+                     escape: str = '"') -> None:
     """Write CSV whose fields may hold the delimiter, quotes or line breaks.
 
-    Fields are enclosed in double quotes when needed (or always), inner quotes
-    are doubled, NULL is an unquoted empty field and the empty string is ``""``;
-    leading and trailing spaces are kept.
+    Fields are enclosed in ``quote`` when needed (or always), inner quotes are
+    escaped with ``escape`` (doubled by default), NULL is an unquoted empty
+    field and the empty string is an enclosed empty field; leading and
+    trailing spaces are kept.
     """
     (df.write.mode(mode).option("compression", codec)
-     .csv(path, sep=sep, quote='"', escape='"', quoteAll=quote_all, nullValue="", emptyValue='""',
-          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, header=False))
+     .csv(path, sep=sep, quote=quote, escape=escape, quoteAll=quote_all, nullValue="",
+          emptyValue=quote * 2, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, header=False))
 
 
 def write_format(df: DataFrame, path: str, fmt: str, codec: str, mode: str = "errorifexists") -> None:

@@ -51,12 +51,14 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
 _UNMATCHABLE_NULL = "\u0001null"
 
 
-def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
+def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", quote: str = '"',
+                    escape: str = '"') -> DataFrame:
     """CSV written by ``write_quoted_csv``: quoted fields may hold separators, quotes and line breaks.
 
-    NULL (an unquoted empty field) and the empty string (``""``) read back apart.
+    NULL (an unquoted empty field) and the empty string (an enclosed empty
+    field) read back apart.
     """
-    return spark.read.csv(path, schema=schema, sep=sep, quote='"', escape='"', nullValue=_UNMATCHABLE_NULL,
+    return spark.read.csv(path, schema=schema, sep=sep, quote=quote, escape=escape, nullValue=_UNMATCHABLE_NULL,
                           emptyValue="",
                           multiLine=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 

@@ -97,3 +97,13 @@ def test_declared_schema_delimited_round_trip(spark, medium):
         back = read_delimited(spark, f"{out}/t", SCHEMAS["retail_orders"], sep,
                               null_value="", timestamp_format="yyyy-MM-dd HH:mm:ss")
         assert sorted(back.collect()) == sorted(orders.collect())
+
+
+def test_quoted_csv_round_trip_with_mysql_quoting(spark, medium):
+    from quarry.sinks.files import MYSQL_QUOTING
+
+    out = run_folder(spark, "test_quoted_mysql")
+    products = load(spark, medium, "products")
+    write_quoted_csv(products, f"{out}/csv", **MYSQL_QUOTING)
+    back = read_quoted_csv(spark, f"{out}/csv", SCHEMAS["products"], **MYSQL_QUOTING)
+    assert back.count() == products.count() and products.exceptAll(back).isEmpty()

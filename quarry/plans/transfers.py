@@ -151,14 +151,20 @@ def import_table(spark: SparkSession, db: Database, table: str, landing: Landing
                  columns: Sequence[str] | None = None, where: str | None = None,
                  bounds: tuple | None = None, allow_text_split: bool = False,
                  type_overrides: dict[str, str] | None = None,
-                 replace: bool = False, append: bool = False) -> DataFrame:
+                 replace: bool = False, append: bool = False,
+                 boundary_query: str | None = None) -> DataFrame:
     """Copy a table to files in parallel key ranges; returns the rows as read from the source.
 
     The split column is ``split_by`` or the table's primary key; a table
-    without either is read by a single reader. The target check happens
-    before anything is read, so a refused import leaves nothing behind.
+    without either is read by a single reader. ``bounds`` (or the two values
+    returned by ``boundary_query``, run in the database) limit the import to
+    that inclusive range. The target check happens before anything is read,
+    so a refused import leaves nothing behind.
     """
     mode = _check_target(spark, landing.path, replace, append)
+    if boundary_query is not None:
+        first = db.query(spark, boundary_query).first()
+        bounds = (first[0], first[1])
     column = split_by or db.primary_key(spark, table)
     if column is None or readers <= 1:
         preds = [f"{column} >= {db.literal(bounds[0])} AND {column} <= {db.literal(bounds[1])}"] \

@@ -160,3 +160,13 @@ def test_incremental_ignores_half_written_batch(spark, small):
     run = tr.incremental_append(spark, db, "orders", "order_date", f"{out}/t", f"{out}/marks", a)
     assert run.rows == orders.where(F.col("order_date") > F.lit(a)).count()
     assert tr.read_incremental_target(spark, f"{out}/t").count() == run.rows
+
+
+def test_boundary_query_bounds_are_inclusive(spark):
+    out = run_folder(spark, "test_boundary_query")
+    items = spark.range(1, 172199).select(F.col("id").alias("order_item_id"))
+    db = _db(spark, {"items": (items, None)}, out)
+    landing = tr.Landing(f"{out}/land", "parquet")
+    tr.import_table(spark, db, "items", landing, readers=4, split_by="order_item_id",
+                    boundary_query=f"SELECT 10000, MAX(order_item_id) FROM {db.qualified('items')}")
+    assert spark.read.parquet(landing.path).count() == 162199

@@ -50,10 +50,14 @@ class Landing:
     null_text: str = "null"
     null_other: str = "null"
     line_sep: str = "\n"
+    compress: bool = False
 
     def codec_name(self) -> str:
+        """The codec named, else gzip-family compression when ``compress`` is set, else the format default."""
         if self.codec:
             return self.codec
+        if self.compress:
+            return {"text": "gzip", "avro": "deflate", "parquet": "gzip", "sequencefile": "gzip"}[self.fmt]
         return {"text": "none", "avro": "snappy", "parquet": "snappy", "sequencefile": "none"}[self.fmt]
 
 
@@ -414,17 +418,19 @@ def import_to_delimited_table(spark: SparkSession, db: Database, table: str, cat
 
 def export_delimited(spark: SparkSession, lines: DataFrame, db: Database, table: str,
                      columns: Sequence[str], sep: str = ",", null_token: str | None = None,
-                     writers: int = DEFAULT_READERS) -> DataFrame:
+                     writers: int = DEFAULT_READERS, fields_at: Sequence[int] | None = None) -> DataFrame:
     """Insert delimited text lines into an existing table, binding fields to ``columns`` by position.
 
-    Field i goes to the i-th named column; extra fields are ignored; the null
-    token becomes a database NULL. Values are cast to the target's types.
+    Field i goes to the i-th named column (or field ``fields_at[i]`` when an
+    explicit field map is given); extra fields are ignored; the null token
+    becomes a database NULL. Values are cast to the target's types.
     """
     target_types = dict(db.read_table(spark, table).limit(0).dtypes)
     fields = split_fields(F.col("value"), sep)
+    positions = list(fields_at) if fields_at is not None else list(range(len(columns)))
     bound = []
     for i, name in enumerate(columns):
-        raw = fields[i]
+        raw = fields[positions[i]]
         if null_token is not None:
             raw = F.when(raw == null_token, F.lit(None)).otherwise(raw)
         bound.append(raw.try_cast(target_types[name]).alias(name))

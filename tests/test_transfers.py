@@ -170,3 +170,20 @@ def test_boundary_query_bounds_are_inclusive(spark):
     tr.import_table(spark, db, "items", landing, readers=4, split_by="order_item_id",
                     boundary_query=f"SELECT 10000, MAX(order_item_id) FROM {db.qualified('items')}")
     assert spark.read.parquet(landing.path).count() == 162199
+
+
+def test_export_with_an_explicit_field_map(spark):
+    out = run_folder(spark, "test_export_map")
+    target = Database(run_database(spark, out, "dst"))
+    spark.sql(f"CREATE TABLE {target.qualified('t')} (amount double, day date) USING parquet LOCATION '{out}/t'")
+    # Made-up export lines whose second field is the date and third the amount.
+    lines = spark.createDataFrame([("x,2023-07-01,10.5",), ("y,2023-07-02,NA",)], "value string")
+    tr.export_delimited(spark, lines, target, "t", ["day", "amount"], ",", "NA", fields_at=[1, 2])
+    got = {r.day.isoformat(): r.amount for r in target.read_table(spark, "t").collect()}
+    assert got == {"2023-07-01": 10.5, "2023-07-02": None}
+
+
+def test_compress_without_codec_defaults_to_gzip():
+    assert tr.Landing("x", "text", compress=True).codec_name() == "gzip"
+    assert tr.Landing("x", "avro", compress=True).codec_name() == "deflate"
+    assert tr.Landing("x", "text").codec_name() == "none"

@@ -1,26 +1,24 @@
-"""Order and order-item reports of the shop.
+"""Order reports of the shop: revenue, thresholds, shares, labels, joins and layouts.
 
 Each report is a function of DataFrames (the plan) plus a ``run_*`` job that
 reads the tables from a folder, performs the report's writes, and returns the
-result. The ``*_SQL`` constants state each result in DuckDB SQL over
-views named like the tables; tests compare the Spark plans against them.
+result. The ``*_SQL`` constants state each result in DuckDB SQL over views
+named like the tables; tests compare the Spark plans against them.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import in_month
 from quarry.functions.money import cents, to_money
-from quarry.functions.udfs import fold_by_key, vectorized
 from quarry.operators.catalog import register_external, run_database, save_table
-from quarry.operators.ranking import (HOT_GROUP_ROWS, global_row_number, numbered_top_k, position_within,
-                                     position_within_spread, rank_within_spread, split_hot_groups)
+from quarry.operators.ranking import HOT_GROUP_ROWS, numbered_top_k, rank_within_spread, split_hot_groups
 from quarry.operators.ranking import top_k as top_k_rows
-from quarry.operators.relational import bag_subtract, bounded_broadcast, membership_flags, outer_join_in_parts
-from quarry.plans.common import (clean_items, clean_orders, is_finished, item_totals, month_text)
+from quarry.operators.relational import bounded_broadcast, outer_join_in_parts
+from quarry.plans.common import clean_items, clean_orders, is_finished, item_totals, month_text
+from quarry.plans.items import items_by_order
 from quarry.plans.transfers import reconcile
 from quarry.session import run_folder, unique_name
 from quarry.sinks.files import AVRO, write_delimited
@@ -185,7 +183,7 @@ def order_item_share(orders: DataFrame, items: DataFrame, threshold: float = 100
     finished = (orders.where(is_finished(F.col("order_status"))).dropDuplicates(["order_id"])
                 .select("order_id", "order_date", "order_status"))
     light, heavy, hot = split_hot_groups(items, ["order_item_order_id"], hot_rows)
-    result = _share_by_window(finished, _order_lines(_items_by_order(light)), threshold)
+    result = _share_by_window(finished, _order_lines(items_by_order(light)), threshold)
     if heavy is not None:
         result = result.unionByName(_share_spread(finished, _order_lines(clean_items(heavy)), hot, threshold))
     return result
@@ -325,296 +323,6 @@ def run_pending_orders(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.orc(f"{out}/orc")
 
 
-# ---------------------------------------------------------------- per-order item figures
-
-ORDER_SUBTOTAL_STATS_SQL = """
-WITH i AS (SELECT DISTINCT order_item_id, order_item_order_id,
-                  CAST(order_item_subtotal AS DECIMAL(12,2)) AS c FROM order_items)
-SELECT order_item_order_id AS order_id, COUNT(*) AS item_count,
-       CAST(ROUND(SUM(c), 2) AS DOUBLE) AS revenue, CAST(MAX(c) AS DOUBLE) AS max_subtotal,
-       CAST(MIN(c) AS DOUBLE) AS min_subtotal
-FROM i GROUP BY 1
-"""
-
-
-def order_subtotal_stats(items: DataFrame) -> DataFrame:
-    """Sum, maximum, minimum and count per order in one aggregation with partial results per task."""
-    amount = cents("order_item_subtotal")
-    return (clean_items(items).groupBy(F.col("order_item_order_id").alias("order_id"))
-            .agg(F.count(F.lit(1)).alias("item_count"), to_money(F.sum(amount)).alias("revenue"),
-                 F.max(amount).cast("double").alias("max_subtotal"),
-                 F.min(amount).cast("double").alias("min_subtotal")))
-
-
-def run_order_subtotal_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Per-order sum, maximum, minimum and count of item subtotals."""
-    return order_subtotal_stats(load(spark, root, "order_items"))
-
-
-ORDER_ITEMS_TOTALS_SQL = """
-WITH i AS (SELECT DISTINCT order_item_id, CAST(order_item_subtotal AS DECIMAL(12,2)) AS c FROM order_items)
-SELECT (SELECT COUNT(*) FROM order_items) AS row_count, COUNT(*) AS item_count,
-       CAST(ROUND(SUM(c), 2) AS DOUBLE) AS total_subtotal, CAST(MAX(c) AS DOUBLE) AS max_subtotal,
-       CAST(MIN(c) AS DOUBLE) AS min_subtotal
-FROM i
-"""
-
-
-def order_items_totals(items: DataFrame) -> DataFrame:
-    """Whole-table figures in one shuffle: copies are counted while items are de-duplicated."""
-    per_item = (items.groupBy("order_item_id")
-                .agg(F.count(F.lit(1)).alias("copies"), F.first("order_item_subtotal").alias("sub")))
-    amount = cents("sub")
-    return per_item.agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("row_count"),
-        F.count(F.lit(1)).alias("item_count"),
-        to_money(F.sum(amount)).alias("total_subtotal"),
-        F.max(amount).cast("double").alias("max_subtotal"),
-        F.min(amount).cast("double").alias("min_subtotal"))
-
-
-def run_order_items_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Whole-table item figures in one row."""
-    return order_items_totals(load(spark, root, "order_items"))
-
-
-ITEM_GLOBAL_ROW_NUMBER_SQL = """
-WITH i AS (SELECT DISTINCT order_item_id, order_item_subtotal FROM order_items)
-SELECT ROW_NUMBER() OVER (ORDER BY order_item_subtotal DESC NULLS LAST, order_item_id) AS row_number,
-       order_item_id, order_item_subtotal
-FROM i
-"""
-
-
-def item_global_row_number(items: DataFrame) -> DataFrame:
-    """Number all items 1..n by subtotal (NULL last), then id, across range partitions."""
-    distinct = clean_items(items).select("order_item_id", "order_item_subtotal")
-    order = [F.col("order_item_subtotal").desc_nulls_last(), F.col("order_item_id").asc()]
-    return global_row_number(distinct, order).select("row_number", "order_item_id", "order_item_subtotal")
-
-
-def run_item_global_row_number(spark: SparkSession, root: str) -> DataFrame:
-    """All distinct items numbered 1..n by subtotal, then id."""
-    return item_global_row_number(load(spark, root, "order_items"))
-
-
-ORDER_ITEMS_RANKED_WITHIN_ORDER_SQL = """
-WITH i AS (SELECT DISTINCT order_item_id, order_item_order_id, order_item_subtotal FROM order_items)
-SELECT order_item_order_id AS order_id,
-       CAST(ROW_NUMBER() OVER (PARTITION BY order_item_order_id
-                               ORDER BY order_item_subtotal DESC NULLS LAST, order_item_id) AS INTEGER) AS position,
-       order_item_id, order_item_subtotal
-FROM i
-"""
-
-
-def _items_by_order(items: DataFrame) -> DataFrame:
-    """Distinct items hash-partitioned by their order id.
-
-    Copies of an item share its order id, so de-duplicating on (order id, item
-    id) after this one shuffle needs no second exchange, and per-order windows
-    and aggregates reuse the same partitioning.
-    """
-    return (items.repartition("order_item_order_id")
-            .dropDuplicates(["order_item_order_id", "order_item_id"]))
-
-
-def order_items_ranked_within_order(items: DataFrame, hot_rows: int | None = HOT_GROUP_ROWS) -> DataFrame:
-    """Each order's items by subtotal (NULL last), then id, with their 1-based position.
-
-    Ordinary orders take one shuffle on the order id (de-duplication and the
-    window reuse it); orders above ``hot_rows`` item rows are numbered across
-    many tasks instead of in one window task.
-    """
-    order = [F.col("order_item_subtotal").desc_nulls_last(), F.col("order_item_id")]
-    light, heavy, _ = split_hot_groups(items, ["order_item_order_id"], hot_rows)
-    by_order = _items_by_order(light).withColumnRenamed("order_item_order_id", "order_id")
-    ranked = position_within(by_order, ["order_id"], order, "position")
-    if heavy is not None:
-        spread = clean_items(heavy).withColumnRenamed("order_item_order_id", "order_id")
-        ranked = ranked.unionByName(position_within_spread(spread, ["order_id"], order, "position"))
-    return ranked.select("order_id", F.col("position").cast("int"), "order_item_id", "order_item_subtotal")
-
-
-def run_order_items_ranked_within_order(spark: SparkSession, root: str) -> DataFrame:
-    """Each item's position within its order by subtotal."""
-    return order_items_ranked_within_order(load(spark, root, "order_items"))
-
-
-ORDER_SUBTOTAL_LISTS_SQL = """
-WITH i AS (SELECT DISTINCT order_item_id, order_item_order_id,
-                  CAST(order_item_subtotal AS DECIMAL(12,2)) AS c FROM order_items)
-SELECT order_item_order_id AS order_id,
-       list_reverse_sort(coalesce(list(CAST(c AS DOUBLE)) FILTER (WHERE c IS NOT NULL), []::DOUBLE[])) AS subtotals,
-       CAST(coalesce(ROUND(SUM(c), 2), 0) AS DOUBLE) AS list_total
-FROM i GROUP BY 1
-"""
-
-
-def order_subtotal_lists(items: DataFrame, hot_rows: int | None = HOT_GROUP_ROWS) -> DataFrame:
-    """Each order's non-NULL subtotals (cents) as a descending list, with an exact fold to the total.
-
-    Ordinary orders take one shuffle on the order id; orders above
-    ``hot_rows`` item rows are de-duplicated across tasks by item id first,
-    so only their finished lists meet in one place.
-    """
-    light, heavy, _ = split_hot_groups(items, ["order_item_order_id"], hot_rows)
-    distinct = _items_by_order(light) if heavy is None else \
-        _items_by_order(light).unionByName(clean_items(heavy))
-    lists = (distinct.groupBy(F.col("order_item_order_id").alias("order_id"))
-             .agg(F.sort_array(F.collect_list(cents("order_item_subtotal")), asc=False).alias("exact")))
-    zero = F.lit(0).cast("decimal(38,2)")
-    folded = F.aggregate("exact", zero, lambda acc, x: acc + x)
-    return lists.select("order_id", F.col("exact").cast("array<double>").alias("subtotals"),
-                        to_money(folded).alias("list_total"))
-
-
-def run_order_subtotal_lists(spark: SparkSession, root: str) -> DataFrame:
-    """Each order's sorted subtotal list and its folded total."""
-    return order_subtotal_lists(load(spark, root, "order_items"))
-
-
-# ---------------------------------------------------------------- calendar
-
-ORDERS_PER_MONTH_KEY_SQL = """
-WITH o AS (SELECT DISTINCT order_id, order_date FROM retail_orders),
-     i AS (SELECT DISTINCT order_item_id, order_item_order_id, order_item_subtotal FROM order_items),
-     t AS (SELECT order_item_order_id AS order_id,
-                  SUM(CAST(order_item_subtotal AS DECIMAL(12,2))) AS total FROM i GROUP BY 1)
-SELECT CAST(YEAR(o.order_date) * 100 + MONTH(o.order_date) AS INTEGER) AS month_key,
-       COUNT(*) AS order_count, CAST(ROUND(SUM(t.total), 2) AS DOUBLE) AS revenue
-FROM o LEFT JOIN t ON t.order_id = o.order_id GROUP BY 1
-"""
-
-
-def orders_per_month_key(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Orders and revenue per integer yyyyMM month; items are totalled per order before the join."""
-    months = clean_orders(orders).select(
-        "order_id", (F.year("order_date") * 100 + F.month("order_date")).cast("int").alias("month_key"))
-    return (months.join(item_totals(items), "order_id", "left")
-            .groupBy("month_key")
-            .agg(F.count(F.lit(1)).alias("order_count"), to_money(F.sum("total_cents")).alias("revenue")))
-
-
-def run_orders_per_month_key(spark: SparkSession, root: str) -> DataFrame:
-    """Orders and revenue per integer yyyyMM month."""
-    return orders_per_month_key(*load_many(spark, root, "retail_orders", "order_items"))
-
-
-ORDER_DATE_PARTS_SQL = """
-WITH o AS (SELECT DISTINCT order_id, order_date, CAST(order_date AS DATE) AS d FROM retail_orders)
-SELECT order_id, d AS order_day, CAST(YEAR(d) AS INTEGER) AS year, CAST(MONTH(d) AS INTEGER) AS month,
-       CAST(DAY(d) AS INTEGER) AS day_of_month, CAST(MINUTE(order_date) AS INTEGER) AS minute,
-       CAST(DAYOFWEEK(d) + 1 AS INTEGER) AS day_of_week,
-       CAST(d + INTERVAL (7 - DAYOFWEEK(d)) DAY AS DATE) AS next_sunday,
-       CAST(d + INTERVAL 7 DAY AS DATE) AS due_day,
-       CAST(d - DATE '2021-01-01' AS INTEGER) AS days_since_start, LAST_DAY(d) AS month_end
-FROM o
-"""
-
-
-def order_date_parts(orders: DataFrame, start: str = "2021-01-01") -> DataFrame:
-    """Calendar fields, shifts and differences of each order's date, all built-in date functions."""
-    day = F.to_date("order_date")
-    return clean_orders(orders).select(
-        "order_id", day.alias("order_day"), F.year(day).alias("year"), F.month(day).alias("month"),
-        F.dayofmonth(day).alias("day_of_month"), F.minute("order_date").alias("minute"),
-        F.dayofweek(day).alias("day_of_week"), F.next_day(day, "Sun").alias("next_sunday"),
-        F.date_add(day, 7).alias("due_day"),
-        F.datediff(day, F.lit(start).cast("date")).alias("days_since_start"),
-        F.last_day(day).alias("month_end"))
-
-
-def run_order_date_parts(spark: SparkSession, root: str) -> DataFrame:
-    """Calendar fields, shifts and differences of each order's date."""
-    return order_date_parts(load(spark, root, "retail_orders"))
-
-
-def orders_as_json_lines(orders: DataFrame) -> DataFrame:
-    """Each distinct order as one JSON object string (NULL status omitted)."""
-    clean = clean_orders(orders)
-    body = F.to_json(F.struct("order_id", "order_date", "order_customer_id", "order_status"))
-    return clean.select("order_id", body.alias("json"))
-
-
-def run_orders_as_json_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Write the JSON lines uncompressed, gzip and snappy; return the rendered strings."""
-    out = run_folder(spark, "orders_as_json_lines")
-    rendered = orders_as_json_lines(load(spark, root, "retail_orders"))
-    rendered.write.parquet(f"{out}/result")
-    result = spark.read.parquet(f"{out}/result")
-    for codec in ("none", "gzip", "snappy"):
-        result.select(F.col("json").alias("value")).write.option("compression", codec).text(f"{out}/{codec}")
-    return result
-
-
-# ---------------------------------------------------------------- two months of customers
-
-_MONTHS_SQL = """
-WITH o AS (SELECT DISTINCT order_id, order_customer_id, strftime(order_date, '%Y-%m') AS m FROM retail_orders)
-"""
-
-CUSTOMER_MONTH_OVERLAP_SQL = _MONTHS_SQL + """
-SELECT order_customer_id AS customer_id, BOOL_OR(m = '2023-08') AS in_first, BOOL_OR(m = '2023-09') AS in_second
-FROM o WHERE m IN ('2023-08', '2023-09') GROUP BY 1
-"""
-
-CUSTOMER_MONTH_UNION_ALL_SQL = _MONTHS_SQL + """
-SELECT m AS month, order_customer_id AS customer_id FROM o WHERE m IN ('2023-08', '2023-09')
-"""
-
-CUSTOMER_MONTH_SUBTRACT_SQL = _MONTHS_SQL + """
-SELECT order_customer_id AS customer_id FROM o WHERE m = '2023-08'
-AND order_customer_id NOT IN (SELECT order_customer_id FROM o WHERE m = '2023-09')
-"""
-
-
-def _month_orders(orders: DataFrame, month: str) -> DataFrame:
-    """Distinct orders dated in ``month`` (a range filter pushed to the scan)."""
-    return (orders.where(in_month(F.col("order_date"), month_text(month)))
-            .dropDuplicates(["order_id"]))
-
-
-def customer_month_overlap(orders: DataFrame, first: str = "2023-08", second: str = "2023-09") -> DataFrame:
-    """Customers of either month flagged by month: union, intersection and difference are filters."""
-    a = orders.where(in_month(F.col("order_date"), month_text(first))).select(
-        F.col("order_customer_id").alias("customer_id"))
-    b = orders.where(in_month(F.col("order_date"), month_text(second))).select(
-        F.col("order_customer_id").alias("customer_id"))
-    return membership_flags(a, b, "customer_id", "in_first", "in_second")
-
-
-def customer_month_union_all(orders: DataFrame, first: str = "2023-08", second: str = "2023-09") -> DataFrame:
-    """Customer id of every distinct order of each month, concatenated with duplicates kept."""
-    def tagged(month: str) -> DataFrame:
-        return _month_orders(orders, month).select(F.lit(month).alias("month"),
-                                                   F.col("order_customer_id").alias("customer_id"))
-    return tagged(first).unionByName(tagged(second))
-
-
-def customer_month_subtract(orders: DataFrame, first: str = "2023-08", second: str = "2023-09") -> DataFrame:
-    """First-month order customers with no second-month order; a bag: one row per first-month order."""
-    a = _month_orders(orders, first).select(F.col("order_customer_id").alias("customer_id"))
-    b = orders.where(in_month(F.col("order_date"), month_text(second))).select(
-        F.col("order_customer_id").alias("customer_id"))
-    return bag_subtract(a, b, ["customer_id"])
-
-
-def run_customer_month_overlap(spark: SparkSession, root: str) -> DataFrame:
-    """Customers of two months flagged by the month(s) they ordered in."""
-    return customer_month_overlap(load(spark, root, "retail_orders"))
-
-
-def run_customer_month_union_all(spark: SparkSession, root: str) -> DataFrame:
-    """Customer ids of every distinct order of two months, duplicates kept."""
-    return customer_month_union_all(load(spark, root, "retail_orders"))
-
-
-def run_customer_month_subtract(spark: SparkSession, root: str) -> DataFrame:
-    """First-month order customers without a second-month order, as a bag."""
-    return customer_month_subtract(load(spark, root, "retail_orders"))
-
-
 # ---------------------------------------------------------------- joins and layouts
 
 ORDER_ITEMS_RIGHT_JOIN_SQL = """
@@ -756,7 +464,7 @@ def run_month_revenue(spark: SparkSession, root: str, month: str = "2023-09") ->
     return month_revenue(*load_many(spark, root, "retail_orders", "order_items"), month=month)
 
 
-# ---------------------------------------------------------------- SQL, lookups, limits, time measures
+# ---------------------------------------------------------------- SQL, lookups, limits
 
 # Spark SQL of revenue per order over two views; {orders} and {items} name them.
 ORDER_REVENUE_VIEW_QUERY = """
@@ -825,76 +533,3 @@ def first_orders(orders: DataFrame, n: int = 10) -> DataFrame:
 def run_first_orders(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The first ``n`` distinct orders by id."""
     return first_orders(load(spark, root, "retail_orders"), n)
-
-
-ORDER_TIME_MEASURES_SQL = """
-SELECT DISTINCT order_id, CAST(epoch(order_date) AS BIGINT) AS epoch_seconds,
-       strftime(order_date, '%Y-%m-%d %H:%M:%S') AS epoch_text, order_date <= now() AS placed_before_now
-FROM retail_orders
-"""
-
-
-def order_time_measures(orders: DataFrame, start: str = "2021-01-01") -> DataFrame:
-    """Months since a start date, epoch seconds and back, and whether the order lies in the past.
-
-    Stored timestamps carry no zone; epoch conversions read them as UTC wall
-    times in both directions, so the result does not depend on the session zone.
-    """
-    day = F.to_date("order_date")
-    session = F.current_timezone()
-    instant = F.convert_timezone(F.lit("UTC"), session, F.col("order_date")).cast("timestamp")
-    epoch = F.unix_seconds(instant)
-    back = F.convert_timezone(session, F.lit("UTC"), F.timestamp_seconds(epoch).cast("timestamp_ntz"))
-    return clean_orders(orders).select(
-        "order_id",
-        F.months_between(day, F.lit(start).cast("date")).alias("months_since_start"),
-        epoch.alias("epoch_seconds"),
-        F.date_format(back, "yyyy-MM-dd HH:mm:ss").alias("epoch_text"),
-        (F.col("order_date") <= F.localtimestamp()).alias("placed_before_now"))
-
-
-def run_order_time_measures(spark: SparkSession, root: str) -> DataFrame:
-    """Months since a start date, epoch seconds and a past-time check per order."""
-    return order_time_measures(load(spark, root, "retail_orders"))
-
-
-# ---------------------------------------------------------------- caller-logic shapes
-
-ORDER_DATE_KEYS_SQL = """
-SELECT DISTINCT order_id, CAST(strftime(order_date, '%Y%m%d') AS INTEGER) AS date_key FROM retail_orders
-"""
-
-
-def run_order_date_keys_udf(spark: SparkSession, root: str) -> DataFrame:
-    """yyyyMMdd integer keys of order dates computed by a vectorized (Arrow) Python function.
-
-    The built-in ``date_format(...).cast("int")`` gives the same keys; this
-    shows the shape for a caller's own per-value logic.
-    """
-    def to_key(stamps: pd.Series) -> pd.Series:
-        return (stamps.dt.year * 10000 + stamps.dt.month * 100 + stamps.dt.day).astype("int32")
-
-    key = vectorized(to_key, "int")
-    return clean_orders(load(spark, root, "retail_orders")).select(
-        "order_id", key(F.col("order_date")).alias("date_key"))
-
-
-ORDER_REVENUE_FOLD_SQL = """
-WITH i AS (SELECT DISTINCT order_item_id, order_item_order_id,
-                  CAST(order_item_subtotal AS DECIMAL(12,2)) AS c FROM order_items)
-SELECT order_item_order_id AS order_id, CAST(coalesce(SUM(c), 0) AS DOUBLE) AS revenue FROM i GROUP BY 1
-"""
-
-
-def run_order_revenue_fold(spark: SparkSession, root: str) -> DataFrame:
-    """Per-order revenue folded by a Python function over exact cents, with a partial step.
-
-    Each Arrow batch is folded in pandas; Spark sums the partial results per
-    order (integer cents, so the result is exact whatever the batching).
-    """
-    lines = clean_items(load(spark, root, "order_items")).select(
-        F.col("order_item_order_id").alias("order_id"),
-        (cents("order_item_subtotal") * 100).cast("long").alias("subtotal_cents"))
-    folded = fold_by_key(lines, "order_id", "subtotal_cents", "sum", F.sum, "revenue_cents",
-                         partial_type="long")
-    return folded.select("order_id", (F.col("revenue_cents") / 100).alias("revenue"))

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 
 from quarry.plans.crime import top_crime_types
-from quarry.plans.orders import order_time_measures, orders_as_json_lines
+from quarry.plans.periods import order_time_measures, orders_as_json_lines
 from quarry.sources.tables import load
 
 

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import global_row_number, rank_within
-from quarry.plans.orders import order_subtotal_stats
+from quarry.plans.items import order_subtotal_stats
 from quarry.plans.products import top_distinct_prices_per_category, top_products_per_category
 from quarry.plans.builds import normalize_build_times
 from quarry.session import use_utc

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from quarry.plans import items, periods
 from quarry.plans import orders as q
 from tests.oracle import assert_same_rows, duck_rows
 
@@ -18,16 +19,16 @@ CASES = [
     (q.run_order_status_groups, q.ORDER_STATUS_GROUPS_SQL),
     (q.run_orders_dedupe, q.ORDERS_DEDUPE_SQL),
     (q.run_pending_orders, q.PENDING_ORDERS_SQL),
-    (q.run_order_subtotal_stats, q.ORDER_SUBTOTAL_STATS_SQL),
-    (q.run_order_items_totals, q.ORDER_ITEMS_TOTALS_SQL),
-    (q.run_item_global_row_number, q.ITEM_GLOBAL_ROW_NUMBER_SQL),
-    (q.run_order_items_ranked_within_order, q.ORDER_ITEMS_RANKED_WITHIN_ORDER_SQL),
-    (q.run_orders_per_month_key, q.ORDERS_PER_MONTH_KEY_SQL),
-    (q.run_order_subtotal_lists, q.ORDER_SUBTOTAL_LISTS_SQL),
-    (q.run_order_date_parts, q.ORDER_DATE_PARTS_SQL),
-    (q.run_customer_month_overlap, q.CUSTOMER_MONTH_OVERLAP_SQL),
-    (q.run_customer_month_union_all, q.CUSTOMER_MONTH_UNION_ALL_SQL),
-    (q.run_customer_month_subtract, q.CUSTOMER_MONTH_SUBTRACT_SQL),
+    (items.run_order_subtotal_stats, items.ORDER_SUBTOTAL_STATS_SQL),
+    (items.run_order_items_totals, items.ORDER_ITEMS_TOTALS_SQL),
+    (items.run_item_global_row_number, items.ITEM_GLOBAL_ROW_NUMBER_SQL),
+    (items.run_order_items_ranked_within_order, items.ORDER_ITEMS_RANKED_WITHIN_ORDER_SQL),
+    (periods.run_orders_per_month_key, periods.ORDERS_PER_MONTH_KEY_SQL),
+    (items.run_order_subtotal_lists, items.ORDER_SUBTOTAL_LISTS_SQL),
+    (periods.run_order_date_parts, periods.ORDER_DATE_PARTS_SQL),
+    (periods.run_customer_month_overlap, periods.CUSTOMER_MONTH_OVERLAP_SQL),
+    (periods.run_customer_month_union_all, periods.CUSTOMER_MONTH_UNION_ALL_SQL),
+    (periods.run_customer_month_subtract, periods.CUSTOMER_MONTH_SUBTRACT_SQL),
     (q.run_order_items_right_join, q.ORDER_ITEMS_RIGHT_JOIN_SQL),
     (q.run_orders_clustered_by_customer, q.ORDERS_DEDUPE_SQL),
     (q.run_items_by_amount, q.ITEMS_BY_AMOUNT_SQL),

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from quarry.plans import customers, orders, products, stocks, visa
+from quarry.plans import customers, items, orders, periods, products, stocks, visa
 from quarry.sources.tables import load
 
 
@@ -24,7 +24,7 @@ def test_status_and_month_filters_are_pushed(tables):
     plan = _plan(orders.daily_product_revenue(tables["retail_orders"], tables["order_items"], tables["products"]))
     scan = [line for line in plan.splitlines() if "FileScan" in line and "order_status" in line][0]
     assert "In(order_status, [CLOSED,COMPLETE])" in scan.split("PushedFilters")[1]
-    plan = _plan(orders.customer_month_subtract(tables["retail_orders"]))
+    plan = _plan(periods.customer_month_subtract(tables["retail_orders"]))
     assert "GreaterThanOrEqual(order_date" in plan and "LessThan(order_date" in plan
 
 
@@ -58,12 +58,12 @@ def test_top_k_is_not_a_full_sort(tables):
 
 
 def test_ranked_items_shuffle_once(tables):
-    plan = _plan(orders.order_items_ranked_within_order(tables["order_items"]))
+    plan = _plan(items.order_items_ranked_within_order(tables["order_items"]))
     assert plan.count("Exchange") == 1
 
 
 def test_global_row_number_has_no_single_partition_window_over_items(tables):
-    plan = _plan(orders.item_global_row_number(tables["order_items"]))
+    plan = _plan(items.item_global_row_number(tables["order_items"]))
     # The only single-partition step is over the per-range counts (one row per range).
     for line in plan.splitlines():
         if "SinglePartition" in line:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from quarry.operators.ranking import (position_within, position_within_spread, rank_within, rank_within_spread,
                                       split_hot_groups)
-from quarry.plans.orders import order_item_share, order_items_ranked_within_order
+from quarry.plans.items import order_items_ranked_within_order
+from quarry.plans.orders import order_item_share
 from quarry.sources.tables import load
 
 
@@ -56,7 +57,7 @@ def test_one_huge_group_is_spread_over_tasks(spark):
 
 
 def test_subtotal_lists_same_with_hot_orders(spark, medium):
-    from quarry.plans.orders import order_subtotal_lists
+    from quarry.plans.items import order_subtotal_lists
 
     items = load(spark, medium, "order_items")
     assert sorted(order_subtotal_lists(items, hot_rows=3).collect()) == \
@@ -71,8 +72,8 @@ def _with_hot_copies(spark, items, copies=30_000):
 
 
 def test_reports_unchanged_by_a_hot_copy_group(spark, medium):
-    from quarry.plans.orders import (daily_product_revenue, order_items_totals, order_revenue,
-                                     orders_without_items)
+    from quarry.plans.items import order_items_totals
+    from quarry.plans.orders import daily_product_revenue, order_revenue, orders_without_items
 
     orders, items, products = (load(spark, medium, n) for n in ("retail_orders", "order_items", "products"))
     skewed = _with_hot_copies(spark, items)

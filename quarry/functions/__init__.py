@@ -1,0 +1 @@
+"""Column expressions for money, text and dates, and shapes for callers' own Python logic."""

@@ -1,0 +1 @@
+"""Readers: declared table schemas, landed files, relational databases and file-system checks."""

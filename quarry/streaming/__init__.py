@@ -1,0 +1 @@
+"""Restartable Structured Streaming jobs."""

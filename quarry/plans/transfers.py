@@ -315,22 +315,27 @@ def append_slices(spark: SparkSession, db: Database, table: str, column: str, ta
                   fmt: str = "parquet") -> DataFrame:
     """A baseline import of rows before ``baseline_end``, then one append per calendar month.
 
-    Returns one row per slice with its bounds and row count. Slices are
-    disjoint half-open ranges, so their counts add up to the target's rows.
+    Returns one row per slice with its bounds and the rows that landed for
+    it, counted in one grouped scan of the target. Slices are disjoint
+    half-open ranges, so their counts add up to the target's rows.
     """
     if paths.exists(spark, target):
         raise TargetExists(f"{target} exists")
+    mark_created(spark, target)
     starts = month_starts(baseline_end, final_end)
-    bounds = [(None, baseline_end)] + [(s, month_bounds(s[:7])[1]) for s in starts]
-    report = []
+    bounds = [(None, baseline_end)] + [(s, min(month_bounds(s[:7])[1], final_end)) for s in starts]
     for i, (lo, hi) in enumerate(bounds):
-        hi = min(hi, final_end)
         cond = f"{column} < {db.literal(dt.datetime.fromisoformat(hi))}"
         if lo is not None:
             cond = f"{column} >= {db.literal(dt.datetime.fromisoformat(lo))} AND {cond}"
         rows = db.read_table(spark, table, where=cond)
         rows.write.mode("errorifexists" if i == 0 else "append").format(fmt).save(target)
-        report.append(("baseline" if lo is None else lo[:7], lo, hi, db.row_count(spark, table, cond)))
+    label = F.when(F.col(column) < F.lit(baseline_end).cast("timestamp_ntz"), F.lit("baseline")) \
+        .otherwise(F.date_format(column, "yyyy-MM"))
+    landed = {r["slice"]: r["rows"] for r in spark.read.format(fmt).load(target)
+              .groupBy(label.alias("slice")).agg(F.count(F.lit(1)).alias("rows")).collect()}
+    report = [("baseline" if lo is None else lo[:7], lo, hi, landed.get("baseline" if lo is None else lo[:7], 0))
+              for lo, hi in bounds]
     return spark.createDataFrame(report, "slice string, start string, end string, rows bigint")
 
 

@@ -20,8 +20,9 @@ ORDER_COLUMNS_DDL = "order_id bigint, order_date timestamp_ntz, order_customer_i
 
 def start_order_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str,
                        files_per_batch: int = 1, until_caught_up: bool = True,
-                       table: str | None = None) -> StreamingQuery:
-    """Start the ingest; with ``until_caught_up`` it processes what has landed and then stops.
+                       table: str | None = None, interval: str = "10 seconds") -> StreamingQuery:
+    """Start the ingest; with ``until_caught_up`` it processes what has landed and then stops,
+    otherwise it keeps running with a micro-batch every ``interval``.
 
     With ``table`` the rows are appended to that catalog table, which is
     created over ``target`` when absent; otherwise they go to ``target``.
@@ -31,7 +32,7 @@ def start_order_ingest(spark: SparkSession, landing: str, target: str, checkpoin
     clean = stream.dropDuplicates(["order_id"])
     writer = (clean.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="10 seconds")
+    writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime=interval)
     if table is None:
         return writer.start(target)
     if not spark.catalog.tableExists(table):

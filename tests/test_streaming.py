@@ -40,3 +40,21 @@ def test_sensor_stream_equals_batch(spark, small):
     for model, (avg, n) in batch.items():
         assert got[model][1] == n
         assert (avg is None and got[model][0] is None) or abs(got[model][0] - avg) < 1e-9
+
+
+def test_order_ingest_stopped_mid_stream_then_restarted(spark, small):
+    import time
+
+    from quarry.streaming.orders import start_order_ingest
+
+    out = run_folder(spark, "test_stream_stop")
+    orders = load(spark, small, "retail_orders")
+    orders.repartition(8).write.parquet(f"{out}/landing")
+    running = start_order_ingest(spark, f"{out}/landing", f"{out}/target", f"{out}/ckpt", files_per_batch=1,
+                                 until_caught_up=False, interval="0 seconds")
+    deadline = time.time() + 60
+    while time.time() < deadline and not any(p["numInputRows"] > 0 for p in running.recentProgress):
+        time.sleep(0.2)
+    running.stop()
+    result = ingest_available(spark, f"{out}/landing", f"{out}/target", f"{out}/ckpt", files_per_batch=3)
+    assert sorted(result.collect()) == sorted(clean_orders(orders).collect())

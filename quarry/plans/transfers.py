@@ -170,6 +170,8 @@ def import_table(spark: SparkSession, db: Database, table: str, landing: Landing
         first = db.query(spark, boundary_query).first()
         bounds = (first[0], first[1])
     column = split_by or db.primary_key(spark, table)
+    if bounds is not None and column is None:
+        raise ValueError(f"bounds need a split column; {table} has no key and none was given")
     if column is None or readers <= 1:
         preds = [f"{column} >= {db.literal(bounds[0])} AND {column} <= {db.literal(bounds[1])}"] \
             if (column and bounds) else None

@@ -187,3 +187,10 @@ def test_compress_without_codec_defaults_to_gzip():
     assert tr.Landing("x", "text", compress=True).codec_name() == "gzip"
     assert tr.Landing("x", "avro", compress=True).codec_name() == "deflate"
     assert tr.Landing("x", "text").codec_name() == "none"
+
+
+def test_bounds_without_a_split_column_are_refused(spark):
+    out = run_folder(spark, "test_bounds_no_key")
+    db = _db(spark, {"items": (spark.range(1, 100).toDF("order_item_id"), None)}, out)
+    with pytest.raises(ValueError):
+        tr.import_table(spark, db, "items", tr.Landing(f"{out}/land", "parquet"), bounds=(10, 20))

@@ -38,10 +38,10 @@ def _typed(field, kind: str):
 def parse_incidents(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed rows, quarantined lines). Valid lines have 22 fields and an integer first field."""
     split = lines.select("value", split_quoted_csv(F.col("value")).alias("f"))
-    valid = (F.size("f") == len(CRIME_COLUMNS)) & F.col("f")[0].try_cast("bigint").isNotNull()
+    valid = (F.size("f") == len(CRIME_COLUMNS)) & F.get("f", 0).try_cast("bigint").isNotNull()
     flagged = split.withColumn("valid", F.coalesce(valid, F.lit(False)))
     rows = flagged.where("valid").select(
-        *[_typed(F.col("f")[i], kind).alias(name) for i, (name, kind) in enumerate(CRIME_COLUMNS)])
+        *[_typed(F.get("f", i), kind).alias(name) for i, (name, kind) in enumerate(CRIME_COLUMNS)])
     return rows, flagged.where(~F.col("valid")).select("value")
 
 
@@ -58,7 +58,7 @@ def run_crime_lines_parse(spark: SparkSession, root: str) -> DataFrame:
 def top_crime_types(lines: DataFrame, location: str = "RESIDENCE", k: int = 3) -> DataFrame:
     """The ``k`` commonest primary types among lines whose location field equals ``location``."""
     fields = lines.select(split_quoted_csv(F.col("value")).alias("f"))
-    kept = fields.where(F.col("f")[7] == location).select(F.col("f")[5].alias("crime_type"))
+    kept = fields.where(F.get("f", 7) == location).select(F.get("f", 5).alias("crime_type"))
     counts = kept.groupBy("crime_type").agg(F.count(F.lit(1)).alias("incident_count"))
     return top_k(counts, [F.col("incident_count").desc(), F.col("crime_type").asc_nulls_first()], k)
 

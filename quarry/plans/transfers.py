@@ -143,7 +143,7 @@ def parse_landed_text(lines: DataFrame, schema: T.StructType, landing: Landing)
     cols = []
     for i, f in enumerate(schema.fields):
         token = landing.null_text if isinstance(f.dataType, T.StringType) else landing.null_other
-        raw = fields[i]
+        raw = F.get(fields, i)
         cols.append(F.when(raw == token, F.lit(None)).otherwise(raw).cast(f.dataType).alias(f.name))
     return lines.select(*cols)
 
@@ -411,10 +411,10 @@ def import_to_delimited_table(spark: SparkSession, db: Database, table: str, cat
     raw = f"{catalog_db}.{name}_lines"
     spark.sql(f"CREATE TABLE {quote(raw)} (value string) USING text LOCATION '{location}'")
     fields = split_fields(F.col("value"), sep)
-    typed = [F.when(fields[i] == null_token, F.lit(None)).otherwise(fields[i]).cast(f.dataType).alias(f.name)
+    typed = [F.when(F.get(fields, i) == null_token, F.lit(None)).otherwise(F.get(fields, i)).cast(f.dataType).alias(f.name)
              for i, f in enumerate(schema.fields)]
     select_sql = ", ".join(
-        f"CAST(nullif(element_at(split(value, '\\\\x{ord(sep):02x}', -1), {i + 1}), "
+        f"CAST(nullif(try_element_at(split(value, '\\\\x{ord(sep):02x}', -1), {i + 1}), "
         f"'{null_token.replace(chr(92), chr(92) * 2)}') AS {f.dataType.simpleString()}) AS `{f.name}`"
         for i, f in enumerate(schema.fields))
     spark.sql(f"CREATE VIEW {quote(catalog_db + '.' + name)} AS SELECT {select_sql} FROM {quote(raw)}")
@@ -437,7 +437,7 @@ def export_delimited(spark: SparkSession, lines: DataFrame, db: Database, table:
     positions = list(fields_at) if fields_at is not None else list(range(len(columns)))
     bound = []
     for i, name in enumerate(columns):
-        raw = fields[positions[i]]
+        raw = F.get(fields, positions[i])
         if null_token is not None:
             raw = F.when(raw == null_token, F.lit(None)).otherwise(raw)
         bound.append(raw.try_cast(target_types[name]).alias(name))

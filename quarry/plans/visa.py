@@ -38,7 +38,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
     because lines carry no order once several files are read in parallel.
     """
     fields = split_fields(F.col("value"), NUL)
-    is_header = (F.col("value") == VISA_HEADER) | (fields[0] == VISA_FIELDS[0])
+    is_header = (F.col("value") == VISA_HEADER) | (F.get(fields, 0) == VISA_FIELDS[0])
     return lines.select("value", fields.alias("f"), F.size(fields).alias("n"), is_header.alias("is_header"))
 
 
@@ -46,7 +46,7 @@ def filings(lines: DataFrame) -> DataFrame:
     """Well-formed filing records (exactly 11 fields, not a header), fields as text with NA as NULL."""
     split = split_lines(lines)
     valid = split.where((F.col("n") == len(VISA_FIELDS)) & ~F.col("is_header"))
-    return valid.select(*[na_to_null(F.col("f")[i]).alias(c) for i, c in enumerate(FILING_COLUMNS)])
+    return valid.select(*[na_to_null(F.get("f", i)).alias(c) for i, c in enumerate(FILING_COLUMNS)])
 
 
 def typed_filings(raw: DataFrame) -> DataFrame:
@@ -183,7 +183,7 @@ def clean_filing_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     split = split_lines(lines)
     body = split.where(~F.col("is_header"))
     good_shape = F.col("n") == len(VISA_FIELDS)
-    kept = body.where(good_shape & (F.col("f")[6] != "NA") & (F.col("f")[7] != "NA")).select("value")
+    kept = body.where(good_shape & (F.get("f", 6) != "NA") & (F.get("f", 7) != "NA")).select("value")
     return kept, body.where(~good_shape).select("value")
 
 

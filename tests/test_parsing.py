@@ -76,3 +76,15 @@ def test_customer_text_standardize(spark):
     assert got[1].name_length == 14 and got[1].space_pos == 3
     assert got[2].fname is None and got[2].lname == "Élodie" and got[2].zip5 == "02134"
     assert got[2].street is None and got[2].space_pos is None and got[2].name_length is None
+
+
+def test_short_lines_never_fail_the_jobs(spark):
+    # Made-up malformed lines: far too few fields for the positions the jobs read.
+    crime = spark.createDataFrame([("1,x",), ("",), ('2,"unclosed',)], "value string")
+    assert top_crime_types(crime).count() == 0
+    rows, bad = parse_incidents(crime)
+    assert rows.count() == 0 and bad.count() == 3
+    visa_lines = spark.createDataFrame([("1\u0000CERTIFIED",), ("",)], "value string")
+    kept, short = clean_filing_lines(visa_lines)
+    assert kept.count() == 0 and short.count() == 2
+    assert filings(visa_lines).count() == 0

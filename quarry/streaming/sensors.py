@@ -48,5 +48,5 @@ def latest_averages(spark: SparkSession, snapshots: str) -> DataFrame:
     attempts = [a for a in paths.subfolders(spark, f"{snapshots}/{newest}")
                 if paths.committed(spark, f"{snapshots}/{newest}/{a}")]
     state = spark.read.parquet(f"{snapshots}/{newest}/{attempts[0]}")
-    return state.select("phone_model", (F.col("temperature_sum") / F.col("reading_count")).alias("avg_temperature"),
+    return state.select("phone_model", F.try_divide("temperature_sum", "reading_count").alias("avg_temperature"),
                         "reading_count")

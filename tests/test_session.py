@@ -27,3 +27,13 @@ def test_only_folders_created_here_are_replaceable(spark, tmp_path):
 def test_unique_names_are_catalog_safe():
     name = unique_name("stage")
     assert name.startswith("stage_") and name.replace("_", "").isalnum() and name != unique_name("stage")
+
+
+def test_command_line_resolves_jobs():
+    from quarry.__main__ import resolve
+    from quarry.plans import orders
+
+    assert resolve("plans.orders.run_order_revenue") is orders.run_order_revenue
+    assert resolve("quarry.plans.orders.run_order_revenue") is orders.run_order_revenue
+    with pytest.raises(SystemExit):
+        resolve("session.build_session")

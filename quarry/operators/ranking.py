@@ -21,8 +21,10 @@ def _cols(cols: Sequence[str | Column]) -> list[Column]:
 
 # A group with more rows than this is numbered across many tasks instead of
 # in one window task. Hot groups number at most total_rows / HOT_GROUP_ROWS,
-# which bounds the key list that is gathered and broadcast.
+# which bounds the key list that is gathered and broadcast. A session can
+# change it with the setting ``quarry.hotGroupRows``.
 HOT_GROUP_ROWS = 2_000_000
+HOT_GROUP_ROWS_SETTING = "quarry.hotGroupRows"
 
 
 def hot_groups(df: DataFrame, group: Sequence[str], hot_rows: int) -> DataFrame | None:
@@ -45,6 +47,8 @@ def split_hot_groups(df: DataFrame, group: Sequence[str], hot_rows: int | None =
     Both sides are filtered against the broadcast hot-key list, which keeps
     each side's partitioning, so ordinary groups keep their one-shuffle plan.
     """
+    if hot_rows == HOT_GROUP_ROWS:
+        hot_rows = int(df.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(HOT_GROUP_ROWS)))
     hot = hot_groups(df, group, hot_rows) if hot_rows is not None else None
     if hot is None:
         return df, None, None

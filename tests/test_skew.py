@@ -127,3 +127,13 @@ def test_positions_of_a_hot_null_group(spark):
     combined = position_within(light, ["g"], order, "p").unionByName(position_within_spread(heavy, ["g"], order, "p"))
     expected = position_within(rows, ["g"], order, "p")
     assert sorted(combined.collect(), key=str) == sorted(expected.collect(), key=str)
+
+
+def test_hot_group_limit_comes_from_the_session(spark, medium):
+    items = load(spark, medium, "order_items")
+    spark.conf.set("quarry.hotGroupRows", "3")
+    try:
+        assert split_hot_groups(items, ["order_item_order_id"])[1] is not None
+    finally:
+        spark.conf.unset("quarry.hotGroupRows")
+    assert split_hot_groups(items, ["order_item_order_id"])[1] is None

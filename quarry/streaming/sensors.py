@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quarry.sources import paths
 from quarry.sources.tables import SCHEMAS
@@ -30,15 +31,26 @@ def _publish(snapshots: str):
     return write
 
 
+def start_average_updates(spark: SparkSession, landing: str, snapshots: str, checkpoint: str,
+                          files_per_batch: int = 1, until_caught_up: bool = True,
+                          interval: str = "10 seconds") -> StreamingQuery:
+    """Start folding landed readings into the running averages.
+
+    With ``until_caught_up`` the query processes what has landed and stops;
+    otherwise it runs a micro-batch every ``interval`` until stopped.
+    """
+    stream = (spark.readStream.schema(SCHEMAS["sensor_readings"])
+              .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+    writer = (running_averages(stream).writeStream.outputMode("complete")
+              .option("checkpointLocation", checkpoint).foreachBatch(_publish(snapshots)))
+    writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime=interval)
+    return writer.start()
+
+
 def update_averages(spark: SparkSession, landing: str, snapshots: str, checkpoint: str,
                     files_per_batch: int = 1) -> DataFrame:
     """Fold every newly landed file into the running averages; return the latest averages."""
-    stream = (spark.readStream.schema(SCHEMAS["sensor_readings"])
-              .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
-    query = (running_averages(stream).writeStream.outputMode("complete")
-             .option("checkpointLocation", checkpoint).foreachBatch(_publish(snapshots))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    start_average_updates(spark, landing, snapshots, checkpoint, files_per_batch).awaitTermination()
     return latest_averages(spark, snapshots)
 
 

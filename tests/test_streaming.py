@@ -58,3 +58,26 @@ def test_order_ingest_stopped_mid_stream_then_restarted(spark, small):
     running.stop()
     result = ingest_available(spark, f"{out}/landing", f"{out}/target", f"{out}/ckpt", files_per_batch=3)
     assert sorted(result.collect()) == sorted(clean_orders(orders).collect())
+
+
+def test_sensor_averages_stopped_mid_stream_then_restarted(spark, small):
+    import time
+
+    from quarry.streaming.sensors import start_average_updates
+
+    out = run_folder(spark, "test_stream_sensor_stop")
+    readings = load(spark, small, "sensor_readings")
+    readings.repartition(8).write.parquet(f"{out}/landing")
+    running = start_average_updates(spark, f"{out}/landing", f"{out}/snap", f"{out}/ckpt", files_per_batch=1,
+                                    until_caught_up=False, interval="0 seconds")
+    deadline = time.time() + 60
+    while time.time() < deadline and not any(p["numInputRows"] > 0 for p in running.recentProgress):
+        time.sleep(0.2)
+    running.stop()
+    streamed = update_averages(spark, f"{out}/landing", f"{out}/snap", f"{out}/ckpt", files_per_batch=3)
+    batch = {r.phone_model: (r.avg_temperature, r.reading_count) for r in sensor_averages(readings).collect()}
+    got = {r.phone_model: (r.avg_temperature, r.reading_count) for r in streamed.collect()}
+    assert got.keys() == batch.keys()
+    for model, (avg, n) in batch.items():
+        assert got[model][1] == n
+        assert (avg is None and got[model][0] is None) or abs(got[model][0] - avg) < 1e-9

@@ -55,10 +55,13 @@ def update_averages(spark: SparkSession, landing: str, snapshots: str, checkpoin
 
 
 def latest_averages(spark: SparkSession, snapshots: str) -> DataFrame:
-    """Averages of the newest batch, read from one of its completed attempts."""
-    newest = paths.subfolders(spark, snapshots)[-1]
-    attempts = [a for a in paths.subfolders(spark, f"{snapshots}/{newest}")
-                if paths.committed(spark, f"{snapshots}/{newest}/{a}")]
-    state = spark.read.parquet(f"{snapshots}/{newest}/{attempts[0]}")
-    return state.select("phone_model", F.try_divide("temperature_sum", "reading_count").alias("avg_temperature"),
-                        "reading_count")
+    """Averages of the newest batch with a completed attempt (a half-written batch is skipped)."""
+    for batch in reversed(paths.subfolders(spark, snapshots)):
+        attempts = [a for a in paths.subfolders(spark, f"{snapshots}/{batch}")
+                    if paths.committed(spark, f"{snapshots}/{batch}/{a}")]
+        if attempts:
+            state = spark.read.parquet(f"{snapshots}/{batch}/{attempts[0]}")
+            return state.select("phone_model",
+                                F.try_divide("temperature_sum", "reading_count").alias("avg_temperature"),
+                                "reading_count")
+    raise FileNotFoundError(f"no completed snapshot under {snapshots}")

@@ -81,3 +81,16 @@ def test_sensor_averages_stopped_mid_stream_then_restarted(spark, small):
     for model, (avg, n) in batch.items():
         assert got[model][1] == n
         assert (avg is None and got[model][0] is None) or abs(got[model][0] - avg) < 1e-9
+
+
+def test_latest_averages_skip_a_half_written_batch(spark):
+    from quarry.streaming.sensors import latest_averages
+
+    out = run_folder(spark, "test_snapshots")
+    # Made-up snapshots: batch 1 completed, batch 2 left without its success marker.
+    done = spark.createDataFrame([("m1", 30.0, 3)], "phone_model string, temperature_sum double, reading_count long")
+    done.write.parquet(f"{out}/snap/batch=000000000001/attempt=a")
+    done.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false") \
+        .parquet(f"{out}/snap/batch=000000000002/attempt=b")
+    row = latest_averages(spark, f"{out}/snap").first()
+    assert (row.phone_model, row.avg_temperature, row.reading_count) == ("m1", 10.0, 3)

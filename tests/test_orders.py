@@ -41,3 +41,17 @@ CASES = [
 def test_matches_sql_statement(spark, data_root, folder, run, sql):
     root = os.path.join(data_root, folder)
     assert_same_rows(run(spark, root).collect(), duck_rows(root, sql), tol=1e-6)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matched_plus_unmatched_orders_is_all_orders(spark, data_root, folder):
+    from pyspark.sql import functions as F
+
+    from quarry.sources.tables import load
+
+    root = os.path.join(data_root, folder)
+    orders, items = load(spark, root, "retail_orders"), load(spark, root, "order_items")
+    distinct_orders = orders.select("order_id").distinct()
+    matched = distinct_orders.join(items.select(F.col("order_item_order_id").alias("order_id")), "order_id",
+                                   "left_semi").count()
+    assert matched + q.orders_without_items(orders, items).count() == distinct_orders.count()

@@ -27,6 +27,31 @@ CRIME_COLUMNS = (
 )
 
 
+_FIELDS_SQL = """
+WITH raw AS (SELECT value, regexp_extract_all(value, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS q FROM crime_lines),
+     f AS (SELECT value, list_transform(q, lambda x: CASE WHEN x = '' THEN NULL
+                  WHEN length(x) >= 2 AND x LIKE '"%"' THEN replace(substr(x, 2, length(x) - 2), '""', '"')
+                  ELSE x END) AS f FROM raw)
+"""
+
+CRIME_LINES_PARSE_SQL = _FIELDS_SQL + """
+SELECT TRY_CAST(f[1] AS BIGINT) AS id, f[2] AS case_number,
+       try_strptime(f[3], '%m/%d/%Y %I:%M:%S %p') AS occurred_at, f[4] AS block, f[5] AS iucr,
+       f[6] AS primary_type, f[7] AS description, f[8] AS location_description,
+       TRY_CAST(f[9] AS BOOLEAN) AS arrest, TRY_CAST(f[10] AS BOOLEAN) AS domestic, f[11] AS beat,
+       f[12] AS district, TRY_CAST(f[13] AS INTEGER) AS ward, TRY_CAST(f[14] AS INTEGER) AS community_area,
+       f[15] AS fbi_code, TRY_CAST(f[16] AS INTEGER) AS x_coordinate, TRY_CAST(f[17] AS INTEGER) AS y_coordinate,
+       TRY_CAST(f[18] AS INTEGER) AS year, try_strptime(f[19], '%m/%d/%Y %I:%M:%S %p') AS updated_on,
+       TRY_CAST(f[20] AS DOUBLE) AS latitude, TRY_CAST(f[21] AS DOUBLE) AS longitude, f[22] AS location
+FROM f WHERE len(f) = 22 AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+"""
+
+TOP_CRIME_TYPES_SQL = _FIELDS_SQL + """
+SELECT f[6] AS crime_type, COUNT(*) AS incident_count FROM f WHERE f[8] = 'RESIDENCE'
+GROUP BY 1 ORDER BY 2 DESC, 1 NULLS FIRST LIMIT 3
+"""
+
+
 def _typed(field, kind: str):
     if kind == "timestamp":
         return parse_wall_time(field, [REPORT_DATETIME_PATTERN])

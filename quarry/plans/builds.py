@@ -12,6 +12,17 @@ from quarry.sources.tables import load
 
 BUILD_HEADER = ("Name", "age", "build_start_date")
 
+NORMALIZE_TIMESTAMPS_SQL = """
+WITH b AS (SELECT name, age, build_start_date AS s FROM build_runs
+           WHERE NOT (name = 'Name' AND age = 'age' AND build_start_date = 'build_start_date')
+              OR name IS NULL OR age IS NULL OR build_start_date IS NULL),
+     p AS (SELECT name, TRY_CAST(age AS INTEGER) AS age,
+                  coalesce(try_strptime(s, '%-m/%-d/%Y %-H:%M:%S'), try_strptime(s, '%-m/%-d/%Y %-H:%M')) AS utc
+           FROM b)
+SELECT name, age, utc AS start_utc, CAST(timezone('America/Denver', timezone('UTC', utc)) AS TIMESTAMP) AS start_local
+FROM p
+"""
+
 
 def normalize_build_times(runs: DataFrame, zone: str = "America/Denver") -> DataFrame:
     """Drop header rows, parse US-style start times as UTC, and shift them to ``zone``.

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from quarry.plans import crime
+from quarry.plans import builds, crime
 from quarry.plans import customers as c
 from quarry.plans import products as p
 from quarry.plans import documents, sensors
@@ -33,6 +33,7 @@ CASES = [
     (p.run_products_by_category_price, p.PRODUCTS_BY_CATEGORY_PRICE_SQL),
     (crime.run_crime_lines_parse, crime.CRIME_LINES_PARSE_SQL),
     (crime.run_top_crime_types, crime.TOP_CRIME_TYPES_SQL),
+    (builds.run_normalize_timestamps, builds.NORMALIZE_TIMESTAMPS_SQL),
     (v.run_visa_per_year, v.VISA_PER_YEAR_SQL),
     (v.run_visa_by_status, v.VISA_BY_STATUS_SQL),
     (v.run_visa_top_employers, v.VISA_TOP_EMPLOYERS_SQL),

@@ -158,9 +158,13 @@ def run_customer_month_subtract(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- time measures
 
 ORDER_TIME_MEASURES_SQL = """
-SELECT DISTINCT order_id, CAST(epoch(order_date) AS BIGINT) AS epoch_seconds,
-       strftime(order_date, '%Y-%m-%d %H:%M:%S') AS epoch_text, order_date <= now() AS placed_before_now
-FROM retail_orders
+WITH o AS (SELECT DISTINCT order_id, order_date, CAST(order_date AS DATE) AS d FROM retail_orders)
+SELECT order_id,
+       round((year(d) - 2021) * 12 + month(d) - 1 + (day(d) - 1) / 31.0, 8) AS months_since_start,
+       CAST(epoch(order_date) AS BIGINT) AS epoch_seconds,
+       strftime(order_date, '%Y-%m-%d %H:%M:%S') AS epoch_text,
+       order_date <= CAST(now() AS TIMESTAMP) AS placed_before_now
+FROM o
 """
 
 

@@ -70,6 +70,19 @@ def run_order_date_parts(spark: SparkSession, root: str) -> DataFrame:
     return order_date_parts(load(spark, root, "retail_orders"))
 
 
+ORDERS_AS_JSON_LINES_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders)
+SELECT order_id,
+       CAST(CASE WHEN order_status IS NULL
+                 THEN json_object('order_id', order_id, 'order_date', strftime(order_date, '%Y-%m-%dT%H:%M:%S.%g'),
+                                  'order_customer_id', order_customer_id)
+                 ELSE json_object('order_id', order_id, 'order_date', strftime(order_date, '%Y-%m-%dT%H:%M:%S.%g'),
+                                  'order_customer_id', order_customer_id, 'order_status', order_status)
+            END AS VARCHAR) AS json
+FROM o
+"""
+
+
 def orders_as_json_lines(orders: DataFrame) -> DataFrame:
     """Each distinct order as one JSON object string (NULL status omitted)."""
     clean = clean_orders(orders)

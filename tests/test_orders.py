@@ -27,6 +27,7 @@ CASES = [
     (items.run_order_subtotal_lists, items.ORDER_SUBTOTAL_LISTS_SQL),
     (periods.run_order_date_parts, periods.ORDER_DATE_PARTS_SQL),
     (periods.run_order_time_measures, periods.ORDER_TIME_MEASURES_SQL),
+    (periods.run_orders_as_json_lines, periods.ORDERS_AS_JSON_LINES_SQL),
     (periods.run_customer_month_overlap, periods.CUSTOMER_MONTH_OVERLAP_SQL),
     (periods.run_customer_month_union_all, periods.CUSTOMER_MONTH_UNION_ALL_SQL),
     (periods.run_customer_month_subtract, periods.CUSTOMER_MONTH_SUBTRACT_SQL),

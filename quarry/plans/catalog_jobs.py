@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.catalog import (change_column, create_database, describe_columns, insert_values,
                                       quote, run_database, save_table, table_over)
-from quarry.session import run_folder
+from quarry.session import run_folder, shared_root
 from quarry.sources.tables import RETAIL_TABLES, SCHEMAS, load, table_path
 
 CATALOG_DESCRIBE_SQL = """
@@ -19,8 +19,11 @@ WHERE table_name IN ('categories', 'products', 'retail_customers', 'retail_order
 
 
 def register_retail_tables(spark: SparkSession, root: str, database: str = "retail") -> str:
-    """Register the five retail tables of ``root`` as Parquet tables of ``database`` (files stay put)."""
-    create_database(spark, database)
+    """Register the five retail tables of ``root`` as Parquet tables of ``database`` (files stay put).
+
+    A database created here lives under the shared folder, not in a local warehouse.
+    """
+    create_database(spark, database, f"{shared_root(spark)}/quarry/catalog/{database}.db")
     for name in RETAIL_TABLES:
         table = f"{database}.{name}"
         if not spark.catalog.tableExists(table):

@@ -76,3 +76,11 @@ def test_item_share_ordinary_orders_shuffle_items_once(tables):
     plan = _plan(order_item_share(tables["retail_orders"], tables["order_items"], hot_rows=None))
     item_exchanges = [line for line in plan.splitlines() if "Exchange" in line and "order_item_order_id" in line]
     assert len(item_exchanges) == 1
+
+
+def test_customer_outer_joins_run_as_inner_plus_anti(tables):
+    for df in (customers.customer_order_names(tables["retail_customers"], tables["retail_orders"]),
+               customers.customer_order_full_join(tables["retail_customers"], tables["retail_orders"]),
+               orders.order_items_right_join(tables["order_items"], tables["retail_orders"])):
+        plan = _plan(df)
+        assert "Outer" not in plan and "LeftAnti" in plan and "Inner" in plan

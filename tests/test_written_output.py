@@ -90,3 +90,12 @@ def test_pending_orders_orc_sorted(spark, medium):
         ids.extend(r.order_id for r in spark.read.orc(path).select("order_id").collect())
     assert ids == sorted(ids) and len(ids) == len(set(ids))
     assert spark.read.orc(folder).where(F.col("order_status") != "PENDING_PAYMENT").count() == 0
+
+
+def test_products_by_category_then_price_descending(spark, medium):
+    from quarry.plans import products
+
+    products.run_products_by_category_price(spark, medium)
+    rows = [line.split(",") for line in _lines(f"{_newest_run(spark, 'products_by_category_price')}/text")]
+    keys = [(int(r[1]), -float(r[-1])) for r in rows]
+    assert keys == sorted(keys) and len(rows) > 0

@@ -76,13 +76,22 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def text_bytes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+
+
+def word_bounds(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each word and the byte after it; words lie between ASCII white space."""
+    edge = np.flatnonzero(np.diff(_SPACE[raw], prepend=True, append=True))
+    return edge[::2], edge[1::2]
+
+
 def word_hashes(text: str) -> np.ndarray:
     """64-bit hashes of the words of ``text`` (between ASCII white space), A-Z read as a-z."""
-    raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+    raw = text_bytes(text)
     if not len(raw):
         return np.empty(0, np.uint64)
-    edge = np.diff(np.concatenate(([True], _SPACE[raw], [True])).view(np.int8))
-    start, end = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
+    start, end = word_bounds(raw)
     total = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_LOWER[raw] * _powers(_BASE, len(raw)), out=total[1:])
     return mix((total[end] - total[start]) * _powers(_BASE_INVERSE, len(raw))[start])

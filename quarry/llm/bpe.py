@@ -23,7 +23,8 @@ WORD_END = "</w>"
 # Encoded pieces that a task remembers between batches; beyond it the memory starts afresh.
 REMEMBERED_PIECES = 600_000
 
-_WHITE = r"\t-\r \x85\xa0  -     　"
+_WHITE = "".join(map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                         0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))  # Unicode's white space
 _PIECES = regex.compile(rf"[^{_WHITE}]+")
 _CONTROL_SPACE = regex.compile(r"[\x1c-\x1f]")
 

@@ -59,8 +59,9 @@ def mix_sources(docs: DataFrame, sized: DataFrame | None = None) -> DataFrame:
     """``docs`` (with ``doc_id``, ``source`` and ``size`` in words) with what the mix takes of each document.
 
     Adds ``source_size`` and ``target`` of the source; ``taken`` (words, repeats counted; the document at
-    which a target is met counts up to there), and ``position``, the point of the run from 0 to 1 at which
-    the document first comes (NULL if it never does). ``sized``: the same rows with few columns, if at hand.
+    which a target is met counts up to there), ``position``, the point of the run from 0 to 1 at which the
+    document first comes (NULL if it never does), and ``positions``, one for each time that at least half
+    of it is taken. ``sized``: the same rows with few columns, if at hand.
     A NULL source is a source of its own. Documents without words are never taken. Columns of ``docs``
     with these names are replaced. Equal ids and sizes are interchangeable, so reruns agree.
     """
@@ -73,7 +74,7 @@ def mix_sources(docs: DataFrame, sized: DataFrame | None = None) -> DataFrame:
         .select(F.col("plan.of").alias("_of"), F.col("plan.slice").alias("_slice"),
                 F.struct("plan.before", "plan.source_size", "plan.weight", "plan.target").alias("_plan"))
 
-    own = [c for c in docs.columns if c.lower() not in ("source_size", "target", "taken", "position")]
+    own = [c for c in docs.columns if c.lower() not in ("source_size", "target", "taken", "position", "positions")]
     keyed = docs.select(*own, _order_key().alias("_key")).withColumn("_in", _slice(F.col("_key")))
     lined_up = keyed.join(plan, keyed["source"].eqNullSafe(plan["_of"]) & (keyed["_in"] == plan["_slice"]))
     ahead = Window.partitionBy("_of", "_slice").orderBy("_key", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
@@ -87,13 +88,18 @@ def mix_sources(docs: DataFrame, sized: DataFrame | None = None) -> DataFrame:
     slope = {w: F.lit(2 - 2 * s) for w, s in START.items()}
     first = F.element_at(F.create_map(*[F.lit(x) for ws in START.items() for x in ws]), F.col("_plan.weight"))
     change = F.element_at(F.create_map(*[x for w, s in slope.items() for x in (F.lit(w), s)]), F.col("_plan.weight"))
-    # Demand up to time t is first * t + change * t^2 / 2, of 1 in all; solved for t.
-    demand = start / target
-    position = 2 * demand / (first + F.sqrt(first * first + 2 * change * demand))
-    taken = sum((taken_in(k) for k in range(1, int(-(-SOURCE_SHARE // 1)))), taken_in(0)).cast("long")
+
+    def position(reading: int) -> Column:
+        """Demand up to time t is first * t + change * t^2 / 2, of 1 in all; solved for t."""
+        demand = F.least((start + whole * reading) / target, F.lit(1.0))
+        return 2 * demand / (first + F.sqrt(first * first + 2 * change * demand))
+
+    readings = range(int(-(-SOURCE_SHARE // 1)))
+    taken = sum((taken_in(k) for k in readings[1:]), taken_in(0)).cast("long")
+    positions = F.filter(F.array(*[F.when((taken_in(k) > 0) & (2 * taken_in(k) >= F.col("size")), position(k)) for k in readings]), F.isnotnull)
     return (lined_up.withColumn("_start", F.col("_plan.before") + F.sum("size").over(ahead) - F.col("size"))
             .select(*own, whole.alias("source_size"), target.alias("target"), taken.alias("taken"),
-                    F.when(taken > 0, position).alias("position")))
+                    F.when(taken > 0, position(0)).alias("position"), positions.alias("positions")))
 
 
 def in_training_order(mixed: DataFrame) -> DataFrame:
@@ -101,6 +107,17 @@ def in_training_order(mixed: DataFrame) -> DataFrame:
     return mixed.orderBy(F.col("position").asc_nulls_last(), "doc_id")
 
 
+def as_mixed(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as often as the mix of their sources takes them, in training order.
+
+    Only whole documents are put out: one at which a target is met comes if at least half of it is due.
+    """
+    sized = docs.withColumn("size", word_count(F.col("text")))
+    few = saved(sized.select("doc_id", "source", "size"), "sizes")
+    mixed = mix_sources(sized, few).select(*[f"`{c}`" for c in docs.columns if c.lower() != "position"], F.explode("positions").alias("position"))
+    return mixed.orderBy("position", "doc_id").select(*[f"`{c}`" for c in mixed.columns if c != "position"])
+
+
 def run_mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of all documents by source takes of each, in training order."""
     docs = read_documents(spark, folder).select("doc_id", "source", word_count(F.col("text")).alias("size"))

@@ -22,7 +22,7 @@ SIMILARITY = 0.85
 ORDERS, DEPTH = 20, 5  # orders of the signatures, and hash functions that each order starts with
 # Texts compared with each one before it in its region's order. Regions of up to this many texts are
 # compared whole; larger ones are gone through in several orders.
-NEIGHBOURS, PASSES = 128, 6
+NEIGHBOURS, PASSES = 128, 10
 
 _FUNCTIONS = mix(np.arange(1, ORDERS * DEPTH + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _VALUE = 4  # bytes of one hash value

@@ -77,9 +77,10 @@ def _overlap(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.count_nonzero(b[at] == a))
 
 
-def confirmed_links(texts: DataFrame, order: int, similarity: float, shingle_words: int) -> DataFrame:
+def confirmed_links(texts: DataFrame, order: int | None, similarity: float, shingle_words: int) -> DataFrame:
     """Links between texts of a region that stand near each other in one sorted order, by their full sets.
 
+    Without an ``order`` each region stays in one task; with one, regions of any size are spread over tasks.
     Texts already linked through others in the same task are not compared again.
     """
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -112,8 +113,9 @@ def confirmed_links(texts: DataFrame, order: int, similarity: float, shingle_wor
                     del recent[0]
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], type=pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    return (texts.select("region", _order(F.lit(order)).alias("key"), "id", "text").repartitionByRange(parts, "region", "key", "id")
-            .sortWithinPartitions("region", "key", "id").select("region", "id", "text").mapInArrow(links, "a long, b long"))
+    keyed = texts.select("region", _order(F.lit(order or 0)).alias("key"), "id", "text")
+    spread = keyed.repartition(parts, "region") if order is None else keyed.repartitionByRange(parts, "region", "key", "id")
+    return (spread.sortWithinPartitions("region", "key", "id").select("region", "id", "text").mapInArrow(links, "a long, b long"))
 
 
 def find_near_copies(docs: DataFrame, similarity: float = SIMILARITY, shingle_words: int = 5) -> DataFrame:
@@ -134,8 +136,8 @@ def find_near_copies(docs: DataFrame, similarity: float = SIMILARITY, shingle_wo
     texts = members.join(docs.select(F.col("doc_id").alias("id"), "text").where("text is not null"), "id")
     texts = saved(texts.select("region", "members", "id", "signature", "text"), "candidates")
     large = texts.where(F.col("members") > NEIGHBOURS)
-    links = confirmed_links(texts, 0, similarity, shingle_words)
-    for number in range(1, PASSES):
+    links = confirmed_links(texts.where(F.col("members") <= NEIGHBOURS), None, similarity, shingle_words)
+    for number in range(PASSES):
         links = links.unionByName(confirmed_links(large, number * ORDERS // PASSES, similarity, shingle_words))
     groups = components(links)
     of_set = sets.join(groups, "id", "left").select("shingle_key", F.coalesce("component", "id").alias("component_id"))

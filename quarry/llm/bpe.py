@@ -8,7 +8,7 @@ stack while any word below it is encoded. Texts are then looked up piece by piec
 
 from __future__ import annotations
 
-import gc
+import copy
 import hashlib
 import json
 import os
@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.llm.batches import add_columns, read_documents
 
 WORD_END = "</w>"
-# Encoded pieces that a task remembers between batches; beyond it the memory starts afresh.
-REMEMBERED_PIECES = 600_000
+# Encoded pieces that a task remembers between batches (about 90 MB); beyond it the memory starts afresh.
+REMEMBERED_PIECES = 250_000
 
 _WHITE = "".join(map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
                          0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))  # Unicode's white space
@@ -156,7 +156,6 @@ def definition_at(folder: str | None = None, name: str = "word_bpe_49k.json") ->
 def _encoder(shared, known: dict = {}) -> TrieEncoder:
     """One encoder per Python worker, kept between tasks."""
     if shared.id not in known:
-        gc.disable()  # its tables hold no cycles, and scanning them again and again takes longer than encoding
         known.clear()
         known[shared.id] = TrieEncoder(shared.value)
     return known[shared.id]
@@ -184,7 +183,8 @@ def encode_documents(docs: DataFrame, definition: str, ids: bool = False) -> Dat
     shared = _Shared(docs.sparkSession, definition)
 
     def start():
-        encoder = _encoder(shared)
+        encoder = copy.copy(_encoder(shared))
+        encoder._remember_special()  # the pieces go with the task, the vocabulary stays in the worker
 
         def compute(columns: dict[str, list]) -> dict[str, object]:
             made: dict[str, list] = {"n_tokens": [], "ids_sha256": [], "decoded_sha256": []} | ({"token_ids": [], "decoded": []} if ids else {})

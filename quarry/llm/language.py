@@ -23,7 +23,7 @@ UNDETERMINED = "und"
 # Labelled documents per language that the piece counts are taken from, at most (about; chosen by a hash).
 TRAINING_DOCUMENTS = 3_000
 # Words that a task remembers between batches; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 250_000
 # Longer runs of letters are read in parts, so that no probability underflows.
 LONGEST_WORD = 24
 UNKNOWN_LETTER = 1e-7

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma that lies outside double quotes: an even number of quotes follows it
-# up to the end of the line. Possessive quantifiers keep the scan linear.
-COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# One field and the comma after it: enclosed with doubled inner quotes, or anything up to the next comma.
+CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 NUL = "\u0000"
 CTRL_A = "\u0001"
@@ -33,8 +32,8 @@ def unquote(field: Column) -> Column:
 
 
 def split_quoted_csv(line: Column) -> Column:
-    """Fields of one CSV line: split at commas outside quotes, then unquoted."""
-    return F.transform(F.split(line, COMMA_OUTSIDE_QUOTES, -1), unquote)
+    """Fields of one CSV line, read from left to right and unquoted."""
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_FIELD), F.lit(1)), unquote)
 
 
 def na_to_null(field: Column, token: str = "NA") -> Column:

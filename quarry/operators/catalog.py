@@ -51,21 +51,6 @@ def save_table(df: DataFrame, table: str, path: str, fmt: str = "parquet", mode:
     return table
 
 
-def register_external(spark: SparkSession, df: DataFrame, folder: str, name: str) -> str:
-    """Expose a Parquet-backed DataFrame through the catalog of a fresh run database.
-
-    When ``df`` is a plain scan of Parquet files the table points at those
-    files; otherwise the rows are written once under ``folder``.
-    """
-    db = run_database(spark, folder)
-    table = f"{db}.{name}"
-    files = df.inputFiles()
-    plain_scan = files and all(f.endswith(".parquet") for f in files) and len(files) == 1
-    if plain_scan:
-        return table_over(spark, table, files[0], "parquet", schema=df.schema)
-    return save_table(df, table, f"{folder}/tables/{name}")
-
-
 def insert_values(spark: SparkSession, table: str, rows: Sequence[Sequence[object]]) -> None:
     """Append literal rows with ``INSERT INTO ... VALUES`` (new files; existing ones untouched)."""
     values = ", ".join("(" + ", ".join(_sql_literal(v) for v in row) + ")" for row in rows)

@@ -8,12 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when a probe proves it has at most this many
-# rows; anything larger is left to the planner (sort-merge join, or a
-# broadcast chosen by adaptive execution from measured sizes).
-DIMENSION_ROW_BOUND = 1_000_000
-
-
 def distinct_by_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """One row per key, for dumps where rows sharing the key are exact copies.
 
@@ -24,17 +18,6 @@ def distinct_by_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     return df.dropDuplicates(keys)
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = DIMENSION_ROW_BOUND) -> DataFrame:
-    """Hint ``dim`` for broadcast only after proving it holds at most ``max_rows`` rows.
-
-    The probe reads at most ``max_rows + 1`` rows, so it stays cheap however
-    large the side turns out to be; above the bound the side is returned as it
-    is and joins shuffle instead.
-    """
-    seen = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if seen <= max_rows else dim
-
-
 def null_safe_match(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
     """A join condition equating ``columns`` of both sides, NULL equal to NULL."""
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators.catalog import (change_column, create_database, describe_columns, insert_values,
+from quarry.operators.catalog import (change_column, describe_columns, insert_values,
                                       quote, run_database, save_table, table_over)
-from quarry.session import run_folder, shared_root
-from quarry.sources.tables import RETAIL_TABLES, SCHEMAS, load, table_path
+from quarry.session import run_folder
+from quarry.sources.tables import RETAIL_TABLES, load, table_path
 
 CATALOG_DESCRIBE_SQL = """
 SELECT table_name, column_name, CAST(ordinal_position AS INTEGER) AS position,
@@ -18,23 +18,18 @@ WHERE table_name IN ('categories', 'products', 'retail_customers', 'retail_order
 """
 
 
-def register_retail_tables(spark: SparkSession, root: str, database: str = "retail") -> str:
-    """Register the five retail tables of ``root`` as Parquet tables of ``database`` (files stay put).
-
-    A database created here lives under the shared folder, not in a local warehouse.
-    """
-    create_database(spark, database, f"{shared_root(spark)}/quarry/catalog/{database}.db")
+def register_retail_tables(spark: SparkSession, root: str) -> str:
+    """Register the five retail tables of ``root`` in a database of this run; columns and types come from the files."""
+    database = run_database(spark, run_folder(spark, "retail_catalog"), "retail")
     for name in RETAIL_TABLES:
-        table = f"{database}.{name}"
-        if not spark.catalog.tableExists(table):
-            table_over(spark, table, table_path(root, name), "parquet", schema=SCHEMAS[name])
+        path = table_path(root, name)
+        table_over(spark, f"{database}.{name}", path, "parquet", schema=spark.read.parquet(path).schema)
     return database
 
 
-def run_catalog_describe(spark: SparkSession, root: str, database: str = "retail") -> DataFrame:
+def run_catalog_describe(spark: SparkSession, root: str) -> DataFrame:
     """Register the retail tables in a catalog database and list their columns and types."""
-    register_retail_tables(spark, root, database)
-    return describe_columns(spark, database, list(RETAIL_TABLES))
+    return describe_columns(spark, register_retail_tables(spark, root), list(RETAIL_TABLES))
 
 
 CATEGORY_INSERT_VALUES_SQL = """

@@ -46,9 +46,8 @@ def run_customer_order_names(spark: SparkSession, root: str) -> DataFrame:
     names = customer_order_names(*load_many(spark, root, "retail_customers", "retail_orders"))
     names.write.parquet(f"{out}/result")
     result = spark.read.parquet(f"{out}/result")
-    # The range sort runs in parallel; coalescing to one partition afterwards
-    # concatenates the sorted ranges in order into the single requested file.
-    ordered = result.orderBy("customer_lname", "customer_fname").coalesce(1)
+    # One file is asked for: its rows are sorted inside its one partition, whose order the writer keeps.
+    ordered = result.repartition(1).sortWithinPartitions("customer_lname", "customer_fname")
     write_delimited(ordered, f"{out}/text", ["customer_lname", "customer_fname"], ",")
     paths.expect_files(spark, f"{out}/text", 1)
     return result
@@ -220,7 +219,7 @@ SELECT customer_id, customer_zipcode,
 FROM retail_customers
 """
 
-ZIP_PATTERN = r"^[0-9]{5}(-[0-9]{4})?$"
+ZIP_PATTERN = r"^[0-9]{5}(-[0-9]{4})?\z"
 
 
 def customer_zip_check(customers: DataFrame) -> DataFrame:
@@ -282,7 +281,7 @@ WHERE NOT EXISTS (SELECT 1 FROM retail_orders o WHERE o.order_customer_id = c.cu
 
 def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Customers who never placed an order (an anti join on the customer id)."""
-    buyers = orders.select(F.col("order_customer_id").alias("customer_id"))
+    buyers = orders.select(F.col("order_customer_id").alias("customer_id")).distinct()
     return customers.join(buyers, "customer_id", "left_anti").select(
         "customer_id", "customer_fname", "customer_lname")
 

@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import in_month
 from quarry.functions.money import cents, to_money
-from quarry.operators.catalog import register_external, run_database, save_table
+from quarry.operators.catalog import run_database, save_table, table_over
 from quarry.operators.ranking import HOT_GROUP_ROWS, numbered_top_k, rank_within_spread, split_hot_groups
 from quarry.operators.ranking import top_k as top_k_rows
-from quarry.operators.relational import bounded_broadcast, outer_join_in_parts
+from quarry.operators.relational import outer_join_in_parts
 from quarry.plans.common import clean_items, clean_orders, is_finished, item_totals, month_text
 from quarry.plans.items import items_by_order
 from quarry.plans.transfers import reconcile
 from quarry.session import run_folder, unique_name
 from quarry.sinks.files import AVRO, write_delimited
 from quarry.sources.database import Database
-from quarry.sources.tables import load, load_many
+from quarry.sources.tables import load, load_many, table_path
 
 # ---------------------------------------------------------------- daily product revenue
 
@@ -43,8 +43,7 @@ def daily_product_revenue(orders: DataFrame, items: DataFrame, products: DataFra
     """Revenue per calendar day and product over finished orders, named from the catalog.
 
     Rows are per product id, never merged by name (names repeat across ids).
-    The aggregate runs before the product lookup, and the product catalog is
-    broadcast only after a probe proves it small.
+    The aggregate runs before the product lookup.
     """
     finished = (orders.where(is_finished(F.col("order_status")))
                 .dropDuplicates(["order_id"])
@@ -56,7 +55,7 @@ def daily_product_revenue(orders: DataFrame, items: DataFrame, products: DataFra
     per_day = (lines.join(finished, "order_id")
                .groupBy("order_date", "product_id")
                .agg(F.sum("amount").alias("revenue_cents")))
-    names = bounded_broadcast(products.select(F.col("product_id"), "product_name"))
+    names = products.select("product_id", "product_name")
     return (per_day.join(names, "product_id")
             .select("order_date", "product_id", to_money(F.col("revenue_cents")).alias("daily_revenue"),
                     "product_name"))
@@ -384,7 +383,8 @@ def run_items_by_amount(spark: SparkSession, root: str, amount: float = 299,
                         direction: str = "above") -> DataFrame:
     """Read the items through the session catalog and save the selection as gzip Parquet."""
     out = run_folder(spark, "items_by_amount")
-    table = register_external(spark, load(spark, root, "order_items"), out, "order_items")
+    table = table_over(spark, f"{run_database(spark, out)}.order_items", table_path(root, "order_items"),
+                       schema=load(spark, root, "order_items").schema)
     items_by_amount(spark.table(table), amount, direction).write \
         .option("compression", "gzip").parquet(f"{out}/selected")
     return spark.read.parquet(f"{out}/selected")
@@ -402,6 +402,11 @@ FROM o JOIN i ON i.order_item_order_id = o.order_id GROUP BY 1
 """
 
 
+def _items_of(items: DataFrame, heads: DataFrame) -> DataFrame:
+    """Items of the given orders only, so that no other item is shuffled to drop repeated rows."""
+    return items.join(heads.select(F.col("order_id").alias("order_item_order_id")), "order_item_order_id", "left_semi").select(*items.columns)
+
+
 def daily_revenue_for_month(orders: DataFrame, items: DataFrame, month: str = "2023-07") -> DataFrame:
     """Revenue per calendar day of one month over orders of every status.
 
@@ -409,8 +414,8 @@ def daily_revenue_for_month(orders: DataFrame, items: DataFrame, month: str = "2
     """
     heads = (orders.where(in_month(F.col("order_date"), month_text(month))).dropDuplicates(["order_id"])
              .select("order_id", F.to_date("order_date").alias("order_date")))
-    lines = clean_items(items).select(F.col("order_item_order_id").alias("order_id"),
-                                      cents("order_item_subtotal").alias("amount"))
+    lines = clean_items(_items_of(items, heads)).select(F.col("order_item_order_id").alias("order_id"),
+                                                        cents("order_item_subtotal").alias("amount"))
     return (lines.join(heads, "order_id").groupBy("order_date")
             .agg(to_money(F.sum("amount")).alias("daily_revenue")))
 
@@ -443,18 +448,18 @@ WITH o AS (SELECT DISTINCT order_id FROM retail_orders
      i AS (SELECT DISTINCT * FROM order_items)
 SELECT '2023-09' AS month, COUNT(DISTINCT o.order_id) AS order_count,
        CAST(ROUND(SUM(CAST(i.order_item_subtotal AS DECIMAL(12,2))), 2) AS DOUBLE) AS revenue
-FROM o JOIN i ON i.order_item_order_id = o.order_id
+FROM o LEFT JOIN i ON i.order_item_order_id = o.order_id
 """
 
 
 def month_revenue(orders: DataFrame, items: DataFrame, month: str = "2023-09") -> DataFrame:
     """Total item revenue of the orders placed in one calendar month, with their count.
 
-    Items are totalled per order first, so the join and the final sum see one
-    row per order; exactly one row comes back (NULL revenue for an empty month).
+    Orders without items count too. Items are totalled per order first, so the join and the final sum see
+    one row per order; exactly one row comes back (NULL revenue for an empty month).
     """
     heads = orders.where(in_month(F.col("order_date"), month_text(month))).select("order_id").distinct()
-    per_order = item_totals(items).join(heads, "order_id")
+    per_order = heads.join(item_totals(_items_of(items, heads)), "order_id", "left")
     return per_order.agg(F.lit(month).alias("month"), F.count(F.lit(1)).alias("order_count"),
                          to_money(F.sum("total_cents")).alias("revenue"))
 

@@ -153,6 +153,27 @@ def customer_month_subtract(orders: DataFrame, first: str = "2023-08", second: s
     return bag_subtract(a, b, ["customer_id"])
 
 
+CUSTOMERS_OF_BOTH_MONTHS_SQL = _MONTHS_SQL + """
+SELECT order_customer_id AS customer_id FROM o WHERE m = '2023-08'
+INTERSECT SELECT order_customer_id FROM o WHERE m = '2023-09'
+"""
+
+CUSTOMERS_OF_FIRST_MONTH_ONLY_SQL = _MONTHS_SQL + """
+SELECT order_customer_id AS customer_id FROM o WHERE m = '2023-08'
+EXCEPT SELECT order_customer_id FROM o WHERE m = '2023-09'
+"""
+
+
+def run_customers_of_both_months(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who ordered in both of two months (their intersection)."""
+    return customer_month_overlap(load(spark, root, "retail_orders")).where("in_first and in_second").select("customer_id")
+
+
+def run_customers_of_first_month_only(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who ordered in the first of two months but not in the second (their difference)."""
+    return customer_month_overlap(load(spark, root, "retail_orders")).where("in_first and not in_second").select("customer_id")
+
+
 def run_customer_month_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Customers of two months flagged by the month(s) they ordered in."""
     return customer_month_overlap(load(spark, root, "retail_orders"))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from quarry.functions.money import money_sum, to_money
 from quarry.functions.udfs import per_group
 from quarry.operators.ranking import dense_top_n, numbered_top_k, rank_within
-from quarry.operators.relational import bounded_broadcast
 from quarry.session import run_folder
 from quarry.sinks.files import write_delimited
 from quarry.sources.tables import load, load_many
@@ -95,7 +94,7 @@ def top_categories_by_price(products: DataFrame, categories: DataFrame, k: int =
     """The ``k`` categories with the highest summed price; prices are summed before the name lookup."""
     totals = (products.groupBy(F.col("product_category_id").alias("category_id"))
               .agg(money_sum("product_price").alias("total")))
-    names = bounded_broadcast(categories.select("category_id", "category_name"))
+    names = categories.select("category_id", "category_name")
     candidates = totals.join(names, "category_id").where(F.col("total").isNotNull())
     best = numbered_top_k(candidates, [F.col("total").desc(), F.col("category_id")], k)
     return best.select("category_id", "category_name", to_money(F.col("total")).alias("category_total_price"))

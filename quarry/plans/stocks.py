@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.relational import bounded_broadcast
 from quarry.session import run_folder
 from quarry.sinks.files import AVRO, write_delimited
 from quarry.sources import paths
@@ -72,8 +71,8 @@ FROM stock_prices p LEFT JOIN stock_symbols s ON s.ticker = p.stockticker
 
 
 def stocks_with_names(prices: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Every price row with the company name where known; the symbol side is broadcast only if proven small."""
-    names = bounded_broadcast(symbols.select(F.col("ticker").alias("stockticker"), F.col("name").alias("stock_name")))
+    """Every price row with the company name where known."""
+    names = symbols.select(F.col("ticker").alias("stockticker"), F.col("name").alias("stock_name"))
     joined = prices.join(names, "stockticker", "left")
     return joined.select("stockticker", "stock_name", *PRICE_COLUMNS[1:])
 

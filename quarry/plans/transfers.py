@@ -22,10 +22,11 @@ from pyspark.sql import types as T
 from quarry.functions.dates import month_bounds
 from quarry.functions.text import replace_line_breaks, split_fields
 from quarry.operators.catalog import create_database, quote
-from quarry.sinks.files import AVRO, delimited_line, write_delimited
+from quarry.sinks.files import AVRO, delimited_line, render, write_delimited, write_quoted_csv
 from quarry.sources import paths
+from quarry.sources.files import read_quoted_csv
 from quarry.session import ensure_replaceable, mark_created
-from quarry.sources.database import Database, range_predicates, text_predicates
+from quarry.sources.database import Database, range_predicates, split_points
 
 IMPORT_FORMATS = ("text", "avro", "parquet", "sequencefile")
 DEFAULT_READERS = 4
@@ -51,6 +52,9 @@ class Landing:
     null_other: str = "null"
     line_sep: str = "\n"
     compress: bool = False
+    # Encloses text fields that hold the delimiter, quotes or line breaks; NULL is then a bare empty field.
+    enclosed_by: str | None = None
+    escaped_by: str = "\\"
 
     def codec_name(self) -> str:
         """The codec named, else gzip-family compression when ``compress`` is set, else the format default."""
@@ -81,8 +85,19 @@ def split_predicates(spark: SparkSession, db: Database, source_sql: str, column:
     if isinstance(lo, str) or isinstance(hi, str):
         if not allow_text_split:
             raise TextSplitRefused(f"splitting on text column {column} needs allow_text_split=True")
-        return text_predicates(column, str(lo), str(hi), readers, db.literal)
-    return range_predicates(column, int(lo), int(hi), readers, with_nulls=not explicit)
+        points = db.value_points(spark, source_sql, column, readers, where)
+        points = [p for p in points if lo < p <= hi] if explicit else points
+    else:
+        points = split_points(lo, hi, readers)
+    return range_predicates(column, points, (lo, hi) if explicit else None, db.literal)
+
+
+def key_predicates(spark: SparkSession, db: Database, table: str, readers: int, where: str | None = None) -> list[str] | None:
+    """Ranges of the table's primary key for parallel readers; None (one reader) without a key."""
+    key = db.primary_key(spark, table)
+    if not key or readers <= 1:
+        return None
+    return split_predicates(spark, db, db.qualified(table), key, readers, where=where, allow_text_split=True)
 
 
 def _check_target(spark: SparkSession, path: str, replace: bool, append: bool) -> str:
@@ -105,7 +120,10 @@ def _check_target(spark: SparkSession, path: str, replace: bool, append: bool) -
 def land(df: DataFrame, landing: Landing, mode: str, key: str | None = None) -> None:
     """Write imported rows in the landing's format and codec."""
     codec = landing.codec_name()
-    if landing.fmt == "text":
+    if landing.fmt == "text" and landing.enclosed_by:
+        shown = df.select(*[render(F.col(f.name), f.dataType).alias(f.name) for f in df.schema])
+        write_quoted_csv(shown, landing.path, landing.sep, codec=codec, mode=mode, quote=landing.enclosed_by, escape=landing.escaped_by)
+    elif landing.fmt == "text":
         write_delimited(df, landing.path, df.columns, landing.sep, landing.null_text, landing.null_other,
                         codec=codec, line_sep=landing.line_sep, mode=mode)
     elif landing.fmt in ("avro", "parquet"):
@@ -137,6 +155,13 @@ def read_landed(spark: SparkSession, landing: Landing, schema: T.StructType | No
     return spark.read.option("lineSep", landing.line_sep).text(landing.path)
 
 
+def read_enclosed_text(spark: SparkSession, schema: T.StructType, landing: Landing) -> DataFrame:
+    """Typed rows of text landed with ``enclosed_by``, equal to the rows written."""
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
+    rows = read_quoted_csv(spark, landing.path, texts, sep=landing.sep, quote=landing.enclosed_by, escape=landing.escaped_by)
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+
+
 def parse_landed_text(lines: DataFrame, schema: T.StructType, landing: Landing) -> DataFrame:
     """Typed rows of delimited text written by ``land`` (null tokens back to NULL)."""
     fields = split_fields(F.col("value"), landing.sep)
@@ -283,10 +308,7 @@ def incremental_append(spark: SparkSession, db: Database, table: str, check_colu
         empty = db.read_table(spark, table).limit(0)
         return IncrementalRun(empty, start, start, 0)
     window = (f"{check_column} > {db.literal(start)} AND {check_column} <= {db.literal(upper)}")
-    key = db.primary_key(spark, table)
-    preds = (split_predicates(spark, db, db.qualified(table), key, readers, where=window)
-             if key and readers > 1 else None)
-    rows = db.read_table(spark, table, preds, where=window)
+    rows = db.read_table(spark, table, key_predicates(spark, db, table, readers, window), where=window)
     folder = f"{target}/batch={_mark_name(upper)}_{uuid.uuid4().hex[:8]}"
     rows.write.parquet(folder)
     _record_mark(spark, marks, upper)
@@ -314,7 +336,7 @@ def month_starts(first: str, end: str) -> list[str]:
 
 def append_slices(spark: SparkSession, db: Database, table: str, column: str, target: str,
                   baseline_end: str = "2023-01-01", final_end: str = "2024-01-01",
-                  fmt: str = "parquet") -> DataFrame:
+                  fmt: str = "parquet", readers: int = DEFAULT_READERS) -> DataFrame:
     """A baseline import of rows before ``baseline_end``, then one append per calendar month.
 
     Returns one row per slice with its bounds and the rows that landed for
@@ -325,12 +347,12 @@ def append_slices(spark: SparkSession, db: Database, table: str, column: str, ta
         raise TargetExists(f"{target} exists")
     mark_created(spark, target)
     starts = month_starts(baseline_end, final_end)
-    bounds = [(None, baseline_end)] + [(s, min(month_bounds(s[:7])[1], final_end)) for s in starts]
+    bounds = [(None, baseline_end)] + [(max(s, baseline_end), min(month_bounds(s[:7])[1], final_end)) for s in starts]
     for i, (lo, hi) in enumerate(bounds):
         cond = f"{column} < {db.literal(dt.datetime.fromisoformat(hi))}"
         if lo is not None:
             cond = f"{column} >= {db.literal(dt.datetime.fromisoformat(lo))} AND {cond}"
-        rows = db.read_table(spark, table, where=cond)
+        rows = db.read_table(spark, table, key_predicates(spark, db, table, readers, cond), where=cond)
         rows.write.mode("errorifexists" if i == 0 else "append").format(fmt).save(target)
     label = F.when(F.col(column) < F.lit(baseline_end).cast("timestamp_ntz"), F.lit("baseline")) \
         .otherwise(F.date_format(column, "yyyy-MM"))
@@ -360,18 +382,17 @@ def import_to_catalog_table(spark: SparkSession, db: Database, table: str, catal
         ensure_replaceable(spark, location)
     if not exists:
         mark_created(spark, location)
-    key = db.primary_key(spark, table)
-    preds = split_predicates(spark, db, db.qualified(table), key, readers) if key and readers > 1 else None
-    rows = db.read_table(spark, table, preds)
+    rows = db.read_table(spark, table, key_predicates(spark, db, table, readers))
     writer = rows.write.format("parquet").option("path", location)
     writer.mode("overwrite" if mode == "overwrite" else "append").saveAsTable(catalog_table)
     return spark.table(catalog_table)
 
 
 def import_static_partition(spark: SparkSession, db: Database, table: str, catalog_table: str, location: str,
-                            partition_column: str, partition_value: str, where: str) -> DataFrame:
+                            partition_column: str, partition_value: str, where: str,
+                            readers: int = DEFAULT_READERS) -> DataFrame:
     """Load the rows selected by ``where`` into one named partition, replacing only that partition."""
-    rows = db.read_table(spark, table, where=where).withColumn(partition_column, F.lit(partition_value))
+    rows = db.read_table(spark, table, key_predicates(spark, db, table, readers, where), where=where).withColumn(partition_column, F.lit(partition_value))
     create_database(spark, catalog_table.split(".")[0])
     if not spark.catalog.tableExists(catalog_table):
         mark_created(spark, location)
@@ -397,14 +418,14 @@ def clean_delimiters(df: DataFrame, replacement: str = "") -> DataFrame:
 
 def import_to_delimited_table(spark: SparkSession, db: Database, table: str, catalog_db: str, name: str,
                               location: str, replacement: str = "", sep: str = "\u0001",
-                              null_token: str = "\\N") -> DataFrame:
+                              null_token: str = "\\N", readers: int = DEFAULT_READERS) -> DataFrame:
     """Import into a Ctrl-A delimited text table after cleaning line breaks out of strings.
 
     The files hold one line per row, fields joined by ``sep`` and NULL written
     as ``null_token``. They are registered as a text table with a typed view
     on top, which keeps the empty string and NULL apart exactly.
     """
-    rows = clean_delimiters(db.read_table(spark, table), replacement)
+    rows = clean_delimiters(db.read_table(spark, table, key_predicates(spark, db, table, readers)), replacement)
     schema = rows.schema
     write_delimited(rows, location, rows.columns, sep, null_token, null_token)
     create_database(spark, catalog_db)

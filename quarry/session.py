@@ -32,10 +32,11 @@ SCALE_SETTINGS = {
 }
 
 
-# Shuffle partitions per available core when no count is given. Adaptive
-# execution merges small partitions after each shuffle but never splits a
-# large one, so the starting count must scale with the cluster.
+# Shuffle partitions per available core when no count is set, and the least
+# count. Adaptive execution merges small partitions after each shuffle but never
+# splits a large one, so the starting count must scale with the cluster.
 PARTITIONS_PER_CORE = 4
+FEWEST_PARTITIONS = 200
 
 
 def build_session(master: str | None = "local[*]", app: str = "quarry",
@@ -44,7 +45,7 @@ def build_session(master: str | None = "local[*]", app: str = "quarry",
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     Pass ``master=None`` to take the cluster's own master. Without an explicit
-    ``shuffle_partitions`` the count is ``PARTITIONS_PER_CORE`` times the
+    ``shuffle_partitions`` a count already set (also in ``extra``) is kept; else it is ``PARTITIONS_PER_CORE`` times the
     cluster's default parallelism; size it from the largest shuffle instead
     (about one partition per 200 MB) when that is known.
     """
@@ -59,9 +60,9 @@ def build_session(master: str | None = "local[*]", app: str = "quarry",
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    if shuffle_partitions is None:
+    if shuffle_partitions is None and not spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions"):
         cores = spark.sparkContext.defaultParallelism
-        spark.conf.set("spark.sql.shuffle.partitions", str(max(8, PARTITIONS_PER_CORE * cores)))
+        spark.conf.set("spark.sql.shuffle.partitions", str(max(FEWEST_PARTITIONS, PARTITIONS_PER_CORE * cores)))
     return spark
 
 

@@ -34,7 +34,7 @@ def render(col: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.StringType):
         return col
     if isinstance(kind, T.TimestampNTZType | T.TimestampType):
-        return F.date_format(col, "yyyy-MM-dd HH:mm:ss")
+        return col.cast("string")  # with a fraction of a second where there is one
     if isinstance(kind, T.DateType):
         return F.date_format(col, "yyyy-MM-dd")
     if isinstance(kind, T.DoubleType | T.FloatType):

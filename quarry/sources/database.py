@@ -14,8 +14,10 @@ range. A table without a key is read by one reader, as a database would need.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,20 +26,26 @@ from pyspark.sql import functions as F
 KEY_PROPERTY = "primary_key"
 
 
-def sql_literal(value: object, jdbc: bool = False) -> str:
-    """A SQL literal for a split bound or mark, in Spark SQL or ANSI (JDBC) syntax."""
+def sql_literal(value: object, jdbc: bool = False, backslash_escapes: bool = True) -> str:
+    """A SQL literal for a split bound or mark, in Spark SQL or ANSI (JDBC) syntax.
+
+    Spark SQL and MySQL read a backslash in a string as an escape; for other databases turn that off.
+    """
     if value is None:
         return "NULL"
     if isinstance(value, bool):
         return "TRUE" if value else "FALSE"
     if isinstance(value, int | float):
         return repr(value)
+    if isinstance(value, Decimal):
+        return format(value, "f")
     if isinstance(value, dt.datetime):
         text = value.isoformat(sep=" ")
         return f"TIMESTAMP '{text}'" if jdbc else f"TIMESTAMP_NTZ '{text}'"
     if isinstance(value, dt.date):
         return f"DATE '{value.isoformat()}'"
-    return "'" + str(value).replace("'", "''") + "'"
+    text = str(value).replace("\\", "\\\\") if backslash_escapes else str(value)
+    return "'" + text.replace("'", "''") + "'"
 
 
 @dataclass(frozen=True)
@@ -47,6 +55,7 @@ class Database:
     name: str
     url: str | None = None
     properties: Mapping[str, str] = field(default_factory=dict)
+    backslash_escapes: bool = True
 
     @property
     def is_jdbc(self) -> bool:
@@ -56,7 +65,7 @@ class Database:
         return f"{self.name}.{table}" if self.name else table
 
     def literal(self, value: object) -> str:
-        return sql_literal(value, jdbc=self.is_jdbc)
+        return sql_literal(value, self.is_jdbc, self.backslash_escapes)
 
     # ------------------------------------------------------------ metadata
 
@@ -123,6 +132,13 @@ class Database:
         row = self.query(spark, f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {source_sql}{cond}").first()
         return row["lo"], row["hi"]
 
+    def value_points(self, spark: SparkSession, source_sql: str, column: str, parts: int, where: str | None = None) -> list:
+        """Values of ``column`` that cut its distinct values into ``parts`` about equal ranges, found in the database."""
+        cond = f" WHERE ({where}) AND {column} IS NOT NULL" if where else f" WHERE {column} IS NOT NULL"
+        rows = self.query(spark, f"SELECT MIN(v) AS v FROM (SELECT v, NTILE({parts}) OVER (ORDER BY v) AS part FROM "
+                                 f"(SELECT DISTINCT {column} AS v FROM {source_sql}{cond}) d) t GROUP BY part ORDER BY v").collect()
+        return [r["v"] for r in rows][1:]
+
     def row_count(self, spark: SparkSession, table: str, where: str | None = None) -> int:
         cond = f" WHERE {where}" if where else ""
         return int(self.query(spark, f"SELECT COUNT(*) AS n FROM {self.qualified(table)}{cond}").first()["n"])
@@ -162,74 +178,26 @@ def spark_table_columns(spark: SparkSession, table: str) -> list[str]:
 
 # ---------------------------------------------------------------- split planning
 
-def integer_ranges(lo: int, hi: int, parts: int) -> list[tuple[int, int]]:
-    """Cut [lo, hi] into at most ``parts`` contiguous ranges [a, b), the last one closed at ``hi``."""
-    parts = max(1, min(parts, hi - lo + 1))
-    size = (hi - lo + 1) / parts
-    cuts = [lo + round(i * size) for i in range(parts)] + [hi + 1]
-    return [(cuts[i], cuts[i + 1]) for i in range(parts) if cuts[i] < cuts[i + 1]]
-
-
-def range_predicates(column: str, lo: int, hi: int, parts: int, with_nulls: bool = False) -> list[str]:
-    """Disjoint predicates covering lo <= column <= hi (plus the NULL range if asked)."""
-    preds = []
-    ranges = integer_ranges(int(lo), int(hi), parts)
-    for i, (a, b) in enumerate(ranges):
-        upper = f"{column} < {b}" if i < len(ranges) - 1 else f"{column} <= {hi}"
-        preds.append(f"{column} >= {a} AND {upper}")
-    if with_nulls:
-        preds.append(f"{column} IS NULL")
-    return preds
-
-
-_TEXT_DIGITS = 6          # characters of precision used to place text split points
-_TEXT_BASE = 0x10000      # each character as a base-65536 digit
-
-
-def _text_to_number(text: str, prefix_len: int) -> int:
-    body = text[prefix_len:prefix_len + _TEXT_DIGITS].ljust(_TEXT_DIGITS, "\0")
-    value = 0
-    for ch in body:
-        value = value * _TEXT_BASE + min(ord(ch), _TEXT_BASE - 1)
-    return value
-
-
-def _number_to_text(value: int) -> str:
-    chars = []
-    for _ in range(_TEXT_DIGITS):
-        value, digit = divmod(value, _TEXT_BASE)
-        chars.append(chr(digit))
-    return "".join(reversed(chars)).rstrip("\0")
+def split_points(lo, hi, parts: int) -> list:
+    """Up to ``parts`` - 1 evenly spaced cuts between two numbers, dates or timestamps, in rising order."""
+    exact = isinstance(lo, int | dt.date)
+    points = []
+    for i in range(1, parts):
+        point = lo + ((hi - lo) * i // parts if exact else (hi - lo) * i / parts)
+        if math.isfinite(point) if isinstance(point, float) else True:
+            if lo < point <= hi and (not points or point > points[-1]):
+                points.append(point)
+    return points
 
 
-def text_split_points(lo: str, hi: str, parts: int) -> list[str]:
-    """Split points between two strings, placing them evenly in code-point space.
+def range_predicates(column: str, points: Sequence, bounds: tuple | None = None, literal=sql_literal) -> list[str]:
+    """Disjoint predicates cut at ``points``.
 
-    Strings are read as base-65536 numbers after their common prefix; split
-    points are spread evenly between the two and turned back into strings.
-    Like any text split this follows the alphabet, not the data, so ranges
-    can be uneven; every row still lands in exactly one range.
+    Within ``bounds`` (inclusive) they cover just those; without, the outer ranges are open and one more
+    predicate takes the NULLs, so that every row satisfies exactly one of them whatever its value.
     """
-    common = 0
-    while common < min(len(lo), len(hi)) and lo[common] == hi[common]:
-        common += 1
-    a, b = _text_to_number(lo, common), _text_to_number(hi, common)
-    points = []
-    for i in range(1, parts):
-        text = hi[:common] + _number_to_text(a + (b - a) * i // parts)
-        if lo < text < hi and (not points or text > points[-1]):
-            points.append(text)
-    return [lo, *points, hi]
-
-
-def text_predicates(column: str, lo: str, hi: str, parts: int, literal=sql_literal) -> list[str]:
-    """Disjoint predicates covering lo <= column <= hi, plus the NULL range."""
-    points = text_split_points(lo, hi, parts)
-    preds = []
-    for i in range(len(points) - 1):
-        closing = "<=" if i == len(points) - 2 else "<"
-        preds.append(f"{column} >= {literal(points[i])} AND {column} {closing} {literal(points[i + 1])}")
-    if len(points) == 1 or lo == hi:
-        preds = [f"{column} = {literal(lo)}"]
-    preds.append(f"{column} IS NULL")
-    return preds
+    low, high = (f"{column} >= {literal(bounds[0])}", f"{column} <= {literal(bounds[1])}") if bounds else (None, None)
+    edges = [low, *[f"{column} >= {literal(p)}" for p in points]]
+    ends = [*[f"{column} < {literal(p)}" for p in points], high]
+    ranges = [" AND ".join(filter(None, pair)) or f"{column} IS NOT NULL" for pair in zip(edges, ends)]
+    return ranges if bounds else [*ranges, f"{column} IS NULL"]

@@ -49,7 +49,7 @@ DB = Database("retail_db", url="jdbc:mysql://db.invalid/retail_db", properties={
 
 def test_table_read_uses_one_predicate_per_range_with_the_filter():
     spark = Recorder()
-    preds = range_predicates("order_id", 1, 100, 4)
+    preds = range_predicates("order_id", [25, 50, 75], (1, 100))
     DB.read_table(spark, "orders", preds, columns=["order_id", "order_date"], where="order_status = 'CLOSED'")
     kind, url, table, sent, props = spark.calls[0]
     assert (kind, url, table, props) == ("read.jdbc", DB.url, "retail_db.orders", {"user": "reader"})

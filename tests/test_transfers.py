@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators.catalog import run_database
 from quarry.plans import transfers as tr
 from quarry.session import run_folder
-from quarry.sources.database import Database, integer_ranges, text_predicates, text_split_points
+from quarry.sources.database import Database
 from quarry.sources.tables import load
 
 
@@ -19,22 +19,41 @@ def _db(spark, tables, folder):
     return db
 
 
-def test_integer_ranges_cover_exactly():
-    for lo, hi, n in [(1, 10, 4), (10000, 172198, 4), (5, 5, 3), (0, 2, 8)]:
-        ranges = integer_ranges(lo, hi, n)
-        covered = [v for a, b in ranges for v in range(a, b)]
-        assert covered == list(range(lo, hi + 1))
+@pytest.mark.parametrize("kind", ["int", "decimal(9,2)", "float", "double", "date", "timestamp_ntz", "string"])
+@pytest.mark.parametrize("readers", [2, 7, 64])
+def test_every_split_reads_each_row_once(spark, kind, readers):
+    # Made-up values: negative, repeated, NULL, and texts with quotes and backslashes.
+    numbers = [-7, -7, 0, 1, 3, 250, 251, None]
+    texts = ["", "a'b", "a\\", "\\z", "é", "zz", "zz", None]
+    values = {"string": texts, "date": [None if n is None else dt.date(2023, 1, 31) + dt.timedelta(n) for n in numbers],
+              "timestamp_ntz": [None if n is None else dt.datetime(2023, 1, 31, 5, 0, 0, 123456) + dt.timedelta(hours=n) for n in numbers]}
+    rows = spark.createDataFrame([(v,) for v in values.get(kind, numbers)], f"v {kind if kind in values else 'int'}") \
+        .select((F.col("v") if kind in values else (F.col("v") / 4).cast(kind)).alias("v"))
+    db = _db(spark, {"t": (rows, None)}, run_folder(spark, "test_split"))
+    preds = tr.split_predicates(spark, db, db.qualified("t"), "v", readers, allow_text_split=True)
+    assert sorted(map(str, db.read_table(spark, "t", preds).collect())) == sorted(map(str, rows.collect()))
 
 
-def test_text_split_is_disjoint_and_total(spark):
-    points = text_split_points("CANCELED", "SUSPECTED_FRAUD", 5)
-    assert points == sorted(points) and len(points) >= 2
-    # Made-up status values, including NULL and both ends of the range.
-    values = ["CANCELED", "CLOSED", "COMPLETE", "ON_HOLD", "PENDING", "PROCESSING", "SUSPECTED_FRAUD", None]
-    df = spark.createDataFrame([(v,) for v in values], "s string")
-    preds = text_predicates("s", "CANCELED", "SUSPECTED_FRAUD", 5)
-    hits = [df.where(p).count() for p in preds]
-    assert sum(hits) == len(values)
+def test_slices_from_the_middle_of_a_month_are_disjoint(spark, small):
+    out = run_folder(spark, "test_mid_month")
+    orders = load(spark, small, "retail_orders")
+    db = _db(spark, {"orders": (orders, "order_id")}, out)
+    report = tr.append_slices(spark, db, "orders", "order_date", f"{out}/target", baseline_end="2023-01-15")
+    landed = spark.read.parquet(f"{out}/target")
+    assert landed.count() == orders.count() == report.agg(F.sum("rows")).first()[0]
+    assert landed.exceptAll(orders).isEmpty()
+
+
+def test_enclosed_text_reads_back_equal(spark, small):
+    out = run_folder(spark, "test_enclosed")
+    for name in ("categories", "products", "retail_customers", "retail_orders", "order_items"):
+        rows = load(spark, small, name)
+        if name == "retail_orders":
+            rows = rows.withColumn("order_date", F.col("order_date") + F.expr("interval 250 milliseconds"))
+        landing = tr.Landing(f"{out}/{name}", enclosed_by='"')
+        tr.land(rows, landing, "errorifexists")
+        back = tr.read_enclosed_text(spark, rows.schema, landing)
+        assert back.exceptAll(rows).isEmpty() and rows.exceptAll(back).isEmpty(), name
 
 
 def test_bounded_import_is_inclusive(spark):

@@ -21,7 +21,7 @@ from quarry.llm.batches import _BASE, _BASE_INVERSE, _powers, mix, read_document
 
 LENGTH = 400
 PART = 32
-INDEXED_BYTES = 1_000_000  # stretches of whole keys are indexed together up to about this size
+INDEXED_BYTES = 200_000  # stretches of whole keys are indexed together up to about this size
 
 _STRETCH = "first int, last int"
 
@@ -73,19 +73,27 @@ def repeated_starts(texts: list[bytes], length: int = LENGTH) -> list[np.ndarray
     for number, (begin, text) in enumerate(zip(begins, texts)):
         symbols[begin:begin + len(text)] = np.frombuffer(text, np.uint8)
         symbols[begin + len(text)] = 256 + number  # ends differ, so no match crosses them
-    # Suffix order by doubling the length that ranks tell apart.
-    count, rank, step = len(symbols), symbols, 1
-    while True:
+    # Suffix order by doubling the length that ranks tell apart. While two of them fit in one number, no sort is needed.
+    def joined(rank: np.ndarray, step: int, room: int) -> np.ndarray:
         after = np.zeros(count, np.int64)
-        after[:-step] = rank[step:] + 1 if step < count else 0
-        pairs = rank * (max(count, 256 + len(texts)) + 2) + after
-        order = np.argsort(pairs, kind="stable")
-        ordered = pairs[order]
+        after[:-step] = rank[step:]
+        return rank * room + after
+
+    count, step, bits = len(symbols), 1, (257 + len(texts)).bit_length()
+    keys = symbols + 1
+    while 2 * bits * step <= 62 and step < count:
+        keys = joined(keys, step, 1 << (bits * step))
+        step *= 2
+    while True:
+        order = np.argsort(keys)
+        ordered = keys[order]
         rank = np.empty(count, np.int64)
-        rank[order] = np.cumsum(np.concatenate(([0], ordered[1:] != ordered[:-1])))
-        if rank[order[-1]] == count - 1:
+        rank[order] = np.cumsum(np.concatenate(([1], ordered[1:] != ordered[:-1])))
+        if rank[order[-1]] == count:
             break
+        keys = joined(rank, step, count + 1)
         step *= 2
+    rank -= 1
     # The transform, and the rows where one of its runs starts.
     transform = symbols[order - 1]
     run_starts = np.concatenate(([True], transform[1:] != transform[:-1]))

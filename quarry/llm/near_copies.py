@@ -3,7 +3,8 @@
 Every distinct shingle set gets a MinHash signature, and the signatures are sorted in several orders, each
 starting with other hash functions. Neighbours with a long common prefix are candidates; where many texts
 are alike the common prefixes of neighbours are longer, so the depth adapts to the region. Candidates form
-regions, and in each region the full sets of texts near each other in sorted order are compared.
+regions. In each region the signatures of texts near each other in sorted order are compared, and the full
+sets of those that look alike.
 """
 
 from __future__ import annotations
@@ -22,7 +23,10 @@ SIMILARITY = 0.85
 ORDERS, DEPTH = 20, 5  # orders of the signatures, and hash functions that each order starts with
 # Texts compared with each one before it in its region's order. Regions of up to this many texts are
 # compared whole; larger ones are gone through in several orders.
-NEIGHBOURS, PASSES = 128, 10
+NEIGHBOURS, PASSES = 2048, 10
+# Full sets are compared if the share of equal hash values is at most this much below the similarity. Of the
+# pairs that are similar enough, fewer than one in ten million differ by more.
+ESTIMATE_MARGIN = 0.25
 
 _FUNCTIONS = mix(np.arange(1, ORDERS * DEPTH + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _VALUE = 4  # bytes of one hash value
@@ -77,45 +81,69 @@ def _overlap(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.count_nonzero(b[at] == a))
 
 
+class LinkFinder:
+    """Finds links between each text of a region and up to ``NEIGHBOURS`` texts before it.
+
+    Links within a group are found only as far as they are needed to hold it together.
+    """
+
+    def __init__(self, similarity: float):
+        self.percent = round(100 * similarity)
+        self.alike = (similarity - ESTIMATE_MARGIN) * len(_FUNCTIONS)
+        self.signatures = np.zeros((len(_FUNCTIONS), NEIGHBOURS), np.uint16)  # one column for each text held
+        self.groups = np.zeros(NEIGHBOURS, np.int64)
+        self.start_region()
+
+    def start_region(self) -> None:
+        self.seen, self.texts = 0, []
+
+    def links(self, node: int, signature: bytes, shingles: np.ndarray) -> list[tuple[int, int]]:
+        """Links of the next text to those before it."""
+        own = np.frombuffer(signature, ">u4").astype(np.uint16)
+        held, group, found = len(self.texts), self.seen, []
+        groups = self.groups[:held]
+        equal = np.add.reduce((self.signatures[:, :held] == own[:, None]).view(np.uint8), axis=0, dtype=np.uint8)
+        left = np.flatnonzero(equal >= self.alike)
+        left = left[np.argsort(-equal[left].astype(np.int16), kind="stable")]  # likeliest first
+        while len(left):
+            other, known = self.texts[left[0]]
+            common = _overlap(shingles, known)
+            if 100 * common >= self.percent * (len(shingles) + len(known) - common):
+                found.append((other, node))
+                joined = groups[left[0]]
+                groups[groups == group] = joined
+                group = joined
+                left = left[groups[left] != group]
+            else:
+                left = left[1:]
+        at = self.seen % NEIGHBOURS
+        self.texts[at:at + 1] = [(node, shingles)]
+        self.signatures[:, at], self.groups[at] = own, group
+        self.seen += 1
+        return found
+
+
 def confirmed_links(texts: DataFrame, order: int | None, similarity: float, shingle_words: int) -> DataFrame:
     """Links between texts of a region that stand near each other in one sorted order, by their full sets.
 
     Without an ``order`` each region stays in one task; with one, regions of any size are spread over tasks.
-    Texts already linked through others in the same task are not compared again.
     """
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def links(batches):
-        region, recent, parent = None, [], {}
-
-        def root(x):
-            while parent[x] != x:
-                parent[x] = x = parent[parent[x]]
-            return x
-
+        region, finder = None, LinkFinder(similarity)
         for batch in batches:
             found = []
-            for where, node, text in zip(*(batch.column(c).to_pylist() for c in ("region", "id", "text"))):
+            for where, node, known, text in zip(*(batch.column(c).to_pylist() for c in ("region", "id", "signature", "text"))):
                 if where != region:
-                    region, recent, parent = where, [], {}
-                own = shingle_set(text, shingle_words)
-                parent[node] = node
-                for other, known in reversed(recent):
-                    less, more = sorted((len(own), len(known)))
-                    if less < similarity * more or root(other) == root(node):
-                        continue
-                    common = _overlap(own, known)
-                    if 100 * common >= round(100 * similarity) * (less + more - common):
-                        found.append((other, node))
-                        parent[root(other)] = root(node)
-                recent.append((node, own))
-                if len(recent) > NEIGHBOURS:
-                    del recent[0]
+                    region = where
+                    finder.start_region()
+                found += finder.links(node, known, shingle_set(text, shingle_words))
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], type=pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    keyed = texts.select("region", _order(F.lit(order or 0)).alias("key"), "id", "text")
+    keyed = texts.select("region", _order(F.lit(order or 0)).alias("key"), "id", "signature", "text")
     spread = keyed.repartition(parts, "region") if order is None else keyed.repartitionByRange(parts, "region", "key", "id")
-    return (spread.sortWithinPartitions("region", "key", "id").select("region", "id", "text").mapInArrow(links, "a long, b long"))
+    return spread.sortWithinPartitions("region", "key", "id").drop("key").mapInArrow(links, "a long, b long")
 
 
 def find_near_copies(docs: DataFrame, similarity: float = SIMILARITY, shingle_words: int = 5) -> DataFrame:

@@ -56,11 +56,14 @@ def _same_form(value: Column, seed: Column, letters: str = "abcdefghijklmnopqrst
     return F.array_join(F.transform(F.split(value, ""), draw), "")
 
 
-def _person(value: Column, gender: Column, seed: Column) -> Column:
-    """A given name of the same gender (where there is one) and a made-up family name, in the same script."""
+def _person(value: Column, gender: Column, seed: Column, attempt: Column) -> Column:
+    """A given name of the same gender (where there is one) and a made-up family name, in the same script.
+
+    Family names get a syllable longer with each attempt, so that there are enough for any number of people.
+    """
     def named(script: str) -> Column:
         syllables = _texts(FAMILY_SYLLABLES[script])
-        family = F.initcap(F.concat(*[_pick(syllables, seed, F.lit(i)) for i in range(3)]))
+        family = F.initcap(F.array_join(F.transform(F.sequence(F.lit(0), attempt + 2), lambda i: _pick(syllables, seed, i)), ""))
         given = F.when(gender == "male", _pick(_texts(GIVEN_NAMES[script, "male"]), seed, F.lit("given"))) \
             .otherwise(_pick(_texts(GIVEN_NAMES[script, "female"]), seed, F.lit("given")))
         return F.when(value.contains(" "), F.concat_ws(" ", given, family)).otherwise(family)
@@ -70,7 +73,8 @@ def _person(value: Column, gender: Column, seed: Column) -> Column:
 def surrogate(kind: Column, value: Column, gender: Column, key: str, attempt: Column) -> Column:
     """The keyed replacement of one value; another ``attempt`` gives another one."""
     seed = F.sha2(F.concat_ws("|", F.lit(key), kind, attempt.cast("string"), gender, value), 256)
-    name, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
+    # A mailbox name grows by a letter with each attempt: the short ones may all be in use.
+    name, domain = F.concat(F.substring_index(value, "@", 1), F.repeat(F.lit("a"), attempt)), F.substring_index(value, "@", -1)
     octets = F.transform(F.split(value, r"\."), lambda _, i: (F.pmod(F.xxhash64(seed, i), F.lit(254)) + 1).cast("string"))
     head = F.regexp_extract(value, r"^\+\d{1,3}", 0)  # a country code stays
     return (F.when(kind == "email", F.concat(_same_form(name, seed), F.lit("@"), _same_form(F.substring_index(domain, ".", 1), F.sha2(seed, 256)),
@@ -78,7 +82,7 @@ def surrogate(kind: Column, value: Column, gender: Column, key: str, attempt: Co
             .when(kind == "address", F.array_join(octets, "."))
             .when(kind == "secret", F.when(value.rlike("[A-F]"), F.upper(_same_form_hex(value, seed))).otherwise(_same_form_hex(value, seed)))
             .when(kind == "phone", F.concat(head, _same_form(F.regexp_replace(value, r"^\+\d{1,3}", ""), seed)))
-            .when(kind == "person", _person(value, gender, seed))
+            .when(kind == "person", _person(value, gender, seed, attempt))
             .otherwise(_same_form(value, seed)))
 
 

@@ -204,6 +204,16 @@ def test_surrogates(spark, odd, none):
     assert private.replace_private(odd, "k").count() == len(ODD) and private.replace_private(none, "k").count() == 0
 
 
+def test_more_names_and_mailboxes_than_short_surrogates(spark):
+    # The names and addresses are made up: more of them than three syllables or one letter can tell apart.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    names = [(f"N{a}{b}{c}", "male") for a in letters for b in letters for c in letters[:8]]
+    mailboxes = [(f"{a}@{b}.com", None) for a in letters for b in letters]
+    table = private.surrogate_table(spark.createDataFrame(names + mailboxes, "value string, gender string"), "k").collect()
+    assert len({r.surrogate for r in table}) == len(table) == len(names) + len(mailboxes)
+    assert not {r.surrogate for r in table} & {r.value for r in table}
+
+
 def test_colliding_surrogates_are_drawn_anew(spark):
     values = spark.createDataFrame([(f"{a}.{b}.1.1", None) for a in range(1, 60) for b in range(60)]
                                    + [(f"Aa{chr(97 + a)}{chr(97 + b)}", "male") for a in range(26) for b in range(26)], "value string, gender string")

@@ -108,12 +108,30 @@ def rank_within_spread(df: DataFrame, group: Sequence[str], order: Sequence[Colu
 def dense_top_n(df: DataFrame, group: Sequence[str], value: str, n: int, name: str) -> DataFrame:
     """All rows whose ``value`` is among the group's ``n`` highest distinct values.
 
-    A filter on ``dense_rank`` lets Spark stop each group early (a window group
-    limit) instead of ranking whole groups.
+    Only distinct values are ranked; the rows are found by joining the best ones
+    back, so a group of any size and any number of ties is spread over tasks.
     """
     w = Window.partitionBy(*group).orderBy(F.col(value).desc())
-    ranked = df.where(F.col(value).isNotNull()).withColumn(name, F.dense_rank().over(w))
-    return ranked.where(F.col(name) <= n)
+    values = df.where(F.col(value).isNotNull()).select(*group, value).distinct()
+    return with_value_ranks(df, values.withColumn(name, F.row_number().over(w)).where(F.col(name) <= n), [*group, value], name)
+
+
+def with_value_ranks(df: DataFrame, ranks: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Rows of ``df`` with the rank that ``ranks`` holds for their ``keys`` (NULL equals NULL); other rows go."""
+    ranks = ranks.select(*[F.col(k).alias(f"_ranked_{k}") for k in keys], name)
+    return df.join(ranks, [df[k].eqNullSafe(ranks[f"_ranked_{k}"]) for k in keys]).select(df["*"], name)
+
+
+def rank_by_value(df: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
+    """``1 +`` the number of rows of the group with a higher ``value`` (gaps after ties, NULL last).
+
+    Rows are counted per distinct value first and only the counts are ranked,
+    so no group has to fit in one task.
+    """
+    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_rows"))
+    higher = Window.partitionBy(*group).orderBy(F.col(value).desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.withColumn(name, F.coalesce(F.sum("_rows").over(higher), F.lit(0)) + 1)
+    return with_value_ranks(df, ranks, [*group, value], name)
 
 
 def top_k(df: DataFrame, order: Sequence[str | Column], k: int) -> DataFrame:

@@ -39,10 +39,10 @@ def normalize_build_times(runs: DataFrame, zone: str = "America/Denver") -> Data
 
 def run_normalize_timestamps(spark: SparkSession, root: str, zone: str = "America/Denver") -> DataFrame:
     """Insert the normalized rows into a typed catalog table and return the table."""
-    use_utc(spark)
     out = run_folder(spark, "normalize_timestamps")
     db = run_database(spark, out)
     spark.sql(f"CREATE TABLE {db}.build_runs (name string, age int, start_utc timestamp_ntz, "
               f"start_local timestamp_ntz) USING parquet LOCATION '{out}/build_runs'")
-    insert_positional(normalize_build_times(load(spark, root, "build_runs"), zone), f"{db}.build_runs")
+    with use_utc(spark):
+        insert_positional(normalize_build_times(load(spark, root, "build_runs"), zone), f"{db}.build_runs")
     return spark.table(f"{db}.build_runs")

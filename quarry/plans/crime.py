@@ -72,10 +72,10 @@ def parse_incidents(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def run_crime_lines_parse(spark: SparkSession, root: str) -> DataFrame:
     """Typed incidents as Parquet; header and malformed lines to a quarantine folder."""
-    use_utc(spark)
     out = run_folder(spark, "crime_lines_parse")
-    rows, bad = parse_incidents(load(spark, root, "crime_lines"))
-    rows.write.parquet(f"{out}/typed")
+    with use_utc(spark):
+        rows, bad = parse_incidents(load(spark, root, "crime_lines"))
+        rows.write.parquet(f"{out}/typed")
     bad.write.option("compression", "none").text(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/typed")
 

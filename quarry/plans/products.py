@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.money import money_sum, to_money
 from quarry.functions.udfs import per_group
-from quarry.operators.ranking import dense_top_n, numbered_top_k, rank_within
+from quarry.operators.ranking import dense_top_n, numbered_top_k, rank_by_value, with_value_ranks
 from quarry.session import run_folder
 from quarry.sinks.files import write_delimited
 from quarry.sources.tables import load, load_many
@@ -69,8 +69,7 @@ FROM products
 
 def product_price_rank(products: DataFrame) -> DataFrame:
     """Rank by price within the category, gaps after ties, NULL prices last and tied."""
-    ranked = rank_within(products, ["product_category_id"], [F.col("product_price").desc_nulls_last()],
-                         "price_rank")
+    ranked = rank_by_value(products, ["product_category_id"], "product_price", "price_rank")
     return ranked.select("product_id", "product_category_id", "product_price",
                          F.col("price_rank").cast("int"))
 
@@ -148,18 +147,17 @@ def run_products_by_category_price(spark: SparkSession, root: str) -> DataFrame:
 def run_top_products_per_category_pandas(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """The per-category top-``n`` price rule written as a per-group Python function.
 
-    Each category's products arrive as one pandas DataFrame (a category is a
-    bounded group: the catalog has a fixed size); the built-in
-    ``top_products_per_category`` gives the same rows.
+    The function gets each category's distinct prices, not its products, so a
+    large category stays small in Python; products are joined to the prices it
+    picks. The built-in ``top_products_per_category`` gives the same rows.
     """
-    def top_n(pdf: pd.DataFrame) -> pd.DataFrame:
-        priced = pdf[pdf.product_price.notna()]
-        best = sorted(set(priced.product_price), reverse=True)[:n]
-        rank = {price: i + 1 for i, price in enumerate(best)}
-        kept = priced[priced.product_price.isin(best)].copy()
-        kept["price_rank"] = kept.product_price.map(rank).astype("int32")
-        return kept[["product_id", "product_category_id", "product_name", "product_price", "price_rank"]]
-
-    schema = ("product_id long, product_category_id long, product_name string, product_price float, "
-              "price_rank int")
-    return per_group(load(spark, root, "products"), ["product_category_id"], top_n, schema)
+    def top_n(prices: pd.DataFrame) -> pd.DataFrame:
+        best = prices.nlargest(n, "product_price")
+        return best.assign(price_rank=range(1, len(best) + 1))
+
+    products, keys = load(spark, root, "products"), ["product_category_id", "product_price"]
+    prices = products.where(F.col("product_price").isNotNull()).select(*keys).distinct()
+    schema = f"product_category_id long, product_price {dict(products.dtypes)['product_price']}, price_rank int"
+    best = per_group(prices, ["product_category_id"], top_n, schema)
+    return with_value_ranks(products, best, keys, "price_rank").select(
+        "product_id", "product_category_id", "product_name", "product_price", "price_rank")

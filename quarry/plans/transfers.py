@@ -211,10 +211,16 @@ def import_table(spark: SparkSession, db: Database, table: str, landing: Landing
 
 
 def import_query(spark: SparkSession, db: Database, sql: str, split_by: str, landing: Landing,
-                 readers: int = 2, replace: bool = False) -> DataFrame:
-    """Import the result of ``sql`` run in the database, split on ranges of one of its columns."""
+                 readers: int = 2, replace: bool = False, allow_text_split: bool = False,
+                 points_from: str | None = None) -> DataFrame:
+    """Import the result of ``sql`` run in the database, split on ranges of one of its columns.
+
+    ``points_from`` names a table that holds the column too; the ranges are then
+    taken from it, which spares running ``sql`` for them.
+    """
     mode = _check_target(spark, landing.path, replace, False)
-    preds = split_predicates(spark, db, f"({sql}) b", split_by, readers) if readers > 1 else None
+    source = points_from or f"({sql}) b"
+    preds = split_predicates(spark, db, source, split_by, readers, allow_text_split=allow_text_split) if readers > 1 else None
     rows = db.read_query(spark, sql, preds)
     land(rows, landing, mode, key=split_by)
     return rows

@@ -35,10 +35,11 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
     A header line is the one every landed file starts with: ``ID`` followed by
     the field names. It is recognised by its content, not by its position,
-    because lines carry no order once several files are read in parallel.
+    because lines carry no order once several files are read in parallel. One
+    that was cut off is a line with too few fields like any other.
     """
     fields = split_fields(F.col("value"), NUL)
-    is_header = (F.col("value") == VISA_HEADER) | (F.get(fields, 0) == VISA_FIELDS[0])
+    is_header = (F.col("value") == VISA_HEADER) | ((F.get(fields, 0) == VISA_FIELDS[0]) & (F.size(fields) == len(VISA_FIELDS)))
     return lines.select("value", fields.alias("f"), F.size(fields).alias("n"), is_header.alias("is_header"))
 
 
@@ -250,12 +251,13 @@ SELECT employer_name, case_status, COUNT(DISTINCT id) AS lca_count FROM v GROUP
 
 def employer_status_import(spark: SparkSession, db, table: str, out: str, readers: int = 2) -> DataFrame:
     """Count filings per employer and status inside the database, import the counts split on the
-    count column, and write them as tab text, employer ascending then count descending."""
+    employer (a grouping column, so each reader aggregates only its own range), and write them as tab text, employer ascending then count descending."""
 
     sql = (f"SELECT employer_name, case_status, COUNT(DISTINCT id) AS lca_count "
            f"FROM {db.qualified(table)} GROUP BY employer_name, case_status")
     landing = Landing(f"{out}/counts", "parquet")
-    import_query(spark, db, sql, "lca_count", landing, readers=readers)
+    import_query(spark, db, sql, "employer_name", landing, readers=readers, allow_text_split=True,
+                 points_from=db.qualified(table))
     counts = spark.read.parquet(landing.path)
     ordered = counts.orderBy(F.col("employer_name").asc_nulls_first(), F.col("lca_count").desc())
     write_delimited(ordered, f"{out}/text", ["employer_name", "case_status", "lca_count"], "\t")

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -66,9 +68,15 @@ def build_session(master: str | None = "local[*]", app: str = "quarry",
     return spark
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC so epoch and zone functions are stable."""
+@contextmanager
+def use_utc(spark: SparkSession) -> Iterator[None]:
+    """Read and write in UTC inside the ``with`` block; the session's own time zone returns after it."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def _is_local(spark: SparkSession) -> bool:

@@ -73,13 +73,13 @@ def test_top_products_keep_ties_at_the_cut(spark):
 
 
 def test_build_times_shift_to_denver(spark):
-    use_utc(spark)
     # Made-up build log rows: a header row, seconds optional, a day-first date, empty and NULL text.
     runs = spark.createDataFrame(
         [("Name", "age", "build_start_date"), ("a", "10", "8/16/2018 12:08:00"), ("b", "", "8/21/2018 9:51:00"),
          ("c", "3", "8/21/2018 9:51"), ("d", "4", "16/8/2018 12:08:00"), ("e", "5", ""), ("f", "6", None)],
         "name string, age string, build_start_date string")
-    got = {r.name: r for r in normalize_build_times(runs).collect()}
+    with use_utc(spark):
+        got = {r.name: r for r in normalize_build_times(runs).collect()}
     assert "Name" not in got
     assert got["a"].start_local == dt.datetime(2018, 8, 16, 6, 8) and got["a"].age == 10
     assert got["b"].start_local == dt.datetime(2018, 8, 21, 3, 51) and got["b"].age is None

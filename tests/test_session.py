@@ -37,3 +37,17 @@ def test_command_line_resolves_jobs():
     assert resolve("quarry.plans.orders.run_order_revenue") is orders.run_order_revenue
     with pytest.raises(SystemExit):
         resolve("session.build_session")
+
+
+def test_utc_lasts_only_for_its_block(spark):
+    from quarry.session import use_utc
+
+    zone = "spark.sql.session.timeZone"
+    before = spark.conf.get(zone)
+    spark.conf.set(zone, "America/Denver")
+    try:
+        with use_utc(spark):
+            assert spark.conf.get(zone) == "UTC"
+        assert spark.conf.get(zone) == "America/Denver"
+    finally:
+        spark.conf.set(zone, before)

@@ -94,6 +94,20 @@ def test_item_ranks_unchanged_by_a_hot_copy_group(spark, medium):
         sorted(order_items_ranked_within_order(items, hot_rows=None).collect())
 
 
+def test_ranks_by_value_match_windows_with_a_hot_group(spark):
+    from pyspark.sql import Window
+    from quarry.operators.ranking import dense_top_n, rank_by_value
+
+    # Half of the rows share one group; groups and values may be NULL, and rows repeat.
+    rows = [(i, 1 if i % 2 else (i % 5 or None), float(i % 7) if i % 11 else None) for i in range(600)] * 2
+    df = spark.createDataFrame(rows, "id long, g long, v double")
+    w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
+    expected = df.withColumn("r", F.rank().over(w)).collect()
+    assert sorted(map(str, rank_by_value(df, ["g"], "v", "r").collect())) == sorted(map(str, expected))
+    top = df.where("v is not null").withColumn("r", F.dense_rank().over(w)).where("r <= 3").collect()
+    assert sorted(map(str, dense_top_n(df, ["g"], "v", 3, "r").collect())) == sorted(map(str, top))
+
+
 def test_outer_join_in_parts_matches_outer_joins(spark):
     from quarry.operators.relational import outer_join_in_parts
 

@@ -1,10 +1,10 @@
-"""Near-copies of documents: an LSH forest proposes candidates, full shingle sets confirm them.
+"""Near-copies of documents: sorted MinHash signatures propose candidates, full shingle sets confirm them.
 
 Every distinct shingle set gets a MinHash signature, and the signatures are sorted in several orders, each
-starting with other hash functions. Neighbours with a long common prefix are candidates; where many texts
-are alike the common prefixes of neighbours are longer, so the depth adapts to the region. Candidates form
-regions. In each region the signatures of texts near each other in sorted order are compared, and the full
-sets of those that look alike.
+starting with other hash functions. Neighbours that agree in the first few of them are candidates, and
+candidates form regions. In a region the signatures of all texts are compared, and the full sets of those
+that look alike. Large regions are first gone through in sorted order, which links most of what is alike.
+What can still be linked there is found by a prefix filter and compared block by block, over many tasks.
 """
 
 from __future__ import annotations
@@ -22,8 +22,9 @@ from quarry.llm.graph import components
 SIMILARITY = 0.85
 ORDERS, DEPTH = 20, 5  # orders of the signatures, and hash functions that each order starts with
 # Texts compared with each one before it in its region's order. Regions of up to this many texts are
-# compared whole; larger ones are gone through in several orders.
+# compared whole; larger ones are gone through in several orders, and then the groups found are compared.
 NEIGHBOURS, PASSES = 2048, 10
+_COUNTERS = 1 << 20  # shingles share these when it is counted how frequent they are
 # Full sets are compared if the share of equal hash values is at most this much below the similarity. Of the
 # pairs that are similar enough, fewer than one in ten million differ by more.
 ESTIMATE_MARGIN = 0.25
@@ -82,12 +83,13 @@ def _overlap(a: np.ndarray, b: np.ndarray) -> int:
 
 
 class LinkFinder:
-    """Finds links between each text of a region and up to ``NEIGHBOURS`` texts before it.
+    """Finds links between each text of a region and up to ``NEIGHBOURS`` texts before it, or all if ``whole``.
 
     Links within a group are found only as far as they are needed to hold it together.
     """
 
-    def __init__(self, similarity: float):
+    def __init__(self, similarity: float, whole: bool = False):
+        self.whole = whole
         self.percent = round(100 * similarity)
         self.alike = (similarity - ESTIMATE_MARGIN) * len(_FUNCTIONS)
         self.signatures = np.zeros((len(_FUNCTIONS), NEIGHBOURS), np.uint16)  # one column for each text held
@@ -97,13 +99,16 @@ class LinkFinder:
     def start_region(self) -> None:
         self.seen, self.texts = 0, []
 
-    def links(self, node: int, signature: bytes, shingles: np.ndarray) -> list[tuple[int, int]]:
-        """Links of the next text to those before it."""
+    def links(self, node: int, group: int, signature: bytes, shingles: np.ndarray) -> list[tuple[int, int]]:
+        """Links of the next text to those before it that are not yet in its ``group``."""
         own = np.frombuffer(signature, ">u4").astype(np.uint16)
-        held, group, found = len(self.texts), self.seen, []
+        held, found = len(self.texts), []
+        if self.whole and held == len(self.groups):
+            self.signatures = np.concatenate([self.signatures, np.zeros_like(self.signatures)], axis=1)
+            self.groups = np.concatenate([self.groups, np.zeros_like(self.groups)])
         groups = self.groups[:held]
         equal = np.add.reduce((self.signatures[:, :held] == own[:, None]).view(np.uint8), axis=0, dtype=np.uint8)
-        left = np.flatnonzero(equal >= self.alike)
+        left = np.flatnonzero((equal >= self.alike) & (groups != group))
         left = left[np.argsort(-equal[left].astype(np.int16), kind="stable")]  # likeliest first
         while len(left):
             other, known = self.texts[left[0]]
@@ -116,7 +121,7 @@ class LinkFinder:
                 left = left[groups[left] != group]
             else:
                 left = left[1:]
-        at = self.seen % NEIGHBOURS
+        at = self.seen % len(self.groups)
         self.texts[at:at + 1] = [(node, shingles)]
         self.signatures[:, at], self.groups[at] = own, group
         self.seen += 1
@@ -124,28 +129,95 @@ class LinkFinder:
 
 
 def confirmed_links(texts: DataFrame, order: int | None, similarity: float, shingle_words: int) -> DataFrame:
-    """Links between texts of a region that stand near each other in one sorted order, by their full sets.
+    """Links between texts of different ``group`` in a region, by their full sets.
 
-    Without an ``order`` each region stays in one task; with one, regions of any size are spread over tasks.
+    Without an ``order`` each region is compared whole in one task; with one, regions of any size are spread
+    over tasks, and texts that stand near each other in that sorted order are compared.
     """
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def links(batches):
-        region, finder = None, LinkFinder(similarity)
+        region, finder = None, LinkFinder(similarity, whole=order is None)
         for batch in batches:
             found = []
-            for where, node, known, text in zip(*(batch.column(c).to_pylist() for c in ("region", "id", "signature", "text"))):
+            for where, node, group, known, text in zip(*(batch.column(c).to_pylist() for c in ("region", "id", "group", "signature", "text"))):
                 if where != region:
                     region = where
                     finder.start_region()
-                found += finder.links(node, known, shingle_set(text, shingle_words))
+                found += finder.links(node, group, known, shingle_set(text, shingle_words))
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], type=pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    keyed = texts.select("region", _order(F.lit(order or 0)).alias("key"), "id", "signature", "text")
+    keyed = texts.select("region", _order(F.lit(order or 0)).alias("key"), "id", "group", "signature", "text")
     spread = keyed.repartition(parts, "region") if order is None else keyed.repartitionByRange(parts, "region", "key", "id")
     return spread.sortWithinPartitions("region", "key", "id").drop("key").mapInArrow(links, "a long, b long")
 
 
+def _counts(texts: DataFrame, shingle_words: int) -> np.ndarray:
+    """How many of the texts hold the shingles that share each counter."""
+    def count(batches):
+        total = np.zeros(_COUNTERS, np.int64)
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                np.add.at(total, shingle_set(text, shingle_words) % np.uint64(_COUNTERS), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["counter", "n"])
+
+    found = texts.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(_COUNTERS, np.int64)
+    total[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return total
+
+
+def open_texts(texts: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
+    """Those of ``texts`` that can be similar enough to one of another ``group`` in their region.
+
+    Two such sets share one of their rarest shingles: with fewer than ``1 - similarity`` of a set left out,
+    the rest must hold one of the other's. Any order of shingles will do; with the rarest first few texts stay.
+    """
+    counts = texts.sparkSession.sparkContext.broadcast(_counts(texts, shingle_words))
+    percent = round(100 * similarity)
+
+    def rarest(batches):
+        for batch in batches:
+            sets = [shingle_set(t, shingle_words) for t in batch.column("text").to_pylist()]
+            firsts = [s[np.lexsort((s, counts.value[s % np.uint64(_COUNTERS)]))[:len(s) - -(-percent * len(s) // 100) + 1]] for s in sets]
+            owner = pa.array(np.repeat(np.arange(len(sets)), np.array([len(f) for f in firsts], np.int64)))
+            shingles = np.concatenate(firsts).view(np.int64) if firsts else np.empty(0, np.int64)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(owner) for c in ("region", "id", "group")), pa.array(shingles)],
+                                             names=["region", "id", "group", "shingle"])
+
+    held = saved(texts.select("region", "id", "group", "text").mapInArrow(rarest, "region long, id long, group long, shingle long"), "rarest-shingles")
+    shared = (held.groupBy("region", "shingle").agg(F.min("group").alias("least"), F.max("group").alias("most"))
+              .where("least < most").select("region", "shingle"))
+    return texts.join(held.join(shared, ["region", "shingle"]).select("id").distinct(), "id")
+
+
+def in_blocks(texts: DataFrame) -> DataFrame:
+    """``texts`` with each pair of blocks of a region as a region of its own, so that every two groups meet.
+
+    The largest group of a region has blocks of its own, which need not be compared with each other.
+    """
+    sizes = texts.groupBy("region", "group").agg(F.count("*").alias("n"))
+    blocks = (sizes.groupBy("region").agg(F.sum("n").alias("all"), F.max(F.struct("n", "group")).alias("main"))
+              .select("region", F.col("main.group").alias("main"), F.ceil(F.col("main.n") * 2 / NEIGHBOURS).alias("own"),
+                      F.ceil((F.col("all") - F.col("main.n")) * 2 / NEIGHBOURS).alias("others")).where("others > 0"))
+    in_main, number = F.col("group") == F.col("main"), F.xxhash64("id")
+    block = F.when(in_main, F.pmod(number, "own")).otherwise(F.col("own") + F.pmod(number, "others"))
+    meets = F.explode(F.sequence(F.when(in_main, F.col("own")).otherwise(0), F.col("own") + F.col("others") - 1))
+    paired = texts.join(F.broadcast(blocks), "region").withColumn("block", block).withColumn("with", meets)
+    return paired.withColumn("region", F.xxhash64("region", F.least("block", "with"), F.greatest("block", "with"))).select(*texts.columns)
+
+
+def links_between_groups(texts: DataFrame, links: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
+    """The links that ``texts`` of large regions still lack: all between groups that ``links`` leave apart."""
+    groups = components(links)
+    grouped = texts.drop("group").join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+    apart = grouped.groupBy("region").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("region")
+    grouped = saved(grouped.join(F.broadcast(apart), "region"), "groups-apart")
+    still_open = saved(open_texts(grouped, similarity, shingle_words), "open-texts")
+    return confirmed_links(in_blocks(still_open), None, similarity, shingle_words)
+
+
 def find_near_copies(docs: DataFrame, similarity: float = SIMILARITY, shingle_words: int = 5) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``docs``.
 
@@ -162,11 +234,14 @@ def find_near_copies(docs: DataFrame, similarity: float = SIMILARITY, shingle_wo
     sizes = regions.groupBy("region").agg(F.count("*").alias("members"))
     members = regions.join(sizes, "region").join(sets, "id")
     texts = members.join(docs.select(F.col("doc_id").alias("id"), "text").where("text is not null"), "id")
-    texts = saved(texts.select("region", "members", "id", "signature", "text"), "candidates")
+    texts = saved(texts.select("region", "members", "id", F.col("id").alias("group"), "signature", "text"), "candidates")
     large = texts.where(F.col("members") > NEIGHBOURS)
     links = confirmed_links(texts.where(F.col("members") <= NEIGHBOURS), None, similarity, shingle_words)
     for number in range(PASSES):
         links = links.unionByName(confirmed_links(large, number * ORDERS // PASSES, similarity, shingle_words))
+    links = saved(links, "links")
+    if not large.isEmpty():
+        links = links.unionByName(links_between_groups(large, links, similarity, shingle_words))
     groups = components(links)
     of_set = sets.join(groups, "id", "left").select("shingle_key", F.coalesce("component", "id").alias("component_id"))
     linked = rows.where("shingle_key is not null").join(of_set, "shingle_key").select("doc_id", "n_shingles", "component_id")

@@ -117,6 +117,20 @@ def test_near_copies_equal_brute_force(spark, odd, none):
     assert near_copies.find_near_copies(none).count() == 0
 
 
+def test_all_groups_of_a_large_region_are_compared(spark):
+    # 3,000 texts share a passage and stay below the similarity; only the two of each pair reach it (58 of 68 shingles).
+    passage, texts = made_up(70, 46), []
+    for pair in range(1500):
+        tail = [f"own{pair}x{i}" for i in range(21)]
+        texts += [" ".join([passage, *tail]), " ".join([passage, *tail[:9], "other", *tail[10:]])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    region = (near_copies.describe(docs).join(docs, "doc_id")
+              .selectExpr("1L as region", "doc_id as id", "doc_id as group", "signature", "text"))
+    known = spark.createDataFrame([(0, 1)], "a long, b long")  # all other pairs are still to be found
+    found = near_copies.links_between_groups(region, known, 0.85, 5).collect()
+    assert {tuple(sorted(f)) for f in found} == {(i, i + 1) for i in range(2, len(texts), 2)}
+
+
 def test_repeated_strings_equal_brute_force(spark, odd, none):
     passage = made_up(50, 90)
     texts = [made_up(1, 100) + passage + made_up(2, 40), passage, made_up(3, 20) + passage[30:] + "ü", "ab " * 400, None, "", made_up(4, 10)]

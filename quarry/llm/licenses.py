@@ -22,22 +22,30 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-# Usual wordings of license notices, by label.
+_GNU_HEADER = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+               "the Free Software Foundation, either version {} of the License, or (at your option) any later version")
+# Usual wordings of license notices, by label. Some differ in a word or two only; what tells them apart follows
+# the wording, and a block must hold it word for word.
 NOTICES = [
     ("mit", "Released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"),
     ("apache-2", "Licensed under the Apache License, Version 2.0"),
-    ("gpl-2", "GNU General Public License, version 2"),
-    ("gpl-3", "GNU General Public License, version 3"),
+    ("gpl-2", "GNU General Public License, version 2", "GNU General Public License"),
+    ("gpl-2", _GNU_HEADER.format("General Public License", 2), "GNU General Public License", "version 2 of the License"),
+    ("gpl-3", "GNU General Public License, version 3", "GNU General Public License"),
+    ("gpl-3", _GNU_HEADER.format("General Public License", 3), "GNU General Public License", "version 3 of the License"),
     ("lgpl", "GNU Lesser General Public License"),
+    ("lgpl", "GNU Library General Public License"),
     ("agpl", "GNU Affero General Public License"),
     ("mpl-2", "subject to the terms of the Mozilla Public License, v. 2.0"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
-    ("cc-by", "Licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc-by", "Licensed under a Creative Commons Attribution 4.0 International License", "Attribution 4.0"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
+    ("cc-by-nc", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "Attribution-NonCommercial 4.0"),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
+    ("cc-by-sa", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "Attribution-ShareAlike 4.0"),
 ]
 # Share of a notice's distinct words that a block must hold.
 THRESHOLD = 0.9
@@ -71,25 +79,26 @@ class NoticeIndex:
     """Finds the blocks of a text that hold at least ``threshold`` of a notice's distinct words.
 
     A block is the stretch from n words before to n words after one of a notice's rarest words, for a
-    notice of n words; so no run of up to n words that meets the threshold is missed.
+    notice of n words; so no run of up to n words that meets the threshold is missed. It must also hold the
+    phrases that follow the notice's wording.
     """
 
-    def __init__(self, notices: list[tuple[str, str]], documents_with: dict[str, int], threshold: float):
+    def __init__(self, notices: list[tuple[str, ...]], documents_with: dict[str, int], threshold: float):
         self.notices, self.prefixes = [], {}
-        for label, text in notices:
+        for label, text, *phrases in notices:
             words = words_of(text)
             ordered = sorted(set(words), key=lambda w: (documents_with.get(w, 0), w))
             needed = math.ceil(threshold * len(ordered) - 1e-9)
             for word in ordered[:len(ordered) - needed + 1]:
                 self.prefixes.setdefault(word, []).append(len(self.notices))
-            self.notices.append((label, len(words), ordered, needed))
+            self.notices.append((label, len(words), ordered, needed, [words_of(p) for p in phrases]))
 
     def blocks(self, words: list[str]) -> list[tuple[str, int, int, float]]:
         """(label, first word, last word, share of the notice's words) of every matching block."""
         prefixes, found = self.prefixes, []
         for at in [i for i, w in enumerate(words) if w in prefixes]:
             for number in prefixes[words[at]]:
-                label, reach, ordered, needed = self.notices[number]
+                label, reach, ordered, needed, phrases = self.notices[number]
                 first, last = max(0, at - reach), min(len(words), at + reach + 1)
                 block = set(words[first:last])
                 if len(block) < needed:  # length filter
@@ -100,7 +109,8 @@ class NoticeIndex:
                     if missing > len(ordered) - needed:
                         break
                 else:
-                    found.append((label, first, last - 1, 1 - missing / len(ordered)))
+                    if all(_places(words[first:last], phrase) for phrase in phrases):
+                        found.append((label, first, last - 1, 1 - missing / len(ordered)))
         return found
 
 
@@ -115,7 +125,7 @@ def _places(words: list[str], phrase: list[str]) -> list[int]:
             places.append(at)
 
 
-def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: list[tuple[str, str]] = NOTICES,
+def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: list[tuple[str, ...]] = NOTICES,
                   threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without its text, with the license phrases and notices of every whole text.
 
@@ -124,7 +134,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: l
     distinct, sorted and comma-joined, empty without any), ``score`` (best share of a notice's words, 1 for
     a phrase, 0 without either) and ``blocks``. A NULL text counts as empty.
     """
-    vocabulary = {w for _, text in notices for w in words_of(text)}
+    vocabulary = {w for _, text, *_ in notices for w in words_of(text)}
     index = NoticeIndex(notices, count_documents_with(docs, vocabulary), threshold)
     looked_for = [(words_of(phrase), label) for phrase, label in phrases.items()]
 

@@ -76,6 +76,33 @@ def test_license_phrases_and_notices(spark, odd, none):
     assert licenses.scan_licenses(odd).count() == len(ODD) and licenses.scan_licenses(none).count() == 0
 
 
+@pytest.mark.parametrize("label, header", [
+    ("gpl-2", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+              "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("gpl-3", "Foobar is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+              "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+             "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public "
+             "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+             "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("apache-2", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
+    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed "
+              "with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("mit", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation '
+            'files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy'),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+            "conditions are met:"),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+])
+def test_standard_headers_get_their_own_label_only(label, header):
+    words = licenses.words_of("first words " * 30 + header + " last words" * 30)
+    assert {b[0] for b in licenses.NoticeIndex(licenses.NOTICES, {}, licenses.THRESHOLD).blocks(words)} == {label}
+
+
 def test_every_block_with_enough_of_a_notice_is_found():
     pick, notice = random.Random(5), "a b c d e f g h i j"
     index = licenses.NoticeIndex([("x", notice)], {"a": 9, "b": 5}, 0.8)

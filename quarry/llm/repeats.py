@@ -3,7 +3,8 @@
 Only stretches that can hold a repeated string are indexed. Every string of the given length is filed under
 the smallest hash among its 32-byte parts, so equal strings meet under one key. Strings that follow each
 other under one key form a stretch. A stretch that occurs twice is repeated as a whole; one that shares
-its key with different stretches is compared with them in a suffix index. There the Burrows-Wheeler
+its key with different stretches is compared with them in a suffix index, or by the hashes of its strings if
+they are too many for one task. In the index the Burrows-Wheeler
 transform falls into few runs, lengths of matches are worked out at the ends of runs only, and are carried
 along the text between them.
 """
@@ -22,6 +23,7 @@ from quarry.llm.batches import _BASE, _BASE_INVERSE, _powers, mix, read_document
 LENGTH = 400
 PART = 32
 INDEXED_BYTES = 200_000  # stretches of whole keys are indexed together up to about this size
+SPREAD_BYTES = 2_000_000  # stretches of one key that are larger in all are compared by hashes, over many tasks
 
 _STRETCH = "first int, last int"
 
@@ -169,7 +171,27 @@ def _matched(parts: DataFrame, length: int) -> DataFrame:
     return parts.repartition("key").sortWithinPartitions("key", "text_id", "first").mapInArrow(run, f"text_id string, {_STRETCH}")
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, texts: bool = False) -> DataFrame:
+def _matched_by_hash(parts: DataFrame, length: int) -> DataFrame:
+    """Like ``_matched``, for keys of any size: the hash of every string is counted."""
+    def run(batches):
+        for batch in batches:
+            hashes, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+            for first, raw in zip(batch.column("first").to_pylist(), batch.column("bytes").to_pylist()):
+                at = np.arange(len(raw) - length + 1)
+                hashes.append(mix(_hashes(_sums(np.frombuffer(raw, np.uint8).astype(np.uint64)), at, at + length)))
+                starts.append(first + at)
+            owner = pa.array(np.repeat(np.arange(len(starts) - 1), np.array([len(s) for s in starts[1:]], np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(hashes).view(np.int64)), batch.column("text_id").take(owner),
+                                              pa.array(np.concatenate(starts)).cast(pa.int32()), batch.column("alone").take(owner)],
+                                             names=["hash", "text_id", "start", "alone"])
+
+    strings = saved(parts.mapInArrow(run, "hash long, text_id string, start int, alone boolean"), "strings")
+    place = F.xxhash64("text_id", "start")  # copies of one text have the same places
+    repeated = strings.groupBy("hash").agg(F.min(place).alias("least"), F.max(place).alias("most")).where("least < most").select("hash")
+    return strings.where("alone").join(repeated, "hash").select("text_id", F.col("start").alias("first"), F.col("start").alias("last")).distinct()
+
+
+def remove_repeats(docs: DataFrame, length: int = LENGTH, texts: bool = False, spread_bytes: int = SPREAD_BYTES) -> DataFrame:
     """Texts of ``docs`` without the bytes that lie in a string of ``length`` bytes found more than once.
 
     Returns ``doc_id``, ``n_bytes`` (UTF-8), ``n_removed``, ``n_spans`` (removed runs) and ``kept_sha256``;
@@ -182,11 +204,19 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, texts: bool = False) -
     keys = found.groupBy("key").agg(F.count("*").alias("all"), F.max("again").alias("inner")).where("all > 1 or inner").select("key")
     kinds = saved(kinds.join(keys, "key"), "stretch-kinds")
     whole = found.join(kinds.where("n > 1").select("key", "content"), ["key", "content"]).select("text_id", "first", "last").distinct()
-    open_keys = kinds.groupBy("key").agg(F.count("*").alias("kinds"), F.min("n").alias("least"), F.max("again").alias("inner")) \
-        .where("least = 1 and (kinds > 1 or inner)").select("key")
-    wanted = (kinds.join(open_keys, "key").groupBy("one.text_id")
-              .agg(F.collect_list(F.struct("key", "one.first", "one.last", (F.col("n") == 1).alias("alone"))).alias("wanted")))
-    partly = _matched(_cut_out(own.select("text_id", "text").join(wanted, "text_id"), length), length)
+    size = F.sum(F.col("one.last") - F.col("one.first") + length)
+    open_keys = saved(kinds.groupBy("key").agg(F.count("*").alias("kinds"), F.min("n").alias("least"), F.max("again").alias("inner"), size.alias("size"))
+                      .where("least = 1 and (kinds > 1 or inner)").select("key", "size"), "open-keys")
+
+    def parts_of(keys: DataFrame) -> DataFrame:
+        wanted = (kinds.join(keys.select("key"), "key").groupBy("one.text_id")
+                  .agg(F.collect_list(F.struct("key", "one.first", "one.last", (F.col("n") == 1).alias("alone"))).alias("wanted")))
+        return _cut_out(own.select("text_id", "text").join(wanted, "text_id"), length)
+
+    large = open_keys.where(F.col("size") > spread_bytes)
+    partly = _matched(parts_of(open_keys.where(F.col("size") <= spread_bytes)), length)
+    if not large.isEmpty():
+        partly = partly.unionByName(_matched_by_hash(parts_of(large), length))
     marks = saved(whole.unionByName(partly).groupBy("text_id").agg(F.collect_list(F.struct("first", "last")).alias("marks")), "marks")
 
     def run(batches):

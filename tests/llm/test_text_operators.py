@@ -158,7 +158,8 @@ def test_all_groups_of_a_large_region_are_compared(spark):
     assert {tuple(sorted(f)) for f in found} == {(i, i + 1) for i in range(2, len(texts), 2)}
 
 
-def test_repeated_strings_equal_brute_force(spark, odd, none):
+@pytest.mark.parametrize("spread_bytes", [repeats.SPREAD_BYTES, 0])
+def test_repeated_strings_equal_brute_force(spark, odd, none, spread_bytes):
     passage = made_up(50, 90)
     texts = [made_up(1, 100) + passage + made_up(2, 40), passage, made_up(3, 20) + passage[30:] + "ü", "ab " * 400, None, "", made_up(4, 10)]
     raw = [(t or "").encode() for t in texts]
@@ -170,7 +171,7 @@ def test_repeated_strings_equal_brute_force(spark, odd, none):
             gone[i:i + 400] |= counts[text[i:i + 400]] > 1
         expected[number] = (len(text), gone.sum(), bytes(b for b, g in zip(text, gone) if not g))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in repeats.remove_repeats(docs, texts=True).collect()}
+    found = {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in repeats.remove_repeats(docs, texts=True, spread_bytes=spread_bytes).collect()}
     assert found == expected
     assert repeats.remove_repeats(odd).count() == len(ODD) and repeats.remove_repeats(none).count() == 0
 

@@ -28,7 +28,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-copies: the one with the smallest id. Repeated rows stay once."""
-    gone = near_copies.find_near_copies(docs).where("not kept").select("doc_id")
+    gone = near_copies.find_near_copies(docs, similarity=0.8).where("not kept").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 

@@ -262,3 +262,11 @@ def test_colliding_surrogates_are_drawn_anew(spark):
     table = private.surrogate_table(values, "k").collect()
     assert len({r.surrogate for r in table}) == len(table) == 59 * 60 + 26 * 26
     assert not {r.surrogate for r in table} & {r.value for r in table}
+
+
+def test_pipeline_stages_drop_near_copies(spark):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    words = made_up(90, 104).split()
+    copy = [*words[:50], "other", *words[51:70], "another", *words[71:]]  # 90 of 110 runs of five words in common
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy))], "doc_id long, text string")
+    assert [r.doc_id for r in pipeline.drop_near_copies(spark, docs, "").collect()] == [1]

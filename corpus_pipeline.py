@@ -1,4 +1,4 @@
-"""From raw documents to token counts of a training corpus, in five stages.
+"""From raw documents to the token ids of a training corpus, in five stages.
 
 Each stage takes (spark, docs, folder) and returns documents with the columns it got; the last returns their
 encodings. Its result is written as Parquet and read again as the next stage's input, so a lost executor
@@ -44,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token count and digests of every document's encoding."""
-    return bpe.encode_documents(docs, bpe.definition_at())
+    """Token ids of every document, with their count, the decoded text and digests of both."""
+    return bpe.encode_documents(docs, bpe.definition_at(), ids=True)
 
 
 STAGES = [

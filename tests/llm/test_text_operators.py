@@ -264,9 +264,11 @@ def test_colliding_surrogates_are_drawn_anew(spark):
     assert not {r.surrogate for r in table} & {r.value for r in table}
 
 
-def test_pipeline_stages_drop_near_copies(spark):
+def test_pipeline_stages_drop_near_copies_and_keep_token_ids(spark, library):
     pipeline = pytest.importorskip("corpus_pipeline")
     words = made_up(90, 104).split()
     copy = [*words[:50], "other", *words[51:70], "another", *words[71:]]  # 90 of 110 runs of five words in common
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy))], "doc_id long, text string")
     assert [r.doc_id for r in pipeline.drop_near_copies(spark, docs, "").collect()] == [1]
+    ids = {r.doc_id: r.token_ids for r in pipeline.encode(spark, docs, "").collect()}
+    assert ids[1] == library.encode(" ".join(words), add_special_tokens=False).ids

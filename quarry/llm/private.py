@@ -3,6 +3,8 @@
 The same value gets the same surrogate everywhere, so references between and within documents survive.
 Different values keep different surrogates: a table of all distinct values is checked for surrogates that
 two values share or that are themselves values of the corpus, and those are drawn anew until none is left.
+Names are found after a form of address, and then wherever they or parts of them stand in the same text. Each part
+has its own surrogate, so short and full forms of a name agree. Initials and words like "van" stay.
 """
 
 from __future__ import annotations
@@ -12,17 +14,26 @@ from pyspark.sql import functions as F
 
 from quarry.llm.batches import read_documents, saved
 
-# A capitalised name of one or two words after one of these forms of address; they tell the gender.
+# Names stand after one of these forms of address; they tell the gender.
 MALE_ADDRESS, FEMALE_ADDRESS = "Mr|Herr|Señor|Monsieur|Господин", "Mrs|Ms|Frau|Señora|Madame|Госпожа"
-_NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
+_ADDRESS = rf"\b(?:{MALE_ADDRESS}|{FEMALE_ADDRESS})\.? (?:Prof\.? )?(?:Dr\.? )?"
+_PART = rf"(?!(?:{MALE_ADDRESS}|{FEMALE_ADDRESS}|Dr|Prof)[ .])(?:\p{{Lu}}['’])?(?:\p{{Lu}}\p{{Ll}}+)+(?:-(?:\p{{Lu}}\p{{Ll}}+)+)*"
+_BETWEEN = r"(?:\p{Lu}\. ?|(?:van|von|de|del|della|di|da|dos|du) (?:(?:der|den|la|las|los|le) )?)*"
+_NAME = rf"{_BETWEEN}{_PART}(?: {_BETWEEN}{_PART}){{0,4}}"
+_PHONES = [
+    r"(?<![\d(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    r"(?<![\d(])\+[1-9](?:[ .()/-]{0,2}\d){7,14}(?!\d)",  # any grouping after a country code
+    r"(?<![\d.,(+-])0\d{2,4}(?: ?[/-] ?| )\d{3,4}(?:[ -]?\d{2,5}){1,2}(?!\d)",
+    r"(?<![\d.,(+-])0\d(?:[ .]\d{2}){4}(?!\d)",
+]
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}+",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![0-9A-Za-z])",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
     "card": r"(?<![\d-])(?:\d{4}[ -]?){3}\d{4}(?![\d-])",
-    "phone": r"(?<![\d(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)",
+    "phone": "|".join(_PHONES),
     "id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "person": rf"(?<=\b(?:{MALE_ADDRESS}|{FEMALE_ADDRESS})\.? ){_NAME}(?: {_NAME})?",
+    "person": rf"(?<={_ADDRESS}){_NAME}",
 }
 ENTITY = "|".join(KINDS.values())
 # A text without any of these holds no entity.
@@ -57,16 +68,17 @@ def _same_form(value: Column, seed: Column, letters: str = "abcdefghijklmnopqrst
 
 
 def _person(value: Column, gender: Column, seed: Column, attempt: Column) -> Column:
-    """A given name of the same gender (where there is one) and a made-up family name, in the same script.
+    """A given name of the same gender for a part that has one, else a made-up family name, in the same script.
 
-    Family names get a syllable longer with each attempt, so that there are enough for any number of people.
+    Names get longer with each attempt, so that there are enough for any number of people.
     """
     def named(script: str) -> Column:
         syllables = _texts(FAMILY_SYLLABLES[script])
         family = F.initcap(F.array_join(F.transform(F.sequence(F.lit(0), attempt + 2), lambda i: _pick(syllables, seed, i)), ""))
+        more = F.transform(F.filter(F.sequence(F.lit(0), attempt * 2), lambda i: i > 0), lambda i: _pick(syllables, seed, i))
         given = F.when(gender == "male", _pick(_texts(GIVEN_NAMES[script, "male"]), seed, F.lit("given"))) \
             .otherwise(_pick(_texts(GIVEN_NAMES[script, "female"]), seed, F.lit("given")))
-        return F.when(value.contains(" "), F.concat_ws(" ", given, family)).otherwise(family)
+        return F.when(gender.isNotNull(), F.concat(given, F.array_join(more, ""))).otherwise(family)
     return F.when(value.rlike(r"\p{IsCyrillic}"), named("cyrillic")).otherwise(named("latin"))
 
 
@@ -121,6 +133,21 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
                   .select("value", "gender", "kind", "attempt", "surrogate"))
 
 
+def _name_parts(text: Column) -> Column:
+    """``value`` and ``gender`` (NULL for family names) of each part of the names after a form of address."""
+    def parts(addressed: Column) -> Column:
+        words = F.filter(F.split(F.regexp_replace(addressed, f"^{_ADDRESS}", ""), "[ .]"), lambda w: w.rlike(r"^\p{Lu}.*\p{Ll}"))
+        gender = F.when(addressed.rlike(rf"^(?:{FEMALE_ADDRESS})[ .]"), "female").otherwise("male")
+        return F.transform(words, lambda w, i: F.struct(w.alias("value"), F.when(i < F.size(words) - 1, gender).alias("gender")))
+    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_ADDRESS + _NAME), F.lit(0)), parts))
+
+
+def _entity_with(names: Column) -> Column:
+    """The pattern of all entities and of the given names (separated by "|") in any sequence."""
+    start, end = r"(?<![\p{L}\p{N}])(?:", r")(?![\p{L}\p{N}])"
+    return F.when(names != "", F.concat(F.lit(f"{ENTITY}|{start}"), names, F.lit(f"{end}(?: (?:"), names, F.lit(f"{end})*"))).otherwise(F.lit(ENTITY))
+
+
 def replace_private(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the private data of every whole text replaced, and ``n_entities``, the number of places.
 
@@ -129,26 +156,31 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
     guessed values.
     """
     text = F.col("text")
-    found = docs.drop("n_entities").withColumn("_found", F.when(text.rlike(_HINT), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))))
+    named = docs.drop("n_entities").withColumn("_parts", F.when(text.rlike(_ADDRESS), _name_parts(text)))
+    named = named.withColumn("_names", F.coalesce(F.array_join(F.array_distinct("_parts.value"), "|"), F.lit("")))
+    entity = _entity_with(F.col("_names"))
+    found = named.withColumn("_found", F.when(text.rlike(_HINT), F.regexp_extract_all(text, entity, F.lit(0))))
     places = F.coalesce(F.size("_found"), F.lit(0))
     places = F.when(places > 0, places).otherwise(0)
     clean = found.where(places == 0).select(*docs.drop("n_entities").columns, F.lit(0).alias("n_entities"))
     holding = found.where(places > 0).withColumn("_text_key", F.xxhash64("text"))
 
     # Rows of one text share its key, so copies are looked up once; a key shared by two texts merges their tables, which is harmless.
-    female = F.regexp_extract_all(text, F.lit(rf"(?<=\b(?:{FEMALE_ADDRESS})\.? ){_NAME}(?: {_NAME})?"), F.lit(0))
-    held = (holding.select("_text_key", F.array_distinct("_found").alias("_found"), female.alias("_female"))
-            .select("_text_key", "_female", F.explode("_found").alias("value"))
-            .select("_text_key", "value", F.when(F.array_contains("_female", F.col("value")), "female").otherwise("male").alias("gender")).distinct())
-    held = saved(held, "private-values")
+    others = F.filter("_found", lambda v: v.rlike("[0-9@]") | ~v.rlike(r"\p{Lu}.*\p{Ll}"))
+    others = F.transform(others, lambda v: F.struct(v.alias("value"), F.lit(None).cast("string").alias("gender")))
+    values = F.array_distinct(F.when(F.col("_parts").isNull(), others).otherwise(F.concat("_parts", others)))
+    held = saved(holding.select("_text_key", F.explode(values).alias("held")).select("_text_key", "held.value", "held.gender").distinct(), "private-values")
     table = surrogate_table(held, key)
     maps = (held.select("_text_key", "value").distinct().join(table, "value").groupBy("_text_key")
             .agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_surrogates")))
 
-    between = F.split(text, ENTITY, -1)
-    joined = F.transform(between, lambda part, i: F.when(i == 0, part).otherwise(
-        F.concat(F.element_at("_surrogates", F.get("_found", i - 1)), part)))
-    replaced = holding.join(maps, "_text_key").withColumn("n_entities", F.size("_found")).withColumn("text", F.array_join(joined, ""))
+    def replacement(value: Column) -> Column:  # names part by part
+        pieces = F.split(value, r"(?<=[ .])|(?=[ .])")
+        return F.coalesce(F.element_at("_surrogates", value), F.array_join(F.transform(pieces, lambda p: F.coalesce(F.element_at("_surrogates", p), p)), ""))
+
+    between = F.split(text, entity, -1)
+    joined = F.transform(between, lambda part, i: F.when(i == 0, part).otherwise(F.concat(replacement(F.get("_found", i - 1)), part)))
+    replaced = holding.join(maps, "_text_key", "left").withColumn("_surrogates", F.coalesce("_surrogates", F.create_map().cast("map<string,string>"))).withColumn("n_entities", F.size("_found")).withColumn("text", F.array_join(joined, ""))
     return clean.unionByName(replaced.select(*clean.columns))
 
 

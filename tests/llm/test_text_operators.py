@@ -246,6 +246,19 @@ def test_surrogates(spark, odd, none):
     assert private.replace_private(odd, "k").count() == len(ODD) and private.replace_private(none, "k").count() == 0
 
 
+def test_phone_groupings_and_names_that_recur(spark):
+    # The names and numbers are made up.
+    texts = ["Call +1 415 555 2671 or +49 30 1234567 or 030 1234567 or 415 555 2671.", "Mr John Smith came. John Smith paid. Mr Smith left.",
+             "Mr Juan Carlos García and Mrs Smith"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in private.replace_private(docs, "k").collect()}
+    assert [rows[i].n_entities for i in range(3)] == [4, 3, 2]
+    assert not any(number in rows[0].text for number in ("555 2671", "1234567"))
+    words = rows[1].text.replace(".", "").split()
+    assert words[1:3] == words[4:6] and words[8] == words[2] == rows[2].text.split()[-1]
+    assert not set("John Smith Juan Carlos García".split()) & set(words + rows[2].text.split())
+
+
 def test_more_names_and_mailboxes_than_short_surrogates(spark):
     # The names and addresses are made up: more of them than three syllables or one letter can tell apart.
     letters = "abcdefghijklmnopqrstuvwxyz"

@@ -23,12 +23,15 @@ BLOCK = 4096  # vectors or queries that meet in one task at a time
 SCALE = 256
 
 
-def scaled(vectors: DataFrame, key: str = "vec_id", column: str = "embedding") -> DataFrame:
-    """``id`` and ``v``: components times 256 rounded down; vectors NULL or with NULL or non-finite components are left out."""
+def scaled(vectors: DataFrame, key: str = "vec_id", column: str = "embedding", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``id`` and ``v``: components times 256 rounded down; vectors NULL or with NULL or non-finite components are left out.
+
+    Columns named in ``keep`` stay as they are.
+    """
     x = F.col(column)
     usable = F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c.cast("double")) < float("inf")))
     return (vectors.where(x.isNotNull()).where(usable)
-            .select(F.col(key).alias("id"), F.transform(x, lambda c: F.floor(c.cast("double") * SCALE).cast("long")).alias("v")))
+            .select(F.col(key).alias("id"), F.transform(x, lambda c: F.floor(c.cast("double") * SCALE).cast("long")).alias("v"), *keep))
 
 
 def _matrix(rows: pd.Series, width: int) -> np.ndarray:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +25,17 @@ def saved(frame: DataFrame, job: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The batch in parts with about ``size`` bytes in a text column, one row at least."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    ends, start = np.cumsum(lengths, dtype=np.int64), 0
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def add_columns(frame: DataFrame, fields: str, start: Callable[[], Callable[[dict[str, list]], dict[str, object]]],
                 reads: tuple[str, ...] = ("text",), drops: tuple[str, ...] = ()) -> DataFrame:
     """``frame`` with columns computed batch by batch in Python; no shuffle, rows and other columns untouched.

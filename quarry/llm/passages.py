@@ -21,6 +21,7 @@ from quarry.llm.batches import _BASE, _BASE_INVERSE, _powers, mix, read_document
 
 WINDOW = 50
 PART = 16
+RUN = 16  # windows that are searched one after the other
 SHARD_WORDS = 200_000  # stretches of whole keys are indexed together up to about this size
 SPREAD_WORDS = 1_000_000  # keys with more words in their stretches are dealt anew, by single windows
 
@@ -101,15 +102,21 @@ def _suffix_order(symbols: np.ndarray) -> np.ndarray:
 def earlier_windows(texts: list[np.ndarray], owners: np.ndarray, words: int, window: int = WINDOW) -> list[np.ndarray]:
     """Per text: whether the window from each start also lies in a text of an earlier owner.
 
-    All texts are searched at once, each from its first window on. A window is read from its last word
-    backwards. If the match is lost at some word, every window that holds the part from there on fails as well.
+    All texts are searched at once, in runs of ``RUN`` windows, and many windows of a run at a time: the words from
+    the first window's start to the last one's end are read backwards, and if they match as a whole, so do all
+    windows among them. If not, half as many are tried. When a single window is lost at some word, every window that
+    holds the part from there on fails as well.
     """
     index = FmIndex(texts, owners, words)
     symbols, begin = np.concatenate(texts), np.cumsum([0] + [len(t) for t in texts])
-    found = np.zeros(len(symbols), bool)
-    text = np.flatnonzero(np.diff(begin) >= window)
-    start, rows = begin[text].copy(), len(symbols) + len(texts)
-    at = start + window
+    edge = np.zeros(len(symbols) + 1, np.int64)  # 1 at the first of some found windows, -1 after the last
+    windows = np.maximum(np.diff(begin) - window + 1, 0)
+    runs = -(-windows // RUN)
+    text, rows = np.repeat(np.arange(len(texts)), runs), len(symbols) + len(texts)
+    start = begin[text] + RUN * (np.arange(len(text)) - np.repeat(np.cumsum(runs) - runs, runs))
+    end = np.minimum(start + RUN + window - 1, begin[text + 1])
+    many = end - start - window + 1
+    at = end
     low, high = np.zeros(len(text), np.int64), np.full(len(text), rows)
     while len(text):
         at = at - 1
@@ -117,13 +124,17 @@ def earlier_windows(texts: list[np.ndarray], owners: np.ndarray, words: int, win
         some = low < high
         some[some] = index.earliest_in(low[some], high[some]) < owners[text[some]]
         done = some & (at == start)
-        found[start[done]] = True
+        edge[start[done]] += 1
+        edge[start[done] + many[done]] -= 1
         fresh = done | ~some
-        start[fresh] = at[fresh] + 1
-        at[fresh] = start[fresh] + window
+        start = np.where(done, start + many, np.where(~some & (many == 1), at + 1, start))
+        many = np.where(done, many * 2, np.where(some, many, np.maximum(many // 2, 1)))
+        many[fresh] = np.minimum(many, end - start - window + 1)[fresh]
+        at[fresh] = (start + many + window - 1)[fresh]
         low[fresh], high[fresh] = 0, rows
-        stay = at <= begin[text + 1]
-        text, start, at, low, high = text[stay], start[stay], at[stay], low[stay], high[stay]
+        stay = start + window <= end
+        text, start, end, many, at, low, high = (a[stay] for a in (text, start, end, many, at, low, high))
+    found = np.cumsum(edge[:-1]) > 0
     return [found[a:b] for a, b in zip(begin, begin[1:])]
 
 
@@ -266,20 +277,25 @@ def remove_passages(docs: DataFrame, window: int = WINDOW, texts: bool = False,
     # The place that stands for a stretch is its first: the smallest document, then version and start.
     kinds = saved(found.groupBy("key", "content").agg(F.min(F.struct("doc_id", "version", "first", "last")).alias("one"), F.max("doc_id").alias("to")), "word-stretch-kinds")
     size = F.sum(F.col("one.last") - F.col("one.first") + window)
-    keys = saved(kinds.groupBy("key").agg(F.min("one.doc_id").alias("from"), F.max("to").alias("to"), size.alias("size")).where("from < to"), "shared-keys")
+    keys = saved(kinds.groupBy("key").agg(F.min("one.doc_id").alias("from"), F.max("to").alias("to"), size.alias("size"), F.count("one").alias("kinds"))
+                 .where("from < to"), "shared-keys")
+    # The only stretch of its key is all that its windows can match: it needs no search.
+    searched = (F.col("kinds") > 1) & (F.col("size") <= spread_words)
+    spread = (F.col("kinds") > 1) & (F.col("size") > spread_words)
 
     def cut_out(keys: DataFrame) -> DataFrame:
         wanted = (kinds.join(keys.select("key"), "key").select("key", "content", "one.*").groupBy("doc_id", "version")
                   .agg(F.collect_list(F.struct("key", "content", "first", "last")).alias("wanted")))
         return _cut_out(known.join(wanted, ["doc_id", "version"]), window)
 
-    spans = saved(_searched(cut_out(keys.where(F.col("size") <= spread_words)), window), "earlier-windows")
-    firsts = kinds.join(spans, ["key", "content"]).select("key", "content", F.col("one.doc_id").alias("holder"), "spans")
+    spans = saved(_searched(cut_out(keys.where(searched)), window), "earlier-windows")
+    firsts = (kinds.join(keys.where(~spread).select("key"), "key").join(spans, ["key", "content"], "left")
+              .select("key", "content", F.col("one.doc_id").alias("holder"), F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType)).alias("spans")))
     marks = (found.join(firsts, ["key", "content"])
              .select("doc_id", "version", F.when(F.col("doc_id") > F.col("holder"), F.array(F.struct(F.col("first").alias("a"), F.col("last").alias("b"))))
                      .otherwise(F.transform("spans", lambda s: F.struct((F.col("first") + s["a"]).alias("a"), (F.col("first") + s["b"]).alias("b")))).alias("spans"))
              .where(F.size("spans") > 0))
-    large = keys.where(F.col("size") > spread_words).select("key")
+    large = keys.where(spread).select("key")
     if not large.isEmpty():
         windows = saved(_windows_alone(known, found.join(large, "key"), window), "single-windows")
         least = saved(windows.groupBy("hash").agg(F.min("doc_id").alias("from"), F.max("doc_id").alias("to")).where("from < to"), "shared-windows")

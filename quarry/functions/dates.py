@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 # US-style build times: month/day/year without leading zeros, seconds optional.
 US_DATETIME_PATTERNS = ("M/d/yyyy H:mm:ss", "M/d/yyyy H:mm")
+# The parser takes leading zeros as well, so this form is checked beforehand.
+US_DATETIME_FORM = r"^[1-9]\d?/[1-9]\d?/\d{4} (0|[1-9]\d?):\d\d(:\d\d)?$"
 # Incident report times: zero-padded 12-hour clock with AM/PM.
 REPORT_DATETIME_PATTERN = "MM/dd/yyyy hh:mm:ss a"
 
@@ -47,3 +49,13 @@ def in_month(ts: Column, month: str) -> Column:
     """True when the calendar date of ``ts`` falls in ``month``; a range the scan can prune on."""
     start, end = month_bounds(month)
     return (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
+
+
+def month_number(ts: Column) -> Column:
+    """Calendar months since year 0, so that neighbouring months differ by one."""
+    return F.year(ts) * 12 + F.month(ts) - 1
+
+
+def month_key(number: Column) -> Column:
+    """The yyyyMM integer of a month number."""
+    return (F.floor(number / 12) * 100 + number % 12 + 1).cast("int")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field and the comma after it: enclosed with doubled inner quotes, or anything up to the next comma.
-CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# A comma and the field after it. Quoted parts may stand anywhere in a field and hold commas; a doubled quote ends one
+# part and begins the next. A part that is never closed reaches to the end of the line.
+CSV_FIELD = r',((?:[^,"]++|"[^"]*+(?:"|$))*+)'
 
 NUL = "\u0000"
 CTRL_A = "\u0001"
@@ -33,7 +34,7 @@ def unquote(field: Column) -> Column:
 
 def split_quoted_csv(line: Column) -> Column:
     """Fields of one CSV line, read from left to right and unquoted."""
-    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_FIELD), F.lit(1)), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), F.lit(1)), unquote)
 
 
 def na_to_null(field: Column, token: str = "NA") -> Column:

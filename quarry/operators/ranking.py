@@ -134,6 +134,22 @@ def rank_by_value(df: DataFrame, group: Sequence[str], value: str, name: str) ->
     return with_value_ranks(df, ranks, [*group, value], name)
 
 
+def exact_median(df: DataFrame, group: Sequence[str], value: str, rows: str, median: str) -> DataFrame:
+    """Number of non-NULL values per group as ``rows`` and their exact ``median`` (the mean of the two middle ones if even).
+
+    Rows are counted per distinct value first and only the counts are ordered, so no group has to fit in one task.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_rows"))
+    whole = Window.partitionBy(*group)
+    placed = counts.select("*", F.sum("_rows").over(whole.orderBy(value)).alias("_last"), F.sum("_rows").over(whole).alias("_all"))
+
+    def value_at(place: Column) -> Column:
+        return F.sum(F.when((F.col("_last") >= place) & (F.col("_last") - F.col("_rows") < place), F.col(value)))
+
+    middle = (value_at(F.floor((F.col("_all") + 1) / 2)) + value_at(F.floor(F.col("_all") / 2) + 1)) / 2
+    return placed.groupBy(*group).agg(F.max("_all").alias(rows), middle.alias(median))
+
+
 def top_k(df: DataFrame, order: Sequence[str | Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``; planned as a partial top-k per task, not a full sort."""
     return df.orderBy(*_cols(order)).limit(k)

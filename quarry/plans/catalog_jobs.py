@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators.catalog import (change_column, describe_columns, insert_values,
+from quarry.operators.catalog import (change_column, create_database, describe_columns, insert_values,
                                       quote, run_database, save_table, table_over)
-from quarry.session import run_folder
+from quarry.session import run_folder, unique_name
 from quarry.sources.tables import RETAIL_TABLES, load, table_path
 
 CATALOG_DESCRIBE_SQL = """
@@ -19,8 +19,12 @@ WHERE table_name IN ('categories', 'products', 'retail_customers', 'retail_order
 
 
 def register_retail_tables(spark: SparkSession, root: str) -> str:
-    """Register the five retail tables of ``root`` in a database of this run; columns and types come from the files."""
-    database = run_database(spark, run_folder(spark, "retail_catalog"), "retail")
+    """Register the five retail tables of ``root``; columns and types come from the files.
+
+    The database is named ``retail``. Where the catalog has one already, it stays as it is and a number is added.
+    """
+    name = unique_name("retail") if spark.catalog.databaseExists("retail") else "retail"
+    database = create_database(spark, name, f"{run_folder(spark, 'retail_catalog')}/warehouse")
     for name in RETAIL_TABLES:
         path = table_path(root, name)
         table_over(spark, f"{database}.{name}", path, "parquet", schema=spark.read.parquet(path).schema)

@@ -28,7 +28,7 @@ CRIME_COLUMNS = (
 
 
 _FIELDS_SQL = """
-WITH raw AS (SELECT value, regexp_extract_all(value, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS q FROM crime_lines),
+WITH raw AS (SELECT value, regexp_extract_all(',' || value, ',((?:[^,"]|"[^"]*(?:"|$))*)', 1) AS q FROM crime_lines),
      f AS (SELECT value, list_transform(q, lambda x: CASE WHEN x = '' THEN NULL
                   WHEN length(x) >= 2 AND x LIKE '"%"' THEN replace(substr(x, 2, length(x) - 2), '""', '"')
                   ELSE x END) AS f FROM raw)

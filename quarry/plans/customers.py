@@ -7,13 +7,14 @@ namesakes stay separate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import month_key, month_number
 from quarry.functions.money import to_money
 from quarry.functions.text import collapse_spaces, title_case
 from quarry.operators.relational import outer_join_in_parts
-from quarry.plans.common import clean_orders, item_totals
+from quarry.plans.common import clean_orders, is_finished, item_totals
 from quarry.session import run_folder
 from quarry.sinks.files import AVRO, write_delimited
 from quarry.sources import paths
@@ -289,3 +290,64 @@ def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFra
 def run_customers_without_orders(spark: SparkSession, root: str) -> DataFrame:
     """Customers who never ordered."""
     return customers_without_orders(*load_many(spark, root, "retail_customers", "retail_orders"))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT order_customer_id AS c, year(order_date) * 12 + month(order_date) - 1 AS m FROM retail_orders
+           WHERE order_customer_id IS NOT NULL AND order_date IS NOT NULL),
+     f AS (SELECT c, MIN(m) AS first FROM a GROUP BY c),
+     s AS (SELECT first, COUNT(*) AS cohort_size FROM f GROUP BY first)
+SELECT CAST(first // 12 * 100 + first % 12 + 1 AS INTEGER) AS cohort_month, CAST(m - first AS INTEGER) AS months_later,
+       COUNT(*) AS active_customers, cohort_size, COUNT(*) / cohort_size AS retention
+FROM a JOIN f USING (c) JOIN s USING (first) GROUP BY first, m, cohort_size
+"""
+
+
+def customer_cohort_retention(orders: DataFrame) -> DataFrame:
+    """Share of the customers of each first-order month who order again in every later month.
+
+    Orders are folded to one row per customer and month first, so a customer's rows are bounded by the calendar.
+    Orders without a customer or date are left out.
+    """
+    active = orders.select("order_customer_id", month_number("order_date").alias("month")).dropna().distinct()
+    cohort = F.min("month").over(Window.partitionBy("order_customer_id")).alias("cohort")
+    counts = active.select("month", cohort).groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active_customers"))
+    # All customers of a cohort are active in its own month.
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("active_customers"))).over(Window.partitionBy("cohort"))
+    return (counts.withColumn("cohort_size", size)
+            .select(month_key(F.col("cohort")).alias("cohort_month"), (F.col("month") - F.col("cohort")).alias("months_later"),
+                    "active_customers", "cohort_size", (F.col("active_customers") / F.col("cohort_size")).alias("retention")))
+
+
+def run_customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers come back, by month of first order."""
+    return customer_cohort_retention(load(spark, root, "retail_orders"))
+
+
+CUSTOMER_PURCHASE_SUMMARY_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders WHERE order_status IN ('COMPLETE', 'CLOSED')),
+     t AS (SELECT order_item_order_id AS order_id, SUM(CAST(order_item_subtotal AS DECIMAL(18,2))) AS total
+           FROM (SELECT DISTINCT * FROM order_items) GROUP BY 1)
+SELECT customer_id, CAST(MIN(order_date) AS DATE) AS first_order, CAST(MAX(order_date) AS DATE) AS last_order,
+       COUNT(o.order_id) AS order_count, CAST(SUM(total) AS DOUBLE) AS revenue
+FROM retail_customers LEFT JOIN o ON order_customer_id = customer_id LEFT JOIN t ON t.order_id = o.order_id GROUP BY 1
+"""
+
+
+def customer_purchase_summary(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """First and last purchase, number of finished orders and revenue of every customer.
+
+    Orders and items are summed per customer before they meet the customers.
+    """
+    finished = (orders.where(is_finished(F.col("order_status"))).dropDuplicates(["order_id"])
+                .select("order_id", "order_customer_id", F.to_date("order_date").alias("day")))
+    bought = (finished.join(item_totals(items), "order_id", "left").groupBy("order_customer_id")
+              .agg(F.min("day").alias("first_order"), F.max("day").alias("last_order"), F.count(F.lit(1)).alias("order_count"),
+                   to_money(F.sum("total_cents")).alias("revenue")))
+    return (customers.join(bought, F.col("customer_id") == F.col("order_customer_id"), "left")
+            .select("customer_id", "first_order", "last_order", F.coalesce("order_count", F.lit(0)).alias("order_count"), "revenue"))
+
+
+def run_customer_purchase_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One line per customer on what they bought."""
+    return customer_purchase_summary(*load_many(spark, root, "retail_customers", "retail_orders", "order_items"))

@@ -206,7 +206,7 @@ def _share_by_window(finished: DataFrame, lines: DataFrame, threshold: float) ->
     ranked = Window.partitionBy("order_id").orderBy(F.col("amount").desc_nulls_last())
     joined = (lines.join(finished, "order_id")
               .withColumn("order_revenue", to_money(F.sum("amount").over(whole)))
-              .withColumn("avg_revenue", to_money(F.avg("amount").over(whole)))
+              .withColumn("avg_revenue", to_money(F.try_divide(F.sum("amount").over(whole), F.count("amount").over(whole))))
               .withColumn("rank_revenue", F.rank().over(ranked).cast("int")))
     return _share_columns(joined.where(F.col("order_revenue") >= F.lit(threshold)))
 
@@ -216,7 +216,7 @@ def _share_spread(finished: DataFrame, lines: DataFrame, hot: DataFrame, thresho
     heads = F.broadcast(finished.join(keys, "order_id", "left_semi"))
     joined = lines.join(heads, "order_id")
     totals = joined.groupBy("order_id").agg(to_money(F.sum("amount")).alias("order_revenue"),
-                                            to_money(F.avg("amount")).alias("avg_revenue"))
+                                            to_money(F.try_divide(F.sum("amount"), F.count("amount"))).alias("avg_revenue"))
     kept = joined.join(F.broadcast(totals), "order_id").where(F.col("order_revenue") >= F.lit(threshold))
     ranked = rank_within_spread(kept, ["order_id"], [F.col("amount").desc_nulls_last()], ["amount"],
                                 ["order_item_id"], "rank_revenue")

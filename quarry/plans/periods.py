@@ -74,9 +74,9 @@ ORDERS_AS_JSON_LINES_SQL = """
 WITH o AS (SELECT DISTINCT * FROM retail_orders)
 SELECT order_id,
        CAST(CASE WHEN order_status IS NULL
-                 THEN json_object('order_id', order_id, 'order_date', strftime(order_date, '%Y-%m-%dT%H:%M:%S.%g'),
+                 THEN json_object('order_id', order_id, 'order_date', strftime(order_date, '%Y-%m-%dT%H:%M:%S.%f'),
                                   'order_customer_id', order_customer_id)
-                 ELSE json_object('order_id', order_id, 'order_date', strftime(order_date, '%Y-%m-%dT%H:%M:%S.%g'),
+                 ELSE json_object('order_id', order_id, 'order_date', strftime(order_date, '%Y-%m-%dT%H:%M:%S.%f'),
                                   'order_customer_id', order_customer_id, 'order_status', order_status)
             END AS VARCHAR) AS json
 FROM o
@@ -86,7 +86,8 @@ FROM o
 def orders_as_json_lines(orders: DataFrame) -> DataFrame:
     """Each distinct order as one JSON object string (NULL status omitted)."""
     clean = clean_orders(orders)
-    body = F.to_json(F.struct("order_id", "order_date", "order_customer_id", "order_status"))
+    body = F.to_json(F.struct("order_id", "order_date", "order_customer_id", "order_status"),
+                     {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
     return clean.select("order_id", body.alias("json"))
 
 

@@ -11,9 +11,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.money import money_sum, to_money
+from quarry.functions.dates import month_key, month_number
+from quarry.functions.money import cents, money_sum, to_money
 from quarry.functions.udfs import per_group
 from quarry.operators.ranking import dense_top_n, numbered_top_k, rank_by_value, with_value_ranks
+from quarry.plans.common import clean_items, is_finished
 from quarry.session import run_folder
 from quarry.sinks.files import write_delimited
 from quarry.sources.tables import load, load_many
@@ -161,3 +163,39 @@ def run_top_products_per_category_pandas(spark: SparkSession, root: str, n: int
     best = per_group(prices, ["product_category_id"], top_n, schema)
     return with_value_ranks(products, best, keys, "price_rank").select(
         "product_id", "product_category_id", "product_name", "product_price", "price_rank")
+
+
+CATEGORY_REVENUE_TREND_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders WHERE order_status IN ('COMPLETE', 'CLOSED')),
+     i AS (SELECT DISTINCT * FROM order_items),
+     m AS (SELECT c.category_id, year(o.order_date) * 12 + month(o.order_date) - 1 AS number, c.category_department_id AS department_id,
+                  c.category_name, SUM(CAST(i.order_item_subtotal AS DECIMAL(18,2))) AS revenue
+           FROM i JOIN o ON o.order_id = i.order_item_order_id JOIN products p ON p.product_id = i.order_item_product_id
+           JOIN categories c ON c.category_id = p.product_category_id GROUP BY ALL)
+SELECT m.category_id, CAST(m.number // 12 * 100 + m.number % 12 + 1 AS INTEGER) AS month_key, m.department_id, m.category_name,
+       CAST(m.revenue AS DOUBLE) AS revenue, CAST(m.revenue - b.revenue AS DOUBLE) AS revenue_change
+FROM m LEFT JOIN m b ON b.category_id = m.category_id AND b.number = m.number - 1
+"""
+
+
+def category_revenue_trend(orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Revenue of finished orders per category and calendar month, and its change from the month before.
+
+    The change looks back one month by the calendar, not one row, and is NULL where that month has no sale.
+    """
+    finished = (orders.where(is_finished(F.col("order_status"))).dropDuplicates(["order_id"])
+                .select("order_id", month_number("order_date").alias("month")))
+    sold = clean_items(items).select(F.col("order_item_order_id").alias("order_id"), F.col("order_item_product_id").alias("product_id"),
+                                     cents("order_item_subtotal").alias("amount"))
+    per_product = sold.join(finished, "order_id").groupBy("product_id", "month").agg(F.sum("amount").alias("amount"))
+    of_category = (products.join(categories, F.col("product_category_id") == F.col("category_id"))
+                   .select("product_id", "category_id", F.col("category_department_id").alias("department_id"), "category_name"))
+    monthly = per_product.join(of_category, "product_id").groupBy("category_id", "month", "department_id", "category_name").agg(F.sum("amount").alias("revenue"))
+    month_before = Window.partitionBy("category_id").orderBy("month").rangeBetween(-1, -1)
+    return monthly.select("category_id", month_key(F.col("month")).alias("month_key"), "department_id", "category_name", to_money(F.col("revenue")).alias("revenue"),
+                          to_money(F.col("revenue") - F.first("revenue").over(month_before)).alias("revenue_change"))
+
+
+def run_category_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue of every category with its change from the month before."""
+    return category_revenue_trend(*load_many(spark, root, "retail_orders", "order_items", "products", "categories"))

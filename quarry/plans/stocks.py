@@ -135,3 +135,28 @@ def stock_prices_long(prices: DataFrame) -> DataFrame:
 def run_stock_prices_long(spark: SparkSession, root: str) -> DataFrame:
     """Distinct daily prices unpivoted to one row per price kind."""
     return stock_prices_long(load(spark, root, "stock_prices"))
+
+
+STOCK_MONTHLY_BARS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM stock_prices)
+SELECT stockticker, substr(transactiondate, 1, 6) AS month, arg_min(openprice, transactiondate) AS openprice,
+       MAX(highprice) AS highprice, MIN(lowprice) AS lowprice, arg_max(closeprice, transactiondate) AS closeprice,
+       CAST(SUM(volume) AS BIGINT) AS volume, COUNT(*) AS trading_days
+FROM d GROUP BY 1, 2
+"""
+
+
+def stock_monthly_bars(prices: DataFrame) -> DataFrame:
+    """One bar per ticker and month: first open, highest high, lowest low, last close, volume and trading days.
+
+    The first and last day are found by date within the aggregation, so its partial results can be merged in any order.
+    """
+    return distinct_prices(prices).groupBy("stockticker", F.substring("transactiondate", 1, 6).alias("month")).agg(
+        F.min_by("openprice", "transactiondate").alias("openprice"), F.max("highprice").alias("highprice"),
+        F.min("lowprice").alias("lowprice"), F.max_by("closeprice", "transactiondate").alias("closeprice"),
+        F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("trading_days"))
+
+
+def run_stock_monthly_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Daily prices condensed to monthly bars."""
+    return stock_monthly_bars(load(spark, root, "stock_prices"))

@@ -9,11 +9,14 @@ Exports bind file fields to table columns by position.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import uuid
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +25,11 @@ from pyspark.sql import types as T
 from quarry.functions.dates import month_bounds
 from quarry.functions.text import replace_line_breaks, split_fields
 from quarry.operators.catalog import create_database, quote
+from quarry.sinks import versions
 from quarry.sinks.files import AVRO, delimited_line, render, write_delimited, write_quoted_csv
 from quarry.sources import paths
 from quarry.sources.files import read_quoted_csv
-from quarry.session import ensure_replaceable, mark_created
-from quarry.sources.database import Database, range_predicates, split_points
+from quarry.sources.database import Database, range_predicates, split_points, sql_literal
 
 IMPORT_FORMATS = ("text", "avro", "parquet", "sequencefile")
 DEFAULT_READERS = 4
@@ -69,9 +72,10 @@ class Landing:
 
 def split_predicates(spark: SparkSession, db: Database, source_sql: str, column: str, readers: int,
                      bounds: tuple | None = None, where: str | None = None,
-                     allow_text_split: bool = False) -> list[str]:
+                     allow_text_split: bool = False, even_rows: bool = False) -> list[str]:
     """Disjoint range predicates on ``column`` for ``readers`` parallel readers.
 
+    The ranges are equally wide, or with ``even_rows`` hold about equally many rows. Text columns are always split by rows.
     With explicit ``bounds`` only rows inside them (inclusive) are covered;
     otherwise the bounds come from the data and a NULL range is added, so
     every row is read exactly once.
@@ -85,8 +89,10 @@ def split_predicates(spark: SparkSession, db: Database, source_sql: str, column:
     if isinstance(lo, str) or isinstance(hi, str):
         if not allow_text_split:
             raise TextSplitRefused(f"splitting on text column {column} needs allow_text_split=True")
-        points = db.value_points(spark, source_sql, column, readers, where)
-        points = [p for p in points if lo < p <= hi] if explicit else points
+        even_rows = True
+    if even_rows:
+        within = f"{column} >= {db.literal(lo)} AND {column} <= {db.literal(hi)}" if explicit else None
+        points = db.row_points(spark, source_sql, column, readers, " AND ".join(f"({c})" for c in (where, within) if c) or None)
     else:
         points = split_points(lo, hi, readers)
     return range_predicates(column, points, (lo, hi) if explicit else None, db.literal)
@@ -100,21 +106,26 @@ def key_predicates(spark: SparkSession, db: Database, table: str, readers: int,
     return split_predicates(spark, db, db.qualified(table), key, readers, where=where, allow_text_split=True)
 
 
-def _check_target(spark: SparkSession, path: str, replace: bool, append: bool) -> str:
-    """Write mode for a landing folder; checked before anything is read.
+def _check_target(spark: SparkSession, path: str, replace: bool = False, append: bool = False) -> None:
+    """Refuse an existing target, before anything is read, unless it is to be replaced or added to."""
+    if paths.exists(spark, path) and not (replace or append):
+        raise TargetExists(f"{path} exists; pass replace=True or append=True")
+
 
-    Replacing is allowed only for a folder this run created (the library
-    never deletes data it did not write itself in the same run).
+@contextmanager
+def _target(spark: SparkSession, landing: Landing, replace: bool, append: bool = False) -> Iterator[tuple[Landing, str]]:
+    """Where an import writes and in which mode.
+
+    A replaced target keeps its files: the new copy is written beside them, and once it is complete readers
+    (``read_landed``) are switched to it, also in later sessions. A failed import leaves the old copy in use.
     """
-    if paths.exists(spark, path):
-        if replace:
-            ensure_replaceable(spark, path)
-            return "overwrite"
-        if append:
-            return "append"
-        raise TargetExists(f"{path} exists; pass replace=True or append=True")
-    mark_created(spark, path)
-    return "append" if append else "errorifexists"
+    _check_target(spark, landing.path, replace, append)
+    if not replace:
+        yield dataclasses.replace(landing, path=versions.located(spark, landing.path)), "append" if append else "errorifexists"
+        return
+    basis, folder = versions.current(spark, landing.path), versions.new_folder(landing.path)
+    yield dataclasses.replace(landing, path=folder), "errorifexists"
+    versions.publish(spark, landing.path, basis, {versions.WHOLE: folder})
 
 
 def land(df: DataFrame, landing: Landing, mode: str, key: str | None = None) -> None:
@@ -130,7 +141,7 @@ def land(df: DataFrame, landing: Landing, mode: str, key: str | None = None) ->
         fmt = AVRO if landing.fmt == "avro" else "parquet"
         df.write.mode(mode).format(fmt).option("compression", codec).save(landing.path)
     elif landing.fmt == "sequencefile":
-        if mode == "append" or mode == "overwrite":
+        if mode == "append":
             raise ValueError("sequence files are written to a new folder only")
         line = delimited_line(df, df.columns, landing.sep, landing.null_text, landing.null_other)
         key_col = F.col(key or df.columns[0]).cast("long")
@@ -146,19 +157,20 @@ def land(df: DataFrame, landing: Landing, mode: str, key: str | None = None) ->
 
 def read_landed(spark: SparkSession, landing: Landing, schema: T.StructType | None = None) -> DataFrame:
     """Read a landing back: typed for Avro and Parquet, as text lines (``value``) otherwise."""
+    path = versions.located(spark, landing.path)
     if landing.fmt in ("avro", "parquet"):
-        return spark.read.format(AVRO if landing.fmt == "avro" else "parquet").load(landing.path)
+        return spark.read.format(AVRO if landing.fmt == "avro" else "parquet").load(path)
     if landing.fmt == "sequencefile":
-        rdd = spark.sparkContext.sequenceFile(landing.path, "org.apache.hadoop.io.LongWritable",
+        rdd = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.LongWritable",
                                               "org.apache.hadoop.io.Text")
         return spark.createDataFrame(rdd, "key long, value string")
-    return spark.read.option("lineSep", landing.line_sep).text(landing.path)
+    return spark.read.option("lineSep", landing.line_sep).text(path)
 
 
 def read_enclosed_text(spark: SparkSession, schema: T.StructType, landing: Landing) -> DataFrame:
     """Typed rows of text landed with ``enclosed_by``, equal to the rows written."""
     texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
-    rows = read_quoted_csv(spark, landing.path, texts, sep=landing.sep, quote=landing.enclosed_by, escape=landing.escaped_by)
+    rows = read_quoted_csv(spark, versions.located(spark, landing.path), texts, sep=landing.sep, quote=landing.enclosed_by, escape=landing.escaped_by)
     return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
 
 
@@ -181,16 +193,16 @@ def import_table(spark: SparkSession, db: Database, table: str, landing: Landing
                  bounds: tuple | None = None, allow_text_split: bool = False,
                  type_overrides: dict[str, str] | None = None,
                  replace: bool = False, append: bool = False,
-                 boundary_query: str | None = None) -> DataFrame:
+                 boundary_query: str | None = None, even_rows: bool = False) -> DataFrame:
     """Copy a table to files in parallel key ranges; returns the rows as read from the source.
 
     The split column is ``split_by`` or the table's primary key; a table
     without either is read by a single reader. ``bounds`` (or the two values
     returned by ``boundary_query``, run in the database) limit the import to
-    that inclusive range. The target check happens before anything is read,
-    so a refused import leaves nothing behind.
+    that inclusive range. ``even_rows`` gives all readers about equally many rows of a skewed column.
+    The target check happens before anything is read, so a refused import leaves nothing behind.
     """
-    mode = _check_target(spark, landing.path, replace, append)
+    _check_target(spark, landing.path, replace, append)
     if boundary_query is not None:
         first = db.query(spark, boundary_query).first()
         bounds = (first[0], first[1])
@@ -202,11 +214,12 @@ def import_table(spark: SparkSession, db: Database, table: str, landing: Landing
             if (column and bounds) else None
     else:
         preds = split_predicates(spark, db, db.qualified(table), column, readers, bounds, where,
-                                 allow_text_split)
+                                 allow_text_split, even_rows)
     rows = db.read_table(spark, table, preds, columns, where)
     for name, kind in (type_overrides or {}).items():
         rows = rows.withColumn(name, F.col(name).cast(kind))
-    land(rows, landing, mode, key=column)
+    with _target(spark, landing, replace, append) as (target, mode):
+        land(rows, target, mode, key=column)
     return rows
 
 
@@ -218,11 +231,12 @@ def import_query(spark: SparkSession, db: Database, sql: str, split_by: str, lan
     ``points_from`` names a table that holds the column too; the ranges are then
     taken from it, which spares running ``sql`` for them.
     """
-    mode = _check_target(spark, landing.path, replace, False)
+    _check_target(spark, landing.path, replace)
     source = points_from or f"({sql}) b"
     preds = split_predicates(spark, db, source, split_by, readers, allow_text_split=allow_text_split) if readers > 1 else None
     rows = db.read_query(spark, sql, preds)
-    land(rows, landing, mode, key=split_by)
+    with _target(spark, landing, replace) as (target, mode):
+        land(rows, target, mode, key=split_by)
     return rows
 
 
@@ -237,7 +251,7 @@ def import_all(spark: SparkSession, db: Database, base: str, fmt: str = "avro",
     """
     names = list(tables or db.tables(spark))
     for name in names:
-        _check_target(spark, f"{base}/{name}", replace, False)
+        _check_target(spark, f"{base}/{name}", replace)
 
     def one(name: str) -> tuple[str, int]:
         landing = Landing(f"{base}/{name}", fmt, codec)
@@ -349,16 +363,15 @@ def append_slices(spark: SparkSession, db: Database, table: str, column: str, ta
     it, counted in one grouped scan of the target. Slices are disjoint
     half-open ranges, so their counts add up to the target's rows.
     """
-    if paths.exists(spark, target):
-        raise TargetExists(f"{target} exists")
-    mark_created(spark, target)
+    _check_target(spark, target)
+    ranges = key_predicates(spark, db, table, readers)
     starts = month_starts(baseline_end, final_end)
     bounds = [(None, baseline_end)] + [(max(s, baseline_end), min(month_bounds(s[:7])[1], final_end)) for s in starts]
     for i, (lo, hi) in enumerate(bounds):
         cond = f"{column} < {db.literal(dt.datetime.fromisoformat(hi))}"
         if lo is not None:
             cond = f"{column} >= {db.literal(dt.datetime.fromisoformat(lo))} AND {cond}"
-        rows = db.read_table(spark, table, key_predicates(spark, db, table, readers, cond), where=cond)
+        rows = db.read_table(spark, table, ranges, where=cond)
         rows.write.mode("errorifexists" if i == 0 else "append").format(fmt).save(target)
     label = F.when(F.col(column) < F.lit(baseline_end).cast("timestamp_ntz"), F.lit("baseline")) \
         .otherwise(F.date_format(column, "yyyy-MM"))
@@ -376,7 +389,9 @@ def import_to_catalog_table(spark: SparkSession, db: Database, table: str, catal
     """Import into a catalog table: append (default), overwrite, or create (fail if it exists).
 
     The database and table are created if absent. In create mode an existing
-    table fails the import before any row is read, so nothing is staged.
+    table fails the import before any row is read, so nothing is staged. To
+    overwrite, the rows are written to a new folder under ``location`` and the
+    table is pointed there; its earlier files stay.
     """
     if mode not in ("append", "overwrite", "create"):
         raise ValueError("mode is append, overwrite or create")
@@ -384,35 +399,35 @@ def import_to_catalog_table(spark: SparkSession, db: Database, table: str, catal
     exists = spark.catalog.tableExists(catalog_table)
     if mode == "create" and exists:
         raise TargetExists(f"table {catalog_table} exists")
-    if mode == "overwrite" and exists:
-        ensure_replaceable(spark, location)
-    if not exists:
-        mark_created(spark, location)
     rows = db.read_table(spark, table, key_predicates(spark, db, table, readers))
-    writer = rows.write.format("parquet").option("path", location)
-    writer.mode("overwrite" if mode == "overwrite" else "append").saveAsTable(catalog_table)
+    if not exists:
+        rows.write.mode("append").format("parquet").option("path", location).saveAsTable(catalog_table)
+    elif mode == "append":
+        rows.write.mode("append").format("parquet").saveAsTable(catalog_table)
+    else:
+        folder = versions.new_folder(location)
+        rows.select(*spark.table(catalog_table).columns).write.parquet(folder)
+        spark.sql(f"ALTER TABLE {quote(catalog_table)} SET LOCATION {sql_literal(folder)}")
     return spark.table(catalog_table)
 
 
 def import_static_partition(spark: SparkSession, db: Database, table: str, catalog_table: str, location: str,
                             partition_column: str, partition_value: str, where: str,
                             readers: int = DEFAULT_READERS) -> DataFrame:
-    """Load the rows selected by ``where`` into one named partition, replacing only that partition."""
-    rows = db.read_table(spark, table, key_predicates(spark, db, table, readers, where), where=where).withColumn(partition_column, F.lit(partition_value))
+    """Load the rows selected by ``where`` into one named partition, replacing only that partition.
+
+    The rows are written to a new folder and the partition is pointed there, so a load that fails changes nothing.
+    """
+    rows = db.read_table(spark, table, key_predicates(spark, db, table, readers, where), where=where)
     create_database(spark, catalog_table.split(".")[0])
     if not spark.catalog.tableExists(catalog_table):
-        mark_created(spark, location)
-        rows.limit(0).write.format("parquet").option("path", location) \
+        rows.limit(0).withColumn(partition_column, F.lit(partition_value)).write.format("parquet").option("path", location) \
             .partitionBy(partition_column).saveAsTable(catalog_table)
-    partition = f"{location}/{partition_column}={partition_value}"
-    if paths.exists(spark, partition):
-        ensure_replaceable(spark, partition)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.write.insertInto(catalog_table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    folder = versions.new_folder(location)
+    rows.write.parquet(folder)
+    partition = f"PARTITION (`{partition_column}` = {sql_literal(partition_value)})"
+    spark.sql(f"ALTER TABLE {quote(catalog_table)} ADD IF NOT EXISTS {partition} LOCATION {sql_literal(folder)}")
+    spark.sql(f"ALTER TABLE {quote(catalog_table)} {partition} SET LOCATION {sql_literal(folder)}")
     return spark.table(catalog_table).where(F.col(partition_column) == partition_value)
 
 
@@ -448,6 +463,58 @@ def import_to_delimited_table(spark: SparkSession, db: Database, table: str, cat
     return spark.table(raw).select(*typed)
 
 
+# ---------------------------------------------------------------- nightly copies
+
+@dataclass(frozen=True)
+class TextDialect:
+    """Field separator, enclosing and escape characters of a text copy."""
+
+    sep: str = ","
+    enclosed_by: str = '"'
+    escaped_by: str = "\\"
+
+    def landing(self, path: str) -> Landing:
+        return Landing(path, "text", sep=self.sep, enclosed_by=self.enclosed_by, escaped_by=self.escaped_by)
+
+
+def refresh_copy(spark: SparkSession, db: Database, base: str, tables: Sequence[str] | None = None,
+                 dialect: TextDialect = TextDialect(), readers: int = DEFAULT_READERS) -> None:
+    """Replace the text copy of the database at ``base``, left by any earlier session, with a new one.
+
+    Every table is written to a folder of its own, read back and compared with its source as a multiset. Only when
+    all are equal do readers see the new copy, all tables at once; until then, and after a failure, they see the old one.
+    """
+    basis, folder = versions.current(spark, base), versions.new_folder(base)
+    names = list(tables or db.tables(spark))
+
+    def copy(name: str) -> None:
+        landing = dialect.landing(f"{folder}/{name}")
+        rows = import_table(spark, db, name, landing, readers=readers)
+        back = read_enclosed_text(spark, rows.schema, landing)
+        if rows.count() != back.count() or not rows.exceptAll(back).isEmpty():
+            raise RuntimeError(f"the copy of {name} differs from its source")
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(copy, names))
+    versions.publish(spark, base, basis, {name: f"{folder}/{name}" for name in names})
+
+
+def read_copy(spark: SparkSession, db: Database, base: str, dialect: TextDialect = TextDialect()) -> dict[str, DataFrame]:
+    """The tables of the current copy at ``base``, typed like their sources."""
+    return {name: read_enclosed_text(spark, db.read_table(spark, name).schema, dialect.landing(path))
+            for name, path in versions.current(spark, base).parts.items()}
+
+
+def measure_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, NULL fields and characters of text of each table."""
+    def measured(name: str, rows: DataFrame) -> DataFrame:
+        texts = [F.coalesce(F.length(f.name), F.lit(0)) for f in rows.schema if isinstance(f.dataType, T.StringType)]
+        nulls = [F.col(f.name).isNull().cast("int") for f in rows.schema]
+        return rows.agg(F.count(F.lit(1)).alias("row_count"), F.coalesce(F.sum(sum(nulls, F.lit(0))), F.lit(0)).alias("null_fields"),
+                        F.coalesce(F.sum(sum(texts, F.lit(0).cast("long"))), F.lit(0)).alias("text_characters")).select(F.lit(name).alias("table_name"), "*")
+    return reduce(DataFrame.unionByName, [measured(*t) for t in tables.items()])
+
+
 # ---------------------------------------------------------------- exports and checks
 
 def export_delimited(spark: SparkSession, lines: DataFrame, db: Database, table: str,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import NUL, na_to_null, split_fields
 from quarry.operators.catalog import run_database
-from quarry.operators.ranking import top_k
+from quarry.operators.ranking import exact_median, top_k
 from quarry.plans.transfers import Landing, import_query, import_table
 from quarry.session import run_folder
 from quarry.sinks.files import AVRO, write_delimited
@@ -25,6 +25,7 @@ from quarry.sources.tables import load
 VISA_FIELDS = ("ID", "CASE_STATUS", "EMPLOYER_NAME", "SOC_NAME", "JOB_TITLE", "FULL_TIME_POSITION",
                "PREVAILING_WAGE", "YEAR", "WORKSITE", "LONGITUDE", "LATITUDE")
 VISA_HEADER = NUL.join(VISA_FIELDS)
+_HEADER_SQL = f"concat_ws(chr(0), {', '.join(map(repr, VISA_FIELDS))})"
 
 FILING_COLUMNS = ("id", "case_status", "employer_name", "soc_name", "job_title", "full_time_position",
                   "prevailing_wage", "year", "worksite", "longitude", "latitude")
@@ -33,13 +34,11 @@ FILING_COLUMNS = ("id", "case_status", "employer_name", "soc_name", "job_title",
 def split_lines(lines: DataFrame) -> DataFrame:
     """Lines with their NUL-separated fields, field count and a header flag.
 
-    A header line is the one every landed file starts with: ``ID`` followed by
-    the field names. It is recognised by its content, not by its position,
-    because lines carry no order once several files are read in parallel. One
-    that was cut off is a line with too few fields like any other.
+    A header line is the one every landed file starts with: exactly the field names. It is recognised by its
+    content, not by its position, because lines carry no order once several files are read in parallel.
     """
     fields = split_fields(F.col("value"), NUL)
-    is_header = (F.col("value") == VISA_HEADER) | ((F.get(fields, 0) == VISA_FIELDS[0]) & (F.size(fields) == len(VISA_FIELDS)))
+    is_header = F.col("value") == VISA_HEADER
     return lines.select("value", fields.alias("f"), F.size(fields).alias("n"), is_header.alias("is_header"))
 
 
@@ -58,8 +57,8 @@ def typed_filings(raw: DataFrame) -> DataFrame:
         F.col("year").try_cast("int").alias("year"), "worksite", "longitude", "latitude")
 
 
-FILING_FIELDS_SQL = """
-WITH s AS (SELECT string_split(value, chr(0)) AS f FROM visa_lines WHERE string_split(value, chr(0))[1] <> 'ID')
+FILING_FIELDS_SQL = f"""
+WITH s AS (SELECT string_split(value, chr(0)) AS f FROM visa_lines WHERE value <> {_HEADER_SQL})
 SELECT TRY_CAST(f[1] AS BIGINT) AS id, nullif(f[2], 'NA') AS case_status, nullif(f[3], 'NA') AS employer_name,
        nullif(f[4], 'NA') AS soc_name, nullif(f[5], 'NA') AS job_title, nullif(f[6], 'NA') AS full_time_position,
        TRY_CAST(nullif(f[7], 'NA') AS DOUBLE) AS prevailing_wage, TRY_CAST(nullif(f[8], 'NA') AS INTEGER) AS year,
@@ -73,9 +72,9 @@ def run_filing_fields(spark: SparkSession, root: str) -> DataFrame:
     return typed_filings(filings(load(spark, root, "visa_lines")))
 
 
-_FILINGS_SQL = """
+_FILINGS_SQL = f"""
 WITH s AS (SELECT string_split(value, chr(0)) AS f FROM visa_lines
-           WHERE string_split(value, chr(0))[1] <> 'ID'),
+           WHERE value <> {_HEADER_SQL}),
      v AS (SELECT f[1] AS id, nullif(f[2], 'NA') AS status, nullif(f[3], 'NA') AS employer,
                   nullif(f[7], 'NA') AS wage, TRY_CAST(nullif(f[8], 'NA') AS INTEGER) AS year
            FROM s WHERE len(f) = 11)
@@ -172,9 +171,34 @@ def run_visa_employers_per_year(spark: SparkSession, root: str) -> DataFrame:
     return result
 
 
-VISA_CLEAN_LOAD_SQL = """
+VISA_WAGES_BY_OCCUPATION_SQL = f"""
+WITH s AS (SELECT string_split(value, chr(0)) AS f FROM (SELECT DISTINCT value FROM visa_lines) WHERE value <> {_HEADER_SQL}),
+     v AS (SELECT f[4] AS soc_name, TRY_CAST(f[8] AS INTEGER) AS year, TRY_CAST(f[7] AS DOUBLE) AS wage
+           FROM s WHERE len(f) = 11 AND f[4] <> 'NA')
+SELECT soc_name, year, COUNT(*) AS filing_count, median(wage) AS median_wage
+FROM v WHERE year IS NOT NULL AND isfinite(wage) GROUP BY 1, 2
+"""
+
+
+def visa_wages_by_occupation(lines: DataFrame) -> DataFrame:
+    """Filings and their exact median wage for each occupation and year; equal lines count once.
+
+    Filings without an occupation, or whose wage or year is not a number, are left out.
+    """
+    wages = filings(lines.distinct()).select("soc_name", F.col("year").try_cast("int").alias("year"),
+                                             F.col("prevailing_wage").try_cast("double").alias("wage"))
+    known = wages.where(F.col("soc_name").isNotNull() & F.col("year").isNotNull() & (F.abs("wage") < F.lit(float("inf"))))
+    return exact_median(known, ["soc_name", "year"], "wage", "filing_count", "median_wage")
+
+
+def run_visa_wages_by_occupation(spark: SparkSession, root: str) -> DataFrame:
+    """Median wage and number of filings for each occupation and year."""
+    return visa_wages_by_occupation(load(spark, root, "visa_lines"))
+
+
+VISA_CLEAN_LOAD_SQL = f"""
 WITH s AS (SELECT value, string_split(value, chr(0)) AS f FROM visa_lines
-           WHERE string_split(value, chr(0))[1] <> 'ID')
+           WHERE value <> {_HEADER_SQL})
 SELECT value FROM s WHERE len(f) = 11 AND f[7] <> 'NA' AND f[8] <> 'NA'
 """
 
@@ -208,8 +232,8 @@ def run_visa_clean_load(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- database round trips
 
-VISA_EXPORT_REIMPORT_SQL = """
-WITH s AS (SELECT string_split(value, chr(0)) AS f FROM visa_lines WHERE string_split(value, chr(0))[1] <> 'ID'),
+VISA_EXPORT_REIMPORT_SQL = f"""
+WITH s AS (SELECT string_split(value, chr(0)) AS f FROM visa_lines WHERE value <> {_HEADER_SQL}),
      v AS (SELECT DISTINCT TRY_CAST(f[1] AS BIGINT) AS id, nullif(f[2], 'NA') AS case_status,
                   nullif(f[3], 'NA') AS employer_name, nullif(f[4], 'NA') AS soc_name,
                   nullif(f[5], 'NA') AS job_title, nullif(f[6], 'NA') AS full_time_position,
@@ -241,8 +265,8 @@ def run_visa_export_reimport(spark: SparkSession, root: str, target=None) -> Dat
     return spark.read.format(AVRO).load(landing.path)
 
 
-VISA_EMPLOYER_STATUS_SQL = """
-WITH s AS (SELECT string_split(value, chr(0)) AS f FROM visa_lines WHERE string_split(value, chr(0))[1] <> 'ID'),
+VISA_EMPLOYER_STATUS_SQL = f"""
+WITH s AS (SELECT string_split(value, chr(0)) AS f FROM visa_lines WHERE value <> {_HEADER_SQL}),
      v AS (SELECT f[1] AS id, nullif(f[2], 'NA') AS case_status, nullif(f[3], 'NA') AS employer_name
            FROM s WHERE len(f) = 11)
 SELECT employer_name, case_status, COUNT(DISTINCT id) AS lca_count FROM v GROUP BY 1, 2

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KEY_PROPERTY = "primary_key"
+SAMPLE_ROWS = 10_000  # values that cuts between readers are taken from
 
 
 def sql_literal(value: object, jdbc: bool = False, backslash_escapes: bool = True) -> str:
@@ -132,12 +133,20 @@ class Database:
         row = self.query(spark, f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {source_sql}{cond}").first()
         return row["lo"], row["hi"]
 
-    def value_points(self, spark: SparkSession, source_sql: str, column: str, parts: int, where: str | None = None) -> list:
-        """Values of ``column`` that cut its distinct values into ``parts`` about equal ranges, found in the database."""
-        cond = f" WHERE ({where}) AND {column} IS NOT NULL" if where else f" WHERE {column} IS NOT NULL"
-        rows = self.query(spark, f"SELECT MIN(v) AS v FROM (SELECT v, NTILE({parts}) OVER (ORDER BY v) AS part FROM "
-                                 f"(SELECT DISTINCT {column} AS v FROM {source_sql}{cond}) d) t GROUP BY part ORDER BY v").collect()
-        return [r["v"] for r in rows][1:]
+    def row_points(self, spark: SparkSession, source_sql: str, column: str, parts: int, where: str | None = None) -> list:
+        """Values of ``column`` that cut its rows into ``parts`` ranges of about equal size, in the database's order.
+
+        They come from a random sample of about ``SAMPLE_ROWS`` values, drawn and numbered in the database. The sample
+        only moves the cuts; ranges between any cuts cover every row.
+        """
+        known = f"({where}) AND {column} IS NOT NULL" if where else f"{column} IS NOT NULL"
+        rows = int(self.query(spark, f"SELECT COUNT(*) AS n FROM {source_sql} WHERE {known}").first()["n"])
+        drawn = known if rows <= SAMPLE_ROWS else f"{known} AND RAND() < {SAMPLE_ROWS / rows:.12f}"
+        numbered = self.query(spark, f"SELECT v, ROW_NUMBER() OVER (ORDER BY v) AS place FROM "
+                                     f"(SELECT {column} AS v FROM {source_sql} WHERE {drawn}) s").collect()
+        values = [r["v"] for r in sorted(numbered, key=lambda r: r["place"])]
+        cuts = dict.fromkeys(values[len(values) * i // parts] for i in range(1, parts) if values)
+        return [c for c in cuts if c != values[0]]
 
     def row_count(self, spark: SparkSession, table: str, where: str | None = None) -> int:
         cond = f" WHERE {where}" if where else ""
@@ -149,7 +158,7 @@ class Database:
         """Append rows by column name into an existing table, with up to ``writers`` parallel writers."""
         if self.is_jdbc:
             out = df.repartition(writers) if writers else df
-            out.write.mode("append").jdbc(self.url, table, properties=dict(self.properties))
+            out.write.mode("append").jdbc(self.url, self.qualified(table), properties=dict(self.properties))
             return
         target = spark_table_columns(df.sparkSession, self.qualified(table))
         ordered = df.select(*[F.col(c) for c in target])
@@ -159,7 +168,7 @@ class Database:
                      partitions: int | None = None) -> None:
         """Create ``table`` from ``df``; with a key, rows are stored in key order (clustered)."""
         if self.is_jdbc:
-            df.write.mode("errorifexists").jdbc(self.url, table, properties=dict(self.properties))
+            df.write.mode("errorifexists").jdbc(self.url, self.qualified(table), properties=dict(self.properties))
             return
         stored = df
         if key:

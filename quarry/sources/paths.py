@@ -6,6 +6,7 @@ job can check what it wrote without assuming a local disk.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -60,6 +61,32 @@ def committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of one small file."""
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small new file; False, with nothing written, when it exists already."""
+    fs, hpath = _fs_and_path(spark, path)
+    try:
+        stream = fs.create(hpath, False)
+    except Py4JJavaError:
+        if fs.exists(hpath):
+            return False
+        raise
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+    return True
+
+
 def expect_files(spark: SparkSession, path: str, count: int) -> None:
     """Fail when ``path`` does not hold exactly ``count`` data files."""
     found = len(data_files(spark, path))

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 def distinct_by_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """One row per key, for dumps where rows sharing the key are exact copies.
 
@@ -23,6 +24,12 @@ def null_safe_match(left: DataFrame, right: DataFrame, columns: Sequence[str]) -
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
+def multiset_difference(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows that the sides hold in different numbers, with how many ``more`` the left one has (NULL equals NULL)."""
+    counted = left.withColumn("more", F.lit(1)).union(right.select(*left.columns).withColumn("more", F.lit(-1)))
+    return counted.groupBy(*left.columns).agg(F.sum("more").alias("more")).where("more <> 0")
+
+
 def bag_subtract(left: DataFrame, right: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Rows of ``left`` with no equal row in ``right``, duplicates of ``left`` kept.
 

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from quarry.functions.dates import month_bounds
 from quarry.functions.text import replace_line_breaks, split_fields
 from quarry.operators.catalog import create_database, quote
+from quarry.operators.relational import multiset_difference
 from quarry.sinks import versions
 from quarry.sinks.files import AVRO, delimited_line, render, write_delimited, write_quoted_csv
 from quarry.sources import paths
@@ -491,7 +492,7 @@ def refresh_copy(spark: SparkSession, db: Database, base: str, tables: Sequence[
         landing = dialect.landing(f"{folder}/{name}")
         rows = import_table(spark, db, name, landing, readers=readers)
         back = read_enclosed_text(spark, rows.schema, landing)
-        if rows.count() != back.count() or not rows.exceptAll(back).isEmpty():
+        if not multiset_difference(rows, back).isEmpty():
             raise RuntimeError(f"the copy of {name} differs from its source")
 
     with ThreadPoolExecutor(max_workers=4) as pool:

@@ -87,7 +87,7 @@ def write_quoted_csv(df: DataFrame, path: str, sep: str = ",", quote_all: bool =
     trailing spaces are kept.
     """
     (df.write.mode(mode).option("compression", codec)
-     .csv(path, sep=sep, quote=quote, escape=escape, quoteAll=quote_all, nullValue="",
+     .csv(path, sep=sep, lineSep="\n", quote=quote, escape=escape, quoteAll=quote_all, nullValue="",
           emptyValue=quote * 2, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, header=False))
 
 

@@ -60,7 +60,7 @@ def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType, sep: s
     """
     return spark.read.csv(path, schema=schema, sep=sep, quote=quote, escape=escape, nullValue=_UNMATCHABLE_NULL,
                           emptyValue="",
-                          multiLine=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+                          multiLine=True, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, header: bool = True, sep: str = ",") -> DataFrame:

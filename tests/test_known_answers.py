@@ -10,28 +10,21 @@ from quarry.plans.products import top_distinct_prices_per_category, top_products
 from quarry.plans.builds import normalize_build_times
 from quarry.session import use_utc
 
-# Made-up people: ids, genders and ages.
-PEOPLE = [(1, "F", 18), (2, "M", 22), (3, "F", 20), (4, "M", 25), (5, "F", 25), (6, "M", 30), (7, "M", 32),
-          (8, "M", 36)]
+# Made-up parcels: ids, depots and weights.
+PARCELS = [(1, "north", 700), (2, "north", 150), (3, "south", 90), (4, "north", 150), (5, "south", 410), (6, "north", 20)]
 
 
-def test_rank_within_gender(spark):
-    df = spark.createDataFrame(PEOPLE, "id int, gender string, age int")
-    ranked = rank_within(df, ["gender"], [F.col("age")], "r").collect()
-    by_gender = {}
-    for row in ranked:
-        by_gender.setdefault(row.gender, []).append((row.age, row.r))
-    assert sorted(by_gender["F"]) == [(18, 1), (20, 2), (25, 3)]
-    assert sorted(by_gender["M"]) == [(22, 1), (25, 2), (30, 3), (32, 4), (36, 5)]
+def test_rank_within_depot(spark):
+    df = spark.createDataFrame(PARCELS, "id int, depot string, weight int")
+    ranks = {r.id: r.r for r in rank_within(df, ["depot"], [F.col("weight")], "r").collect()}
+    assert ranks == {6: 1, 2: 2, 4: 2, 1: 4, 3: 1, 5: 2}
 
 
 def test_global_row_number_breaks_ties(spark):
-    df = spark.createDataFrame(PEOPLE, "id int, gender string, age int")
+    df = spark.createDataFrame(PARCELS, "id int, depot string, weight int")
     for parts in (1, 3, 8):
-        rows = global_row_number(df, [F.col("age"), F.col("id")], partitions=parts).collect()
-        numbers = {r.id: r.row_number for r in rows}
-        assert sorted(numbers.values()) == list(range(1, 9))
-        assert {numbers[4], numbers[5]} == {4, 5}
+        rows = global_row_number(df, [F.col("weight"), F.col("id")], partitions=parts).collect()
+        assert {r.id: r.row_number for r in rows} == {6: 1, 3: 2, 2: 3, 4: 4, 5: 5, 1: 6}
 
 
 def test_global_row_number_is_consecutive_at_scale(spark):
@@ -46,13 +39,12 @@ def test_global_row_number_is_consecutive_at_scale(spark):
 def test_order_subtotal_stats_in_cents(spark):
     # Made-up items of two orders, one item repeated as an exact copy.
     items = spark.createDataFrame(
-        [(1, 2, 199.99), (2, 2, 250.00), (3, 2, 129.99), (4, 4, 49.98), (5, 4, 299.95), (6, 4, 150.00),
-         (7, 4, 199.92), (7, 4, 199.92)],
+        [(1, 2, 0.10), (2, 2, 0.20), (3, 2, 1000.03), (4, 4, 7.77), (5, 4, 12.01), (6, 4, 7.77), (7, 4, 3.35), (7, 4, 3.35)],
         "order_item_id long, order_item_order_id long, order_item_subtotal float")
     for parts in (1, 4):
         got = {r.order_id: (r.item_count, r.revenue, r.max_subtotal, r.min_subtotal)
                for r in order_subtotal_stats(items.repartition(parts)).collect()}
-        assert got == {2: (3, 579.98, 250.0, 129.99), 4: (4, 699.85, 299.95, 49.98)}
+        assert got == {2: (3, 1000.33, 1000.03, 0.1), 4: (4, 30.9, 12.01, 3.35)}
 
 
 def _category_prices(spark):
@@ -73,10 +65,10 @@ def test_top_products_keep_ties_at_the_cut(spark):
 
 
 def test_build_times_shift_to_denver(spark):
-    # Made-up build log rows: a header row, seconds optional, a day-first date, empty and NULL text.
+    # Made-up build log rows: a header row, seconds optional, leading zeros, a day-first date, empty and NULL text.
     runs = spark.createDataFrame(
         [("Name", "age", "build_start_date"), ("a", "10", "8/16/2018 12:08:00"), ("b", "", "8/21/2018 9:51:00"),
-         ("c", "3", "8/21/2018 9:51"), ("d", "4", "16/8/2018 12:08:00"), ("e", "5", ""), ("f", "6", None)],
+         ("c", "3", "8/21/2018 9:51"), ("z", "7", "08/21/2018 09:51"), ("d", "4", "16/8/2018 12:08:00"), ("e", "5", ""), ("f", "6", None)],
         "name string, age string, build_start_date string")
     with use_utc(spark):
         got = {r.name: r for r in normalize_build_times(runs).collect()}
@@ -84,4 +76,4 @@ def test_build_times_shift_to_denver(spark):
     assert got["a"].start_local == dt.datetime(2018, 8, 16, 6, 8) and got["a"].age == 10
     assert got["b"].start_local == dt.datetime(2018, 8, 21, 3, 51) and got["b"].age is None
     assert got["c"].start_utc == dt.datetime(2018, 8, 21, 9, 51)
-    assert got["d"].start_utc is None and got["e"].start_utc is None and got["f"].start_utc is None
+    assert got["z"].start_utc is None and got["d"].start_utc is None and got["e"].start_utc is None and got["f"].start_utc is None

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from quarry.plans import builds, crime
+from quarry.plans import baskets, builds, crime, integrity
 from quarry.plans import customers as c
 from quarry.plans import products as p
 from quarry.plans import documents, sensors
@@ -47,6 +47,13 @@ CASES = [
     (st.run_stock_prices_long, st.STOCK_PRICES_LONG_SQL),
     (s.run_birthday_report, s.BIRTHDAY_REPORT_SQL),
     (sensors.run_sensor_averages, sensors.SENSOR_AVERAGES_SQL),
+    (c.run_customer_cohort_retention, c.CUSTOMER_COHORT_RETENTION_SQL),
+    (c.run_customer_purchase_summary, c.CUSTOMER_PURCHASE_SUMMARY_SQL),
+    (p.run_category_revenue_trend, p.CATEGORY_REVENUE_TREND_SQL),
+    (baskets.run_products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (integrity.run_retail_integrity_report, integrity.RETAIL_INTEGRITY_REPORT_SQL),
+    (v.run_visa_wages_by_occupation, v.VISA_WAGES_BY_OCCUPATION_SQL),
+    (st.run_stock_monthly_bars, st.STOCK_MONTHLY_BARS_SQL),
     (documents.run_word_count, documents.WORD_COUNT_SQL),
 ]
 

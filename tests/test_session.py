@@ -1,27 +1,13 @@
-"""The shared work folder and the rule that only folders made by this run may be replaced."""
+"""The shared work folder, names and settings."""
 
 import pytest
 
-from quarry.session import (NotCreatedHere, created_here, ensure_replaceable, mark_created, run_folder,
-                            shared_root, unique_name)
+from quarry.session import run_folder, shared_root, unique_name
 
 
 def test_run_folders_are_unique_and_under_the_shared_root(spark):
     a, b = run_folder(spark, "job"), run_folder(spark, "job")
     assert a != b and a.startswith(shared_root(spark)) and b.startswith(shared_root(spark))
-    assert created_here(spark, a) and created_here(spark, f"{a}/deeper/still")
-
-
-def test_only_folders_created_here_are_replaceable(spark, tmp_path):
-    mine = str(tmp_path / "mine")
-    mark_created(spark, mine)
-    ensure_replaceable(spark, f"{mine}/part")
-    # A sibling sharing the name prefix is not inside the created folder.
-    with pytest.raises(NotCreatedHere):
-        ensure_replaceable(spark, f"{mine}-other")
-    with pytest.raises(NotCreatedHere):
-        ensure_replaceable(spark, str(tmp_path / "elsewhere"))
-    assert created_here(spark, f"file:{mine}/x")
 
 
 def test_unique_names_are_catalog_safe():

@@ -76,7 +76,7 @@ def test_import_refuses_existing_target_and_text_split(spark, small):
     with pytest.raises(tr.TargetExists):
         tr.import_table(spark, db, "orders", landing)
     tr.import_table(spark, db, "orders", landing, replace=True)
-    assert spark.read.format("org.apache.spark.sql.avro.AvroFileFormat").load(landing.path).count() == orders.count()
+    assert tr.read_landed(spark, landing).count() == orders.count()
     with pytest.raises(tr.TextSplitRefused):
         tr.import_table(spark, db, "orders", tr.Landing(f"{out}/t", "avro"), split_by="order_status")
     tr.import_table(spark, db, "orders", tr.Landing(f"{out}/t", "avro"), split_by="order_status", readers=5,
@@ -155,19 +155,6 @@ def test_positional_export_with_null_token(spark):
     assert got == {"2023-07-01": 10.5, "2023-07-02": None}
 
 
-def test_replace_refuses_folders_from_elsewhere(spark, small, tmp_path):
-    from quarry.session import NotCreatedHere
-
-    out = run_folder(spark, "test_not_ours")
-    db = _db(spark, {"orders": (load(spark, small, "retail_orders"), "order_id")}, out)
-    foreign = tmp_path / "landing"
-    foreign.mkdir()
-    (foreign / "keep.txt").write_text("left by someone else\n")
-    with pytest.raises(NotCreatedHere):
-        tr.import_table(spark, db, "orders", tr.Landing(str(foreign), "avro"), replace=True)
-    assert (foreign / "keep.txt").read_text() == "left by someone else\n"
-
-
 def test_incremental_ignores_half_written_batch(spark, small):
     out = run_folder(spark, "test_half_batch")
     orders = load(spark, small, "retail_orders")

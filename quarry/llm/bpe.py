@@ -8,20 +8,23 @@ stack while any word below it is encoded. Texts are then looked up piece by piec
 
 from __future__ import annotations
 
-import copy
 import hashlib
 import json
 import os
-import unicodedata
 
+import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+from tokenizers import Tokenizer
 
-from quarry.llm.batches import add_columns, read_documents
+from quarry.llm.batches import read_documents, slices
 
 WORD_END = "</w>"
-# Encoded pieces that a task remembers between batches (about 90 MB); beyond it the memory starts afresh.
-REMEMBERED_PIECES = 250_000
+# Encoded pieces, and words within them, that a task remembers (about 150 MB in all); beyond it each memory starts afresh.
+REMEMBERED_PIECES, REMEMBERED_WORDS = 300_000, 400_000
 
 _WHITE = "".join(map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
                          0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))  # Unicode's white space
@@ -44,7 +47,6 @@ class TrieEncoder:
         self.ids = spec["model"]["vocab"]
         self.codes = {t: i.to_bytes(4, "little") for t, i in self.ids.items()}
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(spec["model"]["merges"])}
-        self.letters = _byte_letters()
         # Letters in the longest token that ends in the given one or two letters.
         self.reach: dict[str, int] = {}
         for token in self.ids:
@@ -54,13 +56,22 @@ class TrieEncoder:
                 self.reach[key] = max(self.reach.get(key, 1), len(letters))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.ascii_words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        # Case, composed letters and classes of other text follow the library's version of Unicode.
+        library = Tokenizer.from_str(definition)
+        self.letters = _byte_letters()
+        self.normalizer, self.pre_tokenizer = library.normalizer, library.pre_tokenizer
         self.neighbours: dict[tuple[str, str], bool] = {}
-        self.pieces: dict[str, tuple[bytes, str]] = {}
-        self._remember_special()
+        self.pieces: dict[str, tuple[bytes, str]] = {"": (b"", "")}
+        self.words: dict[str, tuple[bytes, str]] = {}
+        self.forget()
 
-    def _remember_special(self) -> None:
-        self.pieces = {t: (i.to_bytes(4, "little"), t) for t, i in self.special.items()}
+    def forget(self, pieces: int = 0, words: int = 0) -> None:
+        """Drop the encodings of pieces and words where there are more than stated; those of special tokens stay."""
+        if len(self.pieces) > pieces:
+            self.pieces = {t: (i.to_bytes(4, "little"), t) for t, i in self.special.items()}
+        if len(self.words) > words:
+            self.words = {}
 
     def _merged(self, symbols: list[str]) -> list[str]:
         """Plain BPE: join the pair of lowest rank, leftmost first, until none is left."""
@@ -116,16 +127,31 @@ class TrieEncoder:
             previous = word
         return found
 
+    def _words(self, pieces: set[str]) -> dict[str, list[str]]:
+        """Words of each piece, every byte as one printable letter (visible ASCII stands for itself)."""
+        plain = [p for p in pieces if p.isascii() and p.isprintable()]
+        found = {p: [p.lower()] if p.isalpha() else self.ascii_words.findall(p.lower()) for p in plain}
+        other = list(pieces.difference(found))
+        # No piece holds white space, so all can be normalised in one go.
+        for piece, text in zip(other, self.normalizer.normalize_str(" ".join(other)).split(" ")):
+            if text.isalpha():
+                found[piece] = [text.encode().decode("latin-1").translate(self.letters)]
+            else:
+                found[piece] = [w for w, _ in self.pre_tokenizer.pre_tokenize_str(text)]
+        return found
+
     def learn(self, pieces: set[str]) -> None:
         """Encode the pieces not yet known and remember them."""
-        parts = {}
-        for piece in pieces:
-            text = piece if piece.isascii() else unicodedata.normalize("NFC", piece).replace("Σ", "σ")
-            parts[piece] = [w.encode().decode("latin-1").translate(self.letters) for w in self.words.findall(text.lower())]
-        encoded = self.encode_words({w for words in parts.values() for w in words})
+        parts = self._words(pieces)
+        known, codes = self.words, self.codes
+        for word, tokens in self.encode_words({w for words in parts.values() for w in words if w not in known}).items():
+            known[word] = b"".join([codes[t] for t in tokens]), " ".join(tokens)
         for piece, words in parts.items():
-            tokens = encoded[words[0]] if len(words) == 1 else [t for w in words for t in encoded[w]]
-            self.pieces[piece] = b"".join([self.codes[t] for t in tokens]), " ".join(tokens)
+            if len(words) == 1:
+                self.pieces[piece] = known[words[0]]
+            else:
+                found = [known[w] for w in words]
+                self.pieces[piece] = b"".join([f[0] for f in found]), " ".join([f[1] for f in found])
 
     def split(self, text: str) -> list[str]:
         """Pieces of ``text`` that are encoded independently of each other."""
@@ -137,8 +163,7 @@ class TrieEncoder:
     def encode(self, texts: list[str]) -> list[tuple[bytes, str]]:
         """Per text: its token ids as little-endian 32-bit integers, and the decoded text."""
         split = [self.split(t) for t in texts]
-        if len(self.pieces) > REMEMBERED_PIECES:
-            self._remember_special()
+        self.forget(REMEMBERED_PIECES, REMEMBERED_WORDS)
         self.learn({p for pieces in split for p in pieces}.difference(self.pieces))
         rows = []
         for pieces in split:
@@ -181,28 +206,26 @@ def encode_documents(docs: DataFrame, definition: str, ids: bool = False) -> Dat
     A NULL text counts as empty and has no token. Rows are never merged or dropped.
     """
     shared = _Shared(docs.sparkSession, definition)
-
-    def start():
-        encoder = copy.copy(_encoder(shared))
-        encoder._remember_special()  # the pieces go with the task, the vocabulary stays in the worker
-
-        def compute(columns: dict[str, list]) -> dict[str, object]:
-            made: dict[str, list] = {"n_tokens": [], "ids_sha256": [], "decoded_sha256": []} | ({"token_ids": [], "decoded": []} if ids else {})
-            texts = [t or "" for t in columns["text"]]
-            for at in range(0, len(texts), 500):
-                for raw, decoded in encoder.encode(texts[at:at + 500]):
-                    made["n_tokens"].append(len(raw) // 4)
-                    made["ids_sha256"].append(hashlib.sha256(raw).hexdigest())
-                    made["decoded_sha256"].append(hashlib.sha256(decoded.encode()).hexdigest())
-                    if ids:
-                        made["token_ids"].append(memoryview(raw).cast("I").tolist())
-                        made["decoded"].append(decoded)
-            return made
-
-        return compute
-
-    fields = "n_tokens long, ids_sha256 string, decoded_sha256 string" + ", token_ids array<int>, decoded string" * ids
-    return add_columns(docs, fields, start, drops=("text",))
+    new = StructType.fromDDL("n_tokens long, ids_sha256 string, decoded_sha256 string" + ", token_ids array<int>, decoded string" * ids)
+    taken = {f.name.lower() for f in new} | {"text"}
+    kept = [f for f in docs.schema if f.name.lower() not in taken]
+    schema = StructType([*kept, *new])
+
+    def run(batches):
+        encoder, types = _encoder(shared), to_arrow_schema(new).types
+        for batch in batches:
+            for some in slices(batch):
+                encoded = encoder.encode([t or "" for t in some.column("text").to_pylist()])
+                counts = np.array([len(raw) // 4 for raw, _ in encoded])
+                made = [counts, [hashlib.sha256(raw).hexdigest() for raw, _ in encoded], [hashlib.sha256(text.encode()).hexdigest() for _, text in encoded]]
+                if ids:
+                    every = np.frombuffer(b"".join([raw for raw, _ in encoded]), "<i4")
+                    made += [pa.ListArray.from_arrays(np.cumsum([0, *counts], dtype=np.int32), every), [text for _, text in encoded]]
+                columns = [some.column(f.name) for f in kept] + [c.cast(t) if isinstance(c, pa.Array) else pa.array(c, type=t) for c, t in zip(made, types)]
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        encoder.forget()  # the encodings go with the task, the vocabulary stays in the worker
+
+    return docs.select(*[f"`{f.name}`" for f in kept], "text").mapInArrow(run, schema)
 
 
 def run_encode_documents(spark: SparkSession, folder: str) -> DataFrame:

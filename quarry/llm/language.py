@@ -24,11 +24,11 @@ UNDETERMINED = "und"
 TRAINING_DOCUMENTS = 3_000
 # Words that a task remembers between batches; beyond it the memory starts afresh.
 REMEMBERED_WORDS = 250_000
-# Longer runs of letters are read in parts, so that no probability underflows.
-LONGEST_WORD = 24
+# Longer runs of letters (as in scripts without spaces) are read by themselves, with sums that are scaled as they go.
+LONGEST_SHARED = 24
 UNKNOWN_LETTER = 1e-7
 START = "▁"  # marks the start of a word in the vocabulary
-_WORDS = re.compile(r"[^\W\d_]{1,%d}" % LONGEST_WORD)
+_WORDS = re.compile(r"[^\W\d_]+")
 
 
 def _letters_only(text: str | None) -> list[str]:
@@ -67,6 +67,10 @@ class WordScorer:
         nothing = (0.0,) * self.width
         sums, previous, found = [(1.0,) * self.width], "", []
         for word in sorted(words):
+            if len(word) > LONGEST_SHARED:
+                self.rows[word] = len(self.scores) + len(found)
+                found.append(self.long_word(word))
+                continue
             marked = START + word
             shared = 0
             for a, b in zip(previous, marked):
@@ -84,11 +88,32 @@ class WordScorer:
                         chance = unknown
                     total = [t + s * c for t, s, c in zip(total, sums[start], chance)]
                 sums.append(total)
-            found.append(sums[-1])
-            self.rows[word] = len(self.rows)
+            self.rows[word] = len(self.scores) + len(found)
+            found.append([math.log(s) for s in sums[-1]])
             previous = marked
         if found:
-            self.scores = np.concatenate((self.scores, np.log(np.array(found))))
+            self.scores = np.concatenate((self.scores, np.array(found)))
+
+    def long_word(self, word: str) -> np.ndarray:
+        """Log-likelihoods of a run of letters of any length.
+
+        The sums of the last letters are divided by the latest one at every step, and its logarithm is kept, so that
+        none underflows.
+        """
+        marked, longest = START + word, max(self.reach.values(), default=1)
+        recent, logs = [np.ones(self.width)], np.zeros(self.width)  # sums of the prefixes that end last, the latest at the end
+        for end in range(1, len(marked) + 1):
+            total = np.zeros(self.width)
+            for back, before in enumerate(reversed(recent), 1):
+                chance = self.chances.get(marked[end - back:end])
+                if chance is not None:
+                    total += before * chance
+                elif back == 1:
+                    total += before * UNKNOWN_LETTER
+            logs += np.log(total)
+            recent = [r / total for r in recent[1 - longest:]] if longest > 1 else []
+            recent.append(np.ones(self.width))
+        return logs
 
     def score(self, texts: list[list[str]]) -> np.ndarray:
         """Log-likelihood of each list of words under each language."""

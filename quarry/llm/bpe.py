@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from quarry.llm.batches import read_documents, slices
 
 WORD_END = "</w>"
-# Encoded pieces, and words within them, that a task remembers (about 150 MB in all); beyond it each memory starts afresh.
+# Encoded pieces, and words within them, that a worker remembers (about 150 MB in all); beyond it each memory starts afresh.
 REMEMBERED_PIECES, REMEMBERED_WORDS = 300_000, 400_000
 
 _WHITE = "".join(map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
@@ -223,7 +223,6 @@ def encode_documents(docs: DataFrame, definition: str, ids: bool = False) -> Dat
                     made += [pa.ListArray.from_arrays(np.cumsum([0, *counts], dtype=np.int32), every), [text for _, text in encoded]]
                 columns = [some.column(f.name) for f in kept] + [c.cast(t) if isinstance(c, pa.Array) else pa.array(c, type=t) for c, t in zip(made, types)]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
-        encoder.forget()  # the encodings go with the task, the vocabulary stays in the worker
 
     return docs.select(*[f"`{f.name}`" for f in kept], "text").mapInArrow(run, schema)
 

@@ -66,11 +66,8 @@ class WordScorer:
         chances, reach, unknown = self.chances, self.reach, (UNKNOWN_LETTER,) * self.width
         nothing = (0.0,) * self.width
         sums, previous, found = [(1.0,) * self.width], "", []
-        for word in sorted(words):
-            if len(word) > LONGEST_SHARED:
-                self.rows[word] = len(self.scores) + len(found)
-                found.append(self.long_word(word))
-                continue
+        long = [word for word in words if len(word) > LONGEST_SHARED]
+        for word in sorted(words.difference(long)):
             marked = START + word
             shared = 0
             for a, b in zip(previous, marked):
@@ -89,10 +86,13 @@ class WordScorer:
                     total = [t + s * c for t, s, c in zip(total, sums[start], chance)]
                 sums.append(total)
             self.rows[word] = len(self.scores) + len(found)
-            found.append([math.log(s) for s in sums[-1]])
+            found.append(sums[-1])
             previous = marked
         if found:
-            self.scores = np.concatenate((self.scores, np.array(found)))
+            self.scores = np.concatenate((self.scores, np.log(np.array(found))))
+        if long:
+            self.rows.update(zip(long, range(len(self.scores), len(self.scores) + len(long))))
+            self.scores = np.concatenate((self.scores, [self.long_word(word) for word in long]))
 
     def long_word(self, word: str) -> np.ndarray:
         """Log-likelihoods of a run of letters of any length.

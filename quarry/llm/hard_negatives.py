@@ -8,6 +8,9 @@ if these bounds meet one of the anchor's score windows. The bounds are safe, so
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,12 +18,14 @@ from pyspark.sql import functions as F
 
 from quarry.llm.batches import saved
 
-BLOCKS = 256  # at most, so that the zone map stays small; larger tables get larger blocks
+BLOCKS = 64  # at most, so that an anchor visits few places; larger tables get larger blocks
 BLOCK_ROWS = 1024  # small tables get fewer blocks
-TILE = 4096  # rows of a block, or anchors, that meet in one task at a time
+TILE = 4096  # anchors that meet a part of a block at a time
+PART_ROWS = 16384  # rows of a block that are in memory at a time
+ANCHORS_AT_ONCE = 64  # anchors whose blocks are chosen, or scores worked out, in one go
 CURVE_DIMENSIONS, CURVE_BITS = 8, 7  # the curve runs through the dimensions that vary most
 
-_WINDOWS = "anchor long, label int, v array<long>, window long, low double, high double"
+_WINDOWS = "anchor long, label int, v array<long>, window array<long>, low array<double>, high array<double>"
 
 
 def _matrix(rows: pd.Series, width: int) -> np.ndarray:
@@ -76,6 +81,33 @@ def _in_blocks(vectors: DataFrame) -> tuple[DataFrame, int]:
     return saved(ordered.withColumn("block", F.spark_partition_id()), "vector-blocks"), width
 
 
+class Zones(NamedTuple):
+    """By block: its number, parts, first and last label, and the least and largest value of every dimension."""
+
+    blocks: np.ndarray
+    parts: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
+def places(anchors: pd.DataFrame, zones: Zones, same_label: bool, first_block_only: bool = False) -> Iterator[pd.DataFrame]:
+    """The anchors once for each block that may hold a score they want, a few anchors at a time, since each may need every block."""
+    for start in range(0, len(anchors), ANCHORS_AT_ONCE):
+        asked = anchors.iloc[start:start + ANCHORS_AT_ONCE]
+        v, label = _matrix(asked["v"], zones.low.shape[1]), asked["label"].to_numpy()[:, None]
+        up, down = np.maximum(v, 0), np.minimum(v, 0)
+        most, least = up @ zones.high.T + down @ zones.low.T, up @ zones.low.T + down @ zones.high.T
+        fits = (zones.first <= label) & (label <= zones.last) if same_label else (zones.first != label) | (zones.last != label)
+        fits &= np.array([((m >= np.reshape(lows, (-1, 1))) & (n <= np.reshape(highs, (-1, 1)))).any(0)
+                          for m, n, lows, highs in zip(most, least, asked["low"], asked["high"])])
+        if first_block_only:
+            fits &= np.arange(len(zones.blocks)) == np.where(fits, most, -np.inf).argmax(1)[:, None]
+        row, block = np.nonzero(fits)
+        yield asked.iloc[row].assign(block=zones.blocks[block], parts=zones.parts[block])
+
+
 class BlockIndex:
     """Vectors in Hilbert-ordered blocks with their zone map."""
 
@@ -85,57 +117,59 @@ class BlockIndex:
                  .agg(F.min("x").alias("low"), F.max("x").alias("high"), F.count("*").alias("n")).toPandas())
         labels = self.rows.groupBy("block").agg(F.min("label").alias("first"), F.max("label").alias("last"), F.count("*").alias("n")).orderBy("block").toPandas()
         self.blocks, self.first, self.last = (labels[c].to_numpy() for c in ("block", "first", "last"))
-        self.parts = -(-labels["n"].to_numpy() // TILE)
+        self.parts = -(-labels["n"].to_numpy() // PART_ROWS)
         # Shorter vectors count as filled up with zeros.
         self.low, self.high = np.zeros((len(labels), self.width)), np.zeros((len(labels), self.width))
         at, full = np.searchsorted(self.blocks, edges["block"]), edges["n"].to_numpy() == labels["n"].to_numpy()[np.searchsorted(self.blocks, edges["block"])]
         self.low[at, edges["at"]] = np.where(full, edges["low"], np.minimum(edges["low"], 0))
         self.high[at, edges["at"]] = np.where(full, edges["high"], np.maximum(edges["high"], 0))
 
-    def search(self, windows: DataFrame, k: int, same_label: bool, first_block_only: bool = False) -> DataFrame:
+    def search(self, windows: DataFrame, k: int, same_label: bool) -> DataFrame:
         """The ``k`` best scores within each window: ``anchor``, ``window``, ``best`` (a sorted list of ``less``, the score negated, and ``id``).
 
-        ``windows`` has an anchor's id, label and vector, and the bounds ``low`` and ``high`` (inclusive) of
-        the scores wanted. Candidates have the anchor's label, or any other, and never its id. With
-        ``first_block_only`` only the block that could hold the highest score is read.
+        ``windows`` has one row per anchor with its id, label and vector, and lists of the ``window`` numbers and of the
+        bounds ``low`` and ``high`` (inclusive) of the scores wanted. Candidates have the anchor's label, or any
+        other, and never its id. The block that could hold an anchor's highest score is read first; what it holds
+        raises the lower bounds for all others.
         """
-        low, high, width = self.low, self.high, self.width
-        blocks, parts, first, last = self.blocks, self.parts, self.first, self.last
-        tiles = max(1, -(-windows.count() // TILE))
+        first = self._search(windows, k, same_label, first_block_only=True)
+        reached = (first.where(F.size("best") == k).groupBy("anchor")
+                   .agg(F.map_from_entries(F.collect_list(F.struct("window", -F.element_at("best", -1)["less"]))).alias("reached")))
+        raised = F.zip_with("window", "low", lambda window, low: F.greatest(low, F.coalesce(F.try_element_at("reached", window).cast("double"), low)))
+        return self._search(windows.join(reached, "anchor", "left").withColumn("low", raised).drop("reached"), k, same_label)
+
+    def _search(self, windows: DataFrame, k: int, same_label: bool, first_block_only: bool = False) -> DataFrame:
+        width, zones = self.width, Zones(self.blocks, self.parts, self.first, self.last, self.low, self.high)
+        anchors = windows.count()
+        tiles = max(1, -(-anchors // TILE))
 
         def choose(batches):
-            for asked in batches:
-                v, label = _matrix(asked["v"], width), asked["label"].to_numpy()[:, None]
-                up, down = np.maximum(v, 0), np.minimum(v, 0)
-                most, least = up @ high.T + down @ low.T, up @ low.T + down @ high.T
-                fits = (first <= label) & (label <= last) if same_label else (first != label) | (last != label)
-                fits &= (most >= asked["low"].to_numpy()[:, None]) & (least <= asked["high"].to_numpy()[:, None])
-                if first_block_only:
-                    fits &= np.arange(len(blocks)) == np.where(fits, most, -np.inf).argmax(1)[:, None]
-                row, block = np.nonzero(fits)
-                yield asked.iloc[row].assign(block=blocks[block], parts=parts[block])
-
-        chosen = (windows.mapInPandas(choose, f"{_WINDOWS}, block int, parts int")
-                  .withColumn("tile", F.pmod(F.xxhash64("anchor", "window"), F.lit(tiles)).cast("int")))
+            return (some for batch in batches for some in places(batch, zones, same_label, first_block_only))
+
+        chosen = (windows.repartition(-(-anchors // (4 * ANCHORS_AT_ONCE)) or 1, "anchor").mapInPandas(choose, f"{_WINDOWS}, block int, parts int")
+                  .withColumn("tile", F.pmod(F.xxhash64("anchor"), F.lit(tiles)).cast("int")))
         chosen = saved(chosen, "chosen-blocks")
         asked = chosen.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         visits = chosen.select("block", "tile", "parts").distinct().toDF("block", "tile", "parts")
         read = self.rows.join(visits, "block").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
 
         def best(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-            out = []
+            found = [np.empty((4, 0), np.int64)]
             if len(rows) and len(asked):
                 rows = rows.sort_values("id")
                 ids, labels, table = rows["id"].to_numpy(), rows["label"].to_numpy(), _matrix(rows["v"], width).T
-                for start in range(0, len(asked), 256):
-                    some = asked.iloc[start:start + 256]
-                    for row, (anchor, label, window, least, most) in zip(_matrix(some["v"], width) @ table, some[["anchor", "label", "window", "low", "high"]].itertuples(index=False)):
-                        at = np.flatnonzero((row >= least) & (row <= most) & ((labels == label) == same_label) & (ids != anchor))
-                        if len(at) > k:
-                            cut = np.partition(row[at], -k)[-k]
-                            at = np.concatenate((at[row[at] > cut], at[row[at] == cut]))[:k]
-                        out.append(pd.DataFrame({"anchor": anchor, "window": window, "less": -row[at].astype(np.int64), "id": ids[at]}))
-            return pd.concat(out) if out else pd.DataFrame({"anchor": [], "window": [], "less": [], "id": []}).astype("int64")
+                for start in range(0, len(asked), ANCHORS_AT_ONCE):
+                    some = asked.iloc[start:start + ANCHORS_AT_ONCE]
+                    for row, (anchor, label, *bounds) in zip(_matrix(some["v"], width) @ table, some[["anchor", "label", "window", "low", "high"]].itertuples(index=False)):
+                        other = np.flatnonzero(((labels == label) == same_label) & (ids != anchor) & (row >= min(bounds[1])))
+                        scores = row[other]
+                        for window, least, most in zip(*bounds):
+                            at = np.flatnonzero((scores >= least) & (scores <= most))
+                            if len(at) > k:
+                                cut = np.partition(scores[at], -k)[-k]
+                                at = np.concatenate((at[scores[at] > cut], at[scores[at] == cut]))[:k]
+                            found.append(np.array([np.full(len(at), anchor), np.full(len(at), window), -scores[at].astype(np.int64), ids[other[at]]]))
+            return pd.DataFrame(np.concatenate(found, axis=1).T, columns=["anchor", "window", "less", "id"])
 
         keys = ("block", "part", "tile")
         found = (read.select(*keys, "id", "label", "v").groupBy(*keys)
@@ -161,16 +195,14 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
     usable = vectors.where("id is not null and label is not null and v is not null").select("id", F.col("label").cast("int").alias("label"), "v")
     index = BlockIndex(usable)
     own = index.rows.join(anchors.select("id").distinct(), "id", "left_semi").select(F.col("id").alias("anchor"), "label", "v")
-    everything = own.select("*", F.lit(0).cast("long").alias("window"), F.lit(float("-inf")).alias("low"), F.lit(float("inf")).alias("high"))
-    near = index.search(everything, positives, same_label=True, first_block_only=True)
-    reached = near.select("anchor", F.when(F.size("best") == positives, -F.element_at("best", -1)["less"]).cast("double").alias("reached"))
-    bounded = everything.join(reached, "anchor", "left").withColumn("low", F.coalesce("reached", "low")).drop("reached")
-    found = index.search(bounded, positives, same_label=True).select("anchor", F.explode("best").alias("hit"))
+    everything = own.select("*", F.array(F.lit(0).cast("long")).alias("window"), F.array(F.lit(float("-inf"))).alias("low"), F.array(F.lit(float("inf"))).alias("high"))
+    found = index.search(everything, positives, same_label=True).select("anchor", F.explode("best").alias("hit"))
     pairs = saved(found.select("anchor", F.col("hit.id").alias("window"), (-F.col("hit.less")).alias("score")), "positives")
     share = F.col("score").cast("decimal(20,0)")
-    windows = (own.join(pairs, "anchor")
-               .select("anchor", "label", "v", "window", F.ceil(share * lowest / 100).cast("double").alias("low"),
-                       F.floor(share * highest / 100).cast("double").alias("high")).where("low <= high"))
+    bounds = pairs.select("anchor", F.struct("window", F.ceil(share * lowest / 100).cast("double").alias("low"),
+                                             F.floor(share * highest / 100).cast("double").alias("high")).alias("bounds")).where("bounds.low <= bounds.high")
+    windows = (own.join(bounds.groupBy("anchor").agg(F.collect_list("bounds").alias("bounds")), "anchor")
+               .select("anchor", "label", "v", "bounds.window", "bounds.low", "bounds.high"))
     hits = index.search(windows, negatives, same_label=False).select("anchor", "window", F.posexplode("best").alias("at", "hit"))
     return (hits.join(pairs, ["anchor", "window"])
             .select(F.col("anchor").alias("anchor_id"), F.col("window").alias("positive_id"), (F.col("at") + 1).cast("int").alias("rank"),

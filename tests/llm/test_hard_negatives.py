@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pandas as pd
 
 from quarry.llm import hard_negatives as module
 
@@ -34,6 +35,8 @@ def test_curve_visits_every_cell_by_single_steps():
 def test_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(module, "BLOCK_ROWS", 40)  # several blocks, parts and tiles for few rows
     monkeypatch.setattr(module, "TILE", 16)
+    monkeypatch.setattr(module, "PART_ROWS", 16)
+    monkeypatch.setattr(module, "ANCHORS_AT_ONCE", 5)
     draw = random.Random(5)
     centres = [[draw.randint(-200, 200) for _ in range(6)] for _ in range(4)]
     rows = [(i, i % 4 if draw.random() < 0.8 else draw.randrange(4), [x + draw.randint(-60, 60) for x in centres[i % 4]]) for i in range(300)]
@@ -45,6 +48,15 @@ def test_equals_brute_force(spark, monkeypatch):
     assert len(found) == len(set(found)) and set(found) == brute_force(rows, [r["id"] for r in anchors.collect()])
 
 
+def test_blocks_of_many_anchors_come_in_small_batches():
+    blocks, anchors = 50, 1000
+    zones = module.Zones(np.arange(blocks), np.ones(blocks, int), np.zeros(blocks, int), np.full(blocks, 9), np.full((blocks, 2), -5.0), np.full((blocks, 2), 5.0))
+    asked = pd.DataFrame({"anchor": range(anchors), "label": 1, "v": [[1, 2]] * anchors, "window": [[7, 8]] * anchors,
+                          "low": [[0.0, 1.0]] * anchors, "high": [[9.0, 9.0]] * anchors})
+    sizes = [len(some) for some in module.places(asked, zones, same_label=False)]
+    assert sum(sizes) == blocks * anchors and max(sizes) <= blocks * module.ANCHORS_AT_ONCE < blocks * anchors / 10
+
+
 def test_nothing_to_find(spark):
     empty = spark.createDataFrame([], "id long, label int, v array<long>")
     assert module.hard_negatives(empty, empty).collect() == []

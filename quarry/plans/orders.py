@@ -17,7 +17,7 @@ from quarry.operators.catalog import run_database, save_table, table_over
 from quarry.operators.ranking import HOT_GROUP_ROWS, numbered_top_k, rank_within_spread, split_hot_groups
 from quarry.operators.ranking import top_k as top_k_rows
 from quarry.operators.relational import outer_join_in_parts
-from quarry.plans.common import clean_items, clean_orders, is_finished, item_totals, month_text
+from quarry.plans.common import clean_items, clean_orders, is_finished, item_totals, month_text, parts_for
 from quarry.plans.items import items_by_order
 from quarry.plans.transfers import reconcile
 from quarry.session import run_folder, unique_name
@@ -472,12 +472,15 @@ def run_month_revenue(spark: SparkSession, root: str, month: str = "2023-09") ->
 # ---------------------------------------------------------------- SQL, lookups, limits
 
 # Spark SQL of revenue per order over two views; {orders} and {items} name them.
+# Items and orders are dealt into parts of bounded size before repeats are dropped, so that no task holds more of them in
+# memory when the tables grow. Items are summed before they meet the orders: the join sees one row per order.
 ORDER_REVENUE_VIEW_QUERY = """
 SELECT t.order_id, CAST(ROUND(t.total, 2) AS DOUBLE) AS order_total
 FROM (SELECT i.order_item_order_id AS order_id, SUM(CAST(i.order_item_subtotal AS DECIMAL(12,2))) AS total
-      FROM (SELECT DISTINCT * FROM {items}) i
-      WHERE i.order_item_order_id IN (SELECT order_id FROM {orders})
+      FROM (SELECT DISTINCT * FROM (SELECT /*+ REPARTITION({parts}, order_item_order_id) */ * FROM {items})) i
       GROUP BY i.order_item_order_id) t
+JOIN (SELECT DISTINCT order_id FROM (SELECT /*+ REPARTITION({parts}, order_id) */ order_id FROM {orders})) o
+  ON o.order_id = t.order_id
 """
 
 
@@ -491,7 +494,7 @@ def run_order_revenue_sql(spark: SparkSession, root: str) -> DataFrame:
     names = {"orders": unique_name("orders"), "items": unique_name("order_items")}
     orders.createOrReplaceTempView(names["orders"])
     items.createOrReplaceTempView(names["items"])
-    return spark.sql(ORDER_REVENUE_VIEW_QUERY.format(**names))
+    return spark.sql(ORDER_REVENUE_VIEW_QUERY.format(**names, parts=parts_for(items.count())))
 
 
 # What each order status calls for; a small local list distributed as a lookup.

@@ -57,3 +57,12 @@ def test_matched_plus_unmatched_orders_is_all_orders(spark, data_root, folder):
     matched = distinct_orders.join(items.select(F.col("order_item_order_id").alias("order_id")), "order_id",
                                    "left_semi").count()
     assert matched + q.orders_without_items(orders, items).count() == distinct_orders.count()
+
+
+def test_revenue_query_deals_rows_into_parts_of_bounded_size(spark, small, monkeypatch):
+    from quarry.sources.tables import load
+
+    monkeypatch.setattr("quarry.plans.common.ROWS_PER_PART", 500)
+    items = load(spark, small, "order_items").count()
+    parts = q.run_order_revenue_sql(spark, small).rdd.getNumPartitions()
+    assert parts == -(-items // 500) > 1

@@ -60,7 +60,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, with their count, the decoded text and digests of both."""
-    return bpe.encode_documents(docs, bpe.definition_at(), ids=True)
+    # The stages before leave the executors' heaps grown, so workers get by with less memory here.
+    return bpe.encode_documents(docs, bpe.definition_at(), ids=True, at_once=1_000_000, remembered=(60_000, 80_000))
 
 
 STAGES = [

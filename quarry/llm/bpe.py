@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from quarry.llm.batches import read_documents, slices
 
 WORD_END = "</w>"
-# Encoded pieces, and words within them, that a worker remembers (about 150 MB in all); beyond it each memory starts afresh.
+# Encoded pieces, and words within them, that a worker remembers (about 250 MB in all); beyond it each memory starts afresh.
 REMEMBERED_PIECES, REMEMBERED_WORDS = 300_000, 400_000
 
 _WHITE = "".join(map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
@@ -160,10 +160,10 @@ class TrieEncoder:
             return [p for part in parts for p in ([part] if part in self.special else _PIECES.findall(part))]
         return _PIECES.findall(text) if _CONTROL_SPACE.search(text) else text.split()
 
-    def encode(self, texts: list[str]) -> list[tuple[bytes, str]]:
+    def encode(self, texts: list[str], remembered: tuple[int, int] = (REMEMBERED_PIECES, REMEMBERED_WORDS)) -> list[tuple[bytes, str]]:
         """Per text: its token ids as little-endian 32-bit integers, and the decoded text."""
         split = [self.split(t) for t in texts]
-        self.forget(REMEMBERED_PIECES, REMEMBERED_WORDS)
+        self.forget(*remembered)
         self.learn({p for pieces in split for p in pieces}.difference(self.pieces))
         rows = []
         for pieces in split:
@@ -198,12 +198,16 @@ class _Shared:
         return self.sent.value
 
 
-def encode_documents(docs: DataFrame, definition: str, ids: bool = False) -> DataFrame:
+def encode_documents(docs: DataFrame, definition: str, ids: bool = False, at_once: int = 4_000_000,
+                     remembered: tuple[int, int] = (REMEMBERED_PIECES, REMEMBERED_WORDS)) -> DataFrame:
     """``docs`` without its text, with the encoding of every whole text.
 
     Adds ``n_tokens``, ``ids_sha256`` (of the ids as little-endian unsigned 32-bit integers) and
     ``decoded_sha256`` (of the decoded text in UTF-8); with ``ids`` also ``token_ids`` and ``decoded``.
     A NULL text counts as empty and has no token. Rows are never merged or dropped.
+
+    Where memory is short, let workers encode fewer bytes of text ``at_once`` and keep fewer ``remembered`` pieces
+    and words; this takes longer and gives the same result.
     """
     shared = _Shared(docs.sparkSession, definition)
     new = StructType.fromDDL("n_tokens long, ids_sha256 string, decoded_sha256 string" + ", token_ids array<int>, decoded string" * ids)
@@ -214,8 +218,8 @@ def encode_documents(docs: DataFrame, definition: str, ids: bool = False) -> Dat
     def run(batches):
         encoder, types = _encoder(shared), to_arrow_schema(new).types
         for batch in batches:
-            for some in slices(batch):
-                encoded = encoder.encode([t or "" for t in some.column("text").to_pylist()])
+            for some in slices(batch, size=at_once):
+                encoded = encoder.encode([t or "" for t in some.column("text").to_pylist()], remembered)
                 counts = np.array([len(raw) // 4 for raw, _ in encoded])
                 made = [counts, [hashlib.sha256(raw).hexdigest() for raw, _ in encoded], [hashlib.sha256(text.encode()).hexdigest() for _, text in encoded]]
                 if ids:

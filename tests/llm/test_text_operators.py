@@ -63,6 +63,8 @@ def test_encode_documents(odd, none, library):
     expected = Counter((i, tuple(library.encode(t or "", add_special_tokens=False).ids)) for i, t in ODD)
     assert Counter((r.doc_id, tuple(r.token_ids)) for r in rows) == expected
     assert bpe.encode_documents(none, bpe.definition_at()).count() == 0
+    frugal = bpe.encode_documents(odd, bpe.definition_at(), ids=True, at_once=10, remembered=(0, 0)).collect()
+    assert Counter(map(str, frugal)) == Counter(map(str, rows))
 
 
 def test_license_phrases_and_notices(spark, odd, none):

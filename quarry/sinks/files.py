@@ -112,10 +112,13 @@ def with_file_count(df: DataFrame, files: int, sort_by: Sequence[str] | None = N
 
 def write_sequence_file(df: DataFrame, path: str, key: str, value: Column,
                         codec_class: str | None = None) -> None:
-    """Write Hadoop SequenceFile records (long key, text value).
+    """Write Hadoop SequenceFile records: a whole number as key, written in digits (NULL: empty), and a text value.
 
-    The value text is built by Spark expressions; only the finished pairs go
+    Key and value text are built by Spark expressions; only the finished pairs go
     through the Python RDD writer, which is the one SequenceFile API PySpark has.
+    It stores a number as 32 or 64 bits by its size, and a file takes keys of one
+    class only, so numbers as such would fail where both sizes occur.
     """
-    pairs = df.select(F.col(key).cast("long").alias("k"), value.alias("v")).rdd.map(lambda r: (r[0], r[1]))
+    digits = F.coalesce(F.col(key).cast("long").cast("string"), F.lit(""))
+    pairs = df.select(digits.alias("k"), value.alias("v")).rdd.map(lambda r: (r[0], r[1]))
     pairs.saveAsSequenceFile(path, compressionCodecClass=codec_class)

@@ -94,6 +94,9 @@ def read_format(spark: SparkSession, path: str, fmt: str, schema: T.StructType |
 
 def read_sequence_file(spark: SparkSession, path: str, key_name: str = "key",
                        value_name: str = "value") -> DataFrame:
-    """Hadoop SequenceFile records (long key, text value) as a two-column DataFrame."""
-    rdd = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text")
+    """Records written by ``write_sequence_file`` as a DataFrame of a long key and a text value.
+
+    Keys that were stored as numbers are read as well.
+    """
+    rdd = spark.sparkContext.sequenceFile(path).map(lambda r: (None if r[0] in (None, "") else int(r[0]), r[1]))
     return spark.createDataFrame(rdd, f"{key_name} long, {value_name} string")

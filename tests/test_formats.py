@@ -77,6 +77,21 @@ def test_sequence_file_round_trip(spark, small):
     assert back.count() == orders.count() and expected.exceptAll(back).isEmpty()
 
 
+def test_sequence_file_takes_keys_of_any_size(spark):
+    out = run_folder(spark, "test_seq_keys")
+    keys = [1, 2**31 - 1, 2**31, -2**31 - 1, 0, 2**62, None]
+    df = spark.createDataFrame([(k,) for k in keys], "k long").coalesce(1)
+    write_sequence_file(df, f"{out}/s", "k", F.lit("x"))
+    back = read_sequence_file(spark, f"{out}/s")
+    assert [(r.key, r.value) for r in back.collect()] == [(k, "x") for k in keys]
+
+
+def test_sequence_file_keys_stored_as_numbers_are_read(spark):
+    out = run_folder(spark, "test_seq_numbers")
+    spark.sparkContext.parallelize([(7, "a"), (0, "b")], 1).saveAsSequenceFile(f"{out}/s")
+    assert [tuple(r) for r in read_sequence_file(spark, f"{out}/s").collect()] == [(7, "a"), (0, "b")]
+
+
 def test_large_doubles_print_plainly(spark):
     from quarry.sinks.files import render
     from pyspark.sql import types as T

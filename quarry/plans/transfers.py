@@ -27,9 +27,9 @@ from quarry.functions.text import replace_line_breaks, split_fields
 from quarry.operators.catalog import create_database, quote
 from quarry.operators.relational import multiset_difference
 from quarry.sinks import versions
-from quarry.sinks.files import AVRO, delimited_line, render, write_delimited, write_quoted_csv
+from quarry.sinks.files import AVRO, delimited_line, render, write_delimited, write_quoted_csv, write_sequence_file
 from quarry.sources import paths
-from quarry.sources.files import read_quoted_csv
+from quarry.sources.files import read_quoted_csv, read_sequence_file
 from quarry.sources.database import Database, range_predicates, split_points, sql_literal
 
 IMPORT_FORMATS = ("text", "avro", "parquet", "sequencefile")
@@ -145,13 +145,11 @@ def land(df: DataFrame, landing: Landing, mode: str, key: str | None = None) ->
         if mode == "append":
             raise ValueError("sequence files are written to a new folder only")
         line = delimited_line(df, df.columns, landing.sep, landing.null_text, landing.null_other)
-        key_col = F.col(key or df.columns[0]).cast("long")
-        pairs = df.select(key_col.alias("k"), line.alias("v")).rdd.map(lambda r: (r[0], r[1]))
         codec_class = None if codec == "none" else {
             "gzip": "org.apache.hadoop.io.compress.GzipCodec",
             "snappy": "org.apache.hadoop.io.compress.SnappyCodec",
             "deflate": "org.apache.hadoop.io.compress.DefaultCodec"}[codec]
-        pairs.saveAsSequenceFile(landing.path, compressionCodecClass=codec_class)
+        write_sequence_file(df, landing.path, key or df.columns[0], line, codec_class)
     else:
         raise ValueError(f"unknown import format {landing.fmt!r}; use one of {IMPORT_FORMATS}")
 
@@ -162,9 +160,7 @@ def read_landed(spark: SparkSession, landing: Landing, schema: T.StructType | No
     if landing.fmt in ("avro", "parquet"):
         return spark.read.format(AVRO if landing.fmt == "avro" else "parquet").load(path)
     if landing.fmt == "sequencefile":
-        rdd = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.LongWritable",
-                                              "org.apache.hadoop.io.Text")
-        return spark.createDataFrame(rdd, "key long, value string")
+        return read_sequence_file(spark, path)
     return spark.read.option("lineSep", landing.line_sep).text(path)
 
 

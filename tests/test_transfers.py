@@ -200,3 +200,9 @@ def test_bounds_without_a_split_column_are_refused(spark):
     db = _db(spark, {"items": (spark.range(1, 100).toDF("order_item_id"), None)}, out)
     with pytest.raises(ValueError):
         tr.import_table(spark, db, "items", tr.Landing(f"{out}/land", "parquet"), bounds=(10, 20))
+
+
+def test_sequence_file_landing_takes_keys_of_any_size(spark):
+    landing = tr.Landing(f"{run_folder(spark, 'test_landed_keys')}/landing", "sequencefile")
+    tr.land(spark.createDataFrame([(1, "a"), (2**40, "b")], "id long, name string").coalesce(1), landing, "errorifexists")
+    assert [tuple(r) for r in tr.read_landed(spark, landing).collect()] == [(1, "1,a"), (2**40, f"{2**40},b")]

@@ -10,9 +10,11 @@ from __future__ import annotations
 import math
 import os
 import re
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,6 +132,15 @@ def vocabulary_at(folder: str | None = None, name: str = "piece_bpe_32k.model")
         return file.read()
 
 
+def count_pieces(processor: sentencepiece.SentencePieceProcessor, rows: pd.DataFrame) -> pd.DataFrame:
+    """How often (``n``) each ``piece`` occurs in the texts of each ``lang``; holds the pieces of one text at a time."""
+    counts: dict[str, Counter] = defaultdict(Counter)
+    for lang, text in zip(rows["lang"], rows["text"]):
+        counts[lang].update(processor.encode(" ".join(_letters_only(text)), out_type=str))
+    found = [(lang, piece, n) for lang, pieces in counts.items() for piece, n in pieces.items()]
+    return pd.DataFrame(found, columns=["lang", "piece", "n"])
+
+
 def learn_languages(labelled: DataFrame, vocabulary: bytes, per_language: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Piece chances per language from documents with ``doc_id``, ``text`` and a trusted ``lang``.
 
@@ -147,9 +158,7 @@ def learn_languages(labelled: DataFrame, vocabulary: bytes, per_language: int =
     def count(batches):
         processor = sentencepiece.SentencePieceProcessor(model_proto=sent.value)
         for rows in batches:
-            texts = [" ".join(_letters_only(t)) for t in rows["text"]]
-            rows = rows.assign(piece=processor.encode(texts, out_type=str, num_threads=1))
-            yield rows[["lang", "piece"]].explode("piece").dropna().value_counts().rename("n").reset_index()
+            yield count_pieces(processor, rows)
 
     counted = (labelled.where(draw < F.element_at(share, F.col("lang"))).select("text", "lang")
                .mapInPandas(count, "lang string, piece string, n long").groupBy("lang", "piece").agg(F.sum("n").alias("n")))

@@ -4,10 +4,13 @@ import hashlib
 import os
 import random
 import struct
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
+import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -203,6 +206,18 @@ def test_fingerprints_follow_content(spark, odd, none):
     assert fingerprints.fingerprint_documents(none).count() == 0
 
 
+def test_piece_counts_hold_the_pieces_of_one_text_at_a_time():
+    processor = sentencepiece.SentencePieceProcessor(model_proto=language.vocabulary_at())
+    rows = pd.DataFrame({"lang": ["a", "b"] * 500, "text": [made_up(1, 300), made_up(2, 300)] * 500})
+    tracemalloc.start()
+    found = language.count_pieces(processor, rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3_000_000  # all pieces at once take over 20 MB
+    one = Counter(processor.encode(" ".join(language._letters_only(made_up(2, 300))), out_type=str))
+    assert {r.piece: r.n for r in found.itertuples() if r.lang == "b"} == {p: 500 * n for p, n in one.items()}
+
+
 def test_language_of_held_out_texts(spark, odd, none):
     forms = {"en": "the of and thing with that house water", "de": "der die und nicht schule straße wasser haus", "fr": "le la et que maison eau être école"}
     pick = random.Random(4)

@@ -71,12 +71,14 @@ def mix_sources(docs: DataFrame, sized: DataFrame | None = None) -> DataFrame:
     slices = slices.select(F.col("source").alias("of"), "slice", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("before"))
     targets = source_targets(sized)
     plan = slices.join(targets, slices["of"].eqNullSafe(targets["source"])).select(F.struct("*").alias("plan")) \
-        .select(F.col("plan.of").alias("_of"), F.col("plan.slice").alias("_slice"),
+        .select(F.struct(F.col("plan.of").alias("source")).alias("_of"), F.col("plan.slice").alias("_slice"),
                 F.struct("plan.before", "plan.source_size", "plan.weight", "plan.target").alias("_plan"))
 
+    # Within a struct a NULL source equals a NULL source, so both sides join on plain columns. The sums below
+    # run over the same columns: the texts are shuffled once for both.
     own = [c for c in docs.columns if c.lower() not in ("source_size", "target", "taken", "position", "positions")]
-    keyed = docs.select(*own, _order_key().alias("_key")).withColumn("_in", _slice(F.col("_key")))
-    lined_up = keyed.join(plan, keyed["source"].eqNullSafe(plan["_of"]) & (keyed["_in"] == plan["_slice"]))
+    keyed = docs.select(*own, F.struct("source").alias("_of"), _order_key().alias("_key")).withColumn("_slice", _slice(F.col("_key")))
+    lined_up = keyed.join(plan, ["_of", "_slice"])
     ahead = Window.partitionBy("_of", "_slice").orderBy("_key", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     target, whole = F.col("_plan.target"), F.col("_plan.source_size")
     start = F.col("_start")

@@ -48,6 +48,13 @@ def test_mixed_documents_keep_their_columns(spark):
     assert mixing.as_mixed(docs.drop("position").limit(0)).count() == 0
 
 
+def test_texts_are_shuffled_once_to_find_their_turn(spark):
+    docs = spark.createDataFrame([(1, "one two", None, 2)], "doc_id long, text string, source string, size long")
+    plan = mixing.mix_sources(docs)._jdf.queryExecution().executedPlan().toString()
+    after_join, join, _ = plan.partition("SortMergeJoin")
+    assert join and "Window" in after_join and "Exchange" not in after_join
+
+
 def test_top_k_equals_brute_force(spark):
     pick = np.random.default_rng(1)
     table = [(i, v.tolist()) for i, v in enumerate(pick.normal(size=(600, 8)))]

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.sinks.files import AVRO
 
 
 def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
@@ -84,14 +83,6 @@ def read_json_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(path)
 
 
-def read_format(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read parquet, orc, json or avro files (self-describing unless ``schema`` is given)."""
-    reader = spark.read.format(AVRO if fmt == "avro" else fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
-
-
 def read_sequence_file(spark: SparkSession, path: str, key_name: str = "key",
                        value_name: str = "value") -> DataFrame:
     """Records written by ``write_sequence_file`` as a DataFrame of a long key and a text value.

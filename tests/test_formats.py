@@ -3,10 +3,11 @@
 import glob
 import gzip
 import os
+import re
 
 from pyspark.sql import functions as F
 
-from quarry.plans.formats import format_codec_matrix, write_file_count
+from quarry.plans.formats import format_codec_matrix, same_multiset, write_file_count
 from quarry.session import run_folder
 from quarry.sinks.files import write_delimited, write_quoted_csv, write_sequence_file
 from quarry.sources.files import read_quoted_csv, read_sequence_file
@@ -30,6 +31,30 @@ def test_format_matrix_round_trips(spark, medium):
     assert "zlib.orc" in names[("orc", "zlib")] and "snappy.avro" in names[("avro", "snappy")]
 
 
+def test_format_matrix_compares_copies_without_shuffling_them(spark, small, monkeypatch):
+    plans = []
+
+    def watched(left, right, rows=None):
+        plans.append(left.exceptAll(right)._jdf.queryExecution().executedPlan().toString())
+        return same_multiset(left, right, rows)
+
+    monkeypatch.setattr("quarry.plans.formats.same_multiset", watched)
+    format_codec_matrix(spark, load(spark, small, "order_items"), run_folder(spark, "test_matrix"))
+    # The comparison would group by, and so be dealt by, every column.
+    assert len(plans) == 16 and not any(re.search(r"hashpartitioning\(order_item_id#\w+, order_item_order_id", p) for p in plans)
+
+
+def test_format_matrix_notices_changed_rows(spark):
+    # Made-up rows: repeated and NULL keys, a field with the delimiter and quotes. Text cannot tell an empty string from NULL.
+    rows = [(1, 'a,"b" '), (1, 'a,"b" '), (None, None), (2, "x")]
+    combos = [("text", "gzip"), ("json", "none"), ("parquet", "snappy"), ("orc", "zlib"), ("avro", "deflate")]
+    for extra, text_same in (([], True), ([(3, "")], False)):
+        df = spark.createDataFrame(rows + extra, "id long, name string")
+        got = format_codec_matrix(spark, df, run_folder(spark, "test_matrix"), combos).collect()
+        assert [r.rows_read for r in got] == [len(rows + extra)] * 5
+        assert [r.same_rows for r in got] == [text_same, True, True, True, True]
+
+
 def test_exact_delimited_text(spark):
     out = run_folder(spark, "test_text")
     # Made-up rows: a trailing space, a NULL text and a NULL number.
